@@ -31,6 +31,11 @@ def cents(amount: Column) -> Column:
     return (amount * 100).cast("bigint")
 
 
+def log_purchase(amount: Column) -> Column:
+    """The natural logarithm of a positive amount; null for any other."""
+    return F.when(amount > 0, F.log(amount.cast("double")))
+
+
 def share(part: Column, whole: Column) -> Column:
     """``part / whole`` as a double; null unless ``whole`` is positive."""
     return F.when(whole > 0, part.cast("double") / whole.cast("double"))

@@ -145,4 +145,4 @@ def sql_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
         return start_sql_append(screened, store, settings, target=target, position=BATCH_ORDER)
 
     replay_batches(spark, data_dir).run(job)
-    return target.read()
+    return target.read().drop("processing_timestamp")

@@ -21,7 +21,7 @@ from cardledger.sources.datasets import load_history
 from cardledger.sources.store import Change, Store
 from cardledger.sources.upserts import UpsertTable
 from cardledger.streaming.replay import replay_batches, replay_history
-from cardledger.streaming.sink import SERVICE, StreamSettings, start_stream, start_upserts
+from cardledger.streaming.sink import SERVICE, StreamSettings, start_appends, start_stream, start_upserts
 
 CARD_STATUS = UpsertTable(
     "card_status",
@@ -143,9 +143,7 @@ def start_history_alerts(
         )
         .where("unknown_card OR new_state OR record_amount")
     )
-    return start_stream(
-        alerts, store, lambda change, batch: change.append(HISTORY_ALERTS, batch), HISTORY_ALERTS, settings
-    )
+    return start_appends(alerts, store, HISTORY_ALERTS, settings)
 
 
 def start_refund_pairs(

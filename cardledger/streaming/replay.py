@@ -97,7 +97,11 @@ def replay_batches(spark: SparkSession, data_dir: str) -> Replay:
     return Replay.of_rows(load_dataset(spark, data_dir, "batch_rows"), F.col("batch_id"))
 
 
-def replay_history(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
-    """Some columns of the stored transactions, ready to arrive in the order they were stored."""
-    txns = load_history(spark, data_dir)
+def replay_stored(txns: DataFrame, columns: Sequence[str] = ("*",)) -> Replay:
+    """Stored transactions, ready to arrive in the order in which they were stored."""
     return Replay.of_rows(txns, time_slices(txns, "processing_timestamp", TIME_SLICES), columns)
+
+
+def replay_history(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
+    """``replay_stored`` for the given columns of all stored transactions."""
+    return replay_stored(load_history(spark, data_dir), columns)

@@ -126,6 +126,17 @@ def start_stream(
     return start_batches(stream, store, handle, name, settings, output_mode)
 
 
+def start_appends(
+    rows: DataFrame, store: Store, dataset: str, settings: StreamSettings
+) -> StreamingQuery:
+    """Append every row of a stream to ``dataset``, once."""
+
+    def write(change: Change, batch: DataFrame) -> None:
+        change.append(dataset, batch)
+
+    return start_stream(rows, store, write, dataset, settings)
+
+
 def start_upserts(
     aggregate: DataFrame, store: Store, table: UpsertTable, settings: StreamSettings
 ) -> StreamingQuery:
