@@ -15,6 +15,12 @@ from cardledger.schema import FIELDS
 _MARK = "s"
 _JSON_STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
 _WIRE_DATE = rf"^{_MARK}((?!0000)\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d)\z"
+_PLAIN_TEXT = r'(?:null|"([^"\\\x00-\x1f]++)")'
+_PLAIN_VALUES = {
+    "id": r"([1-9]\d*+)",
+    "amount": r"(?:null|(-?(?:0|[1-9]\d*+)(?:\.\d++)?))",
+    "use_chip": r"(?:null|(true|false))",
+}
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
 
 
@@ -31,8 +37,28 @@ def payload_to_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
+def split_plain(payload: Column) -> Column:
+    """Cut up a message that is spelled the usual way: ten fields in order, no escapes.
+
+    One pattern does that in less than half the time of ``parse_fields``.
+    """
+    pairs = (f'"{name}": ?{_PLAIN_VALUES.get(name, _PLAIN_TEXT)}' for name in FIELDS)
+    pattern = rf"(?s)^(?:\{{{', ?'.join(pairs)}\}}\z|.*)"
+    tokens = '"'.join(f"{_mark_of(name)}${group}" for group, name in enumerate(FIELDS, 1))
+    return F.split(F.regexp_replace(payload_to_text(payload), pattern, tokens), '"')
+
+
+def is_plain(pieces: Column) -> Column:
+    """Whether ``split_plain`` recognised the message."""
+    return F.get(pieces, 0) != ""
+
+
+def _mark_of(name: str) -> str:
+    return "" if name in _PLAIN_VALUES else _MARK
+
+
 def parse_fields(payload: Column) -> Column:
-    """Parse the ten record fields. Pass the result to ``only_object``, then ``field_token``."""
+    """Parse the ten record fields. Pass the result to ``only_object``."""
     fields = ", ".join(f"{_MARK}{name} string" for name in FIELDS)
     return _parse(payload, f"struct<{fields}, closed string>")
 
@@ -56,9 +82,13 @@ def only_object(parsed: Column) -> Column:
     return F.when(closed & parsed["error"].isNull(), F.get(parsed["items"], 0))
 
 
-def field_token(fields: Column, name: str) -> Column:
-    """The token of a record field; null if the field is absent or null."""
-    return fields[_MARK + name]
+def field_token(pieces: Column, fields: Column, name: str) -> Column:
+    """A record field's token from a plain message's pieces or else the parsed object's fields.
+
+    It is null if the field is absent or null.
+    """
+    piece = F.get(pieces, FIELDS.index(name))
+    return F.when(piece != _mark_of(name), piece).otherwise(fields[_MARK + name])
 
 
 def token_type(token: Column) -> Column:

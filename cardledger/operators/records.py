@@ -92,10 +92,13 @@ def from_messages(topic: DataFrame) -> DataFrame:
     A payload that is not one JSON object, or has a field of the wrong type, is refused as
     ``corrupt_json``; its good fields are still decoded. An empty payload is a record of nulls.
     """
-    payload = F.col("value")
-    parsed = computed_once(topic, _parsed=messages.parse_fields(payload))
-    parsed = computed_once(parsed, _fields=messages.only_object(F.col("_parsed")))
-    tokens = {name: messages.field_token(F.col("_fields"), name) for name in FIELDS}
+    payload, plain = F.col("value"), messages.is_plain(F.col("_pieces"))
+    parsed = computed_once(topic, _pieces=messages.split_plain(payload))
+    parsed = computed_once(parsed, _parsed=messages.parse_fields(F.when(~plain, payload)))
+    parsed = parsed.withColumn("_fields", messages.only_object(F.col("_parsed")))
+    found = {name: messages.field_token(F.col("_pieces"), F.col("_fields"), name) for name in FIELDS}
+    parsed = computed_once(parsed, _tokens=_record(found))
+    tokens = {name: F.col(f"_tokens.{name}") for name in FIELDS}
     typed = {name: _TOKEN_READERS.get(name, messages.token_to_text)(tokens[name]) for name in FIELDS}
     values = {name: F.col(f"_typed.{name}") for name in FIELDS}
 

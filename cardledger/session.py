@@ -32,11 +32,17 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def fit_file_listing(spark: SparkSession) -> None:
-    """List folders in one wave of tasks; by default Spark starts a task for every folder."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, parallelism(spark))
+def tune(spark: SparkSession) -> None:
+    """Fill in the settings that the jobs' speed depends on, unless the user has chosen them."""
+    defaults = {
+        # The JVM does not compile methods longer than this, which the record parsers can reach.
+        "spark.sql.codegen.hugeMethodLimit": 8000,
+        # List a table's folders in one wave of tasks instead of one task each.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark),
+    }
+    for setting, value in defaults.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

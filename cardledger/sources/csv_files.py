@@ -17,7 +17,7 @@ from cardledger.operators.keyed import join_per_key
 from cardledger.operators.ordered import Sequences
 from cardledger.operators.records import computed_once
 from cardledger.schema import FIELDS
-from cardledger.session import cut_lineage, fit_file_listing
+from cardledger.session import cut_lineage, tune
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
@@ -47,7 +47,7 @@ def scan_files(
     Files up to ``whole_file_bytes`` are read whole and without a shuffle. Larger ones are read in
     parallel blocks, so a single export may be of any size.
     """
-    fit_file_listing(spark)
+    tune(spark)
     literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
     large = F.col("_metadata.file_size") > whole_file_bytes
     texts = spark.read.text(literal_paths, wholetext=True, recursiveFileLookup=True)
@@ -81,7 +81,7 @@ def watch_folder(spark: SparkSession, path: str, max_files: int | None = None) -
 
     Files must be moved in complete. Spark does not report those of zero bytes.
     """
-    fit_file_listing(spark)
+    tune(spark)
     reader = spark.readStream
     return _listing(reader.option("maxFilesPerTrigger", max_files) if max_files else reader, path)
 

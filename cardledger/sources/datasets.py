@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cardledger.schema import STAMPED_FIELDS
-from cardledger.session import scratch_folder
+from cardledger.session import scratch_folder, tune
 from cardledger.sources.folder import Folder
 from cardledger.sources.table import TransactionTable
 
@@ -13,6 +13,7 @@ BATCH_ORDER = ("batch_id", "row_no")
 
 def load_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table."""
+    tune(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

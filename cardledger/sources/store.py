@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cardledger.session import fit_file_listing
+from cardledger.session import tune
 from cardledger.sources.folder import Folder
 
 ROWS_PER_FILE = 4_000_000
@@ -155,7 +155,7 @@ class Store:
     """The datasets under one root folder."""
 
     def __init__(self, spark: SparkSession, root: str):
-        fit_file_listing(spark)
+        tune(spark)
         self.spark = spark
         self.folder = Folder(spark, root)
         self._known_version = 0
