@@ -1,3 +1,7 @@
 """Ingest, store and analyse card transactions with Apache Spark."""
 
+import logging
+
 __version__ = "0.1.0"
+
+logging.getLogger(__name__).addHandler(logging.NullHandler())

@@ -79,8 +79,9 @@ def parse_timestamp(cell: Column, formats: Sequence[str] = ()) -> Column:
     month_first = F.when(
         text.rlike(_MONTH_FIRST_DATE), F.regexp_replace(text, _MONTH_FIRST_DATE, "$3-$1-$2$4")
     )
+    # A cast that fails costs an exception, so text that matched no pattern does not reach one.
     return F.coalesce(
-        iso.try_cast("timestamp_ntz"),
+        F.nullif(iso, F.lit("")).try_cast("timestamp_ntz"),
         month_first.try_cast("timestamp_ntz"),
         *(_parse_with_pattern(text, pattern) for pattern in formats),
     )

@@ -4,8 +4,9 @@ Transaction times carry no zone. ``date_trunc``, ``date_format`` and ``timestamp
 values through the session's zone and so move those in a daylight-saving gap; these do not.
 """
 
-from datetime import date, datetime, timedelta
+from datetime import datetime
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,10 +65,10 @@ def chunk_start(time: Column) -> Column:
     return F.date_sub(time.cast("date"), F.pmod(day_number(time), F.lit(CHUNK_DAYS)))
 
 
-def chunk_bounds(first_day: date) -> tuple[datetime, datetime]:
-    """The first instant of a chunk and the first instant after it."""
-    start = datetime(first_day.year, first_day.month, first_day.day)
-    return start, start + min(timedelta(days=CHUNK_DAYS), datetime.max - start)
+def chunk_label(moment: datetime) -> str:
+    """``chunk_start`` of one moment as ``yyyy-MM-dd``, the way a chunk's folder spells it."""
+    day = np.datetime64(moment.date())
+    return str(day - day.astype(int) % CHUNK_DAYS)
 
 
 def format_timestamp(time: Column) -> Column:

@@ -3,7 +3,9 @@
 A typed ``from_json`` accepts more than a well-formed message: it ignores text after the object,
 reads ``"NaN"`` in quotes as a number and mishandles repeated names. So fields are read as text
 and typed afterwards. To keep their JSON type visible, every string in the payload first gets a
-one-letter mark; a *token* is then either a marked string or the JSON text of another value.
+one-letter mark. A *token* is then a marked string, the JSON text of another value, or null::
+
+    {"id": 7, "zip": "02134", "amount": "7"}   ->   id: 7   zip: s02134   amount: s7
 """
 
 from pyspark.sql import Column
@@ -13,15 +15,17 @@ from cardledger.functions.clock import format_timestamp
 from cardledger.schema import FIELDS
 
 _MARK = "s"
-_JSON_STRING_REST = r'((?:[^"\\]++|\\.)*+"?)'
-_WIRE_DATE = rf"^{_MARK}((?!0000)\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d)\z"
-_PLAIN_TEXT = r'(?:null|"([^"\\\x00-\x1f]++)")'
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
+_WIRE_DATE = rf"^{_MARK}(?!0000)\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
+
+# How values look in a plain message. Each pattern captures nothing for null.
+_PLAIN_STRING = r'(?:null|"([^"\\\x00-\x1f]++)")'
 _PLAIN_VALUES = {
     "id": r"([1-9]\d*+)",
     "amount": r"(?:null|(-?(?:0|[1-9]\d*+)(?:\.\d++)?))",
     "use_chip": r"(?:null|(true|false))",
 }
-_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
 
 
 def encode_record(record: Column) -> Column:
@@ -37,41 +41,42 @@ def payload_to_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def split_plain(payload: Column) -> Column:
-    """Cut up a message that is spelled the usual way: ten fields in order, no escapes.
+def split_plain(text: Column) -> Column:
+    """Cut up a *plain* message: the ten fields in their usual order, without escapes.
 
-    One pattern does that in less than half the time of ``parse_fields``.
+    Most messages are plain, and one pattern reads them in a quarter of the time of
+    ``parse_fields``. Any other message gives pieces for which ``is_plain`` is false.
     """
-    pairs = (f'"{name}": ?{_PLAIN_VALUES.get(name, _PLAIN_TEXT)}' for name in FIELDS)
-    pattern = rf"(?s)^(?:\{{{', ?'.join(pairs)}\}}\z|.*)"
+    pairs = (f'"{name}": ?{_PLAIN_VALUES.get(name, _PLAIN_STRING)}' for name in FIELDS)
+    plain_or_anything = r"(?s)^(?:\{" + ", ?".join(pairs) + r"\}\z|.*)"
     tokens = '"'.join(f"{_mark_of(name)}${group}" for group, name in enumerate(FIELDS, 1))
-    return F.split(F.regexp_replace(payload_to_text(payload), pattern, tokens), '"')
+    return F.split(F.regexp_replace(text, plain_or_anything, tokens), '"')
 
 
 def is_plain(pieces: Column) -> Column:
-    """Whether ``split_plain`` recognised the message."""
-    return F.get(pieces, 0) != ""
+    """Whether ``split_plain`` recognised the message; never null."""
+    return (F.get(pieces, 0) != "").eqNullSafe(True)
 
 
 def _mark_of(name: str) -> str:
     return "" if name in _PLAIN_VALUES else _MARK
 
 
-def parse_fields(payload: Column) -> Column:
-    """Parse the ten record fields. Pass the result to ``only_object``."""
+def parse_fields(text: Column) -> Column:
+    """Parse the ten record fields of any message. Pass the result to ``only_object``."""
     fields = ", ".join(f"{_MARK}{name} string" for name in FIELDS)
-    return _parse(payload, f"struct<{fields}, closed string>")
+    return _parse(text, f"struct<{fields}, closed string>")
 
 
-def parse_all_fields(payload: Column) -> Column:
+def parse_all_fields(text: Column) -> Column:
     """Parse every top-level field. ``only_object`` then gives a map between tokens."""
-    return _parse(payload, "map<string, string>")
+    return _parse(text, "map<string, string>")
 
 
-def _parse(payload: Column, object_type: str) -> Column:
+def _parse(text: Column, object_type: str) -> Column:
     # The closing object is the second item only if the payload is exactly one JSON value. Its name
     # has no mark, so no payload can imitate it.
-    marked = F.regexp_replace(payload_to_text(payload), f'"{_JSON_STRING_REST}', f'"{_MARK}$1')
+    marked = F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_MARK}$1')
     wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"closed":1}]}'))
     return F.from_json(wrapped, f"items array<{object_type}>, error string", _STRICT)
 
@@ -82,13 +87,15 @@ def only_object(parsed: Column) -> Column:
     return F.when(closed & parsed["error"].isNull(), F.get(parsed["items"], 0))
 
 
-def field_token(pieces: Column, fields: Column, name: str) -> Column:
-    """A record field's token from a plain message's pieces or else the parsed object's fields.
-
-    It is null if the field is absent or null.
-    """
+def plain_token(pieces: Column, name: str) -> Column:
+    """A field's token from ``split_plain``; null if the field is null or the message not plain."""
     piece = F.get(pieces, FIELDS.index(name))
-    return F.when(piece != _mark_of(name), piece).otherwise(fields[_MARK + name])
+    return F.when(piece != _mark_of(name), piece)
+
+
+def parsed_token(fields: Column, name: str) -> Column:
+    """A field's token from the object of ``parse_fields``; null if the field is absent or null."""
+    return fields[_MARK + name]
 
 
 def token_type(token: Column) -> Column:
@@ -105,14 +112,18 @@ def token_type(token: Column) -> Column:
 
 def token_to_text(token: Column) -> Column:
     """A string's content, or the JSON text of any other value."""
-    unmarked = F.regexp_replace(token, f'"{_MARK}{_JSON_STRING_REST}', '"$1')
+    unmarked = F.regexp_replace(token, f'"{_MARK}{_REST_OF_STRING}', '"$1')
     return (
-        F.when(token.startswith(_MARK), F.substr(token, F.lit(2)))
-        .when(token.rlike(r"^-?[\d.]+E\d+\z"), _without_exponent(token))
+        F.when(token.startswith(_MARK), _without_mark(token))
+        .when(token.rlike(r"^-?[\d.]+E(?:\d|1[0-5])\z"), _without_exponent(token))
         .otherwise(F.btrim(unmarked, F.lit('"')))
     )
 
 
+def _without_mark(token: Column) -> Column:
+    return F.substr(token, F.lit(len(_MARK) + 1))
+
+
 def _without_exponent(number: Column) -> Column:
     # The parser renders an identifier sent as 12345678.0 as 1.2345678E7.
     return F.call_function("format_number", number.try_cast("double"), F.lit("0.0#########"))
@@ -124,8 +135,9 @@ def token_to_int(token: Column) -> Column:
 
 
 def token_to_number(token: Column) -> Column:
-    """A JSON number, bare ``NaN`` and ``Infinity`` included, else null."""
-    return F.btrim(token, F.lit('"')).try_cast("double")
+    """A JSON number, else null. The parser puts bare ``NaN`` and ``Infinity`` in quotes."""
+    unquoted = F.when(token.startswith('"'), F.btrim(token, F.lit('"'))).otherwise(token)
+    return unquoted.try_cast("double")
 
 
 def token_to_flag(token: Column) -> Column:
@@ -135,4 +147,4 @@ def token_to_flag(token: Column) -> Column:
 
 def token_to_timestamp(token: Column) -> Column:
     """A string that spells a real ``yyyy-MM-dd HH:mm:ss``, else null."""
-    return F.regexp_extract(token, _WIRE_DATE, 1).try_cast("timestamp_ntz")
+    return F.when(token.rlike(_WIRE_DATE), _without_mark(token).try_cast("timestamp_ntz"))

@@ -1,4 +1,8 @@
-"""The table's rule across rows: an id is stored once, and the first arrival keeps it."""
+"""The table's rule across rows: an id is stored once, and the first arrival keeps it.
+
+Only ids and positions are shuffled to decide that, and the copies of an id are folded before the
+shuffle. The rows themselves then just look up the few ids that more than one of them claims.
+"""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -9,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.money import total
-from cardledger.operators.footprint import Footprint, with_keys_of
-from cardledger.operators.keyed import first_per_key
+from cardledger.operators.footprint import Footprint
+from cardledger.operators.keyed import broadcast_if_small, join_per_key
 from cardledger.operators.records import Split, flatten_struct, split_by_reason
 from cardledger.schema import REASON, RECORD
 from cardledger.session import cached
@@ -18,6 +22,11 @@ from cardledger.session import cached
 DUPLICATE = "duplicate_id"
 ID_BLOCK_BITS = 20
 
+REPORT_SCHEMA = (
+    "rows_in bigint, rows_invalid bigint, rows_duplicate bigint, rows_written bigint,"
+    " amount_written decimal(20,2)"
+)
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -30,18 +39,13 @@ class LoadReport:
     amount_written: Decimal
 
 
-REPORT_SCHEMA = (
-    "rows_in bigint, rows_invalid bigint, rows_duplicate bigint, rows_written bigint,"
-    " amount_written decimal(20,2)"
-)
-
-
 @dataclass(frozen=True)
 class Admission:
-    """The verdict on one batch, cached so that several writes can share it."""
+    """The verdict on one batch. ``new_ids`` has just the id and position of each accepted row."""
 
     accepted: DataFrame
     rejected: DataFrame
+    new_ids: DataFrame
     report: LoadReport
 
 
@@ -51,41 +55,77 @@ def unique_key(
     """Keep the first valid record of each id, unless ``known`` already has that id.
 
     The ``position`` columns order the rows and identify each of them. Accepted rows come back as
-    their position and ten fields, refused ones as their source's columns and the reason. Copies
-    of an id are thinned before the shuffle and told apart by position, so they never pile up.
+    their position and ten fields, refused ones as their source's columns and the reason.
     """
-    valid = flatten_struct(split_by_reason(screened).ok, keep=position)
-    accepted = first_per_key(valid, ["id"], position)
-    if known is not None:
-        accepted = accepted.join(known.select("id"), "id", "left_anti")
-    refused = screened.drop(RECORD).join(accepted.select(*position), list(position), "left_anti")
-    return Split(accepted, refused.withColumn(REASON, F.coalesce(REASON, F.lit(DUPLICATE))))
+    return _settle(screened, position, _contested(_claims(screened, position, known)))
 
 
-def ids_in_reach(known: DataFrame, ids: DataFrame) -> tuple[Footprint, DataFrame]:
-    """Measure a batch's ``ids``, and find those among the ``known`` ones that they collide with.
+@contextmanager
+def admit(
+    screened: DataFrame, position: Sequence[str], known: DataFrame | None = None
+) -> Iterator[Admission]:
+    """``unique_key`` for several writes: it reads the batch once, and little of ``known``."""
+    with cached(screened):
+        ids = screened.select(F.when(F.isnull(REASON), F.col(f"{RECORD}.id")).alias("id"))
+        batch = id_footprint(ids)
+        rivals = None if known is None else ids_in_reach(known, ids, batch)
+        with cached(_claims(screened, position, rivals)) as claims:
+            written, amount, contested = claims.agg(
+                F.count("winner"), total(), F.count_if(F.col("claims") > 1)
+            ).first()
+            rulings = broadcast_if_small(_contested(claims), contested)
+            yield Admission(
+                *_settle(screened, position, rulings),
+                new_ids=claims.where(F.isnotnull("winner")).select("id", "winner.*"),
+                report=LoadReport(
+                    rows_in=batch.rows,
+                    rows_invalid=batch.rows - batch.filled,
+                    rows_duplicate=batch.filled - written,
+                    rows_written=written,
+                    amount_written=amount,
+                ),
+            )
+
+
+def id_footprint(ids: DataFrame) -> Footprint:
+    """A batch's size and the ranges that its ids lie in."""
+    return Footprint.of(ids, "id", ID_BLOCK_BITS)
+
+
+def ids_in_reach(known: DataFrame, ids: DataFrame, batch: Footprint) -> DataFrame:
+    """The ``known`` ids that a batch's ``ids`` may collide with.
 
     A repeated id may carry any date, so time prunes nothing here; ranges of ids do.
     """
-    footprint = Footprint.of(ids, "id", ID_BLOCK_BITS)
-    nearby = known.select("id").where(footprint.covers("id"))
-    return footprint, with_keys_of(nearby, ids, footprint.rows)
+    return batch.narrow(known.select("id").where(batch.covers("id")), ids)
 
 
-@contextmanager
-def admit(screened: DataFrame, position: Sequence[str], known: DataFrame) -> Iterator[Admission]:
-    """Judge a batch by ``unique_key``, reading its source once and little of ``known``."""
-    with cached(screened):
-        valid_id = F.when(F.col(REASON).isNull(), F.col(f"{RECORD}.id")).alias("id")
-        batch, taken = ids_in_reach(known, screened.select(valid_id))
-        accepted, rejected = unique_key(screened, position, taken)
-        with cached(accepted):
-            written, amount = accepted.agg(F.count("*"), total()).first()
-            report = LoadReport(
-                rows_in=batch.rows,
-                rows_invalid=batch.rows - batch.filled,
-                rows_duplicate=batch.filled - written,
-                rows_written=written,
-                amount_written=amount,
-            )
-            yield Admission(accepted, rejected, report)
+def _claims(screened: DataFrame, position: Sequence[str], known: DataFrame | None) -> DataFrame:
+    """Per id: the number of ``claims``, and the first one's position as ``winner`` and its amount.
+
+    A known id makes a claim without a position, which sorts ahead of all others.
+    """
+    claims = screened.where(F.isnull(REASON)).select(
+        f"{RECORD}.id", F.struct(*position).alias("winner"), f"{RECORD}.amount"
+    )
+    if known is not None:
+        claims = claims.unionByName(known.select("id"), allowMissingColumns=True)
+    first = F.min(F.struct("winner", "amount")).alias("first")
+    return claims.groupBy("id").agg(F.count("*").alias("claims"), first).select(
+        "id", "claims", "first.*"
+    )
+
+
+def _contested(claims: DataFrame) -> DataFrame:
+    return claims.where(F.col("claims") > 1).select(F.col("id").alias("_id"), "claims", "winner")
+
+
+def _settle(screened: DataFrame, position: Sequence[str], contested: DataFrame) -> Split:
+    lost = F.isnotnull("claims") & ~F.struct(*position).eqNullSafe(F.col("winner"))
+    judged = (
+        join_per_key(screened.withColumn("_id", F.col(f"{RECORD}.id")), contested, ["_id"], "left")
+        .withColumn(REASON, F.coalesce(REASON, F.when(lost, DUPLICATE)))
+        .select(*screened.columns)
+    )
+    accepted, rejected = split_by_reason(judged)
+    return Split(flatten_struct(accepted, keep=position), rejected.drop(RECORD))

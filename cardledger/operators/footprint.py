@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.operators.keyed import MAX_BROADCAST_ROWS, join_per_key
+from cardledger.operators.keyed import is_small, join_per_key
 
 MAX_BLOCKS = 4096
 MAX_RANGES = 32
@@ -15,7 +15,10 @@ MAX_RANGES = 32
 
 @dataclass(frozen=True)
 class Footprint:
-    """A batch's size, how many rows fill one integer column, and a few ranges that cover it."""
+    """A batch's size, how many rows fill one integer column, and a few ranges that cover it.
+
+    Its filters only save work. They keep every row that matters to the batch, and may keep more.
+    """
 
     rows: int
     filled: int
@@ -41,7 +44,7 @@ class Footprint:
         return cls(
             rows=sum(block.rows for block in blocks),
             filled=sum(block.filled for block in blocks),
-            ranges=_close_narrowest_gaps(ranges),
+            ranges=_keep_widest_gaps(ranges),
         )
 
     def covers(self, column: str, margin: int = 0, until: str | None = None) -> Column:
@@ -55,20 +58,21 @@ class Footprint:
         ]
         return F.expr(" OR ".join(tests) or "false")
 
+    def narrow(self, history: DataFrame, batch_keys: DataFrame) -> DataFrame:
+        """Drop the rows of ``history`` with other keys than the batch's, before any shuffle.
 
-def with_keys_of(history: DataFrame, batch_keys: DataFrame, batch_rows: int) -> DataFrame:
-    """The rows of ``history`` that have one of the keys of a batch of ``batch_rows`` rows.
-
-    The keys of a small batch go to the history, which is then not shuffled at all.
-    """
-    small = batch_rows <= MAX_BROADCAST_ROWS
-    keys = F.broadcast(batch_keys) if small else batch_keys.distinct()
-    return join_per_key(history, keys, batch_keys.columns, "left_semi")
-
-
-def _close_narrowest_gaps(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    if len(ranges) <= MAX_RANGES:
-        return ranges
-    widest_first = sorted(range(1, len(ranges)), key=lambda i: ranges[i - 1][1] - ranges[i][0])
-    breaks = [0, *sorted(widest_first[: MAX_RANGES - 1]), len(ranges)]
+        A batch too large to broadcast drops nothing: it meets the history in a shuffle anyway.
+        """
+        if not is_small(history.sparkSession, self.rows):
+            return history
+        return join_per_key(history, F.broadcast(batch_keys), batch_keys.columns, "left_semi")
+
+
+def _keep_widest_gaps(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Join sorted ranges that touch, and the closest others until ``MAX_RANGES`` are left."""
+    if not ranges:
+        return []
+    gaps = {i: ranges[i][0] - ranges[i - 1][1] - 1 for i in range(1, len(ranges))}
+    widest = sorted((i for i in gaps if gaps[i]), key=gaps.get, reverse=True)[: MAX_RANGES - 1]
+    breaks = [0, *sorted(widest), len(ranges)]
     return [(ranges[first][0], ranges[end - 1][1]) for first, end in pairwise(breaks)]

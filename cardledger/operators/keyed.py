@@ -2,15 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_ROWS_SETTING = "spark.cardledger.maxBroadcastRows"
+MAX_BROADCAST_ROWS = 500_000
+
+
+def is_small(spark: SparkSession, row_count: int) -> bool:
+    """Whether so many narrow rows, a key and a few figures each, may be sent to every executor."""
+    return row_count <= int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(MAX_BROADCAST_ROWS)))
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark narrow rows for broadcast if their known count allows it; else they are shuffled."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+    return F.broadcast(rows) if is_small(rows.sparkSession, row_count) else rows
 
 
 def top_per_key(

@@ -37,10 +37,13 @@ def split_by_reason(rows: DataFrame) -> Split:
     return Split(rows.where(~refused).drop(REASON), rows.where(refused))
 
 
-def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a generator, so that later filters do not repeat their work."""
-    bundle = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(bundle)))
+def computed_once(rows: DataFrame, *names: str) -> DataFrame:
+    """Fence off costly columns, so that a later filter on them does not repeat their work.
+
+    Spark copies a column's expression into a filter to push it down, but not through a generator.
+    """
+    others = [name for name in rows.columns if name not in names]
+    return rows.select(*others, F.inline(F.array(F.struct(*names))))
 
 
 def flatten_struct(rows: DataFrame, column: str = RECORD, keep: Sequence[str] = ()) -> DataFrame:
@@ -83,7 +86,8 @@ def from_cells(
     for name in ("id", "date", "amount"):
         unreadable = F.col(RECORD)[name].isNull() & cells.present(F.col(name)).isNotNull()
         faults.append(F.when(unreadable, f"bad_{name}"))
-    return computed_once(raw, record=_record(values)).withColumn(REASON, F.coalesce(*faults))
+    records = computed_once(raw.withColumn(RECORD, _record(values)), RECORD)
+    return records.withColumn(REASON, F.coalesce(*faults))
 
 
 def from_messages(topic: DataFrame) -> DataFrame:
@@ -92,21 +96,38 @@ def from_messages(topic: DataFrame) -> DataFrame:
     A payload that is not one JSON object, or has a field of the wrong type, is refused as
     ``corrupt_json``; its good fields are still decoded. An empty payload is a record of nulls.
     """
-    payload, plain = F.col("value"), messages.is_plain(F.col("_pieces"))
-    parsed = computed_once(topic, _pieces=messages.split_plain(payload))
-    parsed = computed_once(parsed, _parsed=messages.parse_fields(F.when(~plain, payload)))
-    parsed = parsed.withColumn("_fields", messages.only_object(F.col("_parsed")))
-    found = {name: messages.field_token(F.col("_pieces"), F.col("_fields"), name) for name in FIELDS}
-    parsed = computed_once(parsed, _tokens=_record(found))
-    tokens = {name: F.col(f"_tokens.{name}") for name in FIELDS}
-    typed = {name: _TOKEN_READERS.get(name, messages.token_to_text)(tokens[name]) for name in FIELDS}
-    values = {name: F.col(f"_typed.{name}") for name in FIELDS}
-
-    corrupt = F.col("_fields").isNull() & (F.length(payload) > 0)
+    tokens = {name: F.col(f"_token_{name}") for name in FIELDS}
+    values = {name: F.col(f"_value_{name}") for name in FIELDS}
+    typed = {
+        f"_value_{name}": _TOKEN_READERS.get(name, messages.token_to_text)(tokens[name])
+        for name in FIELDS
+    }
+    corrupt = ~F.col("_is_object") & (F.length("value") > 0)
     for name in _TOKEN_READERS:
         corrupt |= tokens[name].isNotNull() & values[name].isNull()
-    return computed_once(parsed, _typed=_record(typed)).select(
-        *topic.columns,
-        _record({name: nan_to_null(name, value) for name, value in values.items()}).alias(RECORD),
-        F.when(corrupt, CORRUPT).alias(REASON),
+    record = _record({name: nan_to_null(name, value) for name, value in values.items()})
+    records = (
+        _with_tokens(topic)
+        .withColumns(typed)
+        .select(*topic.columns, record.alias(RECORD), F.when(corrupt, CORRUPT).alias(REASON))
+    )
+    return computed_once(records, RECORD, REASON)
+
+
+def _with_tokens(topic: DataFrame) -> DataFrame:
+    """Add ``_is_object`` and each field's token. Only messages that are not plain are parsed."""
+    text, pieces, fields = F.col("_text"), F.col("_pieces"), F.col("_fields")
+    plain = messages.is_plain(pieces)
+    tokens = {
+        f"_token_{name}": F.coalesce(
+            messages.plain_token(pieces, name), messages.parsed_token(fields, name)
+        )
+        for name in FIELDS
+    }
+    return (
+        topic.withColumn("_text", messages.payload_to_text(F.col("value")))
+        .withColumn("_pieces", messages.split_plain(text))
+        .withColumn("_parsed", messages.parse_fields(F.when(~plain, text)))
+        .withColumn("_fields", messages.only_object(F.col("_parsed")))
+        .withColumns(tokens | {"_is_object": plain | fields.isNotNull()})
     )

@@ -10,10 +10,10 @@ from cardledger.functions.cells import present, to_flag
 from cardledger.functions.clock import month_number, month_start, second_number
 from cardledger.functions.money import total
 from cardledger.functions.text import lower_label
-from cardledger.operators.admission import unique_key
-from cardledger.operators.constraints import screen
+from cardledger.operators.constraints import storable
+from cardledger.operators.keyed import first_per_key
 from cardledger.operators.ordered import exact_quantiles, with_previous
-from cardledger.operators.records import computed_once, from_cells
+from cardledger.operators.records import from_cells
 from cardledger.schema import FIELDS
 from cardledger.sources.datasets import EXPORT_ORDER, load_dataset, load_history
 
@@ -23,7 +23,7 @@ CHIP_TRUE_VALUES = ("true", "1", "1.0", "yes", "chip")
 
 def reconcile(export: DataFrame, txns: DataFrame) -> DataFrame:
     """For each id that an export would store: is it ``absent``, the ``same`` or ``different``?"""
-    sent = unique_key(screen(from_cells(export)), EXPORT_ORDER).ok
+    sent = first_per_key(storable(from_cells(export), *EXPORT_ORDER), ["id"], EXPORT_ORDER)
     stored = txns.select("id", F.struct(*RECONCILED_FIELDS).alias("stored"))
     unequal = [F.when(~F.col(n).eqNullSafe(F.col("stored")[n]), n) for n in RECONCILED_FIELDS]
     differing = F.concat_ws(",", *unequal)
@@ -119,8 +119,9 @@ def audit_chip_labels(export: DataFrame, true_values: Sequence[str] = CHIP_TRUE_
 
 def find_schema_drift(topic: DataFrame) -> DataFrame:
     """Every top-level field name and JSON type in the messages: how often, from when, until when."""
-    parsed = computed_once(topic, parsed=messages.parse_all_fields(F.col("value")))
-    fields = computed_once(parsed, fields=messages.only_object(F.col("parsed")))
+    text = messages.payload_to_text(F.col("value"))
+    parsed = topic.withColumn("parsed", messages.parse_all_fields(text))
+    fields = parsed.withColumn("fields", messages.only_object(F.col("parsed")))
     names, entries = F.map_keys("fields"), F.map_entries("fields")
     last_of_each_name = F.filter(
         entries, lambda entry, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), entry["key"])

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.functions.clock import chunk_bounds
+from cardledger.functions.clock import chunk_label
 from cardledger.functions.money import total
 from cardledger.functions.text import repair_zip
 from cardledger.operators.admission import admit
@@ -87,7 +87,7 @@ def apply_corrections(
         run_together(
             table.spark,
             partial(add_rows, change, rows, touched.count() + inserted_count),
-            partial(add_ids, change, differing.where(F.isnull("part")), position, inserted_count),
+            partial(add_ids, change, differing.where(F.isnull("part")).select("id", *position), inserted_count),
             partial(add_rejects, change, CORRECTIONS, rejected.drop(RECORD)),
             partial(change.append, CORRECTIONS, differing.select("id", "outcome")),
         )
@@ -118,7 +118,7 @@ def redrive_long_states(table: TransactionTable, clock: datetime | None = None)
             run_together(
                 table.spark,
                 partial(add_rows, change, with_processing_timestamp(batch.accepted, clock), count),
-                partial(add_ids, change, batch.accepted, BATCH_ORDER, count),
+                partial(add_ids, change, batch.new_ids.drop("table_version"), count),
                 partial(change.append, quarantine, refused.join(recovered, position, "left_anti")),
                 partial(change.append, RECOVERED, notes),
             )
@@ -163,7 +163,7 @@ def archive_chunks(table: TransactionTable, cutoff: datetime) -> int:
     """
     change = table.begin()
     chunks = parts_by_chunk(change)
-    expired = [parts for first_day, parts in chunks.items() if chunk_bounds(first_day)[1] <= cutoff]
+    expired = [parts for chunk, parts in chunks.items() if chunk < chunk_label(cutoff)]
     if expired:
         parts = [part for chunk in expired for part in chunk]
         rows = read_rows(change, parts)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.operators.admission import unique_key
+from cardledger.operators.admission import admit
 from cardledger.operators.constraints import (
     bound_violations,
     conform_to_table,
@@ -17,9 +17,11 @@ from cardledger.sources.csv_files import scan_texts
 from cardledger.sources.datasets import EXPORT_ORDER, load_dataset
 
 
-def rejected_export_rows(export: DataFrame) -> DataFrame:
-    """The rows that would not reach an empty table, with their cells and the first reason."""
-    return unique_key(screen(from_cells(export)), EXPORT_ORDER).rejected
+def check_export(export: DataFrame, quarantine_path: str) -> DataFrame:
+    """Write and return the rows that would not reach an empty table, with the first reason."""
+    with admit(screen(from_cells(export)), EXPORT_ORDER) as verdict:
+        verdict.rejected.write.parquet(quarantine_path)
+        return export.sparkSession.read.schema(verdict.rejected.schema).parquet(quarantine_path)
 
 
 def decode_messages(topic: DataFrame) -> DataFrame:
@@ -43,11 +45,10 @@ def csv_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the export's rejected rows to a quarantine, and list them with their key cells."""
-    path = scratch_folder(spark, "export-quarantine")
-    rejected = rejected_export_rows(load_dataset(spark, data_dir, "export_rows"))
-    rejected.write.parquet(path)
+    export = load_dataset(spark, data_dir, "export_rows")
+    rejected = check_export(export, scratch_folder(spark, "export-quarantine"))
     cells = (F.col(name).alias(f"raw_{name}") for name in ("id", "date", "amount"))
-    return spark.read.schema(rejected.schema).parquet(path).select("row_no", REASON, *cells)
+    return rejected.select("row_no", REASON, *cells)
 
 
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:

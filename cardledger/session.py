@@ -39,6 +39,10 @@ def tune(spark: SparkSession) -> None:
         "spark.sql.codegen.hugeMethodLimit": 8000,
         # List a table's folders in one wave of tasks instead of one task each.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark),
+        # Split a join's hot key early, even where that costs the next step a shuffle of its own.
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 3,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
     }
     for setting, value in defaults.items():
         if spark.conf.get(setting, None) is None:
@@ -94,6 +98,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side; wait for all, then raise the first error."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(1, len(actions))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -127,13 +127,13 @@ def _with_layout(files: DataFrame, header_line: Column, columns: Sequence[str])
     """Add each file's ``_width`` and the ``_places`` of the wanted columns, -1 for absent ones."""
     header = F.col("_header")
     places = F.array(*((F.array_position(header, name) - 1).cast("int") for name in columns))
-    files = computed_once(files, _header=_cells(header_line))
+    files = files.withColumn("_header", _cells(header_line))
     return files.withColumns({"_width": F.size(header), "_places": places}).drop("_header")
 
 
 def _records_of_texts(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     lines = F.regexp_extract_all(_without_mark(F.col("content")), F.lit(_RECORD), 0)
-    split = computed_once(files, _lines=lines).drop("content")
+    split = computed_once(files.withColumn("_lines", lines).drop("content"), "_lines")
     laid_out = _with_layout(split, _without_return(F.get("_lines", 0)), columns)
     return (
         laid_out.select("*", F.posexplode("_lines").alias("record_no", "line"))
@@ -186,7 +186,7 @@ def _pick_cells(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     places = F.col("_places")
     picked = {name: present(F.get("_cells", places[i])) for i, name in enumerate(columns)}
     return (
-        computed_once(records, _cells=_cells(F.col("line")))
+        computed_once(records.withColumn("_cells", _cells(F.col("line"))), "_cells")
         .withColumns(picked | {"extra_cells": F.size("_cells") > F.col("_width")})
         .drop("_cells", "_places", "_width")
     )

@@ -18,20 +18,23 @@ class Folder:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether there is such a file or subfolder."""
         return self._files.exists(self._locate(name))
 
     def make(self, name: str = "") -> None:
         """Create a subfolder, or the folder itself."""
         self._files.mkdirs(self._locate(name))
 
-    def entries(self, name: str = "") -> dict[str, int]:
-        """The names and byte sizes in a subfolder, without the hidden ones that Spark skips."""
-        if not self.exists(name):
-            return {}
-        listed = {item.getPath().getName(): item for item in self._files.listStatus(self._locate(name))}
-        return {entry: listed[entry].getLen() for entry in sorted(listed) if entry[0] not in "._"}
+    def names(self, name: str = "") -> list[str]:
+        """The entries of a subfolder in order, without the hidden ones that Spark skips."""
+        return sorted(self._listing(name))
+
+    def sizes(self, name: str) -> list[int]:
+        """The byte sizes of the data files in a subfolder."""
+        return [status.getLen() for status in self._listing(name).values()]
 
     def read_text(self, name: str) -> str:
+        """The content of a small file."""
         stream = self._files.open(self._locate(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -56,5 +59,10 @@ class Folder:
         if not self._files.rename(self._locate(source), self._locate(target)):
             raise OSError(f"could not rename {self.path(source)} to {self.path(target)}")
 
+    def _listing(self, name: str) -> dict:
+        listed = self._files.listStatus(self._locate(name)) if self.exists(name) else ()
+        named = {status.getPath().getName(): status for status in listed}
+        return {entry: status for entry, status in named.items() if entry[0] not in "._"}
+
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))

@@ -1,10 +1,13 @@
 """The transactions table in a SQL database, reached over JDBC."""
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType
@@ -14,8 +17,12 @@ from cardledger.schema import TABLE_SCHEMA, TEXT_LIMITS
 SETTINGS_PREFIX = "spark.cardledger.jdbc."
 IN_PROCESS_URL = "jdbc:derby:memory:cardledger;create=true"
 DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "5000", "fetchsize": "5000"}
+APPEND_ATTEMPTS = 3
 
 _SQL_TYPES = {"int": "INTEGER", "timestamp_ntz": "TIMESTAMP"}
+_INDEXES = {"client_id": "ASC", "merchant_id": "ASC", "date": "DESC"}
+
+_log = logging.getLogger(__name__)
 
 
 class SqlTable:
@@ -32,17 +39,21 @@ class SqlTable:
         name: str = "transactions",
         options: Mapping[str, str] | None = None,
     ):
+        self.name = name
+        self.options = DEFAULT_OPTIONS | dict(options or {})
         self._spark = spark
         self._url = url
-        self._name = name
-        self._options = DEFAULT_OPTIONS | dict(options or {})
+        self._is_derby = url.startswith("jdbc:derby:")
+        if url.startswith("jdbc:postgresql:"):
+            # Without this, PostgreSQL refuses text for a TIMESTAMP column.
+            self.options.setdefault("stringtype", "unspecified")
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "SqlTable":
-        """The table named by ``spark.cardledger.jdbc.url``, ``.table`` and options like ``.user``.
+        """The table named by ``spark.cardledger.jdbc.url`` and ``.table``, by default a new one.
 
-        The table's name defaults to a new one. Without a URL an in-memory Derby database stands in,
-        which only this process sees, so its tasks have to run here too.
+        Other settings under that prefix, such as ``.user``, become options. Without a URL an
+        in-memory Derby database stands in. Only this process sees it, so tasks must run here too.
         """
         options = {
             key.removeprefix(SETTINGS_PREFIX): value
@@ -53,91 +64,91 @@ class SqlTable:
         url = options.pop("url", IN_PROCESS_URL)
         if url == IN_PROCESS_URL:
             if not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
-                raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that executors can reach")
+                raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that executors reach")
             discard_log = ("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
             spark._jvm.java.lang.System.setProperty(*discard_log)
         return cls(spark, url, name, options)
 
-    def create(self) -> None:
-        """Create the table with its primary key, required columns and three lookup indexes."""
+    def definition(self) -> list[str]:
+        """The statements that create the table with its key, required columns and indexes."""
         columns = ", ".join(
             f'"{field.name}" {self._sql_type(field)}{"" if field.nullable else " NOT NULL"}'
             for field in TABLE_SCHEMA
         )
-        prefix = self._name.rpartition(".")[2]
+        prefix = self.name.rpartition(".")[2]
+        indexes = [
+            f'CREATE INDEX {prefix}_by_{column} ON {self.name} ("{column}" {order})'
+            for column, order in _INDEXES.items()
+            if not (self._is_derby and column in TEXT_LIMITS)
+        ]
+        return [f'CREATE TABLE {self.name} ({columns}, PRIMARY KEY ("id"))', *indexes]
+
+    def create(self) -> None:
+        """Run the ``definition``. A table that exists already is an error and stays as it is."""
         with self._statement() as statement:
-            statement.execute(f'CREATE TABLE {self._name} ({columns}, PRIMARY KEY ("id"))')
-            for column, order in (("client_id", "ASC"), ("merchant_id", "ASC"), ("date", "DESC")):
-                statement.execute(
-                    f'CREATE INDEX {prefix}_by_{column} ON {self._name} ("{column}" {order})'
-                )
+            for sql in self.definition():
+                statement.execute(sql)
 
     def append(self, rows: DataFrame) -> None:
-        """Add the rows whose id is new, all in one transaction; ``rows`` has one row per id.
+        """Insert rows with distinct ids, none of them twice.
 
-        A plain JDBC append commits task by task and repeats rows when a task is retried. So the
-        tasks fill a staging table, and one statement moves its distinct rows over.
+        Each task commits by itself, so one that is lost just after its commit runs again into the
+        primary key. The append then goes on with the rows that the table still lacks.
         """
-        staging = f"{self._name}_load_{uuid.uuid4().hex[:16]}"
-        sent = rows.select(
+        sent = missing = rows.select(
             *(F.col(f.name).cast("string") if _is_time(f) else f.name for f in TABLE_SCHEMA)
         )
-        names = ", ".join(f'"{name}"' for name in TABLE_SCHEMA.names)
-        values = ", ".join(self._from_staging(field) for field in TABLE_SCHEMA)
-        sent.limit(0).write.jdbc(self._url, staging, properties=self._options)
-        with self._statement() as statement:
+        for attempts_left in reversed(range(APPEND_ATTEMPTS)):
             try:
-                sent.write.jdbc(self._url, staging, "append", self._options)
-                statement.execute(
-                    f"INSERT INTO {self._name} ({names}) SELECT DISTINCT {values} FROM {staging} s"
-                    f' WHERE NOT EXISTS (SELECT 1 FROM {self._name} t WHERE t."id" = s."id")'
-                )
-            finally:
-                statement.execute(f"DROP TABLE {staging}")
+                missing.write.jdbc(self._url, self.name, "append", self.options)
+                return
+            except (Py4JJavaError, PySparkException):
+                if not attempts_left:
+                    raise
+                _log.warning("the append to %s failed; sending what is missing", self.name)
+                missing = sent.join(self.ids(), "id", "left_anti")
 
     def ids(self) -> DataFrame:
         """The stored ids. Filters on them run in the database, on its primary key."""
-        return self._read_in_parallel(self._name).select("id")
+        return self._read_in_parallel(self.name).select("id")
 
     def read(self) -> DataFrame:
+        """All rows in the stored types, fetched in parallel by ranges of ids."""
         selected = ", ".join(
             f'CAST("{f.name}" AS VARCHAR(32)) AS "{f.name}"' if _is_time(f) else f'"{f.name}"'
             for f in TABLE_SCHEMA
         )
-        rows = self._read_in_parallel(f"(SELECT {selected} FROM {self._name}) stored")
-        return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name, metadata={}) for f in TABLE_SCHEMA))
+        rows = self._read_in_parallel(f"(SELECT {selected} FROM {self.name}) stored")
+        return rows.select(
+            *(F.col(f.name).cast(f.dataType).alias(f.name, metadata={}) for f in TABLE_SCHEMA)
+        )
 
     def _read_in_parallel(self, source: str) -> DataFrame:
+        ranges = {"partitionColumn": "id"}
         with self._statement() as statement:
-            bounds = []
-            for extreme in ("MIN", "MAX"):
-                answer = statement.executeQuery(f'SELECT {extreme}("id") FROM {self._name}')
+            for option, extreme in (("lowerBound", "MIN"), ("upperBound", "MAX")):
+                answer = statement.executeQuery(f'SELECT {extreme}("id") FROM {self.name}')
                 answer.next()
-                bounds.append(str(answer.getLong(1)))
-        ranges = {"partitionColumn": "id", "lowerBound": bounds[0], "upperBound": bounds[1]}
-        return self._spark.read.jdbc(self._url, source, properties=self._options | ranges)
+                ranges[option] = str(answer.getLong(1))
+        return self._spark.read.jdbc(self._url, source, properties=self.options | ranges)
 
     def _sql_type(self, field: StructField) -> str:
-        if field.name in TEXT_LIMITS:
-            # Derby measures text in UTF-16 units, of which a code point can take two.
-            units = 2 if self._url.startswith("jdbc:derby:") else 1
-            return f"VARCHAR({TEXT_LIMITS[field.name] * units})"
-        spark_type = field.dataType.simpleString()
-        return _SQL_TYPES.get(spark_type, spark_type.upper())
-
-    def _from_staging(self, field: StructField) -> str:
-        value = f's."{field.name}"'
-        if _is_time(field):
-            value = f"CAST({value} AS VARCHAR(32))"
-        return f"CAST({value} AS {self._sql_type(field)})"
+        if field.name not in TEXT_LIMITS:
+            spark_type = field.dataType.simpleString()
+            return _SQL_TYPES.get(spark_type, spark_type.upper())
+        if self._is_derby:
+            # Derby takes Spark's null text only into a CLOB, which it cannot index. It counts
+            # UTF-16 units, of which a code point can take two.
+            return f"CLOB({2 * TEXT_LIMITS[field.name]})"
+        return f"VARCHAR({TEXT_LIMITS[field.name]})"
 
     @contextmanager
     def _statement(self) -> Iterator:
         java = self._spark._jvm.java
-        credentials = java.util.Properties()
-        for key in self._options.keys() - DEFAULT_OPTIONS.keys():
-            credentials.setProperty(key, self._options[key])
-        connection = java.sql.DriverManager.getConnection(self._url, credentials)
+        properties = java.util.Properties()
+        for key in self.options.keys() - DEFAULT_OPTIONS.keys():
+            properties.setProperty(key, self.options[key])
+        connection = java.sql.DriverManager.getConnection(self._url, properties)
         try:
             yield connection.createStatement()
         finally:

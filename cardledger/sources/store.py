@@ -1,14 +1,15 @@
 """Parquet datasets that change together, all at once or not at all.
 
-Spark writes every load to a new folder, and the load counts only once a small numbered commit
-file lists it::
+A batch has to reach the table, its quarantine and its log together or not at all, while others
+read. Plain appends cannot promise that. So Spark writes every load to a new folder, and the load
+counts only once a small numbered commit file lists it::
 
     <root>/<dataset>/load=<id>/[<partition>=<value>/]part-*.parquet
     <root>/commits/<version>.json
 
-That is all the jobs need: readers never see half a batch, a crash leaves only unlisted folders, and
-a batch that runs again finds its own commit. One job writes to a store at a time; a second one
-fails when it commits. Files are never overwritten or deleted.
+Readers never see half a batch, a crash leaves only unlisted folders, and a batch that runs again
+finds its own commit. One job writes to a store at a time; a second one fails when it commits.
+Files are never overwritten or deleted.
 """
 
 import json
@@ -21,14 +22,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cardledger.session import tune
+from cardledger.operators.keyed import first_per_key
+from cardledger.session import parallelism, tune
 from cardledger.sources.folder import Folder
 
+ROWS_PER_TASK = 100_000
 ROWS_PER_FILE = 4_000_000
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 # Any dataset can be read with this further column, the id of the load that wrote each row.
 LOAD = StructField("load", StringType())
+REVISION = "revision"
 
 
 class Batch(NamedTuple):
@@ -38,34 +42,52 @@ class Batch(NamedTuple):
     number: int
 
 
+class Layout(NamedTuple):
+    """How a dataset lies in its files. Of rows with equal ``keys`` the last ``revision`` counts."""
+
+    sort_by: Sequence[str] = ()
+    partition_by: str | None = None
+    keys: Sequence[str] = ()
+
+
+UNORDERED = Layout()
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job committed first. Nothing of this change is visible, and it can be run again."""
 
 
+def write_tasks(spark: SparkSession, row_count: int) -> int:
+    """How many tasks should write so many rows: one for a few, and never more than fill a file."""
+    worthwhile = min(parallelism(spark), row_count // ROWS_PER_TASK)
+    return max(1, worthwhile, math.ceil(row_count / ROWS_PER_FILE))
+
+
 class Snapshot:
     """The datasets as of one commit. Later commits do not affect it."""
 
     def __init__(self, store: "Store", commit: Mapping[str, Any]):
         self.store = store
         self.version: int = commit.get("version", 0)
-        self.entry: Mapping[str, Any] = commit.get("entry") or {}
         self.state: dict[str, Any] = dict(commit.get("state", {}))
         self._datasets = commit.get("datasets", {})
         self._applied = commit.get("applied", {})
 
     def has_applied(self, batch: Batch) -> bool:
+        """Whether this or an earlier commit wrote the batch."""
         return batch.number <= self._applied.get(batch.writer, -1)
 
     def names(self) -> list[str]:
+        """The datasets that have been written."""
         return sorted(self._datasets)
 
     def parts(self, name: str) -> list[str]:
         """The folders that make up a dataset, relative to the store's root."""
         return list(self._datasets.get(name, {}).get("parts", ()))
 
-    def layout(self, name: str) -> Mapping[str, Any]:
-        """The ``partition_by`` and ``sort_by`` that the dataset was last written with."""
-        return self._datasets[name]["layout"]
+    def layout(self, name: str) -> Layout:
+        """The layout that a dataset was last written with."""
+        return Layout(**self._datasets[name]["layout"])
 
     def read(
         self,
@@ -76,13 +98,13 @@ class Snapshot:
         """A dataset, or some of its parts. With a ``schema`` it need not have been written yet."""
         spark, folder = self.store.spark, self.store.folder
         if schema is None:
-            schema = StructType.fromJson(self._datasets[name]["schema"])
+            schema = StructType.fromJson({"fields": self._datasets[name]["fields"].values()})
         elif isinstance(schema, str):
             schema = StructType.fromDDL(schema)
         paths = [folder.path(part) for part in (self.parts(name) if parts is None else parts)]
         if not paths:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return spark.range(1).select(*nulls).limit(0)
+            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
+            return spark.range(1).selectExpr(*nulls).limit(0)
         on_disk = [field for field in schema if field.name != LOAD.name] + [LOAD]
         reader = spark.read.schema(StructType(on_disk))
         return reader.option("basePath", folder.path(name)).parquet(*paths).select(*schema.names)
@@ -96,34 +118,28 @@ class Change(Snapshot):
 
     def __init__(self, store: "Store", commit: Mapping[str, Any]):
         super().__init__(store, commit)
-        self._added: list[tuple[str, dict, list[str]]] = []
+        self._added: list[tuple[str, Layout, StructType, list[str]]] = []
         self._dropped: set[str] = set()
 
     def append(
-        self, name: str, rows: DataFrame, sort_by: Sequence[str] = (), row_count: int = 0
+        self, name: str, rows: DataFrame, layout: Layout = UNORDERED, row_count: int = 0
     ) -> None:
-        """Add about ``row_count`` rows, sorted so that filters on ``sort_by`` can skip files."""
-        if sort_by:
-            files = math.ceil(row_count / ROWS_PER_FILE) or 1
-            rows = rows.repartitionByRange(files, *sort_by)
-        self.write(name, rows, sort_by=sort_by)
+        """Add rows. With ``sort_by``, about ``row_count`` of them are cut into sorted ranges."""
+        if layout.sort_by:
+            tasks = write_tasks(self.store.spark, row_count)
+            rows = rows.repartitionByRange(tasks, *layout.sort_by)
+        self.write(name, rows, layout)
 
     def write(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: str | None = None,
-        sort_by: Sequence[str] = (),
-        options: Mapping[str, str] | None = None,
+        self, name: str, rows: DataFrame, layout: Layout, options: Mapping[str, str] | None = None
     ) -> None:
         """Add rows that are already spread over tasks the way their files should be."""
-        load = f"{name}/load={uuid.uuid4().hex}"
-        ordered = rows.sortWithinPartitions(*sort_by) if sort_by else rows
+        folder, load = self.store.folder, f"{name}/load={uuid.uuid4().hex}"
+        ordered = rows.sortWithinPartitions(*layout.sort_by) if layout.sort_by else rows
         writer = ordered.write.options(**(options or {}))
-        writer.parquet(self.store.folder.path(load), partitionBy=partition_by)
-        parts = [f"{load}/{p}" for p in self.store.folder.entries(load)] if partition_by else [load]
-        layout = {"partition_by": partition_by, "sort_by": list(sort_by)}
-        self._added.append((name, {"schema": rows.schema.jsonValue(), "layout": layout}, parts))
+        writer.parquet(folder.path(load), partitionBy=layout.partition_by)
+        parts = [f"{load}/{p}" for p in folder.names(load)] if layout.partition_by else [load]
+        self._added.append((name, layout, rows.schema, parts))
 
     def drop(self, parts: Iterable[str]) -> None:
         """Take parts out of their dataset. Their files stay for readers of earlier versions."""
@@ -131,18 +147,12 @@ class Change(Snapshot):
 
     def commit(self, batch: Batch | None = None, entry: Mapping[str, Any] | None = None) -> None:
         """Publish the change, mark ``batch`` as applied and add ``entry`` to the log."""
-        datasets = {
-            name: dataset | {"parts": [p for p in dataset["parts"] if p not in self._dropped]}
-            for name, dataset in self._datasets.items()
-        }
-        for name, description, parts in self._added:
-            datasets[name] = description | {"parts": datasets.get(name, {}).get("parts", []) + parts}
         commit = {
             "version": self.version + 1,
             "entry": entry,
             "state": self.state,
             "applied": self._applied | ({batch.writer: batch.number} if batch else {}),
-            "datasets": datasets,
+            "datasets": self._datasets_after(),
         }
         text = json.dumps(commit, default=str)
         try:
@@ -150,6 +160,21 @@ class Change(Snapshot):
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{error} was committed by another job") from error
 
+    def _datasets_after(self) -> dict[str, dict]:
+        """A dataset has the columns of all its loads; those that a load lacks read as null."""
+        datasets = {
+            name: dataset | {"parts": [p for p in dataset["parts"] if p not in self._dropped]}
+            for name, dataset in self._datasets.items()
+        }
+        for name, layout, schema, parts in self._added:
+            before = datasets.get(name, {"fields": {}, "parts": []})
+            datasets[name] = {
+                "layout": layout._asdict(),
+                "fields": before["fields"] | {field.name: field.jsonValue() for field in schema},
+                "parts": before["parts"] + parts,
+            }
+        return datasets
+
 
 class Store:
     """The datasets under one root folder."""
@@ -165,6 +190,7 @@ class Store:
         return Snapshot(self, self._load(self._newest() if version is None else version))
 
     def begin(self) -> Change:
+        """Start a change from the newest version."""
         return Change(self, self._load(self._newest()))
 
     def log(self, entry_schema: str) -> DataFrame:
@@ -179,20 +205,9 @@ class Store:
 
     def tidy(self) -> None:
         """Merge the small loads that frequent batches leave in the unpartitioned datasets."""
-        change, merged = self.begin(), False
-        for name in change.names():
-            layout = change.layout(name)
-            if layout["partition_by"]:
-                continue
-            sizes = {part: sum(self.folder.entries(part).values()) for part in change.parts(name)}
-            small = {part: size for part, size in sizes.items() if size < TARGET_FILE_BYTES / 2}
-            if len(small) > 1:
-                rows, sort_by = change.read(name, parts=small), layout["sort_by"]
-                files = math.ceil(sum(small.values()) / TARGET_FILE_BYTES)
-                spread = rows.repartitionByRange if sort_by else rows.repartition
-                change.write(name, spread(files, *sort_by), sort_by=sort_by)
-                change.drop(small)
-                merged = True
+        change = self.begin()
+        flat = [name for name in change.names() if not change.layout(name).partition_by]
+        merged = [name for name in flat if self._merge_small_loads(change, name)]
         if merged:
             change.commit()
 
@@ -205,26 +220,46 @@ class Store:
         used = {part for name in snapshot.names() for part in snapshot.parts(name)}
         found = []
         for name in snapshot.names():
-            for load in (f"{name}/{entry}" for entry in self.folder.entries(name)):
-                partitioned = snapshot.layout(name)["partition_by"]
-                inside = [f"{load}/{p}" for p in self.folder.entries(load)] if partitioned else []
+            partitioned = snapshot.layout(name).partition_by
+            for load in (f"{name}/{entry}" for entry in self.folder.names(name)):
+                inside = [f"{load}/{p}" for p in self.folder.names(load)] if partitioned else []
                 found += inside if used.intersection(inside) else [load]
         return [self.folder.path(part) for part in found if part not in used]
 
+    def _merge_small_loads(self, change: Change, name: str) -> bool:
+        sizes = {part: self.folder.sizes(part) for part in change.parts(name)}
+        small = [part for part in sizes if is_underfilled(sizes[part], TARGET_FILE_BYTES)]
+        if len(small) < 2:
+            return False
+        rows, layout = change.read(name, parts=small), change.layout(name)
+        if layout.keys:
+            rows = first_per_key(rows, layout.keys, [F.desc(REVISION)])
+        files = math.ceil(sum(sum(sizes[part]) for part in small) / TARGET_FILE_BYTES)
+        spread = rows.repartitionByRange if layout.sort_by else rows.repartition
+        change.write(name, spread(files, *layout.sort_by), layout)
+        change.drop(small)
+        return True
+
     def _newest(self) -> int:
         """Versions have no gaps, so a galloping search finds the last without listing them all."""
-        step = 1
+        version, step = self._known_version, 1
         while step:
-            if self.folder.exists(_commit_file(self._known_version + step)):
-                self._known_version += step
+            if self.folder.exists(_commit_file(version + step)):
+                version += step
                 step *= 2
             else:
                 step //= 2
-        return self._known_version
+        self._known_version = version
+        return version
 
     def _load(self, version: int) -> dict:
         return json.loads(self.folder.read_text(_commit_file(version))) if version else {}
 
 
+def is_underfilled(file_sizes: Sequence[int], target_bytes: int) -> bool:
+    """Whether files average less than half the size that they should have."""
+    return sum(file_sizes) < len(file_sizes) * target_bytes / 2
+
+
 def _commit_file(version: int) -> str:
     return f"commits/{version:012d}.json"

@@ -12,35 +12,48 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from cardledger.functions.clock import chunk_bounds, chunk_start, wall_clock
+from cardledger.functions.clock import chunk_label, chunk_start, wall_clock
 from cardledger.operators.admission import LoadReport, admit
 from cardledger.operators.enrich import with_calendar, with_processing_timestamp
 from cardledger.schema import CHUNK_DAYS, STAMPED_FIELDS, TABLE_SCHEMA, TEXT_LIMITS
 from cardledger.session import parallelism, run_together
-from cardledger.sources.store import LOAD, ROWS_PER_FILE, TARGET_FILE_BYTES, Change, Snapshot, Store
+from cardledger.sources.store import (
+    LOAD,
+    TARGET_FILE_BYTES,
+    Change,
+    Layout,
+    Snapshot,
+    Store,
+    is_underfilled,
+    write_tasks,
+)
 
 ROWS = "rows"
 IDS = "ids"
 CHUNK = "chunk_start"
 CHUNKED_SCHEMA = StructType([*TABLE_SCHEMA.fields, StructField(CHUNK, DateType())])
 
-ROWS_PER_TASK = 250_000
-_FILE_ORDER = (CHUNK, "client_id", "id")
-_PARQUET_OPTIONS = {"parquet.bloom.filter.enabled#merchant_id": "true"}
+ROW_LAYOUT = Layout(sort_by=(CHUNK, "client_id", "id"), partition_by=CHUNK)
+ID_LAYOUT = Layout(sort_by=("id",))
 
+# About as many tasks as a year has chunks write a small batch, whose late rows reach most of them.
+SMALL_BATCH_TASKS = 64
+# Bloom filters are sized for at most this many merchants in a file.
+MERCHANTS_PER_FILE = 200_000
 
-def known_ids(snapshot: Snapshot) -> DataFrame:
-    """The id index: ``id`` and ``origin``, the source position as JSON (null for history)."""
-    return snapshot.read(IDS, "id bigint, origin string")
+
+def known_ids(snapshot: Snapshot, *position_fields: str) -> DataFrame:
+    """The id index, with those fields of the source position that are named, as ``name type``."""
+    return snapshot.read(IDS, ", ".join(["id bigint", *position_fields]))
 
 
 def stored_count(snapshot: Snapshot) -> int:
@@ -48,11 +61,10 @@ def stored_count(snapshot: Snapshot) -> int:
     return snapshot.state.get("stored_count", 0)
 
 
-def add_ids(change: Change, rows: DataFrame, position: Sequence[str], row_count: int) -> None:
-    """Enter exactly ``row_count`` new rows in the id index."""
-    change.state["stored_count"] = stored_count(change) + row_count
-    origin = F.to_json(F.struct(*position)) if position else F.lit(None).cast("string")
-    change.append(IDS, rows.select("id", origin.alias("origin")), ["id"], row_count)
+def add_ids(change: Change, new_ids: DataFrame, count: int) -> None:
+    """Enter exactly ``count`` new ids in the index, with any columns that say where each is from."""
+    change.state["stored_count"] = stored_count(change) + count
+    change.append(IDS, new_ids, ID_LAYOUT, count)
 
 
 def add_rows(change: Change, rows: DataFrame, row_count: int, name: str = ROWS) -> None:
@@ -61,30 +73,30 @@ def add_rows(change: Change, rows: DataFrame, row_count: int, name: str = ROWS)
     A small batch gives each chunk to one task. A large one is cut into even ranges, which spreads
     a chunk or client of any size over as many files as it needs.
     """
-    chunked = with_calendar(rows.select(*STAMPED_FIELDS)).withColumn(CHUNK, chunk_start(F.col("date")))
-    tasks = parallelism(change.store.spark)
-    if row_count <= ROWS_PER_TASK:
-        spread = chunked.repartition(max(1, min(tasks, row_count, 64)), CHUNK)
+    spark, tasks = change.store.spark, write_tasks(change.store.spark, row_count)
+    chunked = with_calendar(rows.select(*STAMPED_FIELDS))
+    chunked = chunked.withColumn(CHUNK, chunk_start(F.col("date")))
+    writers = min(parallelism(spark), SMALL_BATCH_TASKS)
+    if tasks == 1:
+        spread = chunked.repartition(max(1, min(writers, row_count)), CHUNK)
     else:
-        tasks = min(tasks, math.ceil(row_count / ROWS_PER_TASK) * 4)
-        files = max(tasks, math.ceil(row_count / ROWS_PER_FILE))
-        spread = chunked.repartitionByRange(files, *_FILE_ORDER)
-    change.write(name, spread, CHUNK, _FILE_ORDER, _PARQUET_OPTIONS)
+        spread = chunked.repartitionByRange(max(writers, tasks), *ROW_LAYOUT.sort_by)
+    change.write(name, spread, ROW_LAYOUT, _merchant_filter(row_count))
 
 
 def add_history(change: Change, history: DataFrame) -> None:
-    """Take over rows of an earlier table as they are. They must keep the key and required columns."""
+    """Take over the rows of an earlier table unchanged. They must keep its key and not-null rules."""
     rows = history.select(*(F.col(n).cast(TABLE_SCHEMA[n].dataType) for n in STAMPED_FIELDS))
     required = [field.name for field in TABLE_SCHEMA if not field.nullable]
-    ids = rows.dropna(subset=required).select("id").distinct()
+    sound_ids = rows.dropna(subset=required).select("id").subtract(known_ids(change))
     count = rows.count()
-    new_ids, *_ = run_together(
+    sound_count, *_ = run_together(
         change.store.spark,
-        ids.join(known_ids(change), "id", "left_anti").count,
+        sound_ids.count,
         partial(add_rows, change, rows, count),
-        partial(add_ids, change, rows, (), count),
+        partial(add_ids, change, rows.select("id"), count),
     )
-    if new_ids != count:
+    if sound_count != count:
         raise ValueError(f"the history needs unique ids and no nulls in {', '.join(required)}")
 
 
@@ -108,22 +120,23 @@ def insert_new(
 ) -> LoadReport:
     """Store the valid records whose id is new, and quarantine all others."""
     with admit(screened, position, known_ids(change)) as batch:
-        count = batch.report.rows_written
-        writes = [partial(add_rejects, change, source, batch.rejected)]
+        count, writes = batch.report.rows_written, []
         if count:
             stamped = with_processing_timestamp(batch.accepted, clock)
             writes.append(partial(add_rows, change, stamped, count))
-            writes.append(partial(add_ids, change, batch.accepted, position, count))
+            writes.append(partial(add_ids, change, batch.new_ids, count))
+        if count < batch.report.rows_in:
+            writes.append(partial(add_rejects, change, source, batch.rejected))
         run_together(change.store.spark, *writes)
         return batch.report
 
 
-def parts_by_chunk(snapshot: Snapshot, name: str = ROWS) -> dict[date, list[str]]:
-    """The folders of each non-empty chunk."""
+def parts_by_chunk(snapshot: Snapshot, name: str = ROWS) -> dict[str, list[str]]:
+    """The folders of each non-empty chunk under its ``chunk_label``, oldest chunk first."""
     chunks = defaultdict(list)
     for part in snapshot.parts(name):
-        chunks[date.fromisoformat(part.rpartition("=")[2])].append(part)
-    return dict(chunks)
+        chunks[part.rpartition("=")[2]].append(part)
+    return dict(sorted(chunks.items()))
 
 
 def read_rows(snapshot: Snapshot, parts: Iterable[str] | None = None) -> DataFrame:
@@ -134,7 +147,8 @@ def read_rows(snapshot: Snapshot, parts: Iterable[str] | None = None) -> DataFra
 def read_rows_and_parts(snapshot: Snapshot) -> DataFrame:
     """Like ``read_rows``, with the ``part`` that holds each row, for jobs that rewrite parts."""
     rows = snapshot.read(ROWS, StructType([*CHUNKED_SCHEMA.fields, LOAD]))
-    part = F.concat(F.lit(f"{ROWS}/load="), LOAD.name, F.lit(f"/{CHUNK}="), F.col(CHUNK).cast("string"))
+    chunk = F.col(CHUNK).cast("string")
+    part = F.concat(F.lit(f"{ROWS}/load="), LOAD.name, F.lit(f"/{CHUNK}="), chunk)
     return rows.withColumn("part", part).drop(LOAD.name)
 
 
@@ -185,6 +199,7 @@ class TransactionTable(Store):
         return report
 
     def read(self, version: int | None = None) -> DataFrame:
+        """The live rows, now or as of an earlier ``version``."""
         return read_rows(self.snapshot(version))
 
     def written_since(self, version: int) -> DataFrame:
@@ -193,6 +208,7 @@ class TransactionTable(Store):
         return read_rows(snapshot, [part for part in snapshot.parts(ROWS) if part not in earlier])
 
     def quarantine(self, source: str, schema: str | None = None) -> DataFrame:
+        """The rows refused from one kind of source. With a ``schema`` there need not be any."""
         return self.snapshot().read(quarantine_name(source), schema)
 
     def register(self, view: str = "transactions") -> DataFrame:
@@ -208,32 +224,23 @@ class TransactionTable(Store):
 
     def time_range(self, start: datetime, end: datetime) -> DataFrame:
         """The rows with ``start <= date < end``. Other chunks are not even listed."""
-        snapshot, overlapping = self.snapshot(), []
-        for first_day, parts in parts_by_chunk(snapshot).items():
-            opens, closes = chunk_bounds(first_day)
-            if opens < end and start < closes:
-                overlapping += parts
+        snapshot = self.snapshot()
+        first, last = chunk_label(start), chunk_label(max(start, end - end.resolution))
+        chunks = parts_by_chunk(snapshot)
+        overlapping = [part for chunk in chunks if first <= chunk <= last for part in chunks[chunk]]
         in_range = (F.col("date") >= wall_clock(start)) & (F.col("date") < wall_clock(end))
         return read_rows(snapshot, overlapping).where(in_range)
 
     def latest(self, n: int) -> DataFrame:
         """The ``n`` newest rows, read from as few of the newest chunks as hold that many."""
         snapshot = self.snapshot()
-        chunks = [parts for _, parts in sorted(parts_by_chunk(snapshot).items(), reverse=True)]
-        reach = 1
+        chunks, reach = list(parts_by_chunk(snapshot).values()), 1
         while True:
-            rows = read_rows(snapshot, [part for parts in chunks[:reach] for part in parts])
+            rows = read_rows(snapshot, [part for parts in chunks[-reach:] for part in parts])
             if reach >= len(chunks) or rows.count() >= n:
                 return newest_first(rows, n)
             reach *= 4
 
-    def file_sizes(self, snapshot: Snapshot) -> dict[date, dict[str, list[int]]]:
-        """For each chunk and each of its folders, the sizes of the data files."""
-        return {
-            chunk: {part: list(self.folder.entries(part).values()) for part in parts}
-            for chunk, parts in parts_by_chunk(snapshot).items()
-        }
-
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> int:
         """Merge each chunk's small files; returns how many chunks were rewritten.
 
@@ -241,32 +248,39 @@ class TransactionTable(Store):
         a huge chunk. The new files replace the old in one commit: an interruption loses nothing.
         """
         change, file_counts, small_parts = self.begin(), {}, []
-        for chunk, folders in self.file_sizes(change).items():
-            fits_one_file = sum(map(sum, folders.values())) < target_bytes
-            small = {
-                part: sizes
-                for part, sizes in folders.items()
-                if fits_one_file or sum(sizes) < len(sizes) * target_bytes / 2
-            }
-            wanted = math.ceil(sum(map(sum, small.values())) / target_bytes)
-            if wanted < sum(map(len, small.values())):
+        for chunk, parts in parts_by_chunk(change).items():
+            sizes = {part: self.folder.sizes(part) for part in parts}
+            if sum(map(sum, sizes.values())) >= target_bytes:
+                sizes = {p: files for p, files in sizes.items() if is_underfilled(files, target_bytes)}
+            wanted = math.ceil(sum(map(sum, sizes.values())) / target_bytes)
+            if wanted < sum(map(len, sizes.values())):
                 file_counts[chunk] = wanted
-                small_parts += small
+                small_parts += sizes
         if file_counts:
             rows = _spread_over_files(read_rows(change, small_parts), file_counts)
-            change.write(ROWS, rows, CHUNK, _FILE_ORDER, _PARQUET_OPTIONS)
+            change.write(ROWS, rows, ROW_LAYOUT, _merchant_filter(MERCHANTS_PER_FILE))
             change.drop(small_parts)
             change.commit()
         return len(file_counts)
 
     def tidy(self) -> None:
+        """Merge the small files of the chunks, the id index and the quarantines."""
         super().tidy()
         self.compact()
 
 
-def _spread_over_files(rows: DataFrame, file_counts: dict[date, int]) -> DataFrame:
+def _merchant_filter(most_merchants: int) -> dict[str, str]:
+    """Parquet options for the Bloom filter. Unsized, it would add a megabyte to the least file."""
+    expected = max(1, min(most_merchants, MERCHANTS_PER_FILE))
+    return {
+        "parquet.bloom.filter.enabled#merchant_id": "true",
+        "parquet.bloom.filter.expected.ndv#merchant_id": str(expected),
+    }
+
+
+def _spread_over_files(rows: DataFrame, file_counts: Mapping[str, int]) -> DataFrame:
     """Shuffle so that no chunk gets more files than planned; ids spread a large chunk evenly."""
-    planned = F.create_map(*(F.lit(item) for pair in file_counts.items() for item in pair))
-    file_no = F.pmod(F.xxhash64("id"), planned[F.col(CHUNK)])
+    planned = ", ".join(f"DATE '{chunk}', {files}" for chunk, files in file_counts.items())
+    file_no = F.pmod(F.xxhash64("id"), F.expr(f"map({planned})[{CHUNK}]"))
     tasks = max(sum(file_counts.values()) - len(file_counts), parallelism(rows.sparkSession))
     return rows.repartition(tasks, F.col(CHUNK), file_no)

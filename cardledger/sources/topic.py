@@ -29,7 +29,7 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame) -> None:
         """Deliver each ``value``, in the order of the distinct numbers in ``offset_no``."""
-        partition_no = len(self._folder.entries())
+        partition_no = len(self._folder.names())
         draft = f"_draft-{uuid.uuid4().hex}"
         messages.select(
             F.lit(partition_no).cast("bigint").alias("partition_no"),

@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.operators.keyed import first_per_key
-from cardledger.sources.store import Change, Snapshot
+from cardledger.sources.store import REVISION, Change, Layout, Snapshot
 
 REMOVED = "removed"
-_REVISION = "revision"
 
 
 @dataclass(frozen=True)
@@ -18,7 +17,7 @@ class UpsertTable:
     """An upsert writes only the changed rows, and a read takes the newest revision of each key.
 
     Late rows reach into every period, so rewriting the touched periods instead would copy nearly
-    the whole table for each batch.
+    the whole table for each batch. ``Store.tidy`` drops the revisions that were superseded.
     """
 
     name: str
@@ -30,18 +29,19 @@ class UpsertTable:
         """Insert or replace one row per key; a true ``removed`` column deletes its key."""
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        revised = rows.withColumn(_REVISION, F.lit(change.version + 1).cast("bigint"))
-        change.append(self.name, revised, self.sort_by, row_count)
+        revised = rows.withColumn(REVISION, F.lit(change.version + 1).cast("bigint"))
+        change.append(self.name, revised, Layout(self.sort_by, keys=self.keys), row_count)
 
     def revisions(self, snapshot: Snapshot, where: Column | None = None) -> DataFrame:
-        """All stored revisions. ``where`` must pass a key's newer revisions if it passes an older."""
-        stored = snapshot.read(self.name, f"{self.schema}, {REMOVED} boolean, {_REVISION} bigint")
+        """The stored revisions. If ``where`` passes one, it must pass its key's newer ones too."""
+        stored = snapshot.read(self.name, f"{self.schema}, {REMOVED} boolean, {REVISION} bigint")
         return stored if where is None else stored.where(where)
 
     def current(self, revisions: DataFrame) -> DataFrame:
         """The rows that some ``revisions`` amount to."""
-        newest = first_per_key(revisions, self.keys, [F.desc(_REVISION)])
-        return newest.where(~F.col(REMOVED)).drop(REMOVED, _REVISION)
+        newest = first_per_key(revisions, self.keys, [F.desc(REVISION)])
+        return newest.where(~F.col(REMOVED)).drop(REMOVED, REVISION)
 
     def read(self, snapshot: Snapshot) -> DataFrame:
+        """The current row of every key."""
         return self.current(self.revisions(snapshot))

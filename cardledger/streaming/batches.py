@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardledger.operators.admission import REPORT_SCHEMA, admit, ids_in_reach
+from cardledger.operators.admission import REPORT_SCHEMA, admit, id_footprint, ids_in_reach
 from cardledger.operators.constraints import screen
 from cardledger.operators.enrich import with_calendar, with_processing_timestamp
 from cardledger.operators.keyed import first_per_key
@@ -73,11 +73,11 @@ def start_whole_batches(
 
     def write(change: Change, batch: DataFrame) -> dict:
         with cached(flatten_struct(batch, keep=[*BATCH_ORDER, REASON])) as records:
-            footprint, taken = ids_in_reach(known_ids(change), records.select("id"))
+            footprint = id_footprint(records)
+            taken = ids_in_reach(known_ids(change), records.select("id"), footprint)
             firsts = first_per_key(records, ["id"], BATCH_ORDER).where(F.isnull(REASON))
-            batch_id, sound = run_together(
-                table.spark, partial(_batch_id, records), firsts.join(taken, "id", "left_anti").count
-            )
+            free = firsts.join(taken, "id", "left_anti")
+            batch_id, sound = run_together(table.spark, partial(_batch_id, records), free.count)
             count = footprint.rows
             entry = {"batch_id": batch_id, "row_count": count, "offending_rows": count - sound}
             if sound < count:
@@ -86,7 +86,7 @@ def start_whole_batches(
             run_together(
                 table.spark,
                 partial(add_rows, change, with_processing_timestamp(records), count),
-                partial(add_ids, change, records, BATCH_ORDER, count),
+                partial(add_ids, change, records.select("id", *BATCH_ORDER), count),
             )
             return entry | {"table_rows": stored_count(change)}
 

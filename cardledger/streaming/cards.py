@@ -14,11 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 from cardledger.functions.clock import DAY, MINUTE, day_number, floor_time, seconds, seconds_between
 from cardledger.functions.money import total
 from cardledger.operators.constraints import storable
-from cardledger.operators.footprint import Footprint, with_keys_of
+from cardledger.operators.footprint import Footprint
 from cardledger.operators.records import from_fields
 from cardledger.session import cached, run_together, scratch_folder
 from cardledger.sources.datasets import load_history
-from cardledger.sources.store import Change, Store
+from cardledger.sources.store import Change, Layout, Store
 from cardledger.sources.upserts import UpsertTable
 from cardledger.streaming.replay import replay_batches, replay_history
 from cardledger.streaming.sink import SERVICE, StreamSettings, start_appends, start_stream, start_upserts
@@ -81,7 +81,7 @@ def start_burst_alerts(
         with cached(batch):
             days = Footprint.of(batch, "day_no")
             nearby = change.read("card_uses", batch.schema).where(days.covers("day_no", margin=1))
-            earlier = with_keys_of(nearby, batch.select("card_id"), days.rows)
+            earlier = days.narrow(nearby, batch.select("card_id"))
             alerts = (
                 earlier.unionByName(batch.withColumn("is_new", F.lit(True)), True)
                 .withColumn("window_start", windows)
@@ -97,7 +97,7 @@ def start_burst_alerts(
             run_together(
                 store.spark,
                 partial(BURST_ALERTS.upsert, change, alerts),
-                partial(change.append, "card_uses", batch, ["day_no", "date"], days.rows),
+                partial(change.append, "card_uses", batch, Layout(["day_no", "date"]), days.rows),
             )
 
     return start_stream(uses, store, write, BURST_ALERTS.name, settings)
@@ -160,11 +160,11 @@ def start_refund_pairs(
             nearby = change.read("legs", batch.schema).where(days.covers("day_no", within_days))
             opposite = batch.select("card_id", "merchant_id", (-F.col("amount")).alias("amount"))
             # New refunds are left out here, so that two new legs meet only once.
-            partners = with_keys_of(nearby, opposite, days.rows).union(batch.where("amount > 0"))
+            partners = days.narrow(nearby, opposite).union(batch.where("amount > 0"))
             run_together(
                 store.spark,
                 partial(change.append, REFUND_PAIRS, _pair_up(batch, partners, within_days)),
-                partial(change.append, "legs", batch, ["day_no", "id"], days.rows),
+                partial(change.append, "legs", batch, Layout(["day_no", "id"]), days.rows),
             )
 
     return start_stream(legs, store, write, REFUND_PAIRS, settings)

@@ -49,6 +49,17 @@ def dead_letters(table: TransactionTable) -> DataFrame:
     return table.quarantine(MESSAGES, f"{MESSAGE_SCHEMA}, {REASON} string")
 
 
+def message_outcomes(table: TransactionTable) -> DataFrame:
+    """Where each consumed message is now: ``stored``, with its id and amount, or ``quarantined``."""
+    position = ("partition_no", "offset_no")
+    origins = known_ids(table.snapshot(), *(f"{name} bigint" for name in position))
+    stored = table.read().join(origins, "id").withColumn("outcome", F.lit("stored"))
+    quarantined = dead_letters(table).select(*position, F.lit("quarantined").alias("outcome"))
+    return stored.select(*position, "outcome", "id", "amount").unionByName(
+        quarantined, allowMissingColumns=True
+    )
+
+
 def load_export_through_topic(
     spark: SparkSession,
     csv_path: str,
@@ -108,16 +119,7 @@ def ingest_restart_recovery(spark: SparkSession, data_dir: str, stop_after: int
         if _DrillStop.__name__ not in str(error):
             raise
     replay.feed(start_ingest(replay.stream(), table, WITHOUT_PAUSE))
-
-    position = F.from_json("origin", "partition_no bigint, offset_no bigint")
-    origins = known_ids(table.snapshot()).withColumn("position", position)
-    stored = table.read().join(origins, "id")
-    quarantined = dead_letters(table).select(
-        "partition_no", "offset_no", F.lit("quarantined").alias("outcome")
-    )
-    return stored.select("position.*", F.lit("stored").alias("outcome"), "id", "amount").unionByName(
-        quarantined, allowMissingColumns=True
-    )
+    return message_outcomes(table)
 
 
 def topic_replay_into_filled_table(spark: SparkSession, data_dir: str) -> DataFrame:

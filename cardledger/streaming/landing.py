@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from cardledger.functions.money import total
 from cardledger.operators.admission import DUPLICATE
@@ -18,7 +17,7 @@ from cardledger.schema import REASON
 from cardledger.session import parallelism, run_together
 from cardledger.sources.csv_files import scan_files, watch_folder
 from cardledger.sources.datasets import empty_table, load_dataset
-from cardledger.sources.store import Change
+from cardledger.sources.store import Change, Layout
 from cardledger.sources.table import TransactionTable, insert_new, known_ids
 from cardledger.streaming.replay import Replay
 from cardledger.streaming.sink import SERVICE, WITHOUT_PAUSE, StreamSettings, start_stream
@@ -45,11 +44,12 @@ def start_folder_ingest(
         if not locations:
             return None
         records = scan_files(table.spark, locations).withColumns(identity)
+        loaded = files.withColumns(identity)
         position = ("landed_at", "file_id", "record_no")
         report, _ = run_together(
             table.spark,
             partial(insert_new, change, screen(from_cells(records)), position, FILES),
-            partial(change.append, FILES, files.withColumns(identity), ["file_id"], len(locations)),
+            partial(change.append, FILES, loaded, Layout(["file_id"]), len(locations)),
         )
         return {"files": len(locations), **asdict(report)}
 
@@ -59,12 +59,12 @@ def start_folder_ingest(
 def file_accounts(table: TransactionTable, file_id_type: str = "string") -> DataFrame:
     """Per loaded file, where its records are now, counted in the table and the quarantine."""
     snapshot, file_schema = table.snapshot(), f"file_id {file_id_type}"
-    file_id = F.from_json("origin", StructType.fromDDL(file_schema))["file_id"].alias("file_id")
-    stored = table.read().join(known_ids(snapshot), "id")
+    stored = table.read().join(known_ids(snapshot, file_schema), "id")
+    refused = table.quarantine(FILES, f"{file_schema}, {REASON} string")
     fates = (
-        stored.select(file_id, F.lit("stored").alias(REASON), "amount")
-        .unionByName(table.quarantine(FILES, f"{file_schema}, {REASON} string"), True)
-        .unionByName(snapshot.read(FILES, file_schema), True)
+        stored.select("file_id", F.lit("stored").alias(REASON), "amount")
+        .unionByName(refused, allowMissingColumns=True)
+        .unionByName(snapshot.read(FILES, file_schema), allowMissingColumns=True)
     )
     fate = F.col(REASON)
     return fates.groupBy("file_id").agg(

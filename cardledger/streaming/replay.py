@@ -32,7 +32,7 @@ class Replay:
         self._schema = schema
         self._folder = Folder(spark, root)
         self._folder.make("released")
-        numbers = (int(name.removeprefix("slice=")) for name in self._folder.entries("waiting"))
+        numbers = (int(name.removeprefix("slice=")) for name in self._folder.names("waiting"))
         self._waiting = deque(sorted(numbers))
         self.path = self._folder.path("released")
 

@@ -12,7 +12,7 @@ from cardledger.functions.clock import HOUR, day_number, floor_time
 from cardledger.functions.money import total
 from cardledger.operators.admission import admit
 from cardledger.operators.constraints import screen
-from cardledger.operators.footprint import Footprint, with_keys_of
+from cardledger.operators.footprint import Footprint
 from cardledger.operators.records import from_fields, from_messages
 from cardledger.session import run_together, scratch_folder
 from cardledger.sources.datasets import BATCH_ORDER, load_history
@@ -54,7 +54,7 @@ class Rollup:
         run_together(
             store.spark,
             partial(self._table.upsert, change, summary, count),
-            partial(add_ids, change, history, (), count),
+            partial(add_ids, change, history.select("id"), count),
         )
         change.commit()
 
@@ -78,7 +78,7 @@ class Rollup:
                     run_together(
                         store.spark,
                         partial(self._fold_in, change, verdict.accepted),
-                        partial(add_ids, change, verdict.accepted, (), count),
+                        partial(add_ids, change, verdict.new_ids.select("id"), count),
                     )
                 return asdict(verdict.report)
 
@@ -91,8 +91,9 @@ class Rollup:
         facts = self._facts(txns)
         days = Footprint.of(facts, "day_no")
         nearby = self._table.revisions(change, days.covers("day_no"))
-        touched = self._table.current(with_keys_of(nearby, facts.select(*self._keys), days.rows))
-        self._table.upsert(change, self._merge(touched.unionByName(facts)), days.rows)
+        so_far = self._table.current(days.narrow(nearby, facts.select(*self._keys)))
+        revised = self._merge(so_far.unionByName(facts, allowMissingColumns=True))
+        self._table.upsert(change, revised, days.rows)
 
     def _facts(self, txns: DataFrame) -> DataFrame:
         """Each transaction as a summary of itself."""
@@ -100,17 +101,21 @@ class Rollup:
             day_number(F.col("date")).alias("day_no"),
             self.period_of(F.col("date")).alias(self.period),
             self.dimension,
+            F.lit(True).alias("is_new"),
             F.lit(1).alias("txn_count"),
             *(F.col("amount").alias(f"{kind}_amount") for kind in ("total", "min", "max")),
         )
 
     def _merge(self, summaries: DataFrame) -> DataFrame:
-        return summaries.groupBy(*self._keys).agg(
+        """One summary for each key that has a new one."""
+        merged = summaries.groupBy(*self._keys).agg(
+            F.bool_or("is_new").alias("is_new"),
             F.sum("txn_count").alias("txn_count"),
             total("total_amount").alias("total_amount"),
             F.min("min_amount").alias("min_amount"),
             F.max("max_amount").alias("max_amount"),
         )
+        return merged.where("is_new").drop("is_new")
 
 
 MERCHANT_DAYS = Rollup("merchant_id", "day", "date", lambda time: time.cast("date"))

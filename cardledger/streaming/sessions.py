@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardledger.functions.clock import DAY, MINUTE, day_number, floor_time, seconds
 from cardledger.functions.money import as_total, total
-from cardledger.operators.footprint import Footprint, with_keys_of
+from cardledger.operators.footprint import Footprint
 from cardledger.session import cached
 from cardledger.sources.store import Change, Store
 from cardledger.sources.upserts import REMOVED, UpsertTable
@@ -44,7 +44,7 @@ def start_sessions(
             days = Footprint.of(spans, day_number(F.col("span")))
             in_reach = days.covers("first_day", margin=gap_seconds // DAY + 1, until="last_day")
             nearby = SESSIONS.revisions(change, in_reach)
-            stored = SESSIONS.current(with_keys_of(nearby, spans.select("client_id"), days.rows))
+            stored = SESSIONS.current(days.narrow(nearby, spans.select("client_id")))
             changes = _merge_pieces(stored.unionByName(spans, True), gap_seconds)
             SESSIONS.upsert(change, changes, days.rows)
 
