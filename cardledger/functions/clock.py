@@ -14,7 +14,8 @@ from cardledger.schema import CHUNK_DAYS
 
 MINUTE = 60
 HOUR = 60 * MINUTE
-DAY = 24 * HOUR
+HOURS_PER_DAY = 24
+DAY = HOURS_PER_DAY * HOUR
 
 
 def wall_clock(moment: datetime) -> Column:

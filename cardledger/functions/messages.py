@@ -93,6 +93,15 @@ def plain_token(pieces: Column, name: str) -> Column:
     return F.when(piece != _mark_of(name), piece)
 
 
+def plain_entries(pieces: Column) -> Column:
+    """A plain message's fields, like the entries of the map from ``parse_all_fields``."""
+    entries = (
+        F.struct(F.lit(_MARK + name).alias("key"), plain_token(pieces, name).alias("value"))
+        for name in FIELDS
+    )
+    return F.array(*entries)
+
+
 def parsed_token(fields: Column, name: str) -> Column:
     """A field's token from the object of ``parse_fields``; null if the field is absent or null."""
     return fields[_MARK + name]

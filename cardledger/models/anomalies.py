@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardledger.functions.clock import DAY, hour_of_day, seconds_between
+from cardledger.functions.clock import DAY, HOURS_PER_DAY, hour_of_day, seconds_between
 from cardledger.functions.money import log_purchase
 from cardledger.functions.text import place_name
 from cardledger.operators.keyed import join_per_key
@@ -14,12 +14,12 @@ from cardledger.sources.datasets import load_history
 
 # A client's own habits count against everybody's as its purchases do against this many.
 PRIOR_PURCHASES = 5
-# Amounts follow Student's t with this many degrees of freedom, so a huge one is not all that counts.
+# Sizes follow Student's t with this many degrees of freedom, so a huge one is not all that counts.
 TAIL_DEGREES = 8
 
 
 def score_anomalies(txns: DataFrame) -> DataFrame:
-    """Each ``id`` with a ``score``: the summed surprise, in nats, of its hour, size, place and pace.
+    """Each ``id`` with a ``score``: the summed surprise, in nats, of hour, size, place and pace.
 
     Hours are judged against all transactions, size and place against the client's, and the pause
     before it against the card's. What a row leaves null adds nothing.
@@ -33,28 +33,42 @@ def score_anomalies(txns: DataFrame) -> DataFrame:
         log_purchase(F.col("amount")).alias("size"),
         place_name(F.col("merchant_state")).alias("state"),
     )
-    overall = rows.rollup("hour").agg(F.count("*"), F.avg("size"), F.var_pop("size")).collect()
-    by_hour = {hour: figures for hour, *figures in overall}
-    count, mean, variance = by_hour.pop(None, (0, None, None))
-    hour_surprise = F.lit([math.log((count + 24) / (by_hour.get(h, [0])[0] + 1)) for h in range(24)])
-
-    paced = Sequences(rows, ["card_id"], EVENT_ORDER).look_back(rows, latest={"last_use": F.col("date")})
-    cards = rows.dropna(subset="card_id").groupBy("card_id").agg(
-        ((seconds_between(F.min("date"), F.max("date")) + DAY) / F.count("*")).alias("usual_pause")
-    )
-    pause = seconds_between(F.col("last_use"), F.col("date")) + 1
-    pace_surprise = -F.log(-F.expm1(-pause / F.col("usual_pause")))
+    hour_surprise, size_mean, size_variance = _common_habits(rows)
 
-    habits = _client_habits(rows, mean or 0.0, variance or 1.0)
     deviation = F.pow(F.col("size") - F.col("size_mean"), 2) / F.col("size_variance")
     size_surprise = (TAIL_DEGREES + 1) / 2 * F.log1p(deviation / TAIL_DEGREES)
+    # The chance of a pause this short, were the card used at random times.
+    pause = seconds_between(F.col("last_use"), F.col("date")) + 1
+    pace_surprise = -F.log(-F.expm1(-pause / F.col("usual_pause")))
 
-    parts = (hour_surprise[F.col("hour")], size_surprise, F.col("place_surprise"), pace_surprise)
-    informed = join_per_key(paced, cards, ["card_id"], "left")
+    uses = Sequences(rows, ["card_id"], EVENT_ORDER)
+    informed = uses.look_back(rows, latest={"last_use": F.col("date")})
+    informed = join_per_key(informed, _card_habits(rows), ["card_id"], "left")
+    habits = _client_habits(rows, size_mean, size_variance)
     informed = join_per_key(informed, habits, ["client_id", "state"], "left")
+    parts = (hour_surprise, size_surprise, F.col("place_surprise"), pace_surprise)
     return informed.select("id", sum(map(_or_zero, parts)).alias("score"))
 
 
+def _common_habits(rows: DataFrame) -> tuple[Column, float, float]:
+    """How surprising a row's hour is, and the mean and variance of all sizes."""
+    figures = rows.rollup("hour").agg(F.count("*"), F.avg("size"), F.var_pop("size")).collect()
+    counts = {hour: count for hour, count, *_ in figures}
+    mean, variance = next((sizes for hour, _, *sizes in figures if hour is None), (None, None))
+    surprises = [
+        math.log((counts.get(None, 0) + HOURS_PER_DAY) / (counts.get(hour, 0) + 1))
+        for hour in range(HOURS_PER_DAY)
+    ]
+    return F.lit(surprises)[F.col("hour")], mean or 0.0, variance or 1.0
+
+
+def _card_habits(rows: DataFrame) -> DataFrame:
+    """Per card, the mean number of seconds between its uses."""
+    lifetime = seconds_between(F.min("date"), F.max("date")) + DAY
+    cards = rows.dropna(subset="card_id").groupBy("card_id")
+    return cards.agg((lifetime / F.count("*")).alias("usual_pause"))
+
+
 def _or_zero(value: Column) -> Column:
     return F.coalesce(value, F.lit(0.0))
 
@@ -84,5 +98,5 @@ def _client_habits(rows: DataFrame, mean: float, variance: float) -> DataFrame:
 
 
 def anomaly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every stored transaction, to choose which ones to look into."""
+    """Score how unusual every stored transaction is, to choose which ones to look into."""
     return score_anomalies(load_history(spark, data_dir))

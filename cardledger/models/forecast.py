@@ -1,8 +1,9 @@
 """Daily transaction counts per state for the weeks ahead, to size capacity and notice outages."""
 
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.operators.keyed import join_per_key
@@ -20,6 +21,14 @@ GROWTH_DAMPING = 0.5
 MAX_GROWTH = 1.25
 
 
+class _Overall(NamedTuple):
+    """What all states together show about the weeks before the forecast."""
+
+    weight_of_weeks: float
+    weekday_shares: list[float]
+    growth: float
+
+
 def forecast_volume(txns: DataFrame, start: date, days: int = 4 * WEEK) -> DataFrame:
     """Forecast each state's count for ``days`` from ``start``, using only the rows before it.
 
@@ -30,45 +39,68 @@ def forecast_volume(txns: DataFrame, start: date, days: int = 4 * WEEK) -> DataF
     dated = txns.withColumn("offset", F.datediff(F.col("date").cast("date"), F.lit(start)))
     daily = cut_lineage(dated.where(offset < days).groupBy("merchant_state", "offset").count())
     past = daily.where(offset < 0)
+    overall = _measure_overall(past)
 
-    weeks_ago = F.floor((-1 - offset) / WEEK)
-    weighted = count * F.pow(F.lit(WEEKLY_DECAY), weeks_ago)
-    weekday = F.pmod(offset, F.lit(WEEK))
-    by_weekday = F.array(*(F.sum(F.when(weekday == d, weighted).otherwise(0)) for d in range(WEEK)))
-    overall = past.agg(
-        F.min(offset).alias("first"),
-        by_weekday.alias("by_weekday"),
-        F.sum(F.when(F.floor(weeks_ago / GROWTH_WEEKS) == 0, count)).alias("recent"),
-        F.sum(F.when(F.floor(weeks_ago / GROWTH_WEEKS) == 1, count)).alias("earlier"),
-    ).first()
-    known_weeks = -(overall.first or -1) / WEEK
-    weight_of_weeks = (1 - WEEKLY_DECAY**known_weeks) / (1 - WEEKLY_DECAY)
-    smoothed = [(rows or 0) + 1 for rows in overall.by_weekday]
-    usual_pattern = F.lit([rows / sum(smoothed) for rows in smoothed])
-    growth = 1.0
-    if known_weeks >= 2 * GROWTH_WEEKS and overall.recent and overall.earlier:
-        growth = min(max(overall.recent / overall.earlier, 1 / MAX_GROWTH), MAX_GROWTH)
-
-    last_week = (F.sum(F.when(offset == d - WEEK, count).otherwise(0)) for d in range(WEEK))
     states = past.groupBy("merchant_state").agg(
-        F.sum(weighted).alias("rows"), by_weekday.alias("by_weekday"), F.array(*last_week).alias("last_week")
+        F.sum(_faded_count()).alias("rows"),
+        _by_weekday(_faded_count()).alias("by_weekday"),
+        _by_weekday(F.when(_weeks_ago() == 0, count)).alias("last_week"),
     )
-    own_and_usual = F.col("by_weekday")[weekday] + PATTERN_PRIOR_ROWS * usual_pattern[weekday]
-    pattern = own_and_usual / (F.col("rows") + PATTERN_PRIOR_ROWS)
+    level = F.col("rows") / overall.weight_of_weeks
+    own, usual = F.col("by_weekday")[_weekday()], F.lit(overall.weekday_shares)[_weekday()]
+    pattern = (own + PATTERN_PRIOR_ROWS * usual) / (F.col("rows") + PATTERN_PRIOR_ROWS)
     weeks_after_level = offset / WEEK + 1 / (1 - WEEKLY_DECAY)
-    trend = F.pow(F.lit(growth), GROWTH_DAMPING * weeks_after_level / GROWTH_WEEKS)
+    trend = F.pow(F.lit(overall.growth), GROWTH_DAMPING * weeks_after_level / GROWTH_WEEKS)
+
     ahead = states.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     return join_per_key(ahead, daily, ["merchant_state", "offset"], "left").select(
         "merchant_state",
         F.date_add(F.lit(start), offset).alias("day"),
         F.coalesce(count, F.lit(0)).alias("actual_count"),
-        F.col("last_week")[weekday].alias("baseline_count"),
-        (F.col("rows") / weight_of_weeks * pattern * trend).alias("forecast_count"),
+        F.col("last_week")[_weekday()].alias("baseline_count"),
+        (level * pattern * trend).alias("forecast_count"),
+    )
+
+
+def _measure_overall(past: DataFrame) -> _Overall:
+    span = F.floor(_weeks_ago() / GROWTH_WEEKS)
+    first_offset, by_weekday, recent, earlier = past.agg(
+        F.min("offset"),
+        _by_weekday(_faded_count()),
+        F.sum(F.when(span == 0, F.col("count"))),
+        F.sum(F.when(span == 1, F.col("count"))),
+    ).first()
+    known_weeks = -(first_offset or -1) / WEEK
+    growth = 1.0
+    if known_weeks >= 2 * GROWTH_WEEKS and recent and earlier:
+        growth = min(max(recent / earlier, 1 / MAX_GROWTH), MAX_GROWTH)
+    return _Overall(
+        weight_of_weeks=(1 - WEEKLY_DECAY**known_weeks) / (1 - WEEKLY_DECAY),
+        weekday_shares=[(rows + 1) / (sum(by_weekday) + WEEK) for rows in by_weekday],
+        growth=growth,
     )
 
 
+def _weeks_ago() -> Column:
+    return F.floor((-1 - F.col("offset")) / WEEK)
+
+
+def _weekday() -> Column:
+    return F.pmod("offset", F.lit(WEEK))
+
+
+def _faded_count() -> Column:
+    return F.col("count") * F.pow(F.lit(WEEKLY_DECAY), _weeks_ago())
+
+
+def _by_weekday(value: Column) -> Column:
+    """Aggregate: an array of the sums of ``value`` for each weekday."""
+    weekday = _weekday()
+    return F.array(*(F.coalesce(F.sum(F.when(weekday == d, value)), F.lit(0)) for d in range(WEEK)))
+
+
 def state_volume_forecast(
     spark: SparkSession, data_dir: str, start: date = date(2024, 11, 1), days: int = 4 * WEEK
 ) -> DataFrame:
-    """Forecast the stored transactions from ``start`` on, next to what really happened."""
+    """Forecast each state's daily transactions from ``start`` on, next to what really happened."""
     return forecast_volume(load_history(spark, data_dir), start, days)

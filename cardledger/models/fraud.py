@@ -6,10 +6,11 @@ one needs only the transaction itself, so that it can score a stream without any
 
 import json
 import logging
+from dataclasses import asdict, dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from cardledger.functions.money import log_purchase
 from cardledger.functions.text import is_online, place_name
 from cardledger.operators.labels import settled_labels
 from cardledger.operators.ordered import EVENT_ORDER, Sequences
-from cardledger.session import cached, scratch_folder
+from cardledger.session import cached, run_together, save_scratch, scratch_folder
 from cardledger.sources.datasets import load_dataset, load_history
 from cardledger.sources.folder import Folder
 from cardledger.sources.store import Store
@@ -39,96 +40,120 @@ LOG_OF_HUGE_AMOUNT = 8.0
 RAPID_USE = 5 * MINUTE
 LONG_PAUSE = 14 * DAY
 
-_log = logging.getLogger(__name__)
-
+_MODEL_FILE = "weights.json"
+_QUALITY_FILE = "quality.json"
 
-def _as_features(*values: Column) -> Column:
-    return F.array(*(F.coalesce(value.cast("double"), F.lit(0.0)) for value in values))
+_log = logging.getLogger(__name__)
 
 
-def _log_size() -> Column:
-    """The log of a purchase, capped so that a mistyped amount cannot dominate the fit."""
-    size = log_purchase(F.col("amount"))
-    return F.when(size > LOG_OF_HUGE_AMOUNT, LOG_OF_HUGE_AMOUNT).otherwise(size)
+@dataclass(frozen=True)
+class FraudModel:
+    """The log odds of fraud: an intercept, and a weight for each feature by name.
 
+    *Examples* are rows of ``id``, ``date`` and one column for each feature.
+    """
 
-def _own_features() -> Column:
-    amount = F.col("amount")
-    return _as_features(
-        _log_size(),
-        F.greatest(_log_size() - LOG_OF_USUAL_AMOUNT, F.lit(0.0)),
-        (amount > 0) & (amount < CARD_TEST_BELOW),
-        amount < 0,
-        amount.isNull(),
-        hour_of_day(F.col("date")) < NIGHT_ENDS_AT,
-        F.col("use_chip"),
-        is_online(F.col("merchant_city")),
-    )
+    intercept: float
+    weights: dict[str, float]
+
+    @classmethod
+    def fit(cls, examples: DataFrame, labels: DataFrame) -> "FraudModel":
+        """Learn from the examples that have a label; the others prove nothing either way."""
+        names = examples.drop("id", "date").columns
+        labelled = examples.join(labels, "id").select(
+            array_to_vector(F.array(*names)).alias("features"),
+            F.col("is_fraud").cast("double").alias("label"),
+        )
+        with cached(labelled):
+            if not labelled.count():
+                _log.warning("no training transaction has a label, so all scores will be equal")
+                return cls(0.0, dict.fromkeys(names, 0.0))
+            learner = LogisticRegression(family="binomial", regParam=REGULARISATION, tol=1e-4)
+            fitted = learner.fit(labelled)
+        return cls(fitted.intercept, dict(zip(names, fitted.coefficients.tolist(), strict=True)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FraudModel":
+        """The model that was saved in the folder ``path``."""
+        return cls(**json.loads(Folder(spark, path).read_text(_MODEL_FILE)))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the model in the folder ``path``, which must not hold one yet."""
+        Folder(spark, path).create_text(_MODEL_FILE, json.dumps(asdict(self)))
+
+    def score(self, examples: DataFrame) -> DataFrame:
+        """Each ``id`` with its probability of fraud as ``score``, by a plain column expression."""
+        terms = (F.col(name) * weight for name, weight in self.weights.items())
+        log_odds = sum(terms, F.lit(self.intercept))
+        return examples.select("id", (1 / (1 + F.exp(-log_odds))).alias("score"))
 
 
 def transaction_features(txns: DataFrame) -> DataFrame:
-    """``id``, ``date`` and the ``features`` that a transaction shows by itself."""
-    return txns.select("id", "date", _own_features().alias("features"))
+    """Examples with the features that a transaction shows by itself."""
+    return txns.select("id", "date", *_own_features())
 
 
 def behaviour_features(txns: DataFrame) -> DataFrame:
-    """Those features, plus the card's pace and the purchase's size against the client's earlier ones.
+    """Examples that also have the card's pace, and the purchase's size against the client's.
 
     Only earlier transactions are consulted, so a score could have been given at the time.
     """
-    state = place_name(F.col("merchant_state")).alias("state")
-    uses = txns.select("id", "date", "card_id", state, _own_features().alias("features"))
-    use = F.when(F.isnotnull("card_id"), F.struct("date", "state"))
-    by_card = Sequences(uses, ["card_id"], EVENT_ORDER).look_back(uses, latest={"previous": use})
-
-    size = F.col("size")
-    purchases = txns.select("id", "date", "client_id", _log_size().alias("size")).dropna()
-    by_client = Sequences(purchases, ["client_id"], EVENT_ORDER).look_back(
-        purchases, {"count": F.lit(1), "sum": size}
+    state, size = place_name(F.col("merchant_state")).alias("state"), _log_size().alias("size")
+    uses = txns.select("id", "date", "card_id", "amount", "use_chip", "merchant_city", state)
+    purchases = txns.select("id", "date", "client_id", size).dropna()
+    cards, clients = run_together(
+        txns.sparkSession,
+        partial(Sequences, uses, ["card_id"], EVENT_ORDER),
+        partial(Sequences, purchases, ["client_id"], EVENT_ORDER),
     )
-    excess = by_client.select("id", (size - F.try_divide("sum", "count")).alias("excess"))
+    use = F.when(F.isnotnull("card_id"), F.struct("date", "state"))
+    by_card = cards.look_back(uses, latest={"previous": use})
+    by_client = clients.look_back(purchases, {"count": F.lit(1), "sum": F.col("size")})
+    excess = by_client.select("id", (F.col("size") - F.try_divide("sum", "count")).alias("excess"))
 
     pause = seconds_between(F.col("previous.date"), F.col("date"))
     earlier = _as_features(
-        F.log1p(F.least(pause, F.lit(LONG_PAUSE))),
-        pause < RAPID_USE,
-        (pause < HOUR) & (F.col("state") != F.col("previous.state")),
-        F.col("excess"),
+        log_pause=F.log1p(F.least(pause, F.lit(LONG_PAUSE))),
+        rapid_use=pause < RAPID_USE,
+        state_hop=(pause < HOUR) & (F.col("state") != F.col("previous.state")),
+        above_own_level=F.col("excess"),
     )
-    features = F.concat("features", earlier).alias("features")
-    return by_card.join(excess, "id", "left").select("id", "date", features)
+    return by_card.join(excess, "id", "left").select("id", "date", *_own_features(), *earlier)
 
 
-def train(examples: DataFrame, labels: DataFrame, model_path: str) -> LogisticRegressionModel:
-    """Fit and save a model on the ``examples`` that have a label; the others prove nothing."""
-    vector = array_to_vector("features").alias("vector")
-    labelled = examples.join(labels, "id").select(vector, F.col("is_fraud").cast("double"))
-    learner = LogisticRegression(
-        featuresCol="vector", labelCol="is_fraud", family="binomial", regParam=REGULARISATION, tol=1e-4
+def _own_features() -> list[Column]:
+    amount = F.col("amount")
+    return _as_features(
+        log_size=_log_size(),
+        above_usual_level=F.greatest(_log_size() - LOG_OF_USUAL_AMOUNT, F.lit(0.0)),
+        card_test=(amount > 0) & (amount < CARD_TEST_BELOW),
+        refund=amount < 0,
+        no_amount=amount.isNull(),
+        night=hour_of_day(F.col("date")) < NIGHT_ENDS_AT,
+        chip=F.col("use_chip"),
+        online=is_online(F.col("merchant_city")),
     )
-    with cached(labelled):
-        if not labelled.count():
-            raise ValueError("none of the training transactions has a label")
-        model = learner.fit(labelled)
-    model.save(model_path)
-    return model
 
 
-def score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
-    """Each ``id`` with its probability of fraud as ``score``, by a plain column expression."""
-    terms = (F.col("features")[i] * weight for i, weight in enumerate(model.coefficients.tolist()))
-    log_odds = sum(terms, F.lit(model.intercept))
-    return examples.select("id", (1 / (1 + F.exp(-log_odds))).alias("score"))
+def _log_size() -> Column:
+    """The log of a purchase, capped so that a mistyped amount cannot dominate the fit."""
+    size = log_purchase(F.col("amount"))
+    return F.when(size > LOG_OF_HUGE_AMOUNT, LOG_OF_HUGE_AMOUNT).otherwise(size)
+
+
+def _as_features(**values: Column) -> list[Column]:
+    return [F.coalesce(value.cast("double"), F.lit(0.0)).alias(n) for n, value in values.items()]
 
 
 def report_quality(scores: DataFrame, labels: DataFrame, model_path: str) -> dict:
-    """Judge scores by labels that the model has not seen, and keep the result in ``quality.json``."""
-    with cached(scores.join(labels, "id").select("score", F.col("is_fraud").cast("double"))) as judged:
+    """Judge scores by labels that the model has not seen, and keep the result beside the model."""
+    judged = scores.join(labels, "id").select("score", F.col("is_fraud").cast("double"))
+    with cached(judged):
         labelled, frauds = judged.agg(F.count("*"), F.count_if(F.col("is_fraud") == 1)).first()
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="is_fraud")
         area = evaluator.evaluate(judged) if 0 < frauds < labelled else None
     quality = {"labelled": labelled, "frauds": frauds, "area_under_roc": area}
-    Folder(scores.sparkSession, model_path).create_text("quality.json", json.dumps(quality))
+    Folder(scores.sparkSession, model_path).create_text(_QUALITY_FILE, json.dumps(quality))
     _log.info("held-out quality of %s: %s", model_path, quality)
     return quality
 
@@ -137,7 +162,7 @@ def start_scoring(
     txns: DataFrame, store: Store, settings: StreamSettings = SERVICE, *, model_path: str
 ) -> StreamingQuery:
     """Score a stream with a saved model of ``transaction_features``."""
-    scores = score(LogisticRegressionModel.load(model_path), transaction_features(txns))
+    scores = FraudModel.load(store.spark, model_path).score(transaction_features(txns))
     return start_appends(scores, store, SCORES, settings)
 
 
@@ -147,27 +172,33 @@ def fraud_scoring(
     cutoff: datetime = TRAINING_CUTOFF,
     model_path: str | None = None,
 ) -> DataFrame:
-    """Learn from the stored transactions before ``cutoff``, and score all later ones."""
-    run = scratch_folder(spark, "fraud")
-    model_path = model_path or f"{run}/model"
-    features = behaviour_features(load_history(spark, data_dir))
-    features.write.parquet(f"{run}/features")
-    features = spark.read.schema(features.schema).parquet(f"{run}/features")
-
+    """Learn from the stored transactions before ``cutoff``, and score all later ones for fraud."""
+    model_path = model_path or scratch_folder(spark, "fraud-model")
+    examples = save_scratch(behaviour_features(load_history(spark, data_dir)), "fraud-features")
     labels = settled_labels(load_dataset(spark, data_dir, "fraud_labels"))
     early = F.col("date") < wall_clock(cutoff)
-    scores = score(train(features.where(early), labels, model_path), features.where(~early))
+    model = FraudModel.fit(examples.where(early), labels)
+    model.save(spark, model_path)
+    scores = model.score(examples.where(~early))
     report_quality(scores, labels, model_path)
     return scores
 
 
 def stream_fraud_scoring(
-    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = TRAINING_CUTOFF,
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Learn from the stored transactions before ``cutoff``, and score the later ones as a stream."""
+    """Learn from the stored transactions before ``cutoff``, and score later ones as a stream."""
+    model_path = model_path or scratch_folder(spark, "fraud-model")
     txns, early = load_history(spark, data_dir), F.col("date") < wall_clock(cutoff)
     labels = settled_labels(load_dataset(spark, data_dir, "fraud_labels"))
-    model_path = scratch_folder(spark, "fraud-model")
-    train(transaction_features(txns.where(early)), labels, model_path)
-    store = replay_stored(txns.where(~early)).run(partial(start_scoring, model_path=model_path))
+    model, replay = run_together(
+        spark,
+        partial(FraudModel.fit, transaction_features(txns.where(early)), labels),
+        partial(replay_stored, txns.where(~early)),
+    )
+    model.save(spark, model_path)
+    store = replay.run(partial(start_scoring, model_path=model_path))
     return store.snapshot().read(SCORES, "id bigint, score double")

@@ -9,7 +9,7 @@ from cardledger.functions.clock import wall_clock
 from cardledger.functions.text import place_name
 from cardledger.operators.keyed import first_per_key, join_per_key, top_per_key
 from cardledger.operators.ordered import Sequences
-from cardledger.session import cut_lineage
+from cardledger.session import cut_lineage, save_scratch
 from cardledger.sources.datasets import load_history
 
 WELL_KNOWN = 20
@@ -28,33 +28,19 @@ def recommend_merchants(txns: DataFrame, n: int = 5, well_known: int = WELL_KNOW
     null city holds all merchants and serves the same way for the rest.
     """
     txns = txns.dropna(subset=["client_id", "merchant_id"])
-    visits = cut_lineage(txns.groupBy("client_id", "merchant_id").agg(F.count("*").alias("visits")))
+    visits = txns.groupBy("client_id", "merchant_id").agg(F.count("*").alias("visits"))
+    visits = save_scratch(visits, "visits")
     listings = cut_lineage(_list_by_city(txns, visits, well_known))
 
-    anywhere = visits.select("client_id", F.lit(None).cast("string").alias("city"))
-    interests = (
-        join_per_key(visits, listings, ["merchant_id"])
-        .unionByName(anywhere, allowMissingColumns=True)
-        .groupBy("client_id", "city")
-        .agg(F.sum("visits").alias("visits"), (F.count("merchant_id") + n).alias("places"))
-    )
-    last_place, block = F.col("places") - 1, F.col("block")
-    wanted = interests.withColumn(
-        "block", F.explode(F.sequence(F.lit(0), last_place, F.lit(PLACES_PER_BLOCK)))
-    ).withColumn("place", F.explode(F.sequence(block, F.least(block + PLACES_PER_BLOCK - 1, last_place))))
-
-    ranked = Sequences(listings, ["city"], ["obscurity", "merchant_id"]).look_back(
-        listings, {"place": F.lit(1)}
-    )
-    custom = listings.groupBy("city").agg(F.sum("clients").alias("custom"))
-    candidates = join_per_key(wanted, join_per_key(ranked, custom, ["city"]), ["city", "place"])
+    wanted = _places_to_look_up(visits, listings, n)
     appeal = F.when(F.isnotnull("city"), F.col("visits") * (F.col("clients") / F.col("custom")))
     unused = (
-        candidates.groupBy("client_id", "merchant_id")
-        .agg(F.max(appeal).alias("appeal"), F.min("obscurity").alias("obscurity"))
+        join_per_key(wanted, _rank_in_cities(listings), ["city", "place"])
+        .groupBy("client_id", "merchant_id")
+        .agg(F.max(appeal).alias("appeal"), F.max("clients").alias("clients"))
         .join(visits, ["client_id", "merchant_id"], "left_anti")
     )
-    best_first = [F.desc("appeal"), "obscurity", "merchant_id"]
+    best_first = [F.desc("appeal"), F.desc("clients"), "merchant_id"]
     offers = top_per_key(unused, ["client_id"], best_first, n, "offer_rank")
     return offers.select("client_id", "offer_rank", "merchant_id")
 
@@ -65,21 +51,40 @@ def _list_by_city(txns: DataFrame, visits: DataFrame, well_known: int) -> DataFr
     famous = merchants.orderBy(F.desc("clients"), "merchant_id").limit(well_known)
     cities = txns.groupBy("merchant_id", place_name(F.col("merchant_city")).alias("city")).count()
     usual = first_per_key(cities.dropna(), ["merchant_id"], [F.desc("count"), "city"])
+    listed_under = F.explode(F.array_distinct(F.array("city", F.lit(None)))).alias("city")
     return (
         merchants.join(F.broadcast(famous), "merchant_id", "left_anti")
         .join(usual, "merchant_id", "left")
-        .select(
-            "merchant_id",
-            "clients",
-            (-F.col("clients")).alias("obscurity"),
-            F.explode(F.array_distinct(F.array("city", F.lit(None)))).alias("city"),
-        )
+        .select("merchant_id", "clients", listed_under)
+    )
+
+
+def _rank_in_cities(listings: DataFrame) -> DataFrame:
+    """Add each listing's ``place`` in its city, from 0, and the city's total ``custom``."""
+    listings = listings.withColumn("obscurity", -F.col("clients"))
+    by_popularity = Sequences(listings, ["city"], ["obscurity", "merchant_id"])
+    custom = listings.groupBy("city").agg(F.sum("clients").alias("custom"))
+    return join_per_key(by_popularity.look_back(listings, {"place": F.lit(1)}), custom, ["city"])
+
+
+def _places_to_look_up(visits: DataFrame, listings: DataFrame, n: int) -> DataFrame:
+    """For each client and city, its ``visits`` there and each ``place`` that may hold an offer."""
+    anywhere = visits.select("client_id")
+    interests = (
+        join_per_key(visits, listings, ["merchant_id"])
+        .unionByName(anywhere, allowMissingColumns=True)
+        .groupBy("client_id", "city")
+        .agg(F.sum("visits").alias("visits"), (F.count("merchant_id") + n - 1).alias("last"))
     )
+    # Counting in blocks keeps the arrays short for a client that has been nearly everywhere.
+    blocks = F.sequence(F.lit(0), "last", F.lit(PLACES_PER_BLOCK))
+    places = F.sequence("block", F.least(F.col("block") + PLACES_PER_BLOCK - 1, "last"))
+    return interests.withColumn("block", F.explode(blocks)).withColumn("place", F.explode(places))
 
 
 def merchant_recommendations(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 7, 1), n: int = 5
 ) -> DataFrame:
-    """Offers for every client, learnt from the stored transactions before ``cutoff``."""
+    """Suggest lesser-known merchants to every client, from its transactions before ``cutoff``."""
     known = load_history(spark, data_dir).where(F.col("date") < wall_clock(cutoff))
     return recommend_merchants(known, n)

@@ -53,16 +53,18 @@ class Segmentation:
             return cls(origin, origin, [origin])
         scaled = F.array(*cls(means, deviations, [])._scaled())
         points = profiles.select(array_to_vector(scaled).alias("features"))
-        starts = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.01) for seed in range(RESTARTS))
-        fits = run_together(profiles.sparkSession, *(partial(start.fit, points) for start in starts))
+        runs = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.01) for seed in range(RESTARTS))
+        fits = run_together(profiles.sparkSession, *(partial(run.fit, points) for run in runs))
         best = min(fits, key=lambda fit: fit.summary.trainingCost)
         return cls(means, deviations, sorted(centre.tolist() for centre in best.clusterCenters()))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Segmentation":
+        """The segmentation that was saved in the folder ``path``."""
         return cls(**json.loads(Folder(spark, path).read_text(_MODEL_FILE)))
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Keep the scaling and the centres in the folder ``path``, which must hold none yet."""
         Folder(spark, path).create_text(_MODEL_FILE, json.dumps(asdict(self)))
 
     def assign(self, profiles: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.money import total
 from cardledger.operators.footprint import Footprint
-from cardledger.operators.keyed import broadcast_if_small, join_per_key
+from cardledger.operators.keyed import broadcast_if_small, join_per_key, narrow_to_keys
 from cardledger.operators.records import Split, flatten_struct, split_by_reason
 from cardledger.schema import REASON, RECORD
 from cardledger.session import cached
@@ -97,7 +97,7 @@ def ids_in_reach(known: DataFrame, ids: DataFrame, batch: Footprint) -> DataFram
 
     A repeated id may carry any date, so time prunes nothing here; ranges of ids do.
     """
-    return batch.narrow(known.select("id").where(batch.covers("id")), ids)
+    return narrow_to_keys(known.select("id").where(batch.covers("id")), ids, batch.rows)
 
 
 def _claims(screened: DataFrame, position: Sequence[str], known: DataFrame | None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.clock import day_of_week, hour_of_day, month_of_year, wall_clock
@@ -14,13 +14,16 @@ def with_processing_timestamp(rows: DataFrame, clock: datetime | None = None) ->
     return rows.withColumn("processing_timestamp", now)
 
 
-def with_calendar(rows: DataFrame) -> DataFrame:
-    """Derive the hour, weekday and month from the event time ``date``."""
+def calendar_columns() -> dict[str, Column]:
+    """The hour, weekday and month of the event time ``date``, under their stored names."""
     time = F.col("date")
-    return rows.withColumns(
-        {
-            "hour_of_day": hour_of_day(time),
-            "day_of_week": day_of_week(time),
-            "month": month_of_year(time),
-        }
-    )
+    return {
+        "hour_of_day": hour_of_day(time),
+        "day_of_week": day_of_week(time),
+        "month": month_of_year(time),
+    }
+
+
+def with_calendar(rows: DataFrame) -> DataFrame:
+    """Add the ``calendar_columns``, or derive them anew."""
+    return rows.withColumns(calendar_columns())

@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins and aggregates.
 
-Every iteration is saved in the shared folder, so plans stay short and a lost executor costs only
-the current one. A hub's edges are never gathered: they are aggregated or joined by ``join_per_key``.
+Iterations are saved in the shared folder, so plans stay short and a lost executor costs little.
+A hub's edges are never gathered: they are aggregated, or joined by ``join_per_key``.
 """
 
 from functools import reduce
@@ -9,10 +9,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.operators.keyed import broadcast_if_small, join_per_key
-from cardledger.session import cut_and_measure, cut_lineage
+from cardledger.operators.keyed import broadcast_if_small, is_small, join_per_key
+from cardledger.session import cached, cut_and_measure, cut_lineage, task_count
 
 MAX_UNION_WIDTH = 32
+ITERATIONS_PER_CUT = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,16 +26,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges, remaining = cut_and_measure(_distinct_edges(edges))
     while remaining:
-        ends = (F.struct(F.xxhash64(end, F.lit(len(merges))), F.col(end).alias("name")) for end in "ab")
-        merge = (
-            edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("least"))
-            .groupBy("node")
-            .agg(F.min("least")["name"].alias("component"))
-        )
-        merges.append(broadcast_if_small(merge, 2 * remaining))
-        for end in "ab":
-            renamed = merges[-1].withColumnsRenamed({"node": end})
-            edges = join_per_key(edges, renamed, [end]).drop(end).withColumnRenamed("component", end)
+        merge = broadcast_if_small(_least_neighbours(edges, seed=len(merges)), 2 * remaining)
+        merges.append(merge)
+        for end in ("a", "b"):
+            edges = join_per_key(edges, merge.toDF(end, "merged"), [end])
+            edges = edges.withColumn(end, F.col("merged")).drop("merged")
         edges, remaining = cut_and_measure(_distinct_edges(edges))
 
     components = edges.toDF("node", "component")
@@ -51,27 +47,40 @@ def _distinct_edges(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
+def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, the one with the least hash among itself and its neighbours."""
+    ends = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("name")) for end in ("a", "b")]
+    return (
+        edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("least"))
+        .groupBy("node")
+        .agg(F.min("least")["name"].alias("component"))
+    )
+
+
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
-    """Breadth-first search from all ``sources`` at once: each ``node``, its ``hops`` and ``source``.
+    """Breadth-first search from all ``sources``: each ``node`` with its ``hops`` and ``source``.
 
     Two nodes are one hop apart if ``links (node, via)`` ties both to the same ``via``. The search
     steps through the ``via``, so its nodes are never paired. The least source wins a tie.
     """
-    links = cut_lineage(links)
+    links, link_count = cut_and_measure(links)
     frontier, size = cut_and_measure(sources.select("node", F.col("node").alias("source")))
     behind, layers, hops = frontier, [frontier.withColumn("hops", F.lit(0))], 0
+    least_source = F.min("source").alias("source")
+    unseen = F.bool_and(F.isnotnull("source")).alias("unseen")
     while size:
         hops += 1
         reached = join_per_key(links, broadcast_if_small(frontier, size), ["node"])
-        crossings = reached.groupBy("via").agg(F.min("source").alias("source"))
+        crossings = broadcast_if_small(reached.groupBy("via").agg(least_source), link_count)
         # A neighbour of the frontier lies in it, just behind it, or in the next layer.
-        known = frontier.union(behind).select("node", F.lit(None).cast("string").alias("source"))
-        candidates = join_per_key(links, crossings, ["via"]).select("node", "source").union(known)
+        seen = frontier.union(behind).select("node")
         ahead = (
-            candidates.groupBy("node")
-            .agg(F.min("source").alias("source"), F.bool_and(F.isnotnull("source")).alias("new"))
-            .where("new")
-            .drop("new")
+            join_per_key(links, crossings, ["via"])
+            .unionByName(seen, allowMissingColumns=True)
+            .groupBy("node")
+            .agg(least_source, unseen)
+            .where("unseen")
+            .drop("unseen")
         )
         behind, (frontier, size) = frontier, cut_and_measure(ahead)
         layers.append(frontier.withColumn("hops", F.lit(hops)))
@@ -80,26 +89,48 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, layers)
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Weighted PageRank of ``(source, target, weight)`` edges as ``(node, score)``.
+def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """Weighted PageRank over ``(source, target, weight)`` edges: each ``node`` and its ``score``.
 
-    Every node needs an edge to itself, of weight 0 if there is none. What a node without outgoing
-    weight holds is shared among all. Scores add up to 1, so that share is whatever did not flow
-    along an edge, and it is measured while the iteration is saved.
+    A score is what flowed in along edges, plus a base that is the same for all: the undamped part,
+    and whatever nodes without outgoing edges held. The base is carried as the flow into one more
+    node, named null, which makes each iteration a single join and sum.
     """
-    edges, node_count = cut_and_measure(edges, F.count_if(F.col("source") == F.col("target")))
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    portion = F.coalesce(F.try_divide("weight", "outgoing"), F.lit(0.0)).alias("portion")
-    edges = cut_lineage(join_per_key(edges, outgoing, ["source"]).select("source", "target", portion))
-
-    even = 1 / max(node_count, 1)
-    scores = edges.where("source = target").select("source", F.lit(even).alias("score"))
-    for _ in range(iterations if node_count else 0):
-        flows = (
-            edges.join(broadcast_if_small(scores, node_count), "source")
-            .groupBy(F.col("target").alias("source"))
-            .agg((damping * F.sum(F.col("score") * F.col("portion"))).alias("flow"))
-        )
-        flows, moved = cut_and_measure(flows, F.sum("flow"))
-        scores = flows.select("source", (F.col("flow") + (1 - moved) * even).alias("score"))
-    return scores.withColumnRenamed("source", "node")
+    spark, edges = edges.sparkSession, cut_lineage(edges)
+    weights = edges.unionByName(nodes.toDF("source"), allowMissingColumns=True)
+    outgoing, node_count = cut_and_measure(
+        weights.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    )
+    even_share = 1 / max(node_count, 1)
+    links, link_count = cut_and_measure(_links_with_base(edges, outgoing, damping, even_share))
+    if is_small(spark, node_count):
+        # With the flows broadcast, links that lie by target are summed without any shuffle.
+        links = links.repartition(task_count(spark, link_count), "target")
+
+    flows = links.where("source IS NULL AND target IS NULL")
+    flows = flows.select("source", F.lit(even_share).alias("flow"))
+    inflow = F.sum(F.col("flow") * F.col("portion"))
+    with cached(links):
+        for remaining in reversed(range(iterations)):
+            carried = join_per_key(links, broadcast_if_small(flows, node_count), ["source"])
+            flows = carried.groupBy("target").agg(inflow).toDF("source", "flow")
+            if remaining % ITERATIONS_PER_CUT == 0:
+                flows = cut_lineage(flows)
+    (base,) = flows.where(F.isnull("source")).agg(F.sum("flow")).first()
+    score = F.coalesce("flow", F.lit(0.0)) + F.lit(base)
+    return outgoing.join(flows, "source", "left").select("source", score).toDF("node", "score")
+
+
+def _links_with_base(
+    edges: DataFrame, outgoing: DataFrame, damping: float, even_share: float
+) -> DataFrame:
+    """The ``portion`` of a ``source``'s flow that reaches a ``target`` in one iteration."""
+    along_edges = join_per_key(edges, outgoing, ["source"]).select(
+        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("portion")
+    )
+    shared_out = F.when(F.isnull("outgoing"), 1.0).otherwise(1 - damping)
+    into_base = outgoing.select("source", (shared_out * even_share).alias("portion"))
+    links = along_edges.unionByName(into_base, allowMissingColumns=True)
+    # The base is part of every node's score, so it travels along all links at once.
+    out_of_base = links.groupBy("target").agg(F.sum("portion").alias("portion"))
+    return links.unionByName(out_of_base, allowMissingColumns=True)

@@ -48,3 +48,14 @@ def join_per_key(
     renamed = {key: f"_fact_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(facts.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def narrow_to_keys(history: DataFrame, batch_keys: DataFrame, batch_rows: int) -> DataFrame:
+    """Spare a shuffle the rows of ``history`` whose keys a batch of ``batch_rows`` rows lacks.
+
+    This only saves work. A batch too large to broadcast narrows nothing, and meets the whole
+    history in the shuffle.
+    """
+    if not is_small(history.sparkSession, batch_rows):
+        return history
+    return join_per_key(history, F.broadcast(batch_keys), batch_keys.columns, "left_semi")

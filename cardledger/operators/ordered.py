@@ -22,6 +22,8 @@ MIN_SLICE_ROWS = 50_000
 SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 32
 
+_ONLY_KEY = "_only_key"
+
 Measures = Mapping[str, Column]
 
 
@@ -29,13 +31,14 @@ class Sequences:
     """The rows of each key in ascending ``order``, which must not tie within a key.
 
     ``like`` is sampled once to find the large keys and their cuts. It needs only the key and order
-    columns, so a cheap scan can stand in for the derived rows that are passed in later.
+    columns, so a cheap scan can stand in for the derived rows that are passed in later. Without
+    ``keys`` all rows form one sequence.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self._keys = list(keys)
+        self._keys = list(keys) or [_ONLY_KEY]
         self._order = list(order)
-        self._cuts, self._most_cuts = self._find_cuts(like)
+        self._cuts, self._most_cuts = self._find_cuts(self._with_keys(like))
 
     def look_back(
         self, rows: DataFrame, totals: Measures | None = None, latest: Measures | None = None
@@ -45,20 +48,12 @@ class Sequences:
         Each of ``totals`` is summed over all earlier rows, 0 if there is nothing to add. Each of
         ``latest`` takes its last non-null value among them.
         """
-        totals, latest = totals or {}, latest or {}
+        rows, totals, latest = self._with_keys(rows), totals or {}, latest or {}
         if self._cuts is None:
-            return rows.withColumns(_running(totals, latest, self._keys, self._order))
-
-        sliced, slice_keys = self._with_slice(rows), [*self._keys, "_slice"]
-        carried = {name: F.col(f"_carried_{name}") for name in (*totals, *latest)}
-        local = sliced.withColumns(_running(totals, latest, slice_keys, self._order))
-        starts = F.broadcast(self._slice_starts(sliced, totals, latest))
-        return (
-            join_per_key(local, starts, slice_keys, "left")
-            .withColumns({name: F.col(name) + F.coalesce(carried[name], F.lit(0)) for name in totals})
-            .withColumns({name: F.coalesce(name, carried[name]) for name in latest})
-            .drop("_slice", *(f"_carried_{name}" for name in carried))
-        )
+            rows = rows.withColumns(_running(totals, latest, self._keys, self._order))
+        else:
+            rows = self._look_back_in_slices(rows, totals, latest)
+        return rows.drop(_ONLY_KEY)
 
     def trailing(
         self,
@@ -71,14 +66,21 @@ class Sequences:
         The first order column is the time. A sliding frame would add up its rows anew for each
         row; the difference of two running totals takes constant time instead.
         """
+        rows, latest = self._with_keys(rows), latest or {}
         if self._cuts is None:
-            return self._trail_in_place(rows, totals, latest or {})
-        large = F.broadcast(self._cuts.select(*self._keys))
-        whole = join_per_key(rows, large, self._keys, "left_anti")
-        sliced = join_per_key(rows, large, self._keys, "left_semi")
-        return self._trail_in_place(whole, totals, latest or {}).unionByName(
-            self._trail_across_slices(sliced, totals, latest or {})
-        )
+            return self._trail_in_place(rows, totals, latest).drop(_ONLY_KEY)
+        whole = self._trail_in_place(self._join_cuts(rows, "left_anti"), totals, latest)
+        sliced = self._trail_across_slices(self._join_cuts(rows, "left_semi"), totals, latest)
+        return whole.unionByName(sliced).drop(_ONLY_KEY)
+
+    def _with_keys(self, rows: DataFrame) -> DataFrame:
+        if self._keys != [_ONLY_KEY]:
+            return rows
+        # Spark would fold a literal away, and the joins on it would lose their key.
+        return rows.withColumn(_ONLY_KEY, F.hash(self._order[0]) % 1)
+
+    def _join_cuts(self, rows: DataFrame, how: str) -> DataFrame:
+        return join_per_key(rows, F.broadcast(self._cuts), self._keys, how)
 
     def _find_cuts(self, like: DataFrame) -> tuple[DataFrame | None, int]:
         """Each large key's cuts. The sample and the cuts grow with the cluster, not the data."""
@@ -104,11 +106,24 @@ class Sequences:
             return None, 0
         return spark.createDataFrame(frozen, cuts.schema), max(map(len, frozen["_cuts"]))
 
+    def _look_back_in_slices(
+        self, rows: DataFrame, totals: Measures, latest: Measures
+    ) -> DataFrame:
+        sliced, slice_keys = self._with_slice(rows), [*self._keys, "_slice"]
+        within_slice = sliced.withColumns(_running(totals, latest, slice_keys, self._order))
+        starts = F.broadcast(self._slice_starts(sliced, totals, latest))
+        carried = {name: f"_carried_{name}" for name in (*totals, *latest)}
+        return (
+            join_per_key(within_slice, starts, slice_keys, "left")
+            .withColumns({n: F.col(n) + F.coalesce(carried[n], F.lit(0)) for n in totals})
+            .withColumns({n: F.coalesce(n, carried[n]) for n in latest})
+            .drop("_slice", *carried.values())
+        )
+
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Number each row's slice by binary search over its key's cuts; null for uncut keys."""
         cuts, found, position = F.col("_cuts"), F.col("_slice"), F.struct(*self._order)
-        rows = join_per_key(rows, F.broadcast(self._cuts), self._keys, "left")
-        rows = rows.withColumn("_slice", F.when(cuts.isNotNull(), 0))
+        rows = self._join_cuts(rows, "left").withColumn("_slice", F.when(cuts.isNotNull(), 0))
         for bit in reversed(range(self._most_cuts.bit_length())):
             further = found + (1 << bit)
             passed = F.try_element_at(cuts, further) <= position
@@ -118,9 +133,8 @@ class Sequences:
     def _slice_starts(self, sliced: DataFrame, totals: Measures, latest: Measures) -> DataFrame:
         """One row per slice of a large key, with what all its earlier slices add up to."""
         position = F.struct(*self._order)
-        large = F.broadcast(self._cuts.select(*self._keys))
         summaries = (
-            join_per_key(sliced, large, self._keys, "left_semi")
+            self._join_cuts(sliced, "left_semi")
             .groupBy(*self._keys, "_slice")
             .agg(
                 *(F.sum(value).alias(name) for name, value in totals.items()),

@@ -135,7 +135,8 @@ EXPORT_RECORDS = typed_cells("SELECT * FROM export_rows")
 BATCH_RECORDS = without_nan("SELECT *, NULL::VARCHAR AS fault FROM batch_rows")
 
 MESSAGE_OBJECTS = """
-SELECT *, CASE WHEN json_valid(text) THEN CASE WHEN json_type(text) = 'OBJECT' THEN text END END AS j
+SELECT *,
+    CASE WHEN json_valid(text) THEN CASE WHEN json_type(text) = 'OBJECT' THEN text END END AS j
 FROM (SELECT *, TRY(decode(value)) AS text FROM topic_messages)
 """
 
@@ -161,7 +162,8 @@ _WRONG_TYPE = " OR ".join(
 
 MESSAGE_RECORDS = without_nan(f"""
 SELECT *,
-    CASE WHEN (j IS NULL AND octet_length(value) > 0) OR {_WRONG_TYPE} THEN 'corrupt_json' END AS fault
+    CASE WHEN (j IS NULL AND octet_length(value) > 0) OR {_WRONG_TYPE}
+        THEN 'corrupt_json' END AS fault
 FROM ({_MESSAGE_FIELDS})
 """)
 

@@ -27,7 +27,9 @@ def reconcile(export: DataFrame, txns: DataFrame) -> DataFrame:
     stored = txns.select("id", F.struct(*RECONCILED_FIELDS).alias("stored"))
     unequal = [F.when(~F.col(n).eqNullSafe(F.col("stored")[n]), n) for n in RECONCILED_FIELDS]
     differing = F.concat_ws(",", *unequal)
-    status = F.when(F.isnull("stored"), "absent").when(differing == "", "same").otherwise("different")
+    status = (
+        F.when(F.isnull("stored"), "absent").when(differing == "", "same").otherwise("different")
+    )
     return sent.join(stored, "id", "left").select(
         "id",
         status.alias("status"),
@@ -39,8 +41,7 @@ def reconcile(export: DataFrame, txns: DataFrame) -> DataFrame:
 
 def find_id_gaps(txns: DataFrame) -> DataFrame:
     """The runs of absent ids, with the dates on either side: the times that need a replay."""
-    one_sequence = txns.select("id", "date", F.isnotnull("id").alias("numbered"))
-    neighbours = with_previous(one_sequence, ["numbered"], ["id"], ["id", "date"])
+    neighbours = with_previous(txns.select("id", "date"), [], ["id"], ["id", "date"])
     first, last = F.col("previous.id") + 1, F.col("id") - 1
     return neighbours.where(first < F.col("id")).select(
         first.alias("first_missing"),
@@ -102,7 +103,9 @@ def profile_columns(export: DataFrame, columns: Sequence[str] = FIELDS) -> DataF
     )
 
 
-def audit_chip_labels(export: DataFrame, true_values: Sequence[str] = CHIP_TRUE_VALUES) -> DataFrame:
+def audit_chip_labels(
+    export: DataFrame, true_values: Sequence[str] = CHIP_TRUE_VALUES
+) -> DataFrame:
     """Each spelling of ``use_chip`` with the flag it gets by default and by ``true_values``."""
     cell = F.col("use_chip")
     return (
@@ -118,17 +121,19 @@ def audit_chip_labels(export: DataFrame, true_values: Sequence[str] = CHIP_TRUE_
 
 
 def find_schema_drift(topic: DataFrame) -> DataFrame:
-    """Every top-level field name and JSON type in the messages: how often, from when, until when."""
-    text = messages.payload_to_text(F.col("value"))
-    parsed = topic.withColumn("parsed", messages.parse_all_fields(text))
-    fields = parsed.withColumn("fields", messages.only_object(F.col("parsed")))
-    names, entries = F.map_keys("fields"), F.map_entries("fields")
-    last_of_each_name = F.filter(
-        entries, lambda entry, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), entry["key"])
+    """Every top-level field name and JSON type in the messages: how often, first and last seen."""
+    text, pieces = F.col("text"), F.col("pieces")
+    plain = messages.is_plain(pieces)
+    entries = F.when(plain, messages.plain_entries(pieces)).otherwise(F.col("parsed_entries"))
+    parsed = (
+        topic.withColumn("text", messages.payload_to_text(F.col("value")))
+        .withColumn("pieces", messages.split_plain(text))
+        .withColumn("parsed", messages.parse_all_fields(F.when(~plain, text)))
+        .withColumn("fields", messages.only_object(F.col("parsed")))
+        .withColumn("parsed_entries", _last_entry_of_each_name(F.col("fields")))
     )
-    repeats = F.size(F.array_distinct(names)) < F.size(names)
     seen = (
-        fields.select("appended_at", F.inline(F.when(repeats, last_of_each_name).otherwise(entries)))
+        parsed.select("appended_at", F.inline(entries))
         .groupBy("key", messages.token_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("message_count"),
@@ -147,6 +152,17 @@ def find_schema_drift(topic: DataFrame) -> DataFrame:
     )
 
 
+def _last_entry_of_each_name(fields: Column) -> Column:
+    """A parsed map keeps all entries of a repeated name."""
+    names, entries = F.map_keys(fields), F.map_entries(fields)
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
+
+    repeats = F.size(F.array_distinct(names)) < F.size(names)
+    return F.when(repeats, F.filter(entries, is_last)).otherwise(entries)
+
+
 def audit_offsets(topic: DataFrame) -> DataFrame:
     """Per topic partition: the retained range, its size, and the offsets lost inside it.
 
@@ -160,7 +176,7 @@ def audit_offsets(topic: DataFrame) -> DataFrame:
         F.sum(F.coalesce(F.length("value"), F.lit(0))).alias("bytes"),
         F.max("appended_at").alias("appended_at"),
     )
-    # A run that crosses into the next word is counted in both; it shows as two offsets at that seam.
+    # A run that crosses into the next word counts in both, and shows as two offsets at that seam.
     seams = (
         topic.where(F.pmod("offset_no", F.lit(64)).isin(0, 63))
         .groupBy("partition_no", F.shiftright(F.col("offset_no") + 1, 6))
@@ -230,46 +246,46 @@ def restated_months(txns: DataFrame) -> DataFrame:
 
 
 def export_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile ``export_rows`` with the stored transactions."""
+    """Find the transactions of ``export_rows`` that were never stored, or stored otherwise."""
     return reconcile(load_dataset(spark, data_dir, "export_rows"), load_history(spark, data_dir))
 
 
 def id_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The runs of ids that the stored transactions lack."""
+    """Find the runs of absent ids that failed writes leave, and the times to replay."""
     return find_id_gaps(load_history(spark, data_dir))
 
 
 def repeated_id_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids of ``batch_rows`` that repeat or are stored already."""
+    """Explain the key collisions in ``batch_rows``: redelivered, conflicting or stored already."""
     batches = load_dataset(spark, data_dir, "batch_rows")
     return explain_repeated_ids(batches, load_history(spark, data_dir))
 
 
 def export_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the ten record fields of ``export_rows``."""
+    """Profile the raw columns of ``export_rows``, to know an export before loading it."""
     return profile_columns(load_dataset(spark, data_dir, "export_rows"))
 
 
 def chip_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the chip labels of ``export_rows``."""
+    """Show which chip labels of ``export_rows`` the default rule would wrongly make true."""
     return audit_chip_labels(load_dataset(spark, data_dir, "export_rows"))
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types that occur in ``topic_messages``."""
+    """Find new, renamed and wrongly typed fields in ``topic_messages``, and when they appeared."""
     return find_schema_drift(load_dataset(spark, data_dir, "topic_messages"))
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The backlog and lost offsets of ``topic_messages``."""
+    """Size up each partition of ``topic_messages`` before a replay, and detect lost offsets."""
     return audit_offsets(load_dataset(spark, data_dir, "topic_messages"))
 
 
 def ingest_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long the stored transactions took to arrive, day by day."""
+    """Track day by day how long transactions took to be stored, and how large batches got."""
     return daily_lag(load_history(spark, data_dir))
 
 
 def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closed months of the stored transactions that late rows have reopened."""
+    """Compare each merchant's figures at month end with those after the late rows came."""
     return restated_months(load_history(spark, data_dir))

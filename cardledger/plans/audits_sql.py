@@ -87,7 +87,8 @@ PARTITION_OFFSETS = """
 SELECT partition_no, min(offset_no) AS first_offset, max(offset_no) + 1 AS next_offset,
     count(*) AS message_count, next_offset - first_offset - message_count AS missing_offsets,
     count(*) FILTER (step > 1) AS gap_count,
-    coalesce(sum(octet_length(value)), 0)::BIGINT AS total_bytes, max(appended_at) AS last_appended_at
+    coalesce(sum(octet_length(value)), 0)::BIGINT AS total_bytes,
+    max(appended_at) AS last_appended_at
 FROM (
     SELECT *, offset_no - lag(offset_no) OVER (PARTITION BY partition_no ORDER BY offset_no) AS step
     FROM topic_messages

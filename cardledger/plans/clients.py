@@ -81,15 +81,15 @@ def find_subscriptions(txns: DataFrame, min_months: int = 3) -> DataFrame:
 
 
 def client_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statements for all clients of the stored transactions."""
+    """Draw up every client's monthly statement of purchases, refunds and a running total."""
     return monthly_statements(load_history(spark, data_dir))
 
 
 def client_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retention of the monthly cohorts in the stored transactions."""
+    """Follow each month's new clients, to see how many keep transacting."""
     return cohort_retention(load_history(spark, data_dir))
 
 
 def recurring_payments(spark: SparkSession, data_dir: str, min_months: int = 3) -> DataFrame:
-    """The subscriptions in the stored transactions."""
+    """Detect subscriptions: the same payment to the same merchant month after month."""
     return find_subscriptions(load_history(spark, data_dir), min_months)

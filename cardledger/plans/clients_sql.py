@@ -30,7 +30,8 @@ WITH members AS (
     FROM stored_txns WHERE client_id IS NOT NULL GROUP BY client_id
 )
 SELECT cohort_month, date_diff('month', cohort_month, date)::INT AS months_since,
-    count(DISTINCT client_id) AS active_clients, cohort_size, active_clients / cohort_size AS retention
+    count(DISTINCT client_id) AS active_clients, cohort_size,
+    active_clients / cohort_size AS retention
 FROM stored_txns JOIN members USING (client_id) GROUP BY cohort_month, months_since, cohort_size
 """
 
@@ -39,8 +40,8 @@ SELECT client_id, merchant_id, amount, min({MONTH_START}) AS first_month,
     max({MONTH_START}) AS last_month, count(DISTINCT {MONTH_START})::INT AS month_count,
     count(*) AS txn_count
 FROM (
-    SELECT *, year(date) * 12 + month(date)
-        - dense_rank() OVER (PARTITION BY client_id, merchant_id, amount ORDER BY {MONTH_START}) AS run
+    SELECT *, year(date) * 12 + month(date) - dense_rank() OVER (
+        PARTITION BY client_id, merchant_id, amount ORDER BY {MONTH_START}) AS run
     FROM stored_txns WHERE amount > 0 AND client_id IS NOT NULL AND merchant_id IS NOT NULL
 )
 GROUP BY client_id, merchant_id, amount, run HAVING month_count >= 3

@@ -6,14 +6,12 @@ Every window here runs over aggregates whose number the calendar or the amount's
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardledger.functions.clock import HOUR, floor_time, month_start, seconds
+from cardledger.functions.clock import HOUR, HOURS_PER_DAY, floor_time, month_start, seconds
 from cardledger.functions.money import share, total
 from cardledger.functions.text import is_online, place_name
 from cardledger.operators.enrich import with_calendar
 from cardledger.sources.datasets import load_history
 
-HOURS_PER_DAY = 24
-
 
 def volume_by_hour(txns: DataFrame) -> DataFrame:
     """Every hour from the first transaction to the last, with a total over the trailing day."""
@@ -24,7 +22,7 @@ def volume_by_hour(txns: DataFrame) -> DataFrame:
     )
     steps = F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))).alias("step")
     shift, own = seconds(HOUR) * F.col("step"), F.col("step") == 0
-    # Each hour adds itself to the 24 hours that it trails, so the series is never sorted as a whole.
+    # Each hour adds itself to the 24 that it trails, so the series is never sorted as a whole.
     series = (
         hours.select("*", steps)
         .groupBy((F.col("hour") + shift).alias("hour_start"))
@@ -87,7 +85,7 @@ def trend_by_state(txns: DataFrame) -> DataFrame:
 
 
 def totals_by_location(txns: DataFrame) -> DataFrame:
-    """Totals and exact client counts per city, per state and for ``all``, told apart by ``level``."""
+    """Totals and exact client counts at each ``level``: per city, per state and for all."""
     places = txns.select(
         place_name(F.col("merchant_state")).alias("state"),
         place_name(F.col("merchant_city")).alias("city"),
@@ -95,7 +93,9 @@ def totals_by_location(txns: DataFrame) -> DataFrame:
         "amount",
     )
     level = (
-        F.when(F.grouping("state") == 1, "all").when(F.grouping("city") == 1, "state").otherwise("city")
+        F.when(F.grouping("state") == 1, "all")
+        .when(F.grouping("city") == 1, "state")
+        .otherwise("city")
     )
     levels = places.rollup("state", "city").agg(
         level.alias("level"),
@@ -126,25 +126,25 @@ def amounts_by_channel(txns: DataFrame, width: int = 10) -> DataFrame:
 
 
 def hourly_volume_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly volume of the stored transactions, silent hours included."""
+    """Chart the hourly volume, with silent hours filled in and a trailing daily total."""
     return volume_by_hour(load_history(spark, data_dir))
 
 
 def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When in the week the stored transactions happen."""
+    """Map activity by month, weekday and hour, to show when cards are used."""
     return activity_heatmap(load_history(spark, data_dir))
 
 
 def state_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each state's stored transactions develop from month to month."""
+    """Follow each state's turnover and chip use from month to month."""
     return trend_by_state(load_history(spark, data_dir))
 
 
 def location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the stored transactions happen, for a map with drill-down."""
+    """Total the transactions by state and city, for a map with drill-down."""
     return totals_by_location(load_history(spark, data_dir))
 
 
 def amount_histogram(spark: SparkSession, data_dir: str, width: int = 10) -> DataFrame:
-    """How the amounts of the stored transactions are distributed."""
+    """Show how amounts are distributed for web, chip and other sales."""
     return amounts_by_channel(load_history(spark, data_dir), width)

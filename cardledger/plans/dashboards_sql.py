@@ -50,7 +50,8 @@ GROUP BY ROLLUP (state, city)
 AMOUNT_BUCKETS = f"""
 WITH buckets AS (
     SELECT CASE WHEN {place_name("merchant_city")} = 'ONLINE' THEN 'online'
-            WHEN use_chip THEN 'chip' WHEN NOT use_chip THEN 'no_chip' ELSE 'unknown' END AS channel,
+            WHEN use_chip THEN 'chip' WHEN NOT use_chip THEN 'no_chip'
+            ELSE 'unknown' END AS channel,
         floor(amount * 0.1)::BIGINT * 10 AS bucket_low, count(*) AS txn_count
     FROM stored_txns WHERE amount IS NOT NULL GROUP BY ALL
 )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.functions.clock import month_start
-from cardledger.session import scratch_folder
+from cardledger.session import save_scratch
 from cardledger.sources.datasets import load_history
 
 # 2 ** 14 registers: a standard error of 0.8% in about 16 kB.
@@ -33,7 +33,9 @@ def daily_client_sketches(txns: DataFrame) -> DataFrame:
 def active_clients(daily_sketches: DataFrame) -> DataFrame:
     """Distinct clients per day, per month and over all time, from the daily summaries alone."""
     level = (
-        F.when(F.grouping("month") == 1, "all").when(F.grouping("day") == 1, "month").otherwise("day")
+        F.when(F.grouping("month") == 1, "all")
+        .when(F.grouping("day") == 1, "month")
+        .otherwise("day")
     )
     periods = (
         daily_sketches.withColumns({"month": month_start(F.col("day")), "first": F.col("day")})
@@ -92,18 +94,18 @@ def heavy_merchants(txns: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 
 def approx_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save daily summaries of the stored transactions, and answer every period from them."""
-    path = scratch_folder(spark, "daily-clients")
+    """Estimate the active clients of every day, month and all time from saved daily summaries."""
     sketches = daily_client_sketches(load_history(spark, data_dir))
-    sketches.write.parquet(path)
-    return active_clients(spark.read.schema(sketches.schema).parquet(path))
+    return active_clients(save_scratch(sketches, "daily-clients"))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of the stored purchases."""
+    """Estimate the median and the tail of purchase amounts per state and month."""
     return purchase_quantiles(load_history(spark, data_dir))
 
 
-def approx_heavy_merchants(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
-    """The merchants that carry a large share of the stored transactions."""
+def approx_heavy_merchants(
+    spark: SparkSession, data_dir: str, min_share: float = 0.01
+) -> DataFrame:
+    """Find the merchants with a large share of all transactions, in memory of fixed size."""
     return heavy_merchants(load_history(spark, data_dir), min_share)

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +10,9 @@ from cardledger.functions.clock import format_timestamp
 from cardledger.functions.messages import encode_record
 from cardledger.operators.admission import LoadReport
 from cardledger.operators.constraints import screen
-from cardledger.operators.records import flatten_struct, from_cells, from_messages, split_by_reason
-from cardledger.schema import RECORD
-from cardledger.session import run_together, scratch_folder
+from cardledger.operators.records import flatten_struct, from_cells, from_messages
+from cardledger.schema import REASON, RECORD
+from cardledger.session import cached, scratch_folder
 from cardledger.sources.csv_files import read_export, write_export
 from cardledger.sources.datasets import EXPORT_ORDER, filled_table, load_dataset
 from cardledger.sources.table import TransactionTable
@@ -29,18 +28,18 @@ def publish_export(
 ) -> None:
     """Send each readable row of an export as one JSON message, and quarantine the others.
 
-    Returns when both are complete. The export is scanned once for each, which is cheaper than
-    keeping a copy of it, and nothing is shuffled.
+    Returns when both are complete. The export is parsed once, and nothing is shuffled.
     """
-    readable, unreadable = split_by_reason(from_cells(export, date_formats, true_values))
-    messages = readable.select(
-        F.col("row_no").alias("offset_no"), encode_record(F.col(RECORD)).alias("value")
-    )
-    run_together(
-        export.sparkSession,
-        partial(topic.publish, messages),
-        partial(unreadable.drop(RECORD).write.parquet, quarantine_path, mode="append"),
+    readable = F.isnull(REASON)
+    outcomes = from_cells(export, date_formats, true_values).select(
+        F.col("row_no").alias("offset_no"),
+        F.when(readable, encode_record(F.col(RECORD))).alias("value"),
+        F.when(~readable, F.struct(*export.columns, REASON)).alias("refused"),
     )
+    with cached(outcomes):
+        unreadable = outcomes.where(F.isnull("value")).select("refused.*")
+        unreadable.write.parquet(quarantine_path, mode="append")
+        topic.publish(outcomes.where(F.isnotnull("value")))
 
 
 def backfill(

@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 from cardledger.functions.clock import chunk_label
 from cardledger.functions.money import total
 from cardledger.functions.text import repair_zip
-from cardledger.operators.admission import admit
+from cardledger.operators.admission import admit, id_footprint
 from cardledger.operators.constraints import screen
 from cardledger.operators.enrich import with_processing_timestamp
-from cardledger.operators.keyed import first_per_key
+from cardledger.operators.keyed import (
+    broadcast_if_small,
+    first_per_key,
+    join_per_key,
+    narrow_to_keys,
+)
 from cardledger.operators.ordered import time_slices
 from cardledger.operators.records import flatten_struct, from_fields, split_by_reason
 from cardledger.schema import FIELDS, REASON, RECORD, STAMPED_FIELDS
@@ -29,7 +34,7 @@ from cardledger.sources.datasets import (
     load_dataset,
     load_history,
 )
-from cardledger.sources.store import TARGET_FILE_BYTES
+from cardledger.sources.store import TARGET_FILE_BYTES, Snapshot
 from cardledger.sources.table import (
     CHUNK,
     CHUNKED_SCHEMA,
@@ -63,38 +68,53 @@ def apply_corrections(
     with its ``outcome``. Invalid rows, and those of archived ids, are quarantined.
     """
     change = table.begin()
-    archived = change.read(ARCHIVE, CHUNKED_SCHEMA).select(F.col("id").alias("_archived"))
-    screened = (
-        screened.join(archived, F.col(f"{RECORD}.id") == F.col("_archived"), "left")
-        .withColumn(REASON, F.coalesce(REASON, F.when(F.isnotnull("_archived"), "archived_id")))
-        .drop("_archived")
-    )
-    valid, rejected = split_by_reason(screened)
+    valid, rejected = split_by_reason(_refuse_archived(change, screened))
     newest = first_per_key(flatten_struct(valid, keep=position), ["id"], [*map(F.desc, position)])
-    stored = read_rows_and_parts(change).select("id", "part", F.struct(*FIELDS).alias("stored"))
-    differing = (
-        newest.join(stored, "id", "left")
-        .where(~F.struct(*FIELDS).eqNullSafe(F.col("stored")))
-        .withColumn("outcome", F.when(F.isnull("part"), "inserted").otherwise("updated"))
-        .drop("stored")
-    )
-    with cached(differing):
-        per_part = dict(differing.groupBy("part").count().collect())
-        inserted_count = per_part.pop(None, 0)
-        touched = read_rows(change, per_part)
-        kept = touched.join(differing.select("id"), "id", "left_anti").select(*STAMPED_FIELDS)
-        rows = kept.unionByName(with_processing_timestamp(differing, clock).select(*STAMPED_FIELDS))
+    with cached(newest), cached(_differing(change, newest)) as differing:
+        updates_by_part = dict(differing.groupBy("part").count().collect())
+        insert_count = updates_by_part.pop(None, 0)
+        is_new = F.isnull("part")
+        outcome = F.when(is_new, "inserted").otherwise("updated").alias("outcome")
+        updated = differing.where(~is_new).select("id")
+        updated = broadcast_if_small(updated, sum(updates_by_part.values()))
+        touched = read_rows(change, updates_by_part).select(*STAMPED_FIELDS)
+        corrected = with_processing_timestamp(differing, clock).select(*STAMPED_FIELDS)
+        rows = touched.join(updated, "id", "left_anti").union(corrected)
         run_together(
             table.spark,
-            partial(add_rows, change, rows, touched.count() + inserted_count),
-            partial(add_ids, change, differing.where(F.isnull("part")).select("id", *position), inserted_count),
+            partial(add_rows, change, rows, touched.count() + insert_count),
+            partial(add_ids, change, differing.where(is_new).select("id", *position), insert_count),
             partial(add_rejects, change, CORRECTIONS, rejected.drop(RECORD)),
-            partial(change.append, CORRECTIONS, differing.select("id", "outcome")),
+            partial(change.append, CORRECTIONS, differing.select("id", outcome)),
         )
-    change.drop(per_part)
+    change.drop(updates_by_part)
     change.commit()
 
 
+def _refuse_archived(snapshot: Snapshot, screened: DataFrame) -> DataFrame:
+    if not snapshot.parts(ARCHIVE):
+        return screened
+    refusal = F.lit("archived_id").alias("_refusal")
+    archived = snapshot.read(ARCHIVE).select(F.col("id").alias("_id"), refusal)
+    return (
+        join_per_key(screened.withColumn("_id", F.col(f"{RECORD}.id")), archived, ["_id"], "left")
+        .withColumn(REASON, F.coalesce(REASON, "_refusal"))
+        .select(*screened.columns)
+    )
+
+
+def _differing(snapshot: Snapshot, records: DataFrame) -> DataFrame:
+    """The records that the table lacks or holds otherwise, with the ``part`` of the stored row."""
+    batch = id_footprint(records)
+    nearby = read_rows_and_parts(snapshot).where(batch.covers("id"))
+    stored = narrow_to_keys(nearby, records.select("id"), batch.rows)
+    return (
+        records.join(stored.select("id", "part", F.struct(*FIELDS).alias("stored")), "id", "left")
+        .where(~F.struct(*FIELDS).eqNullSafe(F.col("stored")))
+        .drop("stored")
+    )
+
+
 def redrive_long_states(table: TransactionTable, clock: datetime | None = None) -> int:
     """Load quarantined batch rows whose only fault is an overlong state, with a null state.
 
@@ -186,7 +206,7 @@ def correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load ``batch_rows`` into the filled table, redrive the quarantine and return what came back."""
+    """Load ``batch_rows`` into the filled table, redrive its quarantine, list what came back."""
     table = filled_table(spark, data_dir)
     table.load(_screened_batches(spark, data_dir), BATCH_ORDER, "batches")
     before = table.snapshot().version

@@ -48,6 +48,7 @@ FROM stored_txns GROUP BY chunk_start
 CHUNK_TIERS = f"""
 SELECT {chunk_of()} AS chunk_start,
     CASE WHEN {chunk_of()} + 7 <= DATE '2024-04-01' THEN 'archived' ELSE 'live' END AS tier,
-    count(*) AS txn_count, min(date) AS first_date, max(date) AS last_date, {total()} AS total_amount
+    count(*) AS txn_count, min(date) AS first_date, max(date) AS last_date,
+    {total()} AS total_amount
 FROM stored_txns GROUP BY chunk_start, tier
 """

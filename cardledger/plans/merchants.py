@@ -44,7 +44,8 @@ def rolling_reach(txns: DataFrame, days: int = 7) -> DataFrame:
     )
     visited, rows, spent = F.col("visited"), F.col("rows"), F.col("spent")
     again = F.lead(visited).over(Window.partitionBy("merchant_id", "client_id").orderBy(visited))
-    expires, client, zero = F.date_add(visited, days), F.isnotnull("client_id").cast("int"), F.lit(0)
+    expires, zero = F.date_add(visited, days), F.lit(0)
+    client = F.isnotnull("client_id").cast("int")
 
     def step(*values: Column) -> Column:
         names = ("day", "txns", "amount", "clients")
@@ -99,15 +100,15 @@ def merchant_directory(txns: DataFrame) -> DataFrame:
 
 
 def top_merchants_monthly(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The leading merchants of each month of the stored transactions."""
+    """Rank the merchants with the highest net turnover in each month."""
     return monthly_leaders(load_history(spark, data_dir), n)
 
 
 def merchant_rolling_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every merchant's trailing week over the stored transactions."""
+    """Give each merchant's trading days the turnover and exact client reach of the last seven."""
     return rolling_reach(load_history(spark, data_dir))
 
 
 def merchant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A directory of the merchants in the stored transactions."""
+    """Build a merchant directory: activity, refunds, median purchase and usual city."""
     return merchant_directory(load_history(spark, data_dir))

@@ -4,7 +4,8 @@ from cardledger.operators.records_sql import MONTH_START, total
 
 MONTHLY_LEADERS = f"""
 WITH totals AS (
-    SELECT {MONTH_START} AS month_start, merchant_id, count(*) AS txn_count, {total()} AS total_amount
+    SELECT {MONTH_START} AS month_start, merchant_id, count(*) AS txn_count,
+        {total()} AS total_amount
     FROM stored_txns WHERE merchant_id IS NOT NULL GROUP BY ALL
 )
 SELECT month_start,
@@ -30,7 +31,8 @@ WITH cities AS (
 )
 SELECT merchant_id, count(*) AS txn_count, count(DISTINCT client_id) AS client_count,
     min(date) AS first_date, max(date) AS last_date,
-    {total("greatest(amount, 0)")} AS purchase_amount, {total("greatest(-amount, 0)")} AS refund_amount,
+    {total("greatest(amount, 0)")} AS purchase_amount,
+    {total("greatest(-amount, 0)")} AS refund_amount,
     (list(amount ORDER BY amount) FILTER (amount > 0))[(count(*) FILTER (amount > 0) + 1) // 2]
         AS median_purchase,
     min(usual_city) AS usual_city

@@ -12,24 +12,15 @@ from cardledger.session import cut_lineage
 from cardledger.sources.datasets import load_dataset, load_history
 
 
-def _card_owners(holdings: DataFrame) -> DataFrame:
-    """Each card's least client as its ``owner``, and whether other clients use it too."""
-    return (
-        holdings.dropna()
-        .groupBy("card_id")
-        .agg(F.min("client_id").alias("owner"), (F.count("*") > 1).alias("is_shared"))
-    )
-
-
 def group_linked_clients(txns: DataFrame) -> DataFrame:
     """The households or rings that chains of shared cards form, each named by its least client.
 
     The users of a card are linked to its owner instead of to each other, and clients who share
     nothing stay out of the iteration.
     """
-    holdings = cut_lineage(txns.dropna(subset="client_id").select("client_id", "card_id").distinct())
+    holdings = _holdings(txns)
     owned = join_per_key(holdings, _card_owners(holdings), ["card_id"], "left")
-    links = owned.where("is_shared").select(F.col("client_id").alias("a"), F.col("owner").alias("b"))
+    links = owned.where("is_shared").select("client_id", "owner").toDF("a", "b")
     components = connected_components(links).toDF("client_id", "component")
     members = cut_lineage(
         owned.groupBy("client_id")
@@ -49,25 +40,40 @@ def distance_to_fraud(txns: DataFrame, verdicts: DataFrame) -> DataFrame:
     """How many shared cards lie between each client and the nearest with a confirmed fraud."""
     frauds = settled_labels(verdicts).where("is_fraud")
     sources = txns.join(frauds, "id", "left_semi").select("client_id").dropna().distinct()
-    holdings = txns.select("client_id", "card_id").dropna().distinct()
-    shared = join_per_key(holdings, _card_owners(holdings).where("is_shared"), ["card_id"], "left_semi")
-    reached = nearest_sources(shared.toDF("node", "via"), sources.toDF("node"))
+    holdings = _holdings(txns)
+    shared_cards = _card_owners(holdings).where("is_shared")
+    links = join_per_key(holdings, shared_cards, ["card_id"], "left_semi")
+    reached = nearest_sources(links.toDF("node", "via"), sources.toDF("node"))
     return reached.select("node", "hops", "source").toDF("client_id", "hops", "nearest_source")
 
 
+def _holdings(txns: DataFrame) -> DataFrame:
+    """Each client once with every card that it used; the card may be null."""
+    uses = txns.where(F.isnotnull("client_id")).select("client_id", "card_id")
+    return cut_lineage(uses.distinct())
+
+
+def _card_owners(holdings: DataFrame) -> DataFrame:
+    """Each card's least client as its ``owner``, and whether other clients use it too."""
+    return (
+        holdings.dropna()
+        .groupBy("card_id")
+        .agg(F.min("client_id").alias("owner"), (F.count("*") > 1).alias("is_shared"))
+    )
+
+
 def rank_by_flow(txns: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """PageRank of merchants over the moves of clients from one transaction to their next."""
-    visits = txns.select("id", "date", "client_id", "merchant_id").dropna()
-    moves = Sequences(visits, ["client_id"], EVENT_ORDER).look_back(
-        visits, latest={"came_from": F.col("merchant_id")}
-    )
-    counted = moves.groupBy("came_from", F.col("merchant_id").alias("target")).count()
+    visits = txns.select("id", "date", "client_id", F.col("merchant_id").alias("target")).dropna()
+    journeys = Sequences(visits, ["client_id"], EVENT_ORDER)
     edges = (
-        counted.withColumn("source", F.explode(F.array_compact(F.array("came_from", "target"))))
+        journeys.look_back(visits, latest={"source": F.col("target")})
+        .where("source != target")
         .groupBy("source", "target")
-        .agg(F.sum(F.when(F.col("source") != F.col("target"), F.col("count")).otherwise(0)).alias("weight"))
+        .agg(F.count("*").alias("weight"))
     )
-    return page_rank(edges, iterations, damping).toDF("merchant_id", "score")
+    merchants = visits.select("target").toDF("node")
+    return page_rank(merchants, edges, iterations, damping).toDF("merchant_id", "score")
 
 
 def closest_merchants(txns: DataFrame, n: int = 5) -> DataFrame:
@@ -79,21 +85,21 @@ def closest_merchants(txns: DataFrame, n: int = 5) -> DataFrame:
 
 
 def linked_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The group of every client in the stored transactions."""
+    """Group the clients that shared cards tie together, to reveal households and rings."""
     return group_linked_clients(load_history(spark, data_dir))
 
 
 def fraud_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clients that shared cards connect to a fraud in ``fraud_labels``."""
+    """Count the shared cards between each client and a fraud confirmed in ``fraud_labels``."""
     verdicts = load_dataset(spark, data_dir, "fraud_labels")
     return distance_to_fraud(load_history(spark, data_dir), verdicts)
 
 
 def merchant_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merchants of the stored transactions, scored by the traffic that flows to them."""
+    """Score merchants by the client traffic that flows to them from other merchants."""
     return rank_by_flow(load_history(spark, data_dir))
 
 
 def merchant_shared_clients(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """The closest neighbours of every merchant in the stored transactions."""
+    """Find each merchant's closest neighbours: those with which it shares the most clients."""
     return closest_merchants(load_history(spark, data_dir), n)

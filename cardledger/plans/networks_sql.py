@@ -5,7 +5,8 @@ from cardledger.operators.records_sql import SETTLED_LABELS
 _LINKS = """
 holdings AS (SELECT DISTINCT client_id, card_id FROM stored_txns WHERE client_id IS NOT NULL),
 links AS (
-    SELECT DISTINCT a.client_id, b.client_id AS other FROM holdings a JOIN holdings b USING (card_id)
+    SELECT DISTINCT a.client_id, b.client_id AS other
+    FROM holdings a JOIN holdings b USING (card_id)
 )
 """
 

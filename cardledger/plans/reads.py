@@ -12,6 +12,7 @@ from cardledger.schema import STAMPED_FIELDS
 from cardledger.sources.datasets import filled_table, load_dataset, load_history
 from cardledger.sources.table import newest_first
 
+_KEY = ("key_kind", "key_value")
 _KEY_COLUMNS = {"client": "client_id", "merchant": "merchant_id"}
 
 
@@ -38,25 +39,21 @@ def answer_requests(requests: DataFrame, txns: DataFrame) -> DataFrame:
     Joining would copy a large merchant's rows once per request. Instead the two ends of each range
     are sorted in among the key's transactions and read running totals there.
     """
-    key = ["key_kind", "key_value"]
     has_room = F.coalesce(F.col("from_date") < F.col("to_date"), F.lit(True))
-    asked = requests.where(
-        F.col("key_kind").isin(*_KEY_COLUMNS) & F.col("key_value").isNotNull() & has_room
-    )
-    ends = F.array(
-        F.struct(F.lit(-1).alias("sign"), F.col("from_date").alias("date")),
-        F.struct(F.lit(1).alias("sign"), F.col("to_date").alias("date")),
-    )
-    # Nulls sort first, which puts an end ahead of the rows at its date and an open start ahead of all.
-    probes = asked.select("request_id", *key, F.inline(ends)).withColumn(
-        "after_all", (F.col("sign") == 1) & F.col("date").isNull()
-    )
+    has_key = F.col("key_kind").isin(*_KEY_COLUMNS) & F.isnotnull("key_value")
+    asked = requests.where(has_key & has_room)
+    probes = _probes(asked)
+
     kinds = [F.col(column).alias(kind) for kind, column in _KEY_COLUMNS.items()]
-    by_key = txns.unpivot(["id", "date", "amount"], kinds, *key).withColumn("after_all", F.lit(False))
-    wanted = join_per_key(by_key, asked.select(*key).distinct(), key, "left_semi")
+    by_key = txns.unpivot(["id", "date", "amount"], kinds, *_KEY)
+    by_key = by_key.withColumn("after_all", F.lit(False))
+    wanted = join_per_key(by_key, asked.select(*_KEY).distinct(), _KEY, "left_semi")
 
-    is_txn = F.col("id").isNotNull()
-    readings = Sequences(by_key.unionByName(probes, True), key, ["after_all", "date", "id"]).look_back(
+    is_txn = F.isnotnull("id")
+    timelines = Sequences(
+        by_key.unionByName(probes, allowMissingColumns=True), _KEY, ["after_all", "date", "id"]
+    )
+    readings = timelines.look_back(
         wanted.unionByName(probes, allowMissingColumns=True),
         totals={"rows": F.when(is_txn, 1), "sum": F.col("amount")},
         latest={"newest": F.when(is_txn, F.struct("id", "date"))},
@@ -77,13 +74,27 @@ def answer_requests(requests: DataFrame, txns: DataFrame) -> DataFrame:
     return every_request.fillna(0, ["txn_count", "total_amount"])
 
 
+def _probes(requests: DataFrame) -> DataFrame:
+    """The start (``sign`` -1) and the end (+1) of each request's range.
+
+    Nulls sort first. Having no id puts a probe ahead of the rows at its date, and having no date
+    puts an open start ahead of all. An open end is marked as ``after_all``.
+    """
+    ends = F.array(
+        F.struct(F.lit(-1).alias("sign"), F.col("from_date").alias("date")),
+        F.struct(F.lit(1).alias("sign"), F.col("to_date").alias("date")),
+    )
+    probes = requests.select("request_id", *_KEY, F.inline(ends))
+    return probes.withColumn("after_all", (F.col("sign") == 1) & F.isnull("date"))
+
+
 def client_lookup(spark: SparkSession, data_dir: str, client_id: str = "7") -> DataFrame:
-    """All stored transactions of one client."""
+    """Fetch all stored transactions of one client."""
     return of_client(load_history(spark, data_dir), client_id)
 
 
 def merchant_lookup(spark: SparkSession, data_dir: str, merchant_id: str = "42") -> DataFrame:
-    """All stored transactions of one merchant."""
+    """Fetch all stored transactions of one merchant."""
     return of_merchant(load_history(spark, data_dir), merchant_id)
 
 
@@ -93,17 +104,17 @@ def time_range_scan(
     start: datetime = datetime(2024, 2, 27, 12),
     end: datetime = datetime(2024, 3, 15),
 ) -> DataFrame:
-    """The transactions from ``start`` up to ``end``, read from just the chunks that overlap."""
+    """Fetch the transactions from ``start`` up to ``end`` from just the chunks that overlap."""
     return filled_table(spark, data_dir).time_range(start, end).select(*STAMPED_FIELDS)
 
 
 def latest_transactions(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    """The ``n`` newest stored transactions."""
+    """Show the ``n`` newest stored transactions."""
     return newest_first(load_history(spark, data_dir), n)
 
 
 def latest_per_client(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """The recent activity of every client."""
+    """List the ``n`` newest transactions of every client, for a recent-activity view."""
     return newest_per_client(load_history(spark, data_dir), n)
 
 

@@ -8,20 +8,15 @@ from cardledger.functions.money import as_total, cents
 from cardledger.functions.text import place_name
 from cardledger.operators.keyed import first_per_key, join_per_key
 from cardledger.operators.ordered import EVENT_ORDER, Sequences, with_previous
+from cardledger.session import save_scratch
 from cardledger.sources.datasets import load_history
 
-
-def _soon_after_previous(limit_seconds: int) -> Column:
-    return F.col("date") - F.col("previous.date") <= seconds(limit_seconds)
-
-
-def _gap_seconds() -> Column:
-    return seconds_between(F.col("previous.date"), F.col("date")).alias("gap_seconds")
+_CARD_AT_MERCHANT = ["card_id", "merchant_id"]
 
 
 def find_double_charges(txns: DataFrame, within_seconds: int = 120) -> DataFrame:
     """Purchases that closely follow one of the same card, merchant and amount."""
-    keys = ["card_id", "merchant_id", "amount"]
+    keys = [*_CARD_AT_MERCHANT, "amount"]
     purchases = txns.where(F.col("amount") > 0).dropna(subset=keys).select("id", "date", *keys)
     return (
         with_previous(purchases, keys, EVENT_ORDER, ["id", "date"])
@@ -31,11 +26,13 @@ def find_double_charges(txns: DataFrame, within_seconds: int = 120) -> DataFrame
 
 
 def find_state_hops(txns: DataFrame, within_seconds: int = HOUR) -> DataFrame:
-    """Uses of a card that closely follow one in another state. Sales without a state are skipped."""
+    """Uses of a card that closely follow one in another state; rows without a state are skipped."""
     state = place_name(F.col("merchant_state")).alias("state")
     located = txns.select("id", "date", "card_id", state).dropna()
+    previous = F.struct("id", "date", "state")
     return (
-        with_previous(located, ["card_id"], EVENT_ORDER, ["id", "date", "state"])
+        Sequences(txns, ["card_id"], EVENT_ORDER)
+        .look_back(located, latest={"previous": previous})
         .where((F.col("state") != F.col("previous.state")) & _soon_after_previous(within_seconds))
         .select(
             "id",
@@ -50,7 +47,7 @@ def find_state_hops(txns: DataFrame, within_seconds: int = HOUR) -> DataFrame:
 
 def recent_card_activity(txns: DataFrame) -> DataFrame:
     """For each transaction, what its card did in the hour and in the day before it."""
-    uses = txns.dropna(subset="card_id").select("id", "date", "card_id", "amount")
+    uses = txns.where(F.isnotnull("card_id")).select("id", "date", "card_id", "amount")
     activity = Sequences(uses, ["card_id"], EVENT_ORDER).trailing(
         uses,
         totals={
@@ -70,7 +67,9 @@ def recent_card_activity(txns: DataFrame) -> DataFrame:
     )
 
 
-def find_amount_outliers(txns: DataFrame, min_history: int = 20, deviations: float = 4) -> DataFrame:
+def find_amount_outliers(
+    txns: DataFrame, min_history: int = 20, deviations: float = 4.0
+) -> DataFrame:
     """Purchases more than ``deviations`` standard deviations above the client's earlier ones."""
     purchases = txns.where((F.col("amount") > 0) & F.isnotnull("client_id"))
     purchases = purchases.select("id", "date", "client_id", "amount")
@@ -78,20 +77,28 @@ def find_amount_outliers(txns: DataFrame, min_history: int = 20, deviations: flo
     history = Sequences(purchases, ["client_id"], EVENT_ORDER).look_back(
         purchases, {"prior_count": F.lit(1), "sum": price, "squares": price * price}
     )
-    # Squared deviations are taken exactly around the whole cents of the mean. Doubles would cancel
-    # on large amounts and leave a history of one amount with a small false variance.
     count, summed = F.col("prior_count"), F.col("sum")
-    whole_mean = F.call_function("div", summed, count)
-    rest = (summed % count).cast("bigint")
-    around_whole = F.col("squares") - whole_mean.cast("decimal(12,0)") * (summed + rest)
-    variance = (around_whole.cast("double") - F.pow(rest, 2) / count) / (count - 1)
-    excess = (price - whole_mean).cast("double") - rest / count
-    z_score = F.when(count >= max(min_history, 2), F.when(around_whole > 0, excess / F.sqrt(variance)))
+    above_mean = (count >= max(min_history, 2)) & (price * count > summed)
+    z_score = F.when(above_mean, _z_score(price, count, summed, F.col("squares")))
     outliers = history.withColumn("z_score", z_score).where(F.col("z_score") > deviations)
     prior_mean = (summed.cast("double") / count / 100).alias("prior_mean")
     return outliers.select("id", "client_id", "amount", "prior_count", prior_mean, "z_score")
 
 
+def _z_score(value: Column, count: Column, summed: Column, squares: Column) -> Column:
+    """A whole number against a sample with these exact sums; null if the sample does not vary.
+
+    Squared deviations are taken exactly around the whole part of the mean. Doubles would cancel on
+    large amounts, and leave a history of one amount with a small false variance.
+    """
+    whole_mean = F.call_function("div", summed, count)
+    rest = (summed % count).cast("bigint")
+    around_whole = squares - whole_mean.cast("decimal(12,0)") * (summed + rest)
+    variance = (around_whole.cast("double") - F.pow(rest, 2) / count) / (count - 1)
+    excess = (value - whole_mean).cast("double") - rest / count
+    return F.when(around_whole > 0, excess / F.sqrt(variance))
+
+
 def match_refunds(txns: DataFrame, within_days: int = 30) -> DataFrame:
     """For each refund, the latest purchase on its card at its merchant that is large enough.
 
@@ -99,74 +106,81 @@ def match_refunds(txns: DataFrame, within_days: int = 30) -> DataFrame:
     few amount bands, so that they share a band exactly when the purchase covers the refund. Within
     a band the latest earlier purchase is a plain look back, and the best band wins.
     """
-    keys = ["card_id", "merchant_id"]
-    rows = txns.select("id", "date", "amount", *keys)
-    refunds = rows.where(F.col("amount") < 0)
-    traceable = refunds.dropna(subset=keys)
-    needs = traceable.groupBy(*keys).agg(
-        F.min(cents(-F.col("amount"))).alias("least"), F.max(cents(-F.col("amount"))).alias("most")
-    )
-    legs = join_per_key(rows.where(F.col("amount") != 0).dropna(subset=keys), needs, keys)
-    # Only the amounts between a group's smallest and largest refund need telling apart.
-    size = F.least(cents(F.abs("amount")), "most") - F.col("least") + 1
-    banded = (
-        legs.withColumns({"is_refund": F.col("amount") < 0, "size": size})
-        .where(F.col("size") > 0)
-        .withColumn("band", F.explode(_amount_bands(F.col("most") - F.col("least") + 1)))
-        .select(*rows.columns, "is_refund", "band")
-    )
+    rows = txns.select("id", "date", "amount", *_CARD_AT_MERCHANT)
+    banded = save_scratch(_file_under_bands(rows.dropna()), "refund-bands")
     purchase = F.when(~F.col("is_refund"), F.struct("date", "id", "amount"))
     found = (
-        Sequences(banded, [*keys, "band"], ["date", "is_refund", "id"])
+        Sequences(banded, [*_CARD_AT_MERCHANT, "band"], ["date", "is_refund", "id"])
         .look_back(banded, latest={"previous": purchase})
         .where(F.col("is_refund") & _soon_after_previous(within_days * DAY))
     )
     best = first_per_key(found.select("id", "previous"), ["id"], [F.desc("previous")])
-    return refunds.join(best, "id", "left").select(
-        F.col("id").alias("refund_id"),
-        (-F.col("amount")).alias("refund_amount"),
-        *(F.col("previous")[name].alias(f"purchase_{name}") for name in ("id", "date", "amount")),
+    return (
+        rows.where(F.col("amount") < 0)
+        .join(best, "id", "left")
+        .select(
+            F.col("id").alias("refund_id"),
+            (-F.col("amount")).alias("refund_amount"),
+            *(F.col("previous")[n].alias(f"purchase_{n}") for n in ("id", "date", "amount")),
+        )
     )
 
 
-def _amount_bands(largest_size: Column) -> Column:
-    """The bands of a row's ``size``, as in a Fenwick tree.
+def _file_under_bands(rows: DataFrame) -> DataFrame:
+    """A row for each ``band`` of every refund, and of every purchase that could cover one.
 
-    A purchase is filed under its size rounded down to each power of two, a refund under its size
-    rounded up. Some value lies on both paths if and only if the purchase is at least as large.
+    Amounts become whole ``size`` values such that a purchase covers a refund if its size is
+    greater: at the first binary digit where the two differ, it has the 1. A band is a digit's place
+    with the digits before it. A purchase goes under those of its ones, a refund of its zeros.
     """
-    size = F.col("size")
+    is_refund, magnitude = F.col("amount") < 0, cents(F.abs("amount"))
+    needs = rows.where(is_refund).groupBy(*_CARD_AT_MERCHANT)
+    needs = needs.agg(F.min(magnitude).alias("least"), F.max(magnitude).alias("most"))
+    # Only amounts between a group's least and greatest refund need telling apart, so the usual
+    # group with one refund has one band.
+    size = F.least(magnitude, "most") - F.col("least") + (~is_refund).cast("int")
+    digits = F.length(F.bin(F.col("most") - F.col("least") + 1))
+    return (
+        join_per_key(rows.where(F.col("amount") != 0), needs, _CARD_AT_MERCHANT)
+        .withColumns({"is_refund": is_refund, "size": size})
+        .where(F.col("size") >= 0)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), digits - 1)))
+        .where("(getbit(size, place) = 0) = is_refund")
+        .withColumn("band", F.expr("shiftleft(shiftright(size, place) | 1, place)"))
+        .select(*rows.columns, "is_refund", "band")
+    )
+
+
+def _soon_after_previous(limit_seconds: int) -> Column:
+    return F.col("date") - F.col("previous.date") <= seconds(limit_seconds)
 
-    def rounded(bit: Column) -> Column:
-        unit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-        return F.when(F.col("is_refund"), size + F.pmod(-size, unit)).otherwise(size - size % unit)
 
-    bits = F.sequence(F.lit(0), F.length(F.bin(largest_size)) - 1)
-    return F.filter(F.array_distinct(F.transform(bits, rounded)), lambda b: b.between(1, largest_size))
+def _gap_seconds() -> Column:
+    return seconds_between(F.col("previous.date"), F.col("date")).alias("gap_seconds")
 
 
 def double_charges(spark: SparkSession, data_dir: str, within_seconds: int = 120) -> DataFrame:
-    """Stored purchases that were charged twice under different ids."""
+    """Find purchases that were charged twice under different ids, which the key cannot catch."""
     return find_double_charges(load_history(spark, data_dir), within_seconds)
 
 
 def card_state_hops(spark: SparkSession, data_dir: str, within_seconds: int = HOUR) -> DataFrame:
-    """Stored transactions whose card was just used in another state."""
+    """Flag transactions whose card was just used in another state, a sign of a copied card."""
     return find_state_hops(load_history(spark, data_dir), within_seconds)
 
 
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recent activity of the card of each stored transaction."""
+    """Give each transaction its card's activity in the hour and day before, for risk rules."""
     return recent_card_activity(load_history(spark, data_dir))
 
 
 def client_amount_outliers(
     spark: SparkSession, data_dir: str, min_history: int = 20, deviations: float = 4.0
 ) -> DataFrame:
-    """Stored purchases far above their client's earlier spending."""
+    """Flag purchases far above their client's earlier spending."""
     return find_amount_outliers(load_history(spark, data_dir), min_history, deviations)
 
 
 def refund_matching(spark: SparkSession, data_dir: str, within_days: int = 30) -> DataFrame:
-    """Each stored refund with the purchase that it most likely reverses, if there is one."""
+    """Trace each refund to the purchase that it most likely reverses, and expose those without."""
     return match_refunds(load_history(spark, data_dir), within_days)

@@ -173,7 +173,9 @@ def table_rows_of_client(spark: SparkSession, data_dir: str, client_id: str = "7
     return of_client(filled_table(spark, data_dir).read(), client_id).select(*TABLE_COLUMNS)
 
 
-def table_rows_of_merchant(spark: SparkSession, data_dir: str, merchant_id: str = "42") -> DataFrame:
+def table_rows_of_merchant(
+    spark: SparkSession, data_dir: str, merchant_id: str = "42"
+) -> DataFrame:
     """One merchant's rows from the written table, whose files can rule a merchant out."""
     return of_merchant(filled_table(spark, data_dir).read(), merchant_id).select(*TABLE_COLUMNS)
 

@@ -48,7 +48,8 @@ TEXT_FIELDS = _present_cells(TEXT_LIMITS)
 TYPED_RECORDS = f"SELECT row_no, fault AS reject_reason, {TEN_FIELDS} FROM ({EXPORT_RECORDS})"
 
 PUBLISHED_MESSAGES = f"""
-SELECT 0::BIGINT AS partition_no, row_no AS offset_no, id FROM ({EXPORT_RECORDS}) WHERE fault IS NULL
+SELECT 0::BIGINT AS partition_no, row_no AS offset_no, id
+FROM ({EXPORT_RECORDS}) WHERE fault IS NULL
 """
 
 PAYLOAD_TEXTS = f"SELECT partition_no, offset_no, text FROM ({MESSAGE_OBJECTS})"
@@ -81,7 +82,9 @@ SELECT batch_id, row_no, {TEN_FIELDS}
 FROM ({rules.accepted(BATCH_RECORDS, "batch_id, row_no", filled=True)})
 """
 
-STAMPED_ROWS = "SELECT row_no, id, date, TIMESTAMP '2025-04-01' AS processing_timestamp FROM batch_rows"
+STAMPED_ROWS = """
+SELECT row_no, id, date, TIMESTAMP '2025-04-01' AS processing_timestamp FROM batch_rows
+"""
 
 FORMATTED_DATES = "SELECT id, date, strftime(date, '%Y-%m-%d %H:%M:%S') AS text FROM stored_txns"
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+ROWS_PER_TASK = 100_000
 
 
 def build_session(
@@ -32,6 +33,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """How many tasks so many rows keep busy: one for a few, and ``parallelism`` at most."""
+    return max(1, min(parallelism(spark), row_count // ROWS_PER_TASK))
+
+
 def tune(spark: SparkSession) -> None:
     """Fill in the settings that the jobs' speed depends on, unless the user has chosen them."""
     defaults = {
@@ -72,6 +78,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def save_scratch(rows: DataFrame, purpose: str) -> DataFrame:
+    """Cut the lineage with Parquet in the shared folder, for readers of only some columns."""
+    path = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

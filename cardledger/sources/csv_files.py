@@ -20,6 +20,7 @@ from cardledger.schema import FIELDS
 from cardledger.session import cut_lineage, tune
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
+RECORDS_PER_PART = 100_000
 
 _CELL = r'(?:"(?:[^"]++|"")*+"?)?+[^,\n]*+'
 _RECORD = rf"(?!\r?(?:\n|\z)){_CELL}(?:,{_CELL})*+"
@@ -68,7 +69,8 @@ def read_export(spark: SparkSession, path: str, order_column: str | None = None)
     if order_column:
         rows = scan_files(spark, [path], (*FIELDS, order_column))
         missing = F.raise_error(F.concat(F.lit(f"no {order_column} in "), "line"))
-        return rows.withColumn("row_no", F.coalesce(F.col(order_column).try_cast("bigint"), missing))
+        number = F.col(order_column).try_cast("bigint")
+        return rows.withColumn("row_no", F.coalesce(number, missing))
     rows = scan_files(spark, [path])
     file_no = F.row_number().over(Window.orderBy("path")).cast("bigint") - 1
     files = _listing(spark.read, path).select("path", file_no.alias("_file_no"))
@@ -88,7 +90,7 @@ def watch_folder(spark: SparkSession, path: str, max_files: int | None = None) -
 
 def write_export(rows: DataFrame, path: str) -> None:
     """Write rows as a folder of CSV parts, each with a header, leaving every cell as it is."""
-    rows.write.csv(
+    rows.write.option("maxRecordsPerFile", RECORDS_PER_PART).csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
@@ -106,7 +108,7 @@ def _listing(reader, path: str) -> DataFrame:
     return files.select(F.col("path").alias("location"), *_file_identity())
 
 
-def _without_mark(text: Column) -> Column:
+def _without_byte_order_mark(text: Column) -> Column:
     return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
 
 
@@ -115,12 +117,13 @@ def _without_return(line: Column) -> Column:
 
 
 def _cells(line: Column) -> Column:
-    def unquoted(cell: Column) -> Column:
-        inner = F.regexp_replace(cell, r'^"((?:[^"]++|"")*+)"?', "$1")
-        return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
+    return F.when(line.contains('"'), F.transform(cells, _unquoted)).otherwise(F.split(line, ","))
 
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
-    return F.when(line.contains('"'), F.transform(quoted, unquoted)).otherwise(F.split(line, ","))
+
+def _unquoted(cell: Column) -> Column:
+    inner = F.regexp_replace(cell, r'^"((?:[^"]++|"")*+)"?', "$1")
+    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
 def _with_layout(files: DataFrame, header_line: Column, columns: Sequence[str]) -> DataFrame:
@@ -132,7 +135,7 @@ def _with_layout(files: DataFrame, header_line: Column, columns: Sequence[str])
 
 
 def _records_of_texts(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    lines = F.regexp_extract_all(_without_mark(F.col("content")), F.lit(_RECORD), 0)
+    lines = F.regexp_extract_all(_without_byte_order_mark(F.col("content")), F.lit(_RECORD), 0)
     split = computed_once(files.withColumn("_lines", lines).drop("content"), "_lines")
     laid_out = _with_layout(split, _without_return(F.get("_lines", 0)), columns)
     return (
@@ -162,15 +165,18 @@ def _records_of_lines(text_lines: DataFrame, columns: Sequence[str]) -> DataFram
     )
     in_files = Sequences(lines, ["path"], place)
     counted = in_files.look_back(lines, {"_edges": F.col("_odd"), "_above": F.lit(1)})
-    line = F.when(F.col("_above") == 0, _without_mark(F.col("line"))).otherwise(F.col("line"))
-    counted = counted.withColumn("line", line)
+    first_line = F.when(F.col("_above") == 0, _without_byte_order_mark(F.col("line")))
+    counted = counted.withColumn("line", F.coalesce(first_line, "line"))
 
     partial = (F.col("_odd") == 1) | (F.col("_edges") % 2 == 1)
     pieces = F.sort_array(F.collect_list(F.struct(*place, "line")))
     joined = (
         counted.where(partial)
         .groupBy("path", "modified_at", F.shiftright("_edges", 1))
-        .agg(*(pieces[0][name].alias(name) for name in place), F.array_join(pieces["line"], "\n").alias("line"))
+        .agg(
+            *(pieces[0][name].alias(name) for name in place),
+            F.array_join(pieces["line"], "\n").alias("line"),
+        )
     )
     kept = ("path", "modified_at", *place, _without_return(F.col("line")).alias("line"))
     records = counted.where(~partial).select(*kept).union(joined.select(*kept))

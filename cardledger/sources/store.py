@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cardledger.operators.keyed import first_per_key
-from cardledger.session import parallelism, tune
+from cardledger.session import task_count, tune
 from cardledger.sources.folder import Folder
 
-ROWS_PER_TASK = 100_000
 ROWS_PER_FILE = 4_000_000
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -58,9 +57,8 @@ class ConcurrentWriteError(RuntimeError):
 
 
 def write_tasks(spark: SparkSession, row_count: int) -> int:
-    """How many tasks should write so many rows: one for a few, and never more than fill a file."""
-    worthwhile = min(parallelism(spark), row_count // ROWS_PER_TASK)
-    return max(1, worthwhile, math.ceil(row_count / ROWS_PER_FILE))
+    """How many tasks should write so many rows, so that none of them overfills a file."""
+    return max(task_count(spark, row_count), math.ceil(row_count / ROWS_PER_FILE))
 
 
 class Snapshot:

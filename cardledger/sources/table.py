@@ -62,7 +62,7 @@ def stored_count(snapshot: Snapshot) -> int:
 
 
 def add_ids(change: Change, new_ids: DataFrame, count: int) -> None:
-    """Enter exactly ``count`` new ids in the index, with any columns that say where each is from."""
+    """Enter exactly ``count`` new ids in the index; other columns say where each is from."""
     change.state["stored_count"] = stored_count(change) + count
     change.append(IDS, new_ids, ID_LAYOUT, count)
 
@@ -85,7 +85,7 @@ def add_rows(change: Change, rows: DataFrame, row_count: int, name: str = ROWS)
 
 
 def add_history(change: Change, history: DataFrame) -> None:
-    """Take over the rows of an earlier table unchanged. They must keep its key and not-null rules."""
+    """Take over an earlier table's rows unchanged; they need unique ids and both their times."""
     rows = history.select(*(F.col(n).cast(TABLE_SCHEMA[n].dataType) for n in STAMPED_FIELDS))
     required = [field.name for field in TABLE_SCHEMA if not field.nullable]
     sound_ids = rows.dropna(subset=required).select("id").subtract(known_ids(change))
@@ -153,7 +153,7 @@ def read_rows_and_parts(snapshot: Snapshot) -> DataFrame:
 
 
 def newest_first(rows: DataFrame, n: int) -> DataFrame:
-    """The ``n`` newest rows with their ``recency_rank``; every task passes on only its own ``n``."""
+    """The ``n`` newest rows with their ``recency_rank``; each task passes on only ``n``."""
     order = (F.desc("date"), F.desc("id"))
     rank = F.row_number().over(Window.orderBy(*order)).alias("recency_rank")
     return rows.orderBy(*order).limit(n).select(rank, "*")
@@ -251,7 +251,7 @@ class TransactionTable(Store):
         for chunk, parts in parts_by_chunk(change).items():
             sizes = {part: self.folder.sizes(part) for part in parts}
             if sum(map(sum, sizes.values())) >= target_bytes:
-                sizes = {p: files for p, files in sizes.items() if is_underfilled(files, target_bytes)}
+                sizes = {p: sizes[p] for p in parts if is_underfilled(sizes[p], target_bytes)}
             wanted = math.ceil(sum(map(sum, sizes.values())) / target_bytes)
             if wanted < sum(map(len, sizes.values())):
                 file_counts[chunk] = wanted

@@ -15,13 +15,14 @@ from cardledger.functions.clock import DAY, MINUTE, day_number, floor_time, seco
 from cardledger.functions.money import total
 from cardledger.operators.constraints import storable
 from cardledger.operators.footprint import Footprint
+from cardledger.operators.keyed import is_small, join_per_key, narrow_to_keys
 from cardledger.operators.records import from_fields
 from cardledger.session import cached, run_together, scratch_folder
 from cardledger.sources.datasets import load_history
 from cardledger.sources.store import Change, Layout, Store
 from cardledger.sources.upserts import UpsertTable
 from cardledger.streaming.replay import replay_batches, replay_history
-from cardledger.streaming.sink import SERVICE, StreamSettings, start_appends, start_stream, start_upserts
+from cardledger.streaming.sink import SERVICE, StreamSettings, start_stream, start_upserts
 
 CARD_STATUS = UpsertTable(
     "card_status",
@@ -54,7 +55,8 @@ def start_card_status(
     txns: DataFrame, store: Store, settings: StreamSettings = SERVICE
 ) -> StreamingQuery:
     """Keep each card's totals and latest transaction. A late row never displaces a newer one."""
-    newest = F.max(F.struct("date", "id", "merchant_id", "amount"))
+    of_latest = ("date", "id", "merchant_id", "amount")
+    latest = F.max(F.struct(*of_latest))
     cards = (
         txns.where(F.isnotnull("card_id"))
         .groupBy("card_id")
@@ -62,7 +64,7 @@ def start_card_status(
             F.count("*").alias("txn_count"),
             total().alias("total_amount"),
             F.min("date").alias("first_date"),
-            *(newest[name].alias(f"last_{name}") for name in ("id", "date", "merchant_id", "amount")),
+            *(latest[name].alias(f"last_{name}") for name in of_latest),
         )
     )
     return start_upserts(cards, store, CARD_STATUS, settings)
@@ -81,9 +83,10 @@ def start_burst_alerts(
         with cached(batch):
             days = Footprint.of(batch, "day_no")
             nearby = change.read("card_uses", batch.schema).where(days.covers("day_no", margin=1))
-            earlier = days.narrow(nearby, batch.select("card_id"))
+            earlier = narrow_to_keys(nearby, batch.select("card_id"), days.rows)
             alerts = (
-                earlier.unionByName(batch.withColumn("is_new", F.lit(True)), True)
+                batch.withColumn("is_new", F.lit(True))
+                .unionByName(earlier, allowMissingColumns=True)
                 .withColumn("window_start", windows)
                 .groupBy(*BURST_ALERTS.keys)
                 .agg(
@@ -104,13 +107,13 @@ def start_burst_alerts(
 
 
 def save_card_profiles(store: Store, history: DataFrame) -> None:
-    """Boil a history down to each card's greatest amount (null state) and the states it has seen."""
-    known = history.where(F.isnotnull("card_id"))
-    by_state = known.groupBy("card_id", "merchant_state").agg(F.max("amount").alias("amount"))
+    """Boil a history down to each card's greatest amount and the few state codes it has seen."""
     profiles = (
-        by_state.withColumn("merchant_state", F.explode(F.array("merchant_state", F.lit(None))))
+        history.where(F.isnotnull("card_id"))
         .groupBy("card_id", "merchant_state")
-        .agg(F.max("amount").alias("greatest_amount"))
+        .agg(F.max("amount").alias("amount"))
+        .groupBy("card_id")
+        .agg(F.max("amount").alias("greatest"), F.collect_list("merchant_state").alias("states"))
     )
     change = store.begin()
     change.drop(change.parts(CARD_PROFILES))
@@ -123,33 +126,33 @@ def start_history_alerts(
 ) -> StreamingQuery:
     """Alert on an unknown card, a new state or a record amount, going by ``save_card_profiles``."""
     profiles = store.snapshot().read(CARD_PROFILES)
-    cards = profiles.where(F.isnull("merchant_state")).select(
-        "card_id", "greatest_amount", F.lit(True).alias("known_card")
-    )
-    states = profiles.select("card_id", "merchant_state", F.lit(True).alias("known_state"))
-    amount, known = F.col("amount"), F.isnotnull("known_card")
-    alerts = (
-        storable(from_fields(rows), "row_no")
-        .where(F.isnotnull("card_id"))
-        .join(cards, "card_id", "left")
-        .join(states, ["card_id", "merchant_state"], "left")
-        .select(
-            "row_no",
-            "id",
-            "card_id",
-            (~known).alias("unknown_card"),
-            (known & F.isnotnull("merchant_state") & F.isnull("known_state")).alias("new_state"),
-            ((amount > 0) & (amount > F.col("greatest_amount"))).eqNullSafe(True).alias("record_amount"),
-        )
-        .where("unknown_card OR new_state OR record_amount")
-    )
-    return start_appends(alerts, store, HISTORY_ALERTS, settings)
+    few_cards = is_small(store.spark, profiles.count())
+    amount = F.col("amount")
+    tests = {
+        "unknown_card": F.isnull("states"),
+        "new_state": ~F.array_contains("states", F.col("merchant_state")),
+        "record_amount": (amount > 0) & (amount > F.col("greatest")),
+    }
+    flags = [test.eqNullSafe(True).alias(name) for name, test in tests.items()]
+
+    def write(change: Change, batch: DataFrame) -> None:
+        if few_cards:
+            cards = F.broadcast(profiles)
+        else:
+            cards = narrow_to_keys(profiles, batch.select("card_id"), batch.count())
+        checked = join_per_key(batch, cards, ["card_id"], "left")
+        alerts = checked.select("row_no", "id", "card_id", *flags).where(" OR ".join(tests))
+        change.append(HISTORY_ALERTS, alerts)
+
+    uses = storable(from_fields(rows), "row_no").where(F.isnotnull("card_id"))
+    uses = uses.select("row_no", "id", "card_id", "merchant_state", "amount")
+    return start_stream(uses, store, write, HISTORY_ALERTS, settings)
 
 
 def start_refund_pairs(
     txns: DataFrame, store: Store, settings: StreamSettings = SERVICE, within_days: int = 7
 ) -> StreamingQuery:
-    """Pair purchases with refunds of the same amount, in the batch that brings the second of the two."""
+    """Pair purchases with refunds of the same amount, in the batch that completes a pair."""
     day_no = day_number(F.col("date")).alias("day_no")
     legs = txns.select(day_no, "id", "date", "card_id", "merchant_id", "amount")
     legs = legs.dropna().where(F.col("amount") != 0)
@@ -160,7 +163,7 @@ def start_refund_pairs(
             nearby = change.read("legs", batch.schema).where(days.covers("day_no", within_days))
             opposite = batch.select("card_id", "merchant_id", (-F.col("amount")).alias("amount"))
             # New refunds are left out here, so that two new legs meet only once.
-            partners = days.narrow(nearby, opposite).union(batch.where("amount > 0"))
+            partners = narrow_to_keys(nearby, opposite, days.rows).union(batch.where("amount > 0"))
             run_together(
                 store.spark,
                 partial(change.append, REFUND_PAIRS, _pair_up(batch, partners, within_days)),
@@ -183,7 +186,11 @@ def _pair_up(legs: DataFrame, partners: DataFrame, within_days: int) -> DataFram
         F.explode(F.array(period, period + towards_partner)).alias("period"),
     )
     offered = partners.select(
-        "card_id", "merchant_id", (-amount).alias("amount"), leg.alias("other"), period.alias("period")
+        "card_id",
+        "merchant_id",
+        (-amount).alias("amount"),
+        leg.alias("other"),
+        period.alias("period"),
     )
     purchase = F.when(amount > 0, F.col("own")).otherwise(F.col("other"))
     refund = F.when(amount > 0, F.col("other")).otherwise(F.col("own"))
@@ -202,19 +209,19 @@ def _pair_up(legs: DataFrame, partners: DataFrame, within_days: int) -> DataFram
 
 
 def stream_card_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every card's status after the stored transactions have streamed in, across one restart."""
+    """Keep every card's totals and latest use as transactions stream in, across one restart."""
     replay = replay_history(spark, data_dir, "id", "date", "card_id", "merchant_id", "amount")
     return CARD_STATUS.read(replay.run(start_card_status, restart=True).snapshot())
 
 
 def stream_card_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The burst alerts that the stored transactions raise as they stream in."""
+    """Raise alerts for cards used many times within ten minutes, as transactions stream in."""
     replay = replay_history(spark, data_dir, "date", "card_id", "amount")
     return BURST_ALERTS.read(replay.run(start_burst_alerts).snapshot())
 
 
 def stream_history_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alerts that ``batch_rows`` raise against the stored transactions."""
+    """Check ``batch_rows`` as they stream in: unknown card, new state or record amount."""
     store = Store(spark, scratch_folder(spark, "history-alerts"))
     save_card_profiles(store, load_history(spark, data_dir))
     replay_batches(spark, data_dir).run(start_history_alerts, store)
@@ -222,6 +229,6 @@ def stream_history_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_refund_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full refunds among the stored transactions, paired as they stream in."""
+    """Pair purchases with their full refunds as they stream in, whichever comes first."""
     replay = replay_history(spark, data_dir, "id", "date", "card_id", "merchant_id", "amount")
     return replay.run(start_refund_pairs).snapshot().read(REFUND_PAIRS, REFUND_PAIR_SCHEMA)

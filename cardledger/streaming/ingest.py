@@ -50,7 +50,7 @@ def dead_letters(table: TransactionTable) -> DataFrame:
 
 
 def message_outcomes(table: TransactionTable) -> DataFrame:
-    """Where each consumed message is now: ``stored``, with its id and amount, or ``quarantined``."""
+    """Where each consumed message is: ``stored``, with id and amount, or ``quarantined``."""
     position = ("partition_no", "offset_no")
     origins = known_ids(table.snapshot(), *(f"{name} bigint" for name in position))
     stored = table.read().join(origins, "id").withColumn("outcome", F.lit("stored"))

@@ -22,7 +22,9 @@ FEED_HEALTH = UpsertTable(
     " unstorable_count bigint, good_count bigint, fault_share double",
     keys=["hour_start"],
 )
-ACTIVE_CARDS = UpsertTable("active_cards", "day date, txn_count bigint, approx_cards bigint", ["day"])
+ACTIVE_CARDS = UpsertTable(
+    "active_cards", "day date, txn_count bigint, approx_cards bigint", keys=["day"]
+)
 
 LATENESS_STEPS = {"late_1h": HOUR, "late_1d": DAY, "late_7d": 7 * DAY}
 LATENESS_SCHEMA = (
@@ -94,16 +96,17 @@ def start_lateness_log(
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly health of the feed once all of ``topic_messages`` have streamed in."""
+    """Watch ``topic_messages`` live: per hour, how many are empty, corrupt or unfit to store."""
     return FEED_HEALTH.read(replay_topic(spark, data_dir).run(start_feed_health).snapshot())
 
 
 def stream_approx_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily card gauge once all stored transactions have streamed in."""
+    """Gauge the distinct cards of each day as transactions stream in, in memory of fixed size."""
     store = replay_history(spark, data_dir, "date", "card_id").run(start_active_cards)
     return ACTIVE_CARDS.read(store.snapshot())
 
 
 def stream_late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lateness of each batch of ``batch_rows``."""
-    return replay_batches(spark, data_dir).run(start_lateness_log).log(LATENESS_SCHEMA).drop("version")
+    """Measure how late the rows of each batch in ``batch_rows`` are, and what they reopen."""
+    store = replay_batches(spark, data_dir).run(start_lateness_log)
+    return store.log(LATENESS_SCHEMA).drop("version")

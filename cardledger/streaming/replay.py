@@ -2,6 +2,7 @@
 
 from collections import deque
 from collections.abc import Callable, Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ class Replay:
         self.path = self._folder.path("released")
 
     @classmethod
-    def of_rows(cls, rows: DataFrame, slice_no: Column, columns: Sequence[str] = ("*",)) -> "Replay":
+    def of_rows(cls, rows: DataFrame, slice_no: Column, columns: Sequence[str] = ("*",)) -> Self:
         """Rows that arrive in ``stream``."""
         root = scratch_folder(rows.sparkSession, "replay")
         sliced = rows.select(*columns, slice_no.alias("slice"))
@@ -45,7 +46,7 @@ class Replay:
         return cls(rows.sparkSession, root, sliced.drop("slice").schema)
 
     @classmethod
-    def of_files(cls, files: DataFrame, slice_no: Column, name: Column, content: Column) -> "Replay":
+    def of_files(cls, files: DataFrame, slice_no: Column, name: Column, content: Column) -> Self:
         """Text files, one for each row, that land under ``path`` in a subfolder ``file=<name>``."""
         root = scratch_folder(files.sparkSession, "replay")
         sliced = files.select(slice_no.alias("slice"), name.alias("file"), content)

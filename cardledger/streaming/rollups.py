@@ -1,7 +1,7 @@
 """Summary tables that follow a stream, count each id once and let late rows revise their period."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardledger.functions.clock import HOUR, day_number, floor_time
 from cardledger.functions.money import total
-from cardledger.operators.admission import admit
-from cardledger.operators.constraints import screen
+from cardledger.operators.admission import id_footprint, ids_in_reach
+from cardledger.operators.constraints import storable
 from cardledger.operators.footprint import Footprint
+from cardledger.operators.keyed import first_per_key, narrow_to_keys
 from cardledger.operators.records import from_fields, from_messages
-from cardledger.session import run_together, scratch_folder
+from cardledger.session import cached, run_together, scratch_folder
 from cardledger.sources.datasets import BATCH_ORDER, load_history
 from cardledger.sources.store import Change, Store
 from cardledger.sources.table import add_ids, known_ids
@@ -38,66 +39,66 @@ class Rollup:
     period_type: str
     period_of: Callable[[Column], Column]
 
-    @property
-    def _keys(self) -> list[str]:
-        return ["day_no", self.period, self.dimension]
-
-    @property
-    def _table(self) -> UpsertTable:
-        schema = f"day_no int, {self.period} {self.period_type}, {self.dimension} string, {_MEASURES}"
-        return UpsertTable(f"totals_by_{self.dimension}", schema, self._keys, sort_by=self._keys)
-
     def seed(self, store: Store, history: DataFrame) -> None:
-        """Start the summary in a new store from stored transactions, whose ids then count as seen."""
+        """Start the summary in a new store from stored transactions; their ids count as seen."""
         change, count = store.begin(), history.count()
-        summary = self._merge(self._facts(history))
         run_together(
             store.spark,
-            partial(self._table.upsert, change, summary, count),
+            partial(self._table.upsert, change, self._merge(self._facts(history)), count),
             partial(add_ids, change, history.select("id"), count),
         )
         change.commit()
 
     def start(
         self,
-        screened: DataFrame,
+        records: DataFrame,
         position: Sequence[str],
         store: Store,
         settings: StreamSettings = SERVICE,
     ) -> StreamingQuery:
-        """Fold each batch's new transactions into the summary rows that they touch.
+        """Fold each batch's storable records with new ids into the summary rows that they touch.
 
         The ids seen so far lie in the store, beside the summary and in the same commits. As stream
         state they could never be dropped, because a copy may come any time later.
         """
 
         def write(change: Change, batch: DataFrame) -> dict:
-            with admit(batch, position, known_ids(change)) as verdict:
-                count = verdict.report.rows_written
-                if count:
-                    run_together(
-                        store.spark,
-                        partial(self._fold_in, change, verdict.accepted),
-                        partial(add_ids, change, verdict.new_ids.select("id"), count),
-                    )
-                return asdict(verdict.report)
-
-        return start_stream(screened, store, write, self._table.name, settings)
+            with cached(batch):
+                seen = ids_in_reach(known_ids(change), batch.select("id"), id_footprint(batch))
+                firsts = first_per_key(batch, ["id"], position).drop(*position)
+                with cached(firsts.join(seen, "id", "left_anti")) as facts:
+                    return {"rows_counted": self._fold_in(change, facts)}
+
+        stream = self._facts(storable(records, *position), "id", *position)
+        return start_stream(stream, store, write, self._table.name, settings)
 
     def read(self, store: Store) -> DataFrame:
+        """The summary as it stands."""
         return self._table.read(store.snapshot()).drop("day_no")
 
-    def _fold_in(self, change: Change, txns: DataFrame) -> None:
-        facts = self._facts(txns)
-        days = Footprint.of(facts, "day_no")
-        nearby = self._table.revisions(change, days.covers("day_no"))
-        so_far = self._table.current(days.narrow(nearby, facts.select(*self._keys)))
-        revised = self._merge(so_far.unionByName(facts, allowMissingColumns=True))
-        self._table.upsert(change, revised, days.rows)
-
-    def _facts(self, txns: DataFrame) -> DataFrame:
-        """Each transaction as a summary of itself."""
+    @property
+    def _table(self) -> UpsertTable:
+        keys = ["day_no", self.period, self.dimension]
+        schema = f"day_no int, {self.period} {self.period_type}, {self.dimension} string"
+        return UpsertTable(f"totals_by_{self.dimension}", f"{schema}, {_MEASURES}", keys, keys)
+
+    def _fold_in(self, change: Change, facts: DataFrame) -> int:
+        table, days = self._table, Footprint.of(facts, "day_no")
+        if days.rows:
+            nearby = table.revisions(change, days.covers("day_no"))
+            so_far = table.current(narrow_to_keys(nearby, facts.select(*table.keys), days.rows))
+            revised = self._merge(so_far.unionByName(facts, allowMissingColumns=True))
+            run_together(
+                change.store.spark,
+                partial(table.upsert, change, revised, days.rows),
+                partial(add_ids, change, facts.select("id"), days.rows),
+            )
+        return days.rows
+
+    def _facts(self, txns: DataFrame, *keep: str) -> DataFrame:
+        """Each transaction as a new summary of itself."""
         return txns.select(
+            *keep,
             day_number(F.col("date")).alias("day_no"),
             self.period_of(F.col("date")).alias(self.period),
             self.dimension,
@@ -108,7 +109,7 @@ class Rollup:
 
     def _merge(self, summaries: DataFrame) -> DataFrame:
         """One summary for each key that has a new one."""
-        merged = summaries.groupBy(*self._keys).agg(
+        merged = summaries.groupBy(*self._table.keys).agg(
             F.bool_or("is_new").alias("is_new"),
             F.sum("txn_count").alias("txn_count"),
             total("total_amount").alias("total_amount"),
@@ -126,28 +127,30 @@ def start_merchant_days(
     rows: DataFrame, store: Store, settings: StreamSettings = SERVICE
 ) -> StreamingQuery:
     """Keep ``MERCHANT_DAYS`` up to date from micro-batches of typed records."""
-    return MERCHANT_DAYS.start(screen(from_fields(rows)), BATCH_ORDER, store, settings)
+    return MERCHANT_DAYS.start(from_fields(rows), BATCH_ORDER, store, settings)
 
 
 def start_state_hours(
     messages: DataFrame, store: Store, settings: StreamSettings = SERVICE
 ) -> StreamingQuery:
     """Keep ``STATE_HOURS`` up to date straight from a topic."""
-    screened = screen(from_messages(messages)).drop("value")
-    return STATE_HOURS.start(screened, ARRIVAL_ORDER, store, settings)
+    return STATE_HOURS.start(from_messages(messages), ARRIVAL_ORDER, store, settings)
 
 
 def daily_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the stored transactions per merchant and day, then fold in ``batch_rows``."""
     store = Store(spark, scratch_folder(spark, "merchant-days"))
-    MERCHANT_DAYS.seed(store, load_history(spark, data_dir))
-    replay_batches(spark, data_dir).run(start_merchant_days, store)
-    return MERCHANT_DAYS.read(store).select(
+    replay, _ = run_together(
+        spark,
+        partial(replay_batches, spark, data_dir),
+        partial(MERCHANT_DAYS.seed, store, load_history(spark, data_dir)),
+    )
+    return MERCHANT_DAYS.read(replay.run(start_merchant_days, store)).select(
         "merchant_id", "day", "txn_count", "total_amount", "min_amount", "max_amount"
     )
 
 
 def stream_hourly_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals per state from ``topic_messages``, with a stop and a restart on the way."""
-    store = replay_topic(spark, data_dir).run(start_state_hours, restart=True)
-    return STATE_HOURS.read(store).select("hour_start", "merchant_state", "txn_count", "total_amount")
+    hours = STATE_HOURS.read(replay_topic(spark, data_dir).run(start_state_hours, restart=True))
+    return hours.select("hour_start", "merchant_state", "txn_count", "total_amount")

@@ -1,6 +1,12 @@
 """The results of ``rollups`` in DuckDB SQL."""
 
-from cardledger.operators.records_sql import ARRIVAL, BATCH_RECORDS, MESSAGE_RECORDS, accepted, total
+from cardledger.operators.records_sql import (
+    ARRIVAL,
+    BATCH_RECORDS,
+    MESSAGE_RECORDS,
+    accepted,
+    total,
+)
 
 MERCHANT_DAYS = f"""
 SELECT merchant_id, date::DATE AS day, count(*) AS txn_count, {total()} AS total_amount,

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cardledger.functions.clock import DAY, MINUTE, day_number, floor_time, seconds
 from cardledger.functions.money import as_total, total
 from cardledger.operators.footprint import Footprint
+from cardledger.operators.keyed import narrow_to_keys
 from cardledger.session import cached
 from cardledger.sources.store import Change, Store
 from cardledger.sources.upserts import REMOVED, UpsertTable
@@ -27,14 +28,18 @@ SESSIONS = UpsertTable(
 
 
 def start_sessions(
-    txns: DataFrame, store: Store, settings: StreamSettings = SERVICE, gap_seconds: int = 30 * MINUTE
+    txns: DataFrame,
+    store: Store,
+    settings: StreamSettings = SERVICE,
+    gap_seconds: int = 30 * MINUTE,
 ) -> StreamingQuery:
     """Keep the sessions of each client; a pause of more than ``gap_seconds`` starts a new one."""
+    span = floor_time(F.col("date"), gap_seconds).alias("span")
 
     def write(change: Change, batch: DataFrame) -> None:
         # The rows in one span of the gap's length always share a session. Folding them first
         # leaves even the busiest client no more pieces than the calendar has spans.
-        spans = batch.groupBy("client_id", floor_time(F.col("date"), gap_seconds).alias("span")).agg(
+        spans = batch.groupBy("client_id", span).agg(
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
             F.count("*").alias("txn_count"),
@@ -44,9 +49,9 @@ def start_sessions(
             days = Footprint.of(spans, day_number(F.col("span")))
             in_reach = days.covers("first_day", margin=gap_seconds // DAY + 1, until="last_day")
             nearby = SESSIONS.revisions(change, in_reach)
-            stored = SESSIONS.current(days.narrow(nearby, spans.select("client_id")))
-            changes = _merge_pieces(stored.unionByName(spans, True), gap_seconds)
-            SESSIONS.upsert(change, changes, days.rows)
+            stored = SESSIONS.current(narrow_to_keys(nearby, spans.select("client_id"), days.rows))
+            pieces = stored.unionByName(spans, allowMissingColumns=True)
+            SESSIONS.upsert(change, _merge_pieces(pieces, gap_seconds), days.rows)
 
     known = txns.where(F.isnotnull("client_id")).select("client_id", "date", "amount")
     return start_stream(known, store, write, SESSIONS.name, settings)
@@ -64,6 +69,7 @@ def _merge_pieces(pieces: DataFrame, gap_seconds: int) -> DataFrame:
         "session_no", F.count_if("opens").over(in_order)
     )
     session = Window.partitionBy("client_id", "session_no")
+    absorbed = F.isnull("span") & (F.col("first_date") > F.min("first_date").over(session))
     merged = numbered.select(
         "client_id",
         "first_date",
@@ -71,7 +77,7 @@ def _merge_pieces(pieces: DataFrame, gap_seconds: int) -> DataFrame:
         F.sum("txn_count").over(session).alias("txn_count"),
         as_total(F.sum("total_amount").over(session)).alias("total_amount"),
         (F.col("opens") & (F.count("span").over(session) > 0)).alias("written"),
-        (F.isnull("span") & (F.col("first_date") > F.min("first_date").over(session))).alias(REMOVED),
+        absorbed.alias(REMOVED),
     )
     return (
         merged.where(F.col("written") | F.col(REMOVED))
@@ -86,6 +92,6 @@ def read_sessions(store: Store) -> DataFrame:
 
 
 def stream_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sessions that the stored transactions form as they stream in."""
+    """Group each client's transactions into shopping sessions as they stream in."""
     replay = replay_history(spark, data_dir, "client_id", "date", "amount")
     return read_sessions(replay.run(start_sessions))

@@ -8,7 +8,8 @@ WITH marked AS (
         AS after_pause
     FROM stored_txns WHERE client_id IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY client_id ORDER BY date, id) AS pauses
+    SELECT *,
+        count(*) FILTER (after_pause) OVER (PARTITION BY client_id ORDER BY date, id) AS pauses
     FROM marked
 )
 SELECT client_id, min(date) AS first_date, max(date) AS last_date, count(*) AS txn_count,

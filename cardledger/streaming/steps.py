@@ -64,10 +64,9 @@ def batches_past_a_failing_writer(spark: SparkSession, data_dir: str) -> DataFra
     rows = check_not_null(from_fields(replay.stream())).select("row_no", "batch_id", REASON)
     settings = replace(WITHOUT_PAUSE, on_error="quarantine")
     replay.feed(start_stream(rows, store, write, "strict", settings))
-    written, failed = (
-        store.snapshot().read(name, "row_no bigint, batch_id bigint").withColumn("status", F.lit(status))
-        for name, status in (("rows", "written"), (FAILED_BATCHES, "failed"))
-    )
+    snapshot, position = store.snapshot(), "row_no bigint, batch_id bigint"
+    written = snapshot.read("rows", position).withColumn("status", F.lit("written"))
+    failed = snapshot.read(FAILED_BATCHES, position).withColumn("status", F.lit("failed"))
     return written.union(failed)
 
 
