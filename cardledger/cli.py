@@ -9,17 +9,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cardledger import catalog
-from cardledger.operators.constraints import screen
-from cardledger.operators.records import from_messages
-from cardledger.plans.loading import backfill, publish_export
-from cardledger.plans.maintenance import archive_chunks, repair_zips
+from cardledger.operators.feeds import BATCHES, EXPORT, FILES, MESSAGES, Feed
+from cardledger.plans.loading import publish_export
+from cardledger.plans.maintenance import (
+    apply_corrections,
+    archive_chunks,
+    redrive_long_states,
+    repair_zips,
+)
+from cardledger.plans.recovery import check_integrity
 from cardledger.session import build_session
-from cardledger.sources.csv_files import read_export, watch_folder
+from cardledger.sources.csv_files import check_order_column, read_export, watch_folder
 from cardledger.sources.sql_table import SETTINGS_PREFIX, SqlTable
 from cardledger.sources.store import Store
 from cardledger.sources.table import TransactionTable
-from cardledger.sources.topic import ARRIVAL_ORDER, open_topic
-from cardledger.streaming.batches import start_sql_append
+from cardledger.sources.topic import open_topic
+from cardledger.streaming.batches import salvage_failed_batches, start_sql_append
 from cardledger.streaming.ingest import load_export_through_topic, start_ingest
 from cardledger.streaming.landing import start_folder_ingest
 from cardledger.streaming.service import supervise
@@ -27,6 +32,8 @@ from cardledger.streaming.sink import SERVICE, StreamSettings
 
 Arguments = argparse.Namespace
 
+_FEEDS = {feed.name: feed for feed in (MESSAGES, EXPORT, FILES, BATCHES)}
+
 _ARGUMENTS = {
     "table": {"help": "the table's root folder"},
     "csv": {"help": "a CSV file with a header, or a folder of them"},
@@ -34,6 +41,7 @@ _ARGUMENTS = {
     "folder": {"help": "the folder that CSV files land in"},
     "store": {"help": "a folder for progress, log and quarantine"},
     "quarantine": {"help": "a folder for the rows that cannot be read"},
+    "feed": {"choices": list(_FEEDS), "help": "the kind of input that the rows came from"},
     "statement": {"help": "Spark SQL over the view 'transactions'"},
     "job": {"help": "a name from 'cardledger jobs'"},
     "data": {"help": "a data folder, or a table for jobs that read only stored transactions"},
@@ -62,8 +70,8 @@ def create(spark: SparkSession, args: Arguments) -> None:
 
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Publish a CSV export to a topic, one JSON message per readable row."""
-    export, topic = read_export(spark, args.csv, args.order_column), open_topic(spark, args.topic)
-    publish_export(export, topic, args.quarantine, args.date_format, args.true_value)
+    export, topic = _export(spark, args), open_topic(spark, args.topic)
+    publish_export(export, topic, args.quarantine, _spelled(EXPORT, args))
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
@@ -81,27 +89,52 @@ def ingest_sql(spark: SparkSession, args: Arguments) -> None:
     target = SqlTable.from_settings(spark)
     if args.create:
         target.create()
-    records = screen(from_messages(open_topic(spark, args.topic).subscribe(args.max_per_batch)))
-    start = partial(start_sql_append, target=target, position=ARRIVAL_ORDER)
-    supervise(spark, partial(start, records, Store(spark, args.store), _stream_settings(args)))
+    messages = open_topic(spark, args.topic).subscribe(args.max_per_batch)
+    start = partial(start_sql_append, target=target, feed=MESSAGES)
+    supervise(spark, partial(start, messages, Store(spark, args.store), _stream_settings(args)))
 
 
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Load the CSV files that land in a folder into a table until stopped."""
     table = TransactionTable.open(spark, args.table)
     landed = watch_folder(spark, args.folder, args.max_per_batch)
-    supervise(spark, partial(start_folder_ingest, landed, table, _stream_settings(args)))
+    start = partial(start_folder_ingest, feed=_spelled(FILES, args))
+    supervise(spark, partial(start, landed, table, _stream_settings(args)))
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
     """Take a CSV export through an empty topic into a new table."""
-    load_export_through_topic(spark, args.csv, args.topic, args.table, args.order_column)
+    order_column, feed = _order_column(spark, args), _spelled(EXPORT, args)
+    load_export_through_topic(spark, args.csv, args.topic, args.table, order_column, feed)
 
 
-def backfill_table(spark: SparkSession, args: Arguments) -> None:
+def backfill(spark: SparkSession, args: Arguments) -> None:
     """Insert the transactions of a CSV export that a table lacks."""
-    export = read_export(spark, args.csv, args.order_column)
-    print(backfill(TransactionTable.open(spark, args.table), export))
+    export = _export(spark, args)
+    print(TransactionTable.open(spark, args.table).load(export, _spelled(EXPORT, args)))
+
+
+def correct(spark: SparkSession, args: Arguments) -> None:
+    """Let the rows of a CSV export replace the stored rows with the same ids."""
+    export = _export(spark, args)
+    apply_corrections(TransactionTable.open(spark, args.table), export, _spelled(EXPORT, args))
+
+
+def redrive(spark: SparkSession, args: Arguments) -> None:
+    """Load the quarantined rows whose only fault is an overlong state, with a null state."""
+    feed = _spelled(_FEEDS[args.feed], args)
+    print(redrive_long_states(TransactionTable.open(spark, args.table), feed), "rows recovered")
+
+
+def salvage(spark: SparkSession, args: Arguments) -> None:
+    """Load the good rows of the batches that a stream set aside whole."""
+    report = salvage_failed_batches(TransactionTable.open(spark, args.table), _FEEDS[args.feed])
+    print(report or "no failed batches")
+
+
+def check(spark: SparkSession, args: Arguments) -> None:
+    """Count per chunk the rows that break one of the table's rules."""
+    _deliver(check_integrity(TransactionTable.open(spark, args.table)), args)
 
 
 def sql(spark: SparkSession, args: Arguments) -> None:
@@ -137,16 +170,21 @@ def run(spark: SparkSession, args: Arguments) -> None:
 
 _STREAM = ("--trigger", "--drain", "--checkpoint", "--max-per-batch")
 _RESULT = ("--output", "--show")
-_SPELLING = ("--order-column", "--date-format", "--true-value")
+_SPELLING = ("--date-format", "--true-value")
+_CSV = ("--order-column", *_SPELLING)
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[str]]] = {
     "create": (create, ("table", "--history")),
-    "publish": (publish, ("csv", "topic", "quarantine", *_SPELLING)),
+    "publish": (publish, ("csv", "topic", "quarantine", *_CSV)),
     "ingest": (ingest, ("topic", "table", *_STREAM, "--on-error")),
     "ingest-sql": (ingest_sql, ("topic", "store", *_STREAM, "--create")),
-    "watch": (watch, ("folder", "table", *_STREAM, "--on-error")),
-    "load": (load, ("csv", "topic", "table", "--order-column")),
-    "backfill": (backfill_table, ("csv", "table", "--order-column")),
+    "watch": (watch, ("folder", "table", *_STREAM, "--on-error", *_SPELLING)),
+    "load": (load, ("csv", "topic", "table", *_CSV)),
+    "backfill": (backfill, ("csv", "table", *_CSV)),
+    "correct": (correct, ("csv", "table", *_CSV)),
+    "redrive": (redrive, ("table", "feed", *_SPELLING)),
+    "salvage": (salvage, ("table", "feed")),
+    "check": (check, ("table", *_RESULT)),
     "sql": (sql, ("table", "statement", *_RESULT)),
     "compact": (compact, ("table",)),
     "archive": (archive, ("table", "cutoff")),
@@ -194,6 +232,22 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _order_column(spark: SparkSession, args: Arguments) -> str | None:
+    if args.order_column:
+        check_order_column(spark, args.csv, args.order_column)
+    return args.order_column
+
+
+def _export(spark: SparkSession, args: Arguments) -> DataFrame:
+    return read_export(spark, args.csv, _order_column(spark, args))
+
+
+def _spelled(feed: Feed, args: Arguments) -> Feed:
+    if feed not in (EXPORT, FILES):
+        return feed
+    return feed.reading(date_formats=args.date_format, true_values=args.true_value)
+
+
 def _stream_settings(args: Arguments) -> StreamSettings:
     trigger = None if args.drain else args.trigger
     return StreamSettings(trigger, args.checkpoint, args.on_error or SERVICE.on_error)

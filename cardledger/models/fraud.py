@@ -70,7 +70,8 @@ class FraudModel:
                 return cls(0.0, dict.fromkeys(names, 0.0))
             learner = LogisticRegression(family="binomial", regParam=REGULARISATION, tol=1e-4)
             fitted = learner.fit(labelled)
-        return cls(fitted.intercept, dict(zip(names, fitted.coefficients.tolist(), strict=True)))
+        weights = fitted.coefficients.toArray().tolist()
+        return cls(fitted.intercept, dict(zip(names, weights, strict=True)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FraudModel":

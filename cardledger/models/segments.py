@@ -48,7 +48,7 @@ class Segmentation:
         count, means, deviations = profiles.agg(
             F.count("*"), F.array(*map(F.avg, TRAITS)), F.array(*map(F.stddev_pop, TRAITS))
         ).first()
-        if not count:
+        if not count or max(deviations) <= MIN_DEVIATION:
             origin = [0.0] * len(TRAITS)
             return cls(origin, origin, [origin])
         scaled = F.array(*cls(means, deviations, [])._scaled())

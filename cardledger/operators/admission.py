@@ -111,9 +111,8 @@ def _claims(screened: DataFrame, position: Sequence[str], known: DataFrame | Non
     if known is not None:
         claims = claims.unionByName(known.select("id"), allowMissingColumns=True)
     first = F.min(F.struct("winner", "amount")).alias("first")
-    return claims.groupBy("id").agg(F.count("*").alias("claims"), first).select(
-        "id", "claims", "first.*"
-    )
+    per_id = claims.groupBy("id").agg(F.count("*").alias("claims"), first)
+    return per_id.select("id", "claims", "first.*")
 
 
 def _contested(claims: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.operators.records import flatten_struct, split_by_reason
 from cardledger.schema import AMOUNT_TYPE, FIELDS, REASON, RECORD, REQUIRED_FIELDS, TEXT_LIMITS
 
 
@@ -55,8 +54,3 @@ def conform_to_table(records: DataFrame) -> DataFrame:
 def screen(records: DataFrame) -> DataFrame:
     """Apply all row rules: each record comes out in stored form or with its first violation."""
     return conform_to_table(check_bounds(check_not_null(records)))
-
-
-def storable(records: DataFrame, *keep: str) -> DataFrame:
-    """The ``keep`` columns and the ten stored fields of the records that pass all row rules."""
-    return flatten_struct(split_by_reason(screen(records)).ok, keep=keep)

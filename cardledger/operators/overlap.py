@@ -1,54 +1,103 @@
 """For each item, the items with which it shares the most members: exact, with bounded fan-out.
 
 A member of ``d`` items adds to ``d * d`` counts. That is cheap for an ordinary member and out of
-the question for one that has nearly every item. So members are split at ``max_items``:
+the question for one that has nearly every item. So members are split by their number of items:
 
-* An ordinary member adds to its counts directly, at most ``max_items`` for each of its rows.
+* An ordinary member adds to its counts directly, a few hundred items at a time.
 * Wide members are counted between *classes* of items that have exactly the same wide members.
   One member with every item makes one class, and so a single count.
 
 An item that shares no ordinary member with another can still be among its best, but only if it is
-among the best by wide members alone. Those few are added as candidates, which keeps the result exact.
+among the best by wide members alone. Adding those few as candidates keeps the result exact.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.operators.keyed import join_per_key, top_per_key
-from cardledger.session import cut_and_measure, cut_lineage
+from cardledger.operators.keyed import broadcast_if_small, join_per_key, top_per_key
+from cardledger.session import cut_and_measure, cut_lineage, parallelism
 
-MAX_ITEMS = 256
-CLASS_TILES = 32
+TILE_ITEMS = 256
+# Where the split between ordinary and wide members may fall, in tiles.
+SPLIT_CHOICES = tuple(4**step for step in range(8))
 
 
-def top_overlaps(memberships: DataFrame, n: int, max_items: int = MAX_ITEMS) -> DataFrame:
+def top_overlaps(memberships: DataFrame, n: int, tile_items: int = TILE_ITEMS) -> DataFrame:
     """The ``n`` best ``other`` items for each ``item`` of the ``(member, item)`` rows.
 
     Gives ``rank``, the ``shared`` members and their ``jaccard`` share; ties go to the lesser item.
     """
     memberships = cut_lineage(memberships.distinct())
-    degrees = memberships.groupBy("member").count()
-    wide, wide_count = cut_and_measure(degrees.where(F.col("count") > max_items).select("member"))
-    if wide_count:
-        direct = _count_directly(memberships.join(wide, "member", "left_anti"))
-        counts = _add_wide_members(direct, memberships.join(wide, "member", "left_semi"), n)
-    else:
-        counts = _count_directly(memberships)
-
+    counts = _candidate_counts(memberships, n, tile_items)
     best = top_per_key(counts, ["item"], [F.desc("shared"), "other"], n, "rank")
     sizes = memberships.groupBy("item").count()
     for side in ("item", "other"):
         best = join_per_key(best, sizes.toDF(side, f"{side}_size"), [side])
-    either = F.col("item_size") + F.col("other_size") - F.col("shared")
-    return best.select("item", "rank", "other", "shared", (F.col("shared") / either).alias("jaccard"))
+    jaccard = F.col("shared") / (F.col("item_size") + F.col("other_size") - F.col("shared"))
+    return best.select("item", "rank", "other", "shared", jaccard.alias("jaccard"))
+
+
+def _candidate_counts(memberships: DataFrame, n: int, tile_items: int) -> DataFrame:
+    tiled, large_members = _with_tiles(memberships, tile_items)
+    if not large_members:
+        return _count_directly(tiled)
+    # So few members cannot make more classes than fit one tile.
+    few = large_members < tile_items.bit_length()
+    is_wide = F.col("tiles") > (1 if few else _cheapest_split(tiled.where("tiles > 1"), tile_items))
+    classes, between = _count_between_classes(tiled.where(is_wide), tile_items)
+    return _add_wide_members(_count_directly(tiled.where(~is_wide)), classes, between, n)
+
+
+def _with_tiles(memberships: DataFrame, tile_items: int) -> tuple[DataFrame, int]:
+    """Add how many ``tiles`` each member's items fill; also count the members with several."""
+    tiles = memberships.groupBy("member").agg(F.ceil(F.count("*") / tile_items).alias("tiles"))
+    large, count = cut_and_measure(tiles.where("tiles > 1"))
+    tiled = join_per_key(memberships, broadcast_if_small(large, count), ["member"], "left")
+    return tiled.fillna(1, "tiles"), count
+
+
+def _cheapest_split(tiled: DataFrame, tile_items: int) -> int:
+    """The number of tiles above which a member should be wide. It affects only the work.
+
+    Every further wide member splits the classes, so many middling ones are better counted directly.
+    """
+    tiles = F.col("tiles")
+    digests = [_class_digest(tiles > split).alias(f"above_{split}") for split in SPLIT_CHOICES]
+    classes = tiled.groupBy("item").agg(*digests).drop("item")
+    class_counts = classes.agg(*map(F.approx_count_distinct, classes.columns)).first()
+    widths = (
+        F.when(tiles > split, F.least(tiles, F.lit(count / tile_items))).otherwise(tiles)
+        for split, count in zip(SPLIT_CHOICES, class_counts, strict=True)
+    )
+    costs = tiled.drop("item").distinct().agg(*(F.sum(width**2) for width in widths)).first()
+    return SPLIT_CHOICES[costs.index(min(costs))]
+
+
+def _class_digest(counts: Column) -> Column:
+    """Aggregate: 128 bits that name the set of members that ``counts``, without gathering it."""
+    halves = (F.bit_xor(F.when(counts, F.xxhash64(F.lit(half), "member"))) for half in range(2))
+    return F.concat_ws(":", *halves)
+
+
+def _count_directly(tiled: DataFrame) -> DataFrame:
+    """The members that two items share. A basket holds one or two tiles of a member's items."""
 
+    def tile_of(item: str) -> Column:
+        return F.pmod(F.hash(item), "tiles")
 
-def _count_directly(memberships: DataFrame) -> DataFrame:
-    """Count in one direction only, and mirror the sums."""
-    baskets = memberships.groupBy("member").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    counts = (
-        baskets.select("items", F.posexplode("items").alias("place", "high"))
-        .select("high", F.explode(F.slice("items", 1, F.col("place"))).alias("low"))
+    tile_pair = F.sort_array(F.array(tile_of("item"), "second_tile"))
+    baskets = (
+        tiled.withColumn("second_tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .select("member", "tiles", tile_pair.alias("basket"), "item")
+        # The rows multiply from here on, so their present size must not decide the task count.
+        .repartition(parallelism(tiled.sparkSession), "member", "basket")
+        .groupBy("member", "tiles", "basket")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+    )
+    one_way = (
+        baskets.select("*", F.posexplode("items").alias("place", "high"))
+        .withColumn("low", F.explode(F.slice("items", 1, F.col("place"))))
+        .where((F.col("basket")[0] == F.col("basket")[1]) | (tile_of("low") != tile_of("high")))
         .groupBy("low", "high")
         .agg(F.count("*").alias("shared"))
     )
@@ -56,23 +105,22 @@ def _count_directly(memberships: DataFrame) -> DataFrame:
         F.struct(F.col("low").alias("item"), F.col("high").alias("other")),
         F.struct(F.col("high").alias("item"), F.col("low").alias("other")),
     )
-    return counts.select(F.inline(both_ways), "shared")
+    return one_way.select(F.inline(both_ways), "shared")
 
 
-def _add_wide_members(direct: DataFrame, memberships: DataFrame, n: int) -> DataFrame:
-    # A class is named by a 128-bit digest of its members, so that they need not be gathered.
-    digest = F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(half), "member")) for half in range(2)))
-    classes = cut_lineage(memberships.groupBy("item").agg(digest.alias("item_class")))
-    of_class = join_per_key(memberships, classes, ["item"]).select("member", "item_class").distinct()
-    left = of_class.withColumn("tile", F.pmod(F.hash("item_class"), F.lit(CLASS_TILES)))
-    right = of_class.toDF("member", "other_class").withColumn(
-        "tile", F.explode(F.sequence(F.lit(0), F.lit(CLASS_TILES - 1)))
-    )
-    class_pair = ["item_class", "other_class"]
-    between = cut_lineage(
-        left.join(right, ["member", "tile"]).groupBy(*class_pair).agg(F.count("*").alias("wide"))
-    )
+def _count_between_classes(wide: DataFrame, tile_items: int) -> tuple[DataFrame, DataFrame]:
+    """Each item's class, and the ``wide`` members that two classes, or two of one class, share."""
+    classes = cut_lineage(wide.groupBy("item").agg(_class_digest(F.lit(True)).alias("item_class")))
+    of_class = join_per_key(wide, classes, ["item"]).select("member", "item_class").distinct()
+    of_class = cut_lineage(of_class.toDF("member", "item"))
+    across = _count_directly(_with_tiles(of_class, tile_items)[0])
+    within = of_class.groupBy("item", F.col("item").alias("other")).count()
+    return classes, cut_lineage(across.union(within).toDF("item_class", "other_class", "wide"))
+
 
+def _add_wide_members(
+    direct: DataFrame, classes: DataFrame, between: DataFrame, n: int
+) -> DataFrame:
     # One more than n is kept, because an item is a candidate of its own class.
     others = classes.toDF("other", "other_class")
     firsts = top_per_key(others, ["other_class"], ["other"], n + 1, "rank").drop("rank")
@@ -84,6 +132,8 @@ def _add_wide_members(direct: DataFrame, memberships: DataFrame, n: int) -> Data
         .groupBy("item", "other")
         .agg(F.sum("shared").alias("shared"))
     )
-    classed = join_per_key(join_per_key(candidates, classes, ["item"], "left"), others, ["other"], "left")
+    candidates = join_per_key(candidates, classes, ["item"], "left")
+    candidates = join_per_key(candidates, others, ["other"], "left")
+    candidates = join_per_key(candidates, between, ["item_class", "other_class"], "left")
     shared = F.col("shared") + F.coalesce("wide", F.lit(0))
-    return join_per_key(classed, between, class_pair, "left").select("item", "other", shared.alias("shared"))
+    return candidates.select("item", "other", shared.alias("shared"))

@@ -10,12 +10,10 @@ from cardledger.functions.cells import present, to_flag
 from cardledger.functions.clock import month_number, month_start, second_number
 from cardledger.functions.money import total
 from cardledger.functions.text import lower_label
-from cardledger.operators.constraints import storable
-from cardledger.operators.keyed import first_per_key
+from cardledger.operators.feeds import EXPORT
 from cardledger.operators.ordered import exact_quantiles, with_previous
-from cardledger.operators.records import from_cells
 from cardledger.schema import FIELDS
-from cardledger.sources.datasets import EXPORT_ORDER, load_dataset, load_history
+from cardledger.sources.datasets import load_dataset, load_export, load_history, load_messages
 
 RECONCILED_FIELDS = ("date", "client_id", "card_id", "amount", "merchant_id")
 CHIP_TRUE_VALUES = ("true", "1", "1.0", "yes", "chip")
@@ -23,7 +21,7 @@ CHIP_TRUE_VALUES = ("true", "1", "1.0", "yes", "chip")
 
 def reconcile(export: DataFrame, txns: DataFrame) -> DataFrame:
     """For each id that an export would store: is it ``absent``, the ``same`` or ``different``?"""
-    sent = first_per_key(storable(from_cells(export), *EXPORT_ORDER), ["id"], EXPORT_ORDER)
+    sent = EXPORT.first_versions(export)
     stored = txns.select("id", F.struct(*RECONCILED_FIELDS).alias("stored"))
     unequal = [F.when(~F.col(n).eqNullSafe(F.col("stored")[n]), n) for n in RECONCILED_FIELDS]
     differing = F.concat_ws(",", *unequal)
@@ -247,7 +245,7 @@ def restated_months(txns: DataFrame) -> DataFrame:
 
 def export_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the transactions of ``export_rows`` that were never stored, or stored otherwise."""
-    return reconcile(load_dataset(spark, data_dir, "export_rows"), load_history(spark, data_dir))
+    return reconcile(load_export(spark, data_dir), load_history(spark, data_dir))
 
 
 def id_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -273,7 +271,7 @@ def chip_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find new, renamed and wrongly typed fields in ``topic_messages``, and when they appeared."""
-    return find_schema_drift(load_dataset(spark, data_dir, "topic_messages"))
+    return find_schema_drift(load_messages(spark, data_dir))
 
 
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:

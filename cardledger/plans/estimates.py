@@ -2,15 +2,14 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.functions.clock import month_start
+from cardledger.functions.sketches import distinct_sketch
 from cardledger.session import save_scratch
 from cardledger.sources.datasets import load_history
 
-# 2 ** 14 registers: a standard error of 0.8% in about 16 kB.
-HLL_PRECISION = 14
 # Ranks are off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
 # Counts are off by less than 0.05% of all rows.
@@ -18,11 +17,6 @@ TRACKED_MERCHANTS = 6000
 MERGE_GROUPS = 512
 
 
-def distinct_sketch(column: str) -> Column:
-    """Aggregate: a HyperLogLog sketch of the non-null values. Hashing lets empty text count too."""
-    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), HLL_PRECISION)
-
-
 def daily_client_sketches(txns: DataFrame) -> DataFrame:
     """One summary per day: its row count and a sketch of its clients."""
     return txns.groupBy(F.col("date").cast("date").alias("day")).agg(
@@ -82,15 +76,14 @@ def heavy_merchants(txns: DataFrame, min_share: float = 0.01) -> DataFrame:
             F.count("*").alias("rows"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no sketches, which Spark could not combine.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / floor)})")
-    return (
-        merged.select(F.inline(leaders).alias("merchant_id", "approx_count"), "total_rows")
-        .where(F.col("approx_count") >= floor * F.col("total_rows"))
-    )
+    counts = merged.select(F.inline(leaders).alias("merchant_id", "approx_count"), "total_rows")
+    return counts.where(F.col("approx_count") >= floor * F.col("total_rows"))
 
 
 def approx_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:

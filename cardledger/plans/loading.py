@@ -1,37 +1,28 @@
 """Batch loads: create the table, publish an export to a topic, backfill from an export."""
 
-from collections.abc import Sequence
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.functions.clock import format_timestamp
 from cardledger.functions.messages import encode_record
-from cardledger.operators.admission import LoadReport
-from cardledger.operators.constraints import screen
-from cardledger.operators.records import flatten_struct, from_cells, from_messages
+from cardledger.operators.feeds import EXPORT, Feed
+from cardledger.operators.records import flatten_struct, from_messages
 from cardledger.schema import REASON, RECORD
 from cardledger.session import cached, scratch_folder
 from cardledger.sources.csv_files import read_export, write_export
-from cardledger.sources.datasets import EXPORT_ORDER, filled_table, load_dataset
-from cardledger.sources.table import TransactionTable
+from cardledger.sources.datasets import filled_table, load_export
 from cardledger.sources.topic import FolderTopic, Topic
 
 
 def publish_export(
-    export: DataFrame,
-    topic: Topic,
-    quarantine_path: str,
-    date_formats: Sequence[str] = (),
-    true_values: Sequence[str] | None = None,
+    export: DataFrame, topic: Topic, quarantine_path: str, feed: Feed = EXPORT
 ) -> None:
     """Send each readable row of an export as one JSON message, and quarantine the others.
 
     Returns when both are complete. The export is parsed once, and nothing is shuffled.
     """
     readable = F.isnull(REASON)
-    outcomes = from_cells(export, date_formats, true_values).select(
+    outcomes = feed.to_records(export).select(
         F.col("row_no").alias("offset_no"),
         F.when(readable, encode_record(F.col(RECORD))).alias("value"),
         F.when(~readable, F.struct(*export.columns, REASON)).alias("refused"),
@@ -42,17 +33,10 @@ def publish_export(
         topic.publish(outcomes.where(F.isnotnull("value")))
 
 
-def backfill(
-    table: TransactionTable, export: DataFrame, clock: datetime | None = None
-) -> LoadReport:
-    """Insert the transactions of an export that the table lacks. Stored rows never change."""
-    return table.load(screen(from_cells(export)), EXPORT_ORDER, "export", clock)
-
-
 def export_as_csv(spark: SparkSession, data_dir: str) -> str:
     """Put ``export_rows`` back in the CSV form that the jobs read, and return its path."""
     path = scratch_folder(spark, "export")
-    write_export(load_dataset(spark, data_dir, "export_rows"), path)
+    write_export(load_export(spark, data_dir), path)
     return path
 
 
@@ -76,5 +60,5 @@ def export_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the filled table from the export, and return the rows that this inserted."""
     table = filled_table(spark, data_dir)
     before = table.snapshot().version
-    backfill(table, load_dataset(spark, data_dir, "export_rows"))
+    table.load(load_export(spark, data_dir), EXPORT)
     return table.written_since(before).drop("processing_timestamp")

@@ -3,8 +3,7 @@
 Each job is one commit, rewrites only the folders that it must, and does nothing the second time.
 """
 
-from collections.abc import Sequence
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import datetime
 from functools import partial
 
@@ -17,6 +16,7 @@ from cardledger.functions.text import repair_zip
 from cardledger.operators.admission import admit, id_footprint
 from cardledger.operators.constraints import screen
 from cardledger.operators.enrich import with_processing_timestamp
+from cardledger.operators.feeds import BATCHES, Feed
 from cardledger.operators.keyed import (
     broadcast_if_small,
     first_per_key,
@@ -24,16 +24,10 @@ from cardledger.operators.keyed import (
     narrow_to_keys,
 )
 from cardledger.operators.ordered import time_slices
-from cardledger.operators.records import flatten_struct, from_fields, split_by_reason
+from cardledger.operators.records import flatten_struct, split_by_reason
 from cardledger.schema import FIELDS, REASON, RECORD, STAMPED_FIELDS
 from cardledger.session import cached, run_together
-from cardledger.sources.datasets import (
-    BATCH_ORDER,
-    empty_table,
-    filled_table,
-    load_dataset,
-    load_history,
-)
+from cardledger.sources.datasets import empty_table, filled_table, load_dataset, load_history
 from cardledger.sources.store import TARGET_FILE_BYTES, Snapshot
 from cardledger.sources.table import (
     CHUNK,
@@ -57,19 +51,18 @@ ZIP_REPAIRS = "zip_repairs"
 
 
 def apply_corrections(
-    table: TransactionTable,
-    screened: DataFrame,
-    position: Sequence[str],
-    clock: datetime | None = None,
+    table: TransactionTable, resent: DataFrame, feed: Feed, clock: datetime | None = None
 ) -> None:
     """Let the last valid version of each id replace the stored row whole, or be inserted.
 
     A new date moves the row to its new chunk. The ``corrections`` dataset notes each changed id
-    with its ``outcome``. Invalid rows, and those of archived ids, are quarantined.
+    with its ``outcome``. Invalid rows, and those of archived ids, go to the quarantine of
+    ``corrections_of(feed)``.
     """
     change = table.begin()
-    valid, rejected = split_by_reason(_refuse_archived(change, screened))
-    newest = first_per_key(flatten_struct(valid, keep=position), ["id"], [*map(F.desc, position)])
+    valid, rejected = split_by_reason(_refuse_archived(change, feed.screen(resent)))
+    versions = flatten_struct(valid, keep=feed.position)
+    newest = first_per_key(versions, ["id"], [F.desc(column) for column in feed.position])
     with cached(newest), cached(_differing(change, newest)) as differing:
         updates_by_part = dict(differing.groupBy("part").count().collect())
         insert_count = updates_by_part.pop(None, 0)
@@ -80,17 +73,23 @@ def apply_corrections(
         touched = read_rows(change, updates_by_part).select(*STAMPED_FIELDS)
         corrected = with_processing_timestamp(differing, clock).select(*STAMPED_FIELDS)
         rows = touched.join(updated, "id", "left_anti").union(corrected)
+        new_ids = differing.where(is_new).select("id", *feed.position)
         run_together(
             table.spark,
             partial(add_rows, change, rows, touched.count() + insert_count),
-            partial(add_ids, change, differing.where(is_new).select("id", *position), insert_count),
-            partial(add_rejects, change, CORRECTIONS, rejected.drop(RECORD)),
+            partial(add_ids, change, new_ids, insert_count),
+            partial(add_rejects, change, corrections_of(feed), rejected.drop(RECORD)),
             partial(change.append, CORRECTIONS, differing.select("id", outcome)),
         )
     change.drop(updates_by_part)
     change.commit()
 
 
+def corrections_of(feed: Feed) -> Feed:
+    """The feed under a name of its own, which keeps refused corrections apart from new rows."""
+    return replace(feed, name=f"{feed.name}_{CORRECTIONS}")
+
+
 def _refuse_archived(snapshot: Snapshot, screened: DataFrame) -> DataFrame:
     if not snapshot.parts(ARCHIVE):
         return screened
@@ -115,25 +114,28 @@ def _differing(snapshot: Snapshot, records: DataFrame) -> DataFrame:
     )
 
 
-def redrive_long_states(table: TransactionTable, clock: datetime | None = None) -> int:
-    """Load quarantined batch rows whose only fault is an overlong state, with a null state.
+def redrive_long_states(table: TransactionTable, feed: Feed, clock: datetime | None = None) -> int:
+    """Load a feed's quarantined rows whose only fault is an overlong state, with a null state.
 
     Those are mostly foreign sales, which name a country there. Recovered rows leave the quarantine,
     and the ``recovered`` dataset keeps the text that was refused. Returns how many there were.
     """
-    change, quarantine = table.begin(), quarantine_name("batches")
+    change, quarantine = table.begin(), quarantine_name(feed)
     if not change.parts(quarantine):
         return 0
-    position = ["table_version", *BATCH_ORDER]
+    position = ["table_version", *feed.position]
     refused = change.read(quarantine)
-    suspects = refused.where(F.col(REASON) == "too_long_merchant_state")
-    repaired = suspects.withColumn("merchant_state", F.lit(None).cast("string"))
-    with admit(screen(from_fields(repaired)), position, known_ids(change)) as batch:
+    suspects = feed.to_records(
+        refused.where(F.col(REASON) == "too_long_merchant_state").drop(REASON)
+    )
+    stateless = F.col(RECORD).withField("merchant_state", F.lit(None).cast("string"))
+    repaired = screen(suspects.withColumn(RECORD, stateless))
+    with admit(repaired, position, known_ids(change)) as batch:
         count = batch.report.rows_written
         if count:
             recovered = batch.accepted.select(*position)
             notes = suspects.join(recovered, position, "left_semi").select(
-                "id", *position, F.col("merchant_state").alias("refused_state")
+                f"{RECORD}.id", *position, F.col(f"{RECORD}.merchant_state").alias("refused_state")
             )
             run_together(
                 table.spark,
@@ -193,14 +195,10 @@ def archive_chunks(table: TransactionTable, cutoff: datetime) -> int:
     return len(expired)
 
 
-def _screened_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return screen(from_fields(load_dataset(spark, data_dir, "batch_rows")))
-
-
 def correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply ``batch_rows`` to the filled table as corrections; return all rows with the outcome."""
     table = filled_table(spark, data_dir)
-    apply_corrections(table, _screened_batches(spark, data_dir), BATCH_ORDER)
+    apply_corrections(table, load_dataset(spark, data_dir, "batch_rows"), BATCHES)
     outcomes = table.snapshot().read(CORRECTIONS)
     return table.read().select(*FIELDS).join(outcomes, "id", "left").fillna("unchanged", "outcome")
 
@@ -208,9 +206,9 @@ def correction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load ``batch_rows`` into the filled table, redrive its quarantine, list what came back."""
     table = filled_table(spark, data_dir)
-    table.load(_screened_batches(spark, data_dir), BATCH_ORDER, "batches")
+    table.load(load_dataset(spark, data_dir, "batch_rows"), BATCHES)
     before = table.snapshot().version
-    redrive_long_states(table)
+    redrive_long_states(table, BATCHES)
     notes = table.snapshot().read(RECOVERED, "id bigint, row_no bigint, refused_state string")
     recovered = table.written_since(before).join(notes, "id")
     return recovered.select(

@@ -9,7 +9,7 @@ from cardledger.functions.money import total
 from cardledger.operators.keyed import join_per_key, top_per_key
 from cardledger.operators.ordered import Sequences
 from cardledger.schema import STAMPED_FIELDS
-from cardledger.sources.datasets import filled_table, load_dataset, load_history
+from cardledger.sources.datasets import load_dataset, load_history, table_to_read
 from cardledger.sources.table import newest_first
 
 _KEY = ("key_kind", "key_value")
@@ -105,7 +105,7 @@ def time_range_scan(
     end: datetime = datetime(2024, 3, 15),
 ) -> DataFrame:
     """Fetch the transactions from ``start`` up to ``end`` from just the chunks that overlap."""
-    return filled_table(spark, data_dir).time_range(start, end).select(*STAMPED_FIELDS)
+    return table_to_read(spark, data_dir).time_range(start, end).select(*STAMPED_FIELDS)
 
 
 def latest_transactions(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:

@@ -9,20 +9,18 @@ from pyspark.sql import functions as F
 from cardledger.functions.clock import chunk_start
 from cardledger.functions.messages import encode_record
 from cardledger.functions.money import total
-from cardledger.operators.constraints import screen, storable
 from cardledger.operators.enrich import calendar_columns
-from cardledger.operators.keyed import first_per_key
+from cardledger.operators.feeds import BATCHES, EXPORT, MESSAGES
 from cardledger.operators.ordered import Sequences
-from cardledger.operators.records import from_cells, from_fields, from_messages
 from cardledger.plans.audits import find_id_gaps
 from cardledger.schema import FIELDS, REASON, TEXT_LIMITS
-from cardledger.session import save_scratch, scratch_folder
+from cardledger.session import over_all_cores, save_scratch, scratch_folder
 from cardledger.sources.datasets import (
-    BATCH_ORDER,
-    EXPORT_ORDER,
     filled_table,
     load_dataset,
+    load_export,
     load_history,
+    load_messages,
 )
 from cardledger.sources.table import CHUNK, TransactionTable, known_ids, read_rows
 from cardledger.sources.topic import FolderTopic, Topic
@@ -61,7 +59,7 @@ def check_integrity(table: TransactionTable) -> DataFrame:
 def refusals_by_day(topic: DataFrame) -> DataFrame:
     """Per day of arrival and reason: the messages unfit for any table, and their share."""
     day = F.col("appended_at").cast("date").alias("day")
-    counts = screen(from_messages(topic)).groupBy(day, REASON)
+    counts = MESSAGES.screen(topic).groupBy(day, REASON)
     counts = counts.agg(
         F.count("*").alias("message_count"), F.min("appended_at").alias("first_seen")
     )
@@ -75,7 +73,7 @@ def plan_gap_recovery(txns: DataFrame, export: DataFrame) -> DataFrame:
 
     The export's ids are sorted in among the gaps, so each meets only the gap that starts before it.
     """
-    offered = first_per_key(storable(from_cells(export), *EXPORT_ORDER), ["id"], EXPORT_ORDER)
+    offered = EXPORT.first_versions(export)
     gap = F.struct("first_missing", "last_missing", "missing_count").alias("gap")
     marks = save_scratch(
         find_id_gaps(txns)
@@ -104,24 +102,22 @@ def republish(txns: DataFrame, topic: Topic) -> None:
 def table_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load ``batch_rows`` into the filled table, and check each chunk against the table's rules."""
     table = filled_table(spark, data_dir)
-    batches = load_dataset(spark, data_dir, "batch_rows")
-    table.load(screen(from_fields(batches)), BATCH_ORDER, "batches")
+    table.load(load_dataset(spark, data_dir, "batch_rows"), BATCHES)
     return check_integrity(table)
 
 
 def reject_reasons_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the faulty ``topic_messages`` by day and reason, to see when a producer went wrong."""
-    return refusals_by_day(load_dataset(spark, data_dir, "topic_messages"))
+    return refusals_by_day(load_messages(spark, data_dir))
 
 
 def gap_recovery_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each run of lost ids how much of it a backfill from the export would restore."""
-    export = load_dataset(spark, data_dir, "export_rows")
-    return plan_gap_recovery(load_history(spark, data_dir), export)
+    return plan_gap_recovery(load_history(spark, data_dir), load_export(spark, data_dir))
 
 
 def table_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill a lost topic from the stored transactions, and return what a consumer would store."""
     topic = FolderTopic(spark, scratch_folder(spark, "republished"))
-    republish(load_history(spark, data_dir), topic)
-    return storable(from_messages(topic.read()))
+    republish(over_all_cores(load_history(spark, data_dir), "id"), topic)
+    return MESSAGES.storable(topic.read()).select(*FIELDS)

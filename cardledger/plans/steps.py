@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cardledger.functions import cells, clock, messages
 from cardledger.functions.money import total
 from cardledger.operators.admission import unique_key
-from cardledger.operators.constraints import check_bounds, check_not_null, conform_to_table, screen
+from cardledger.operators.constraints import check_bounds, check_not_null, conform_to_table
 from cardledger.operators.enrich import with_calendar, with_processing_timestamp
+from cardledger.operators.feeds import BATCHES
 from cardledger.operators.records import flatten_struct, from_cells, from_fields, from_messages
 from cardledger.plans.audits import CHIP_TRUE_VALUES
 from cardledger.plans.loading import export_as_csv, publish_export
@@ -17,7 +18,14 @@ from cardledger.plans.reads import of_client, of_merchant
 from cardledger.schema import FIELDS, REASON, RECORD, TABLE_COLUMNS, TEXT_LIMITS
 from cardledger.session import scratch_folder
 from cardledger.sources.csv_files import read_export
-from cardledger.sources.datasets import BATCH_ORDER, filled_table, load_dataset, load_history
+from cardledger.sources.datasets import (
+    filled_table,
+    load_dataset,
+    load_export,
+    load_history,
+    load_messages,
+    table_to_read,
+)
 from cardledger.sources.sql_table import SqlTable
 from cardledger.sources.table import CHUNK
 from cardledger.sources.topic import FolderTopic
@@ -70,7 +78,7 @@ def text_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export row as a typed record, with the reason if it is unreadable."""
-    records = from_cells(load_dataset(spark, data_dir, "export_rows"))
+    records = from_cells(load_export(spark, data_dir))
     return flatten_struct(records, keep=["row_no", REASON])
 
 
@@ -84,7 +92,7 @@ def published_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the export's rows to a new topic; the position and the id of each message in it."""
     run = scratch_folder(spark, "publish")
     topic = FolderTopic(spark, f"{run}/topic")
-    publish_export(load_dataset(spark, data_dir, "export_rows"), topic, f"{run}/unreadable")
+    publish_export(load_export(spark, data_dir), topic, f"{run}/unreadable")
     return from_messages(topic.read()).select("partition_no", "offset_no", f"{RECORD}.id")
 
 
@@ -96,14 +104,14 @@ def payload_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decoded_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message's four fields that are not text, with the reason if it is corrupt."""
-    decoded = from_messages(load_dataset(spark, data_dir, "topic_messages"))
+    decoded = from_messages(load_messages(spark, data_dir))
     typed = (f"{RECORD}.{name}" for name in FIELDS if name not in TEXT_LIMITS)
     return decoded.select("partition_no", "offset_no", *typed, REASON)
 
 
 def flattened_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the messages that decode, as ten columns without the envelope."""
-    decoded = from_messages(load_dataset(spark, data_dir, "topic_messages"))
+    decoded = from_messages(load_messages(spark, data_dir))
     return flatten_struct(decoded.where(F.isnull(REASON)))
 
 
@@ -129,9 +137,9 @@ def conformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_unique_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first valid row in ``batch_rows`` of each id that is not stored yet."""
-    screened = screen(_batch_records(spark, data_dir))
-    accepted = unique_key(screened, BATCH_ORDER, load_history(spark, data_dir)).ok
-    return accepted.select(*BATCH_ORDER, *FIELDS)
+    screened = BATCHES.screen(load_dataset(spark, data_dir, "batch_rows"))
+    accepted = unique_key(screened, BATCHES.position, load_history(spark, data_dir)).ok
+    return accepted.select(*BATCHES.position, *FIELDS)
 
 
 def stamped_rows(
@@ -170,24 +178,25 @@ def written_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_rows_of_client(spark: SparkSession, data_dir: str, client_id: str = "7") -> DataFrame:
     """One client's rows from the written table, whose files are sorted by client."""
-    return of_client(filled_table(spark, data_dir).read(), client_id).select(*TABLE_COLUMNS)
+    return of_client(table_to_read(spark, data_dir).read(), client_id).select(*TABLE_COLUMNS)
 
 
 def table_rows_of_merchant(
     spark: SparkSession, data_dir: str, merchant_id: str = "42"
 ) -> DataFrame:
     """One merchant's rows from the written table, whose files can rule a merchant out."""
-    return of_merchant(filled_table(spark, data_dir).read(), merchant_id).select(*TABLE_COLUMNS)
+    return of_merchant(table_to_read(spark, data_dir).read(), merchant_id).select(*TABLE_COLUMNS)
 
 
 def newest_table_rows(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` newest rows of the written table, from its newest chunks only."""
-    return filled_table(spark, data_dir).latest(n).drop(CHUNK)
+    return table_to_read(spark, data_dir).latest(n).drop(CHUNK)
 
 
 def rows_through_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the storable rows of ``batch_rows`` to a new SQL table at once, and read them back."""
-    accepted = unique_key(screen(_batch_records(spark, data_dir)), BATCH_ORDER).ok
+    screened = BATCHES.screen(load_dataset(spark, data_dir, "batch_rows"))
+    accepted = unique_key(screened, BATCHES.position).ok
     target = SqlTable.from_settings(spark)
     target.create()
     target.append(with_calendar(with_processing_timestamp(accepted)))

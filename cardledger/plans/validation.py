@@ -4,22 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.operators.admission import admit
-from cardledger.operators.constraints import (
-    bound_violations,
-    conform_to_table,
-    null_violations,
-    screen,
-)
-from cardledger.operators.records import flatten_struct, from_cells, from_fields, from_messages
+from cardledger.operators.constraints import bound_violations, conform_to_table, null_violations
+from cardledger.operators.feeds import EXPORT
+from cardledger.operators.records import flatten_struct, from_fields, from_messages
 from cardledger.schema import FIELDS, REASON, RECORD
 from cardledger.session import scratch_folder
 from cardledger.sources.csv_files import scan_texts
-from cardledger.sources.datasets import EXPORT_ORDER, load_dataset
+from cardledger.sources.datasets import load_dataset, load_export, load_messages
 
 
 def check_export(export: DataFrame, quarantine_path: str) -> DataFrame:
     """Write and return the rows that would not reach an empty table, with the first reason."""
-    with admit(screen(from_cells(export)), EXPORT_ORDER) as verdict:
+    with admit(EXPORT.screen(export), EXPORT.position) as verdict:
         verdict.rejected.write.parquet(quarantine_path)
         return export.sparkSession.read.schema(verdict.rejected.schema).parquet(quarantine_path)
 
@@ -45,17 +41,17 @@ def csv_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the export's rejected rows to a quarantine, and list them with their key cells."""
-    export = load_dataset(spark, data_dir, "export_rows")
+    export = load_export(spark, data_dir)
     rejected = check_export(export, scratch_folder(spark, "export-quarantine"))
     cells = (F.col(name).alias(f"raw_{name}") for name in ("id", "date", "amount"))
     return rejected.select("row_no", REASON, *cells)
 
 
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode all of ``topic_messages``."""
-    return decode_messages(load_dataset(spark, data_dir, "topic_messages"))
+    """Decode all of ``topic_messages``, keeping the good fields of damaged ones for inspection."""
+    return decode_messages(load_messages(spark, data_dir))
 
 
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check all of ``batch_rows`` against the table's row rules."""
+    """Name every rule that each of ``batch_rows`` breaks, beside its values in stored form."""
     return list_violations(load_dataset(spark, data_dir, "batch_rows"))

@@ -16,15 +16,21 @@ from pyspark.sql import functions as F
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 ROWS_PER_TASK = 100_000
 
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Noting each column's Python call site takes ten round trips to the JVM, in every batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session for the jobs. They also run on any other session, in any time zone."""
-    builder = SparkSession.builder.appName("cardledger").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("cardledger")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map=_SESSION_DEFAULTS | dict(settings or {})).getOrCreate()
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -38,6 +44,15 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     return max(1, min(parallelism(spark), row_count // ROWS_PER_TASK))
 
 
+def over_all_cores(scan: DataFrame, *position: str) -> DataFrame:
+    """Deal out a scan that would leave most cores idle, ahead of costly work on each row.
+
+    The ``position`` columns identify a row. A scan with enough splits is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *position) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def tune(spark: SparkSession) -> None:
     """Fill in the settings that the jobs' speed depends on, unless the user has chosen them."""
     defaults = {
@@ -49,6 +64,8 @@ def tune(spark: SparkSession) -> None:
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 3,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": True,
+        # Size a cached shuffle by its data too, so that a small batch takes few tasks.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
     }
     for setting, value in defaults.items():
         if spark.conf.get(setting, None) is None:

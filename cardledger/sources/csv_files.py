@@ -64,7 +64,7 @@ def read_export(spark: SparkSession, path: str, order_column: str | None = None)
     """Scan one export, a file or a folder of parts, and number its records in ``row_no``.
 
     The numbers follow file name and position, or the export's own ``order_column``, which must
-    hold a different integer in every record.
+    hold a different integer in every record; ``check_order_column`` confirms that.
     """
     if order_column:
         rows = scan_files(spark, [path], (*FIELDS, order_column))
@@ -78,6 +78,13 @@ def read_export(spark: SparkSession, path: str, order_column: str | None = None)
     return join_per_key(rows, files, ["path"]).withColumn("row_no", row_no).drop("_file_no")
 
 
+def check_order_column(spark: SparkSession, path: str, order_column: str) -> None:
+    """Raise if two records share a number, which would leave it open which of them came first."""
+    numbers = read_export(spark, path, order_column).groupBy("row_no").count()
+    if repeated := numbers.where(F.col("count") > 1).first():
+        raise ValueError(f"{order_column} is {repeated.row_no} in several records of {path}")
+
+
 def watch_folder(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     """A stream with one row per file that lands: ``location``, ``path`` and ``modified_at``.
 

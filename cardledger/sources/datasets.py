@@ -2,25 +2,52 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardledger.schema import STAMPED_FIELDS
-from cardledger.session import scratch_folder, tune
-from cardledger.sources.folder import Folder
+from cardledger.operators.feeds import EXPORT, MESSAGES
+from cardledger.schema import FIELDS, STAMPED_FIELDS, TABLE_SCHEMA
+from cardledger.session import over_all_cores, scratch_folder, tune
 from cardledger.sources.table import TransactionTable
+from cardledger.sources.topic import MESSAGE_SCHEMA
 
-EXPORT_ORDER = ("row_no",)
-BATCH_ORDER = ("batch_id", "row_no")
+
+def _ten_fields(**other_types: str) -> str:
+    stored_types = {name: TABLE_SCHEMA[name].dataType.simpleString() for name in FIELDS}
+    return ", ".join(f"{name} {kind}" for name, kind in (stored_types | other_types).items())
+
+
+INPUT_SCHEMAS = {
+    "stored_txns": f"{_ten_fields()}, processing_timestamp timestamp_ntz",
+    "export_rows": f"row_no bigint, {_ten_fields(**dict.fromkeys(FIELDS, 'string'))}, note string",
+    "export_files": "file_id bigint, file_name string, landed_at timestamp_ntz, content string",
+    "topic_messages": MESSAGE_SCHEMA,
+    "batch_rows": f"row_no bigint, batch_id bigint, {_ten_fields(amount='double')}",
+    "fraud_labels": "id bigint, labelled_at timestamp_ntz, is_fraud boolean",
+    "read_requests": (
+        "request_id bigint, key_kind string, key_value string, from_date timestamp_ntz,"
+        " to_date timestamp_ntz"
+    ),
+}
 
 
 def load_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table."""
     tune(spark)
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def load_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``topic_messages``, ready to be decoded on all cores."""
+    return over_all_cores(load_dataset(spark, data_dir, "topic_messages"), *MESSAGES.position)
+
+
+def load_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``export_rows``, ready to be parsed on all cores."""
+    return over_all_cores(load_dataset(spark, data_dir, "export_rows"), *EXPORT.position)
 
 
 def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transactions: ``stored_txns``, or the live rows if ``data_dir`` is a table."""
-    if Folder(spark, data_dir).exists("commits"):
-        return TransactionTable.open(spark, data_dir).read().select(*STAMPED_FIELDS)
+    if TransactionTable.exists(spark, data_dir):
+        return TransactionTable(spark, data_dir).read().select(*STAMPED_FIELDS)
     return load_dataset(spark, data_dir, "stored_txns")
 
 
@@ -33,3 +60,10 @@ def filled_table(spark: SparkSession, data_dir: str) -> TransactionTable:
     """A new table in the shared folder that starts as the stored transactions."""
     history = load_history(spark, data_dir)
     return TransactionTable.create(spark, scratch_folder(spark, "table"), history)
+
+
+def table_to_read(spark: SparkSession, data_dir: str) -> TransactionTable:
+    """For jobs that change nothing: ``data_dir`` itself if it is a table, else ``filled_table``."""
+    if TransactionTable.exists(spark, data_dir):
+        return TransactionTable(spark, data_dir)
+    return filled_table(spark, data_dir)

@@ -1,16 +1,24 @@
 """Bookkeeping on the file system. Rows never pass through here, and nothing is deleted."""
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    """How many files a folder holds, and their size together."""
+
+    files: int
+    size: int
+
+
 class Folder:
     """A folder on any file system that Spark can reach; names are relative to it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, name: str) -> str:
@@ -27,11 +35,14 @@ class Folder:
 
     def names(self, name: str = "") -> list[str]:
         """The entries of a subfolder in order, without the hidden ones that Spark skips."""
-        return sorted(self._listing(name))
+        listed = self._files.listStatus(self._locate(name)) if self.exists(name) else ()
+        entries = (status.getPath().getName() for status in listed)
+        return sorted(entry for entry in entries if entry[0] not in "._")
 
-    def sizes(self, name: str) -> list[int]:
-        """The byte sizes of the data files in a subfolder."""
-        return [status.getLen() for status in self._listing(name).values()]
+    def usage(self, name: str) -> Usage:
+        """The files and bytes in a subfolder, added up by the file system."""
+        summary = self._files.getContentSummary(self._locate(name))
+        return Usage(summary.getFileCount(), summary.getLength())
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -59,10 +70,5 @@ class Folder:
         if not self._files.rename(self._locate(source), self._locate(target)):
             raise OSError(f"could not rename {self.path(source)} to {self.path(target)}")
 
-    def _listing(self, name: str) -> dict:
-        listed = self._files.listStatus(self._locate(name)) if self.exists(name) else ()
-        named = {status.getPath().getName(): status for status in listed}
-        return {entry: status for entry, status in named.items() if entry[0] not in "._"}
-
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))

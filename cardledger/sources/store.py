@@ -28,11 +28,15 @@ from cardledger.sources.folder import Folder
 
 ROWS_PER_FILE = 4_000_000
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+MAX_PARTS = 32
 
 # Any dataset can be read with this further column, the id of the load that wrote each row.
 LOAD = StructField("load", StringType())
 REVISION = "revision"
 
+# The commit file says that a load is complete, so its folder holds nothing but data.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Batch(NamedTuple):
     """A micro-batch. Numbers restart with every new checkpoint, so they count per ``writer``."""
@@ -134,7 +138,7 @@ class Change(Snapshot):
         """Add rows that are already spread over tasks the way their files should be."""
         folder, load = self.store.folder, f"{name}/load={uuid.uuid4().hex}"
         ordered = rows.sortWithinPartitions(*layout.sort_by) if layout.sort_by else rows
-        writer = ordered.write.options(**(options or {}))
+        writer = ordered.write.options(**_WRITE_OPTIONS, **(options or {}))
         writer.parquet(folder.path(load), partitionBy=layout.partition_by)
         parts = [f"{load}/{p}" for p in folder.names(load)] if layout.partition_by else [load]
         self._added.append((name, layout, rows.schema, parts))
@@ -183,6 +187,11 @@ class Store:
         self.folder = Folder(spark, root)
         self._known_version = 0
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        """Whether anything has been committed under ``root``."""
+        return Folder(spark, root).exists(_commit_file(1))
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The newest version, or an earlier one."""
         return Snapshot(self, self._load(self._newest() if version is None else version))
@@ -224,19 +233,32 @@ class Store:
                 found += inside if used.intersection(inside) else [load]
         return [self.folder.path(part) for part in found if part not in used]
 
+    def _fragments(self, parts: Iterable[str], target_bytes: int) -> tuple[list[str], int]:
+        """Which of a dataset's or a partition's ``parts`` to merge, and into how many files.
+
+        Well-filled parts stay, so a few late rows do not cost the rewrite of a huge partition. Once
+        there are more than ``MAX_PARTS`` the smaller half goes too, which keeps commits short.
+        """
+        usage = {part: self.folder.usage(part) for part in parts}
+        picked = sorted(usage, key=lambda part: usage[part].size)
+        if sum(size for _, size in usage.values()) >= target_bytes:
+            may_stay = picked[-MAX_PARTS // 2 :] if len(picked) > MAX_PARTS else picked
+            full = {p for p in may_stay if usage[p].size >= usage[p].files * target_bytes / 2}
+            picked = [part for part in picked if part not in full]
+        files = sum(usage[part].files for part in picked)
+        wanted = min(files, math.ceil(sum(usage[part].size for part in picked) / target_bytes))
+        return (picked, wanted) if len(picked) > 1 or wanted < files else ([], 0)
+
     def _merge_small_loads(self, change: Change, name: str) -> bool:
-        sizes = {part: self.folder.sizes(part) for part in change.parts(name)}
-        small = [part for part in sizes if is_underfilled(sizes[part], TARGET_FILE_BYTES)]
-        if len(small) < 2:
-            return False
-        rows, layout = change.read(name, parts=small), change.layout(name)
-        if layout.keys:
-            rows = first_per_key(rows, layout.keys, [F.desc(REVISION)])
-        files = math.ceil(sum(sum(sizes[part]) for part in small) / TARGET_FILE_BYTES)
-        spread = rows.repartitionByRange if layout.sort_by else rows.repartition
-        change.write(name, spread(files, *layout.sort_by), layout)
-        change.drop(small)
-        return True
+        parts, files = self._fragments(change.parts(name), TARGET_FILE_BYTES)
+        if parts:
+            rows, layout = change.read(name, parts=parts), change.layout(name)
+            if layout.keys:
+                rows = first_per_key(rows, layout.keys, [F.desc(REVISION)])
+            spread = rows.repartitionByRange if layout.sort_by else rows.repartition
+            change.write(name, spread(files, *layout.sort_by), layout)
+            change.drop(parts)
+        return bool(parts)
 
     def _newest(self) -> int:
         """Versions have no gaps, so a galloping search finds the last without listing them all."""
@@ -254,10 +276,5 @@ class Store:
         return json.loads(self.folder.read_text(_commit_file(version))) if version else {}
 
 
-def is_underfilled(file_sizes: Sequence[int], target_bytes: int) -> bool:
-    """Whether files average less than half the size that they should have."""
-    return sum(file_sizes) < len(file_sizes) * target_bytes / 2
-
-
 def _commit_file(version: int) -> str:
     return f"commits/{version:012d}.json"

@@ -6,16 +6,16 @@
 ``ids``
     Every id ever stored, sorted, with the source position it came from. Checking a batch reads a
     few ranges of this instead of every chunk.
-``quarantine_<source>``
-    Refused rows as their source delivered them, with the reason.
+``quarantine_<feed>``
+    Refused rows as their feed delivered them, with the reason.
 """
 
-import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict
 from datetime import datetime
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from cardledger.functions.clock import chunk_label, chunk_start, wall_clock
 from cardledger.operators.admission import LoadReport, admit
 from cardledger.operators.enrich import with_calendar, with_processing_timestamp
+from cardledger.operators.feeds import Feed
 from cardledger.schema import CHUNK_DAYS, STAMPED_FIELDS, TABLE_SCHEMA, TEXT_LIMITS
 from cardledger.session import parallelism, run_together
 from cardledger.sources.store import (
@@ -33,7 +34,6 @@ from cardledger.sources.store import (
     Layout,
     Snapshot,
     Store,
-    is_underfilled,
     write_tasks,
 )
 
@@ -74,14 +74,13 @@ def add_rows(change: Change, rows: DataFrame, row_count: int, name: str = ROWS)
     a chunk or client of any size over as many files as it needs.
     """
     spark, tasks = change.store.spark, write_tasks(change.store.spark, row_count)
-    chunked = with_calendar(rows.select(*STAMPED_FIELDS))
-    chunked = chunked.withColumn(CHUNK, chunk_start(F.col("date")))
+    chunked = rows.select(*STAMPED_FIELDS, chunk_start(F.col("date")).alias(CHUNK))
     writers = min(parallelism(spark), SMALL_BATCH_TASKS)
     if tasks == 1:
         spread = chunked.repartition(max(1, min(writers, row_count)), CHUNK)
     else:
         spread = chunked.repartitionByRange(max(writers, tasks), *ROW_LAYOUT.sort_by)
-    change.write(name, spread, ROW_LAYOUT, _merchant_filter(row_count))
+    change.write(name, with_calendar(spread), ROW_LAYOUT, _merchant_filter(row_count))
 
 
 def add_history(change: Change, history: DataFrame) -> None:
@@ -100,33 +99,29 @@ def add_history(change: Change, history: DataFrame) -> None:
         raise ValueError(f"the history needs unique ids and no nulls in {', '.join(required)}")
 
 
-def quarantine_name(source: str) -> str:
-    """The dataset for the refused rows of one kind of source; each kind has its own columns."""
-    return f"quarantine_{source}"
+def quarantine_name(feed: Feed) -> str:
+    """The dataset for the refused rows of one feed; each feed has its own columns."""
+    return f"quarantine_{feed.name}"
 
 
-def add_rejects(change: Change, source: str, rejected: DataFrame) -> None:
+def add_rejects(change: Change, feed: Feed, rejected: DataFrame) -> None:
     """Quarantine rows, noting in ``table_version`` which commit refused them."""
     version = F.lit(change.version + 1).cast("bigint")
-    change.append(quarantine_name(source), rejected.withColumn("table_version", version))
+    change.append(quarantine_name(feed), rejected.withColumn("table_version", version))
 
 
 def insert_new(
-    change: Change,
-    screened: DataFrame,
-    position: Sequence[str],
-    source: str,
-    clock: datetime | None = None,
+    change: Change, screened: DataFrame, feed: Feed, clock: datetime | None = None
 ) -> LoadReport:
     """Store the valid records whose id is new, and quarantine all others."""
-    with admit(screened, position, known_ids(change)) as batch:
+    with admit(screened, feed.position, known_ids(change)) as batch:
         count, writes = batch.report.rows_written, []
         if count:
             stamped = with_processing_timestamp(batch.accepted, clock)
             writes.append(partial(add_rows, change, stamped, count))
             writes.append(partial(add_ids, change, batch.new_ids, count))
         if count < batch.report.rows_in:
-            writes.append(partial(add_rejects, change, source, batch.rejected))
+            writes.append(partial(add_rejects, change, feed, batch.rejected))
         run_together(change.store.spark, *writes)
         return batch.report
 
@@ -163,9 +158,7 @@ class TransactionTable(Store):
     """A transactions table under a root folder. Every read sees one committed version."""
 
     @classmethod
-    def create(
-        cls, spark: SparkSession, root: str, history: DataFrame | None = None
-    ) -> "TransactionTable":
+    def create(cls, spark: SparkSession, root: str, history: DataFrame | None = None) -> Self:
         """Create the table, empty or with the rows of an earlier table exactly as they are."""
         table = cls(spark, root)
         change = table.begin()
@@ -178,23 +171,16 @@ class TransactionTable(Store):
         return table
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str) -> "TransactionTable":
+    def open(cls, spark: SparkSession, root: str) -> Self:
         """An existing table."""
-        table = cls(spark, root)
-        if not table.snapshot().version:
+        if not cls.exists(spark, root):
             raise FileNotFoundError(f"{root} holds no table; create it first")
-        return table
+        return cls(spark, root)
 
-    def load(
-        self,
-        screened: DataFrame,
-        position: Sequence[str],
-        source: str,
-        clock: datetime | None = None,
-    ) -> LoadReport:
-        """``insert_new`` as a commit of its own."""
+    def load(self, rows: DataFrame, feed: Feed, clock: datetime | None = None) -> LoadReport:
+        """Insert the transactions of a feed that the table lacks. Stored rows never change."""
         change = self.begin()
-        report = insert_new(change, screened, position, source, clock)
+        report = insert_new(change, feed.screen(rows), feed, clock)
         change.commit(entry=asdict(report))
         return report
 
@@ -207,9 +193,9 @@ class TransactionTable(Store):
         snapshot, earlier = self.snapshot(), set(self.snapshot(version).parts(ROWS))
         return read_rows(snapshot, [part for part in snapshot.parts(ROWS) if part not in earlier])
 
-    def quarantine(self, source: str, schema: str | None = None) -> DataFrame:
-        """The rows refused from one kind of source. With a ``schema`` there need not be any."""
-        return self.snapshot().read(quarantine_name(source), schema)
+    def quarantine(self, feed: Feed, schema: str | None = None) -> DataFrame:
+        """The rows refused from one feed. With a ``schema`` there need not be any."""
+        return self.snapshot().read(quarantine_name(feed), schema)
 
     def register(self, view: str = "transactions") -> DataFrame:
         """Make the newest version readable in SQL under the name ``view``."""
@@ -244,18 +230,14 @@ class TransactionTable(Store):
     def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> int:
         """Merge each chunk's small files; returns how many chunks were rewritten.
 
-        Folders of well-filled files are left alone, so a few late rows do not cost the rewrite of
-        a huge chunk. The new files replace the old in one commit: an interruption loses nothing.
+        The new files replace the old in one commit, so an interruption loses nothing.
         """
         change, file_counts, small_parts = self.begin(), {}, []
         for chunk, parts in parts_by_chunk(change).items():
-            sizes = {part: self.folder.sizes(part) for part in parts}
-            if sum(map(sum, sizes.values())) >= target_bytes:
-                sizes = {p: sizes[p] for p in parts if is_underfilled(sizes[p], target_bytes)}
-            wanted = math.ceil(sum(map(sum, sizes.values())) / target_bytes)
-            if wanted < sum(map(len, sizes.values())):
-                file_counts[chunk] = wanted
-                small_parts += sizes
+            fragments, files = self._fragments(parts, target_bytes)
+            if fragments:
+                file_counts[chunk] = files
+                small_parts += fragments
         if file_counts:
             rows = _spread_over_files(read_rows(change, small_parts), file_counts)
             change.write(ROWS, rows, ROW_LAYOUT, _merchant_filter(MERCHANTS_PER_FILE))

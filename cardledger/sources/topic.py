@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.functions.clock import wall_clock
+from cardledger.session import parallelism
 from cardledger.sources.folder import Folder
 
 MESSAGE_SCHEMA = "partition_no bigint, offset_no bigint, appended_at timestamp_ntz, value binary"
-ARRIVAL_ORDER = ("appended_at", "partition_no", "offset_no")
 
 _KAFKA_SCHEME = "kafka://"
 
@@ -67,11 +67,14 @@ class KafkaTopic:
         self._connection = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def write_options(self) -> dict[str, str]:
+        """The connector's options for a producer that waits for all replicas."""
         return {"kafka.acks": "all", **self._connection, "topic": self._name}
 
     def read_options(self, max_per_batch: int | None = None) -> dict[str, str]:
+        """The connector's options for a consumer. A long partition is read by several tasks."""
+        defaults = {"startingOffsets": "earliest", "minPartitions": str(parallelism(self._spark))}
         limit = {"maxOffsetsPerTrigger": str(max_per_batch)} if max_per_batch else {}
-        return {"startingOffsets": "earliest", **self._connection, "subscribe": self._name, **limit}
+        return {**defaults, **self._connection, "subscribe": self._name, **limit}
 
     def publish(self, messages: DataFrame) -> None:
         """Deliver each ``value``; returns once the brokers have acknowledged all of them."""

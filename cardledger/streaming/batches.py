@@ -1,6 +1,5 @@
 """Three ways to write micro-batches of typed records: merged, whole or not at all, or to SQL."""
 
-from collections.abc import Sequence
 from dataclasses import asdict
 from datetime import datetime
 from functools import partial
@@ -9,14 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardledger.operators.admission import REPORT_SCHEMA, admit, id_footprint, ids_in_reach
-from cardledger.operators.constraints import screen
+from cardledger.operators.admission import (
+    REPORT_SCHEMA,
+    LoadReport,
+    admit,
+    id_footprint,
+    ids_in_reach,
+)
 from cardledger.operators.enrich import with_calendar, with_processing_timestamp
+from cardledger.operators.feeds import BATCHES, Feed
 from cardledger.operators.keyed import first_per_key
-from cardledger.operators.records import flatten_struct, from_fields
-from cardledger.schema import REASON
+from cardledger.operators.records import flatten_struct
+from cardledger.schema import FIELDS, REASON
 from cardledger.session import cached, run_together
-from cardledger.sources.datasets import BATCH_ORDER, filled_table
 from cardledger.sources.sql_table import SqlTable
 from cardledger.sources.store import Batch, Change, Store
 from cardledger.sources.table import (
@@ -28,8 +32,9 @@ from cardledger.sources.table import (
     known_ids,
     stored_count,
 )
-from cardledger.streaming.replay import replay_batches
+from cardledger.streaming.replay import replay_batches, with_filled_table
 from cardledger.streaming.sink import (
+    FAILED_BATCHES,
     SERVICE,
     BatchRefused,
     StreamSettings,
@@ -37,8 +42,6 @@ from cardledger.streaming.sink import (
     start_stream,
 )
 
-BATCHES = "batches"
-
 
 def _batch_id(batch: DataFrame) -> int | None:
     """The sender's number for a micro-batch, which all its rows carry."""
@@ -55,11 +58,11 @@ def start_batch_merge(
         batch_id, report = run_together(
             table.spark,
             partial(_batch_id, batch),
-            partial(insert_new, change, batch, BATCH_ORDER, BATCHES),
+            partial(insert_new, change, batch, BATCHES),
         )
         return {"batch_id": batch_id, **asdict(report)}
 
-    return start_stream(screen(from_fields(rows)), table, write, "batch-merge", settings)
+    return start_stream(BATCHES.screen(rows), table, write, "batch-merge", settings)
 
 
 def start_whole_batches(
@@ -72,10 +75,10 @@ def start_whole_batches(
     """
 
     def write(change: Change, batch: DataFrame) -> dict:
-        with cached(flatten_struct(batch, keep=[*BATCH_ORDER, REASON])) as records:
+        with cached(flatten_struct(batch, keep=[*BATCHES.position, REASON])) as records:
             footprint = id_footprint(records)
             taken = ids_in_reach(known_ids(change), records.select("id"), footprint)
-            firsts = first_per_key(records, ["id"], BATCH_ORDER).where(F.isnull(REASON))
+            firsts = first_per_key(records, ["id"], BATCHES.position).where(F.isnull(REASON))
             free = firsts.join(taken, "id", "left_anti")
             batch_id, sound = run_together(table.spark, partial(_batch_id, records), free.count)
             count = footprint.rows
@@ -86,63 +89,89 @@ def start_whole_batches(
             run_together(
                 table.spark,
                 partial(add_rows, change, with_processing_timestamp(records), count),
-                partial(add_ids, change, records.select("id", *BATCH_ORDER), count),
+                partial(add_ids, change, records.select("id", *BATCHES.position), count),
             )
             return entry | {"table_rows": stored_count(change)}
 
-    return start_stream(screen(from_fields(rows)), table, write, "whole-batches", settings)
+    return start_stream(BATCHES.screen(rows), table, write, "whole-batches", settings)
+
+
+def salvage_failed_batches(table: TransactionTable, feed: Feed) -> LoadReport | None:
+    """Load the batches that a stream of ``feed`` set aside, now row by row; None without any.
+
+    Good rows reach the table and the others its quarantine, in the commit that clears the batches.
+    """
+    change = table.begin()
+    parts = change.parts(FAILED_BATCHES)
+    if not parts:
+        return None
+    failed = change.read(FAILED_BATCHES)
+    of_feed = F.isnotnull(feed.position[0])
+    # A replay without saved progress may have set the same rows aside a second time.
+    rows = failed.where(of_feed).dropDuplicates(list(feed.position)).drop("batch_no", "error")
+    report = insert_new(change, rows, feed)
+    if not failed.where(~of_feed).isEmpty():
+        change.append(FAILED_BATCHES, failed.where(~of_feed))
+    change.drop(parts)
+    change.commit(entry=asdict(report))
+    return report
 
 
 def start_sql_append(
-    screened: DataFrame,
+    rows: DataFrame,
     store: Store,
     settings: StreamSettings = SERVICE,
     *,
     target: SqlTable,
-    position: Sequence[str],
+    feed: Feed,
     clock: datetime | None = None,
 ) -> StreamingQuery:
-    """Append a stream of screened records to a SQL table; ``store`` keeps the quarantine and log.
+    """Append a feed's valid rows with new ids to a SQL table; ``store`` keeps quarantine and log.
 
     A batch's verdict is committed before its rows go to the database. When the batch runs again,
     the verdict is thus not taken anew from a table that already has the rows, and the insert adds
     only what is still missing.
     """
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        with admit(rows, position, target.ids()) as verdict:
+    def handle(screened: DataFrame, batch: Batch) -> None:
+        with admit(screened, feed.position, target.ids()) as verdict:
             change = store.begin()
             if not change.has_applied(batch):
-                add_rejects(change, "sql", verdict.rejected)
+                add_rejects(change, feed, verdict.rejected)
                 change.commit(batch, {"batch_no": batch.number, **asdict(verdict.report)})
             if verdict.report.rows_written:
                 target.append(with_calendar(with_processing_timestamp(verdict.accepted, clock)))
 
-    return start_batches(screened, store, handle, "sql-append", settings)
+    return start_batches(feed.screen(rows), store, handle, "sql-append", settings)
 
 
 def batch_write_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge ``batch_rows`` into the filled table, and return the log of what each batch wrote."""
-    table = replay_batches(spark, data_dir).run(start_batch_merge, filled_table(spark, data_dir))
+    replay, table = with_filled_table(replay_batches, spark, data_dir)
+    replay.run(start_batch_merge, table)
     return table.log(f"batch_id bigint, {REPORT_SCHEMA}").drop("version")
 
 
 def failed_batch_isolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each batch of ``batch_rows`` to the filled table whole, and return each one's fate."""
-    table = replay_batches(spark, data_dir).run(start_whole_batches, filled_table(spark, data_dir))
+    replay, table = with_filled_table(replay_batches, spark, data_dir)
+    replay.run(start_whole_batches, table)
     return table.log(
         "batch_id bigint, status string, row_count bigint, offending_rows bigint, table_rows bigint"
     ).drop("version")
 
 
+def failed_batch_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write ``batch_rows`` in whole batches, then recover the good rows of those that failed."""
+    replay, table = with_filled_table(replay_batches, spark, data_dir)
+    before = replay.run(start_whole_batches, table).snapshot().version
+    salvage_failed_batches(table, BATCHES)
+    return table.written_since(before).select(*FIELDS)
+
+
 def sql_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append ``batch_rows`` batch by batch to a new SQL table, and read the table back."""
     target = SqlTable.from_settings(spark)
     target.create()
-
-    def job(rows: DataFrame, store: Store, settings: StreamSettings) -> StreamingQuery:
-        screened = screen(from_fields(rows))
-        return start_sql_append(screened, store, settings, target=target, position=BATCH_ORDER)
-
-    replay_batches(spark, data_dir).run(job)
+    replay_batches(spark, data_dir).run(partial(start_sql_append, target=target, feed=BATCHES))
     return target.read().drop("processing_timestamp")

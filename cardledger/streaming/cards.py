@@ -13,10 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardledger.functions.clock import DAY, MINUTE, day_number, floor_time, seconds, seconds_between
 from cardledger.functions.money import total
-from cardledger.operators.constraints import storable
+from cardledger.operators.feeds import BATCHES
 from cardledger.operators.footprint import Footprint
 from cardledger.operators.keyed import is_small, join_per_key, narrow_to_keys
-from cardledger.operators.records import from_fields
 from cardledger.session import cached, run_together, scratch_folder
 from cardledger.sources.datasets import load_history
 from cardledger.sources.store import Change, Layout, Store
@@ -144,7 +143,7 @@ def start_history_alerts(
         alerts = checked.select("row_no", "id", "card_id", *flags).where(" OR ".join(tests))
         change.append(HISTORY_ALERTS, alerts)
 
-    uses = storable(from_fields(rows), "row_no").where(F.isnotnull("card_id"))
+    uses = BATCHES.storable(rows).where(F.isnotnull("card_id"))
     uses = uses.select("row_no", "id", "card_id", "merchant_state", "amount")
     return start_stream(uses, store, write, HISTORY_ALERTS, settings)
 

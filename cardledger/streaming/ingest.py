@@ -10,21 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardledger.functions.money import total
-from cardledger.operators.constraints import screen
-from cardledger.operators.records import from_messages
+from cardledger.operators.feeds import EXPORT, MESSAGES, Feed
 from cardledger.plans.loading import export_as_csv, publish_export
 from cardledger.schema import REASON, TABLE_COLUMNS
 from cardledger.session import scratch_folder
 from cardledger.sources.csv_files import read_export
-from cardledger.sources.datasets import empty_table, filled_table
+from cardledger.sources.datasets import empty_table
 from cardledger.sources.store import Change
 from cardledger.sources.table import CHUNK, TransactionTable, insert_new, known_ids
-from cardledger.sources.topic import ARRIVAL_ORDER, MESSAGE_SCHEMA, FolderTopic, open_topic
-from cardledger.streaming.replay import replay_topic
+from cardledger.sources.topic import MESSAGE_SCHEMA, FolderTopic, open_topic
+from cardledger.streaming.replay import replay_topic, with_filled_table
 from cardledger.streaming.sink import DRAIN, SERVICE, WITHOUT_PAUSE, StreamSettings, start_stream
 
-MESSAGES = "messages"
-
 
 def start_ingest(
     messages: DataFrame,
@@ -39,9 +36,9 @@ def start_ingest(
     """
 
     def write(change: Change, batch: DataFrame) -> dict:
-        return asdict(insert_new(change, batch, ARRIVAL_ORDER, MESSAGES, clock))
+        return asdict(insert_new(change, batch, MESSAGES, clock))
 
-    return start_stream(screen(from_messages(messages)), table, write, "ingest", settings)
+    return start_stream(MESSAGES.screen(messages), table, write, "ingest", settings)
 
 
 def dead_letters(table: TransactionTable) -> DataFrame:
@@ -66,6 +63,7 @@ def load_export_through_topic(
     topic_address: str,
     table_root: str,
     order_column: str | None = None,
+    feed: Feed = EXPORT,
 ) -> TransactionTable:
     """The whole flow from a clean start: create the table, publish the export, consume the topic.
 
@@ -77,7 +75,7 @@ def load_export_through_topic(
         raise FileExistsError(f"the topic {topic_address} already holds messages")
     export = read_export(spark, csv_path, order_column)
     table = TransactionTable.create(spark, table_root)
-    publish_export(export, topic, table.folder.path("unreadable"))
+    publish_export(export, topic, table.folder.path("unreadable"), feed)
     start_ingest(topic.subscribe(), table, DRAIN).awaitTermination()
     return table
 
@@ -127,7 +125,7 @@ def topic_replay_into_filled_table(spark: SparkSession, data_dir: str) -> DataFr
 
     Returns each chunk's size and total, and how many of its rows the topic added.
     """
-    table, replay = filled_table(spark, data_dir), replay_topic(spark, data_dir, slices=1)
+    replay, table = with_filled_table(replay_topic, spark, data_dir, slices=1)
     history = table.read().groupBy(CHUNK).agg(F.count("*").alias("history_count"))
     replay.release()
     for _ in range(2):
@@ -144,7 +142,7 @@ def topic_replay_into_filled_table(spark: SparkSession, data_dir: str) -> DataFr
 
 def dead_letter_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream ``topic_messages`` into the filled table, and list those that it could not take."""
-    table = filled_table(spark, data_dir)
-    replay_topic(spark, data_dir, slices=2).run(start_ingest, table)
+    replay, table = with_filled_table(replay_topic, spark, data_dir, slices=2)
+    replay.run(start_ingest, table)
     size = F.length("value").cast("bigint").alias("payload_bytes")
     return dead_letters(table).select("partition_no", "offset_no", REASON, size)

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardledger.functions.money import total
 from cardledger.operators.admission import DUPLICATE
-from cardledger.operators.constraints import screen
+from cardledger.operators.feeds import FILES, Feed
 from cardledger.operators.ordered import time_slices
-from cardledger.operators.records import UNREADABLE_REASONS, from_cells
+from cardledger.operators.records import UNREADABLE_REASONS
 from cardledger.schema import REASON
 from cardledger.session import parallelism, run_together
 from cardledger.sources.csv_files import scan_files, watch_folder
@@ -22,7 +22,7 @@ from cardledger.sources.table import TransactionTable, insert_new, known_ids
 from cardledger.streaming.replay import Replay
 from cardledger.streaming.sink import SERVICE, WITHOUT_PAUSE, StreamSettings, start_stream
 
-FILES = "files"
+LOADED_FILES = "loaded_files"
 
 
 def start_folder_ingest(
@@ -30,6 +30,7 @@ def start_folder_ingest(
     table: TransactionTable,
     settings: StreamSettings = SERVICE,
     identity: Mapping[str, Column] | None = None,
+    feed: Feed = FILES,
 ) -> StreamingQuery:
     """Load each file that ``watch_folder`` reports, once, by its own header.
 
@@ -45,11 +46,10 @@ def start_folder_ingest(
             return None
         records = scan_files(table.spark, locations).withColumns(identity)
         loaded = files.withColumns(identity)
-        position = ("landed_at", "file_id", "record_no")
         report, _ = run_together(
             table.spark,
-            partial(insert_new, change, screen(from_cells(records)), position, FILES),
-            partial(change.append, FILES, loaded, Layout(["file_id"]), len(locations)),
+            partial(insert_new, change, feed.screen(records), feed),
+            partial(change.append, LOADED_FILES, loaded, Layout(["file_id"]), len(locations)),
         )
         return {"files": len(locations), **asdict(report)}
 
@@ -64,7 +64,7 @@ def file_accounts(table: TransactionTable, file_id_type: str = "string") -> Data
     fates = (
         stored.select("file_id", F.lit("stored").alias(REASON), "amount")
         .unionByName(refused, allowMissingColumns=True)
-        .unionByName(snapshot.read(FILES, file_schema), allowMissingColumns=True)
+        .unionByName(snapshot.read(LOADED_FILES, file_schema), allowMissingColumns=True)
     )
     fate = F.col(REASON)
     return fates.groupBy("file_id").agg(

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardledger.functions.clock import DAY, HOUR, chunk_start, floor_time, seconds, wall_clock
-from cardledger.operators.constraints import screen
-from cardledger.operators.records import CORRUPT, from_messages
-from cardledger.plans.estimates import distinct_sketch
+from cardledger.functions.sketches import distinct_sketch
+from cardledger.operators.feeds import MESSAGES
+from cardledger.operators.records import CORRUPT
 from cardledger.schema import REASON
 from cardledger.sources.store import Change, Store
 from cardledger.sources.upserts import UpsertTable
@@ -46,7 +46,7 @@ def start_feed_health(
     kinds = ("empty", "corrupt", "unstorable", "good")
     count = F.col("message_count")
     hours = (
-        screen(from_messages(messages))
+        MESSAGES.screen(messages)
         .select(floor_time(F.col("appended_at"), HOUR).alias("hour_start"), kind.alias("kind"))
         .groupBy("hour_start")
         .agg(

@@ -2,6 +2,7 @@
 
 from collections import deque
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cardledger.operators.ordered import time_slices
-from cardledger.session import scratch_folder
-from cardledger.sources.datasets import load_dataset, load_history
+from cardledger.session import run_together, scratch_folder
+from cardledger.sources.datasets import filled_table, load_dataset, load_history, load_messages
 from cardledger.sources.folder import Folder
 from cardledger.sources.store import Store
+from cardledger.sources.table import TransactionTable
 from cardledger.streaming.sink import WITHOUT_PAUSE, StreamSettings
 
 TIME_SLICES = 3
@@ -54,6 +56,7 @@ class Replay:
         return cls(files.sparkSession, root)
 
     def stream(self) -> DataFrame:
+        """The slices released so far, and then each further one as it is released."""
         reader = self._spark.readStream.schema(self._schema)
         return reader.parquet(self.path, recursiveFileLookup=True)
 
@@ -89,8 +92,8 @@ class Replay:
 
 def replay_topic(spark: SparkSession, data_dir: str, slices: int = TIME_SLICES) -> Replay:
     """``topic_messages``, ready to arrive in their original order."""
-    messages = load_dataset(spark, data_dir, "topic_messages")
-    return Replay.of_rows(messages, time_slices(messages, "appended_at", slices))
+    slice_no = time_slices(load_dataset(spark, data_dir, "topic_messages"), "appended_at", slices)
+    return Replay.of_rows(load_messages(spark, data_dir), slice_no)
 
 
 def replay_batches(spark: SparkSession, data_dir: str) -> Replay:
@@ -106,3 +109,15 @@ def replay_stored(txns: DataFrame, columns: Sequence[str] = ("*",)) -> Replay:
 def replay_history(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
     """``replay_stored`` for the given columns of all stored transactions."""
     return replay_stored(load_history(spark, data_dir), columns)
+
+
+def with_filled_table(
+    replay_of: Callable[..., Replay], spark: SparkSession, data_dir: str, **options: int
+) -> tuple[Replay, TransactionTable]:
+    """Prepare a replay and, at the same time, the filled table that it is going to feed."""
+    replay, table = run_together(
+        spark,
+        partial(replay_of, spark, data_dir, **options),
+        partial(filled_table, spark, data_dir),
+    )
+    return replay, table

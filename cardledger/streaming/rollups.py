@@ -1,6 +1,6 @@
 """Summary tables that follow a stream, count each id once and let late rows revise their period."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,15 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from cardledger.functions.clock import HOUR, day_number, floor_time
 from cardledger.functions.money import total
 from cardledger.operators.admission import id_footprint, ids_in_reach
-from cardledger.operators.constraints import storable
+from cardledger.operators.feeds import BATCHES, MESSAGES, Feed
 from cardledger.operators.footprint import Footprint
 from cardledger.operators.keyed import first_per_key, narrow_to_keys
-from cardledger.operators.records import from_fields, from_messages
 from cardledger.session import cached, run_together, scratch_folder
-from cardledger.sources.datasets import BATCH_ORDER, load_history
+from cardledger.sources.datasets import load_history
 from cardledger.sources.store import Change, Store
 from cardledger.sources.table import add_ids, known_ids
-from cardledger.sources.topic import ARRIVAL_ORDER
 from cardledger.sources.upserts import UpsertTable
 from cardledger.streaming.replay import replay_batches, replay_topic
 from cardledger.streaming.sink import SERVICE, StreamSettings, start_stream
@@ -50,11 +48,7 @@ class Rollup:
         change.commit()
 
     def start(
-        self,
-        records: DataFrame,
-        position: Sequence[str],
-        store: Store,
-        settings: StreamSettings = SERVICE,
+        self, feed: Feed, rows: DataFrame, store: Store, settings: StreamSettings = SERVICE
     ) -> StreamingQuery:
         """Fold each batch's storable records with new ids into the summary rows that they touch.
 
@@ -65,11 +59,11 @@ class Rollup:
         def write(change: Change, batch: DataFrame) -> dict:
             with cached(batch):
                 seen = ids_in_reach(known_ids(change), batch.select("id"), id_footprint(batch))
-                firsts = first_per_key(batch, ["id"], position).drop(*position)
+                firsts = first_per_key(batch, ["id"], feed.position).drop(*feed.position)
                 with cached(firsts.join(seen, "id", "left_anti")) as facts:
                     return {"rows_counted": self._fold_in(change, facts)}
 
-        stream = self._facts(storable(records, *position), "id", *position)
+        stream = self._facts(feed.storable(rows), "id", *feed.position)
         return start_stream(stream, store, write, self._table.name, settings)
 
     def read(self, store: Store) -> DataFrame:
@@ -127,14 +121,14 @@ def start_merchant_days(
     rows: DataFrame, store: Store, settings: StreamSettings = SERVICE
 ) -> StreamingQuery:
     """Keep ``MERCHANT_DAYS`` up to date from micro-batches of typed records."""
-    return MERCHANT_DAYS.start(from_fields(rows), BATCH_ORDER, store, settings)
+    return MERCHANT_DAYS.start(BATCHES, rows, store, settings)
 
 
 def start_state_hours(
     messages: DataFrame, store: Store, settings: StreamSettings = SERVICE
 ) -> StreamingQuery:
     """Keep ``STATE_HOURS`` up to date straight from a topic."""
-    return STATE_HOURS.start(from_messages(messages), ARRIVAL_ORDER, store, settings)
+    return STATE_HOURS.start(MESSAGES, messages, store, settings)
 
 
 def daily_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardledger.operators.admission import REPORT_SCHEMA
 from cardledger.session import scratch_folder
-from cardledger.sources.datasets import empty_table, filled_table
+from cardledger.sources.datasets import empty_table
 from cardledger.streaming.ingest import start_ingest
-from cardledger.streaming.replay import replay_topic
+from cardledger.streaming.replay import replay_topic, with_filled_table
 from cardledger.streaming.sink import SERVICE, WITHOUT_PAUSE
 
 MONTHLY_VOLUME = """
@@ -28,7 +28,7 @@ def supervise(
     start: Callable[[], StreamingQuery],
     keep_running: Callable[[int], bool] = lambda batches: True,
     stop_session: bool = False,
-    poll_seconds: float = 0.1,
+    poll_seconds: float = 0.25,
 ) -> None:
     """Run a stream, log each batch's pace, and leave nothing running behind.
 
@@ -95,7 +95,7 @@ def ad_hoc_sql(spark: SparkSession, data_dir: str, statement: str = MONTHLY_VOLU
     Each run overlaps the writing of the next batch, yet sees exactly one committed version. All
     answers are returned, each with its ``table_version``.
     """
-    table, replay = filled_table(spark, data_dir), replay_topic(spark, data_dir, slices=2)
+    replay, table = with_filled_table(replay_topic, spark, data_dir, slices=2)
     answers = scratch_folder(spark, "answers")
     query = start_ingest(replay.stream(), table, WITHOUT_PAUSE)
     try:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.operators.constraints import check_not_null
+from cardledger.operators.feeds import MESSAGES
 from cardledger.operators.records import from_fields
 from cardledger.schema import REASON
 from cardledger.session import scratch_folder
 from cardledger.sources.datasets import empty_table
 from cardledger.sources.store import Change, Store
 from cardledger.sources.table import CHUNK
-from cardledger.sources.topic import ARRIVAL_ORDER, MESSAGE_SCHEMA, FolderTopic
+from cardledger.sources.topic import MESSAGE_SCHEMA, FolderTopic
 from cardledger.streaming.batches import start_batch_merge
 from cardledger.streaming.ingest import start_ingest
 from cardledger.streaming.replay import Replay, replay_batches, replay_topic
@@ -30,7 +31,7 @@ def _copy_topic(spark: SparkSession, replay: Replay) -> DataFrame:
     messages = FolderTopic(spark, replay.path).subscribe()
     replay.feed(start_appends(messages, store, "messages", WITHOUT_PAUSE))
     received = store.snapshot().read("messages", MESSAGE_SCHEMA)
-    return received.select(*ARRIVAL_ORDER, F.md5("value").alias("payload_md5"))
+    return received.select(*MESSAGES.position, F.md5("value").alias("payload_md5"))
 
 
 def followed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
