@@ -1,5 +1,7 @@
 """Exact totals of amounts, and ratios between them."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,10 +29,15 @@ def refund_total() -> Column:
 
 
 def cents(amount: Column) -> Column:
-    """A stored amount as a whole number of cents."""
+    """A stored amount as a whole number of cents, which adds up much faster than a decimal."""
     return (amount * 100).cast("bigint")
 
 
+def total_of_cents(count: Column) -> Column:
+    """Whole cents in the type of totals."""
+    return as_total(count.cast("decimal(20,0)") * Decimal("0.01"))
+
+
 def log_purchase(amount: Column) -> Column:
     """The natural logarithm of a positive amount; null for any other."""
     return F.when(amount > 0, F.log(amount.cast("double")))

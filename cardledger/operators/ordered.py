@@ -13,14 +13,19 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.clock import seconds, wall_clock
 from cardledger.operators.keyed import join_per_key
-from cardledger.session import parallelism
+from cardledger.session import cut_and_measure, parallelism
 
 EVENT_ORDER = ("date", "id")
 
 MIN_SLICE_ROWS_SETTING = "spark.cardledger.minSliceRows"
-MIN_SLICE_ROWS = 50_000
-SLICES_PER_TASK = 4
-SAMPLES_PER_SLICE = 32
+MIN_SLICE_ROWS = 8_000
+# Slices go to tasks by hash, so only many small ones come out even.
+SLICES_PER_TASK = 24
+SAMPLES_PER_SLICE = 8
+# A key with fewer slices than this stays whole.
+MIN_SLICES = 6
+# A row is joined to fewer than 2 ** CUT_BITS of its key's cuts at a time.
+CUT_BITS = 6
 
 _ONLY_KEY = "_only_key"
 
@@ -49,7 +54,7 @@ class Sequences:
         ``latest`` takes its last non-null value among them.
         """
         rows, totals, latest = self._with_keys(rows), totals or {}, latest or {}
-        if self._cuts is None:
+        if not self._most_cuts:
             rows = rows.withColumns(_running(totals, latest, self._keys, self._order))
         else:
             rows = self._look_back_in_slices(rows, totals, latest)
@@ -67,10 +72,10 @@ class Sequences:
         row; the difference of two running totals takes constant time instead.
         """
         rows, latest = self._with_keys(rows), latest or {}
-        if self._cuts is None:
+        if not self._most_cuts:
             return self._trail_in_place(rows, totals, latest).drop(_ONLY_KEY)
-        whole = self._trail_in_place(self._join_cuts(rows, "left_anti"), totals, latest)
-        sliced = self._trail_across_slices(self._join_cuts(rows, "left_semi"), totals, latest)
+        whole = self._trail_in_place(self._join_large(rows, "anti"), totals, latest)
+        sliced = self._trail_across_slices(self._join_large(rows, "semi"), totals, latest)
         return whole.unionByName(sliced).drop(_ONLY_KEY)
 
     def _with_keys(self, rows: DataFrame) -> DataFrame:
@@ -79,39 +84,40 @@ class Sequences:
         # Spark would fold a literal away, and the joins on it would lose their key.
         return rows.withColumn(_ONLY_KEY, F.hash(self._order[0]) % 1)
 
-    def _join_cuts(self, rows: DataFrame, how: str) -> DataFrame:
-        return join_per_key(rows, F.broadcast(self._cuts), self._keys, how)
+    def _join_large(self, rows: DataFrame, how: str) -> DataFrame:
+        large_keys = self._cuts.where("_cut_no = 1").select(*self._keys)
+        return join_per_key(rows, F.broadcast(large_keys), self._keys, how)
 
-    def _find_cuts(self, like: DataFrame) -> tuple[DataFrame | None, int]:
-        """Each large key's cuts. The sample and the cuts grow with the cluster, not the data."""
+    def _find_cuts(self, like: DataFrame) -> tuple[DataFrame | None, int | None]:
+        """Each large key's cuts, numbered from 1, and the highest of those numbers.
+
+        The sample and the cuts grow with the cluster, not the data, so the cuts can be broadcast.
+        """
         spark, row_count = like.sparkSession, like.count()
         slice_rows = max(
             int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
             row_count // (SLICES_PER_TASK * parallelism(spark)),
         )
-        if row_count <= slice_rows:
-            return None, 0
+        if row_count < MIN_SLICES * slice_rows:
+            return None, None
         per_slice = min(SAMPLES_PER_SLICE, slice_rows)
-        nth = F.row_number().over(Window.partitionBy(*self._keys).orderBy(*self._order))
+        of_key = Window.partitionBy(*self._keys)
         cuts = (
-            like.select(*self._keys, *self._order)
+            like.select(*self._keys, F.struct(*self._order).alias("_cut"))
             .sample(per_slice / slice_rows, seed=0)
-            .withColumn("_nth", nth)
-            .where(F.col("_nth") % per_slice == 0)
-            .groupBy(*self._keys)
-            .agg(F.sort_array(F.collect_list(F.struct(*self._order))).alias("_cuts"))
+            .withColumn("_nth", F.row_number().over(of_key.orderBy("_cut")))
+            .withColumn("_samples", F.count("*").over(of_key))
+            .where(f"_nth % {per_slice} = 0 AND _samples >= {MIN_SLICES * per_slice}")
+            .select(*self._keys, "_cut", F.expr(f"_nth div {per_slice}").alias("_cut_no"))
         )
-        frozen = cuts.toArrow()
-        if frozen.num_rows == 0:
-            return None, 0
-        return spark.createDataFrame(frozen, cuts.schema), max(map(len, frozen["_cuts"]))
+        return cut_and_measure(cuts, F.max("_cut_no"))
 
     def _look_back_in_slices(
         self, rows: DataFrame, totals: Measures, latest: Measures
     ) -> DataFrame:
         sliced, slice_keys = self._with_slice(rows), [*self._keys, "_slice"]
         within_slice = sliced.withColumns(_running(totals, latest, slice_keys, self._order))
-        starts = F.broadcast(self._slice_starts(sliced, totals, latest))
+        starts = F.broadcast(self._slice_starts(rows, totals, latest))
         carried = {name: f"_carried_{name}" for name in (*totals, *latest)}
         return (
             join_per_key(within_slice, starts, slice_keys, "left")
@@ -121,21 +127,40 @@ class Sequences:
         )
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice by binary search over its key's cuts; null for uncut keys."""
-        cuts, found, position = F.col("_cuts"), F.col("_slice"), F.struct(*self._order)
-        rows = self._join_cuts(rows, "left").withColumn("_slice", F.when(cuts.isNotNull(), 0))
-        for bit in reversed(range(self._most_cuts.bit_length())):
-            further = found + (1 << bit)
-            passed = F.try_element_at(cuts, further) <= position
-            rows = rows.withColumn("_slice", F.when(passed, further).otherwise(found))
-        return rows.drop("_cuts")
-
-    def _slice_starts(self, sliced: DataFrame, totals: Measures, latest: Measures) -> DataFrame:
+        """Number each row's slice by the cuts of its key that it has passed.
+
+        A key may have many thousands, too many to attach to each of its rows. So the search goes
+        from coarse cuts to fine ones, and each join brings only the few that are still in question.
+        """
+        found, position = F.col("_found"), F.struct(*self._order)
+        rows, bits = rows.withColumn("_slice", F.lit(0)), self._most_cuts.bit_length()
+        for finer_bits in reversed(range(0, bits, CUT_BITS)):
+            cuts = F.broadcast(self._cuts_within_slices(1 << finer_bits))
+            rows = join_per_key(rows, cuts, [*self._keys, "_slice"], "left")
+            rows = rows.withColumn("_found", F.lit(0))
+            for bit in reversed(range(min(CUT_BITS, bits - finer_bits))):
+                further = found + (1 << bit)
+                passed = F.try_element_at("_cuts", further) <= position
+                rows = rows.withColumn("_found", F.when(passed, further).otherwise(found))
+            rows = rows.withColumn("_slice", F.shiftleft("_slice", CUT_BITS) + found)
+            rows = rows.drop("_cuts", "_found")
+        return rows
+
+    def _cuts_within_slices(self, stride: int) -> DataFrame:
+        """Every ``stride``-th cut, gathered under the next coarser ``_slice`` that it divides."""
+        coarser = stride << CUT_BITS
+        return (
+            self._cuts.where(f"_cut_no % {stride} = 0 AND _cut_no % {coarser} != 0")
+            .groupBy(*self._keys, F.expr(f"int(_cut_no div {coarser})").alias("_slice"))
+            .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        )
+
+    def _slice_starts(self, rows: DataFrame, totals: Measures, latest: Measures) -> DataFrame:
         """One row per slice of a large key, with what all its earlier slices add up to."""
         position = F.struct(*self._order)
         summaries = (
-            self._join_cuts(sliced, "left_semi")
-            .groupBy(*self._keys, "_slice")
+            self._with_slice(self._join_large(rows, "semi"))
+            .groupBy("_slice", *self._keys)
             .agg(
                 *(F.sum(value).alias(name) for name, value in totals.items()),
                 *(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions import messages
@@ -13,10 +13,12 @@ from cardledger.functions.text import lower_label
 from cardledger.operators.feeds import EXPORT
 from cardledger.operators.ordered import exact_quantiles, with_previous
 from cardledger.schema import FIELDS
+from cardledger.session import cut_lineage
 from cardledger.sources.datasets import load_dataset, load_export, load_history, load_messages
 
 RECONCILED_FIELDS = ("date", "client_id", "card_id", "amount", "merchant_id")
 CHIP_TRUE_VALUES = ("true", "1", "1.0", "yes", "chip")
+GAP_BLOCK_BITS = 12
 
 
 def reconcile(export: DataFrame, txns: DataFrame) -> DataFrame:
@@ -38,10 +40,19 @@ def reconcile(export: DataFrame, txns: DataFrame) -> DataFrame:
 
 
 def find_id_gaps(txns: DataFrame) -> DataFrame:
-    """The runs of absent ids, with the dates on either side: the times that need a replay."""
-    neighbours = with_previous(txns.select("id", "date"), [], ["id"], ["id", "date"])
+    """The runs of absent ids, with the dates on either side: the times that need a replay.
+
+    Ids are unique, so a block of them is small. Only ids that lack a neighbour within their block
+    go on to be put in one order.
+    """
+    block = Window.partitionBy(F.shiftright("id", GAP_BLOCK_BITS)).orderBy("id")
+    has_lower = (F.col("id") - F.lag("id").over(block)).eqNullSafe(1).alias("has_lower")
+    has_higher = (F.lead("id").over(block) - F.col("id")).eqNullSafe(1).alias("has_higher")
+    marked = txns.select("id", "date", has_lower, has_higher)
+    ends = cut_lineage(marked.where("NOT (has_lower AND has_higher)"))
+    neighbours = with_previous(ends, [], ["id"], ["id", "date"])
     first, last = F.col("previous.id") + 1, F.col("id") - 1
-    return neighbours.where(first < F.col("id")).select(
+    return neighbours.where(~F.col("has_lower") & (first < F.col("id"))).select(
         first.alias("first_missing"),
         last.alias("last_missing"),
         F.try_subtract("id", first).alias("missing_count"),

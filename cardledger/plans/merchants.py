@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions.clock import month_start
-from cardledger.functions.money import as_total, purchase_total, refund_total, share, total
+from cardledger.functions.money import (
+    cents,
+    purchase_total,
+    refund_total,
+    share,
+    total,
+    total_of_cents,
+)
 from cardledger.operators.keyed import first_per_key, top_per_key
 from cardledger.operators.ordered import exact_quantiles
 from cardledger.sources.datasets import load_history
@@ -39,8 +46,9 @@ def rolling_reach(txns: DataFrame, days: int = 7) -> DataFrame:
     """
     visits = (
         txns.dropna(subset="merchant_id")
+        .withColumn("spent", F.coalesce(cents(F.col("amount")), F.lit(0)))
         .groupBy("merchant_id", "client_id", F.col("date").cast("date").alias("visited"))
-        .agg(F.count("*").alias("rows"), total().alias("spent"))
+        .agg(F.count("*").alias("rows"), F.sum("spent").alias("spent"))
     )
     visited, rows, spent = F.col("visited"), F.col("rows"), F.col("spent")
     again = F.lead(visited).over(Window.partitionBy("merchant_id", "client_id").orderBy(visited))
@@ -72,8 +80,8 @@ def rolling_reach(txns: DataFrame, days: int = 7) -> DataFrame:
     return running.where(F.isnotnull("traded")).select(
         "merchant_id",
         "day",
-        as_total("traded").alias("day_amount"),
-        as_total("amount").alias("week_amount"),
+        total_of_cents(F.col("traded")).alias("day_amount"),
+        total_of_cents(F.col("amount")).alias("week_amount"),
         F.col("txns").alias("week_txns"),
         F.col("clients").alias("week_clients"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.functions.clock import DAY, HOUR, seconds, seconds_between
-from cardledger.functions.money import as_total, cents
+from cardledger.functions.money import cents, total_of_cents
 from cardledger.functions.text import place_name
 from cardledger.operators.keyed import first_per_key, join_per_key
 from cardledger.operators.ordered import EVENT_ORDER, Sequences, with_previous
@@ -53,7 +53,7 @@ def recent_card_activity(txns: DataFrame) -> DataFrame:
         totals={
             "count_1h": (F.lit(1), HOUR),
             "count_24h": (F.lit(1), DAY),
-            "amount_24h": (F.col("amount"), DAY),
+            "amount_24h": (cents(F.col("amount")), DAY),
         },
         latest={"last_use": F.col("date")},
     )
@@ -62,7 +62,7 @@ def recent_card_activity(txns: DataFrame) -> DataFrame:
         "card_id",
         "count_1h",
         "count_24h",
-        as_total("amount_24h").alias("amount_24h"),
+        total_of_cents(F.col("amount_24h")).alias("amount_24h"),
         seconds_between(F.col("last_use"), F.col("date")).alias("seconds_since_last"),
     )
 

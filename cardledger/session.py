@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-ROWS_PER_TASK = 100_000
+ROWS_PER_TASK = 40_000
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",

@@ -124,12 +124,19 @@ class Change(Snapshot):
         self._dropped: set[str] = set()
 
     def append(
-        self, name: str, rows: DataFrame, layout: Layout = UNORDERED, row_count: int = 0
+        self, name: str, rows: DataFrame, layout: Layout = UNORDERED, row_count: int | None = None
     ) -> None:
-        """Add rows. With ``sort_by``, about ``row_count`` of them are cut into sorted ranges."""
-        if layout.sort_by:
+        """Add rows, in as many files as they have tasks or as about ``row_count`` of them need.
+
+        A large load is cut into sorted ranges. A small one is spared that shuffle and only sorted
+        within its files, because ``Store.tidy`` will merge it with others.
+        """
+        if row_count is not None:
             tasks = write_tasks(self.store.spark, row_count)
-            rows = rows.repartitionByRange(tasks, *layout.sort_by)
+            if layout.sort_by and row_count > ROWS_PER_FILE:
+                rows = rows.repartitionByRange(tasks, *layout.sort_by)
+            else:
+                rows = rows.coalesce(tasks)
         self.write(name, rows, layout)
 
     def write(

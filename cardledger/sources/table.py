@@ -45,6 +45,7 @@ CHUNKED_SCHEMA = StructType([*TABLE_SCHEMA.fields, StructField(CHUNK, DateType()
 ROW_LAYOUT = Layout(sort_by=(CHUNK, "client_id", "id"), partition_by=CHUNK)
 ID_LAYOUT = Layout(sort_by=("id",))
 
+SMALL_BATCH_ROWS = 250_000
 # About as many tasks as a year has chunks write a small batch, whose late rows reach most of them.
 SMALL_BATCH_TASKS = 64
 # Bloom filters are sized for at most this many merchants in a file.
@@ -76,7 +77,7 @@ def add_rows(change: Change, rows: DataFrame, row_count: int, name: str = ROWS)
     spark, tasks = change.store.spark, write_tasks(change.store.spark, row_count)
     chunked = rows.select(*STAMPED_FIELDS, chunk_start(F.col("date")).alias(CHUNK))
     writers = min(parallelism(spark), SMALL_BATCH_TASKS)
-    if tasks == 1:
+    if row_count <= SMALL_BATCH_ROWS:
         spread = chunked.repartition(max(1, min(writers, row_count)), CHUNK)
     else:
         spread = chunked.repartitionByRange(max(writers, tasks), *ROW_LAYOUT.sort_by)

@@ -25,7 +25,7 @@ class UpsertTable:
     keys: Sequence[str]
     sort_by: Sequence[str] = ()
 
-    def upsert(self, change: Change, rows: DataFrame, row_count: int = 0) -> None:
+    def upsert(self, change: Change, rows: DataFrame, row_count: int | None = None) -> None:
         """Insert or replace one row per key; a true ``removed`` column deletes its key."""
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))

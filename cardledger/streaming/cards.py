@@ -49,6 +49,8 @@ REFUND_PAIR_SCHEMA = (
     " amount decimal(10,2), gap_seconds bigint"
 )
 
+_BY_DAY = Layout(sort_by=["day_no"])
+
 
 def start_card_status(
     txns: DataFrame, store: Store, settings: StreamSettings = SERVICE
@@ -99,7 +101,7 @@ def start_burst_alerts(
             run_together(
                 store.spark,
                 partial(BURST_ALERTS.upsert, change, alerts),
-                partial(change.append, "card_uses", batch, Layout(["day_no", "date"]), days.rows),
+                partial(change.append, "card_uses", batch, _BY_DAY, days.rows),
             )
 
     return start_stream(uses, store, write, BURST_ALERTS.name, settings)
@@ -166,7 +168,7 @@ def start_refund_pairs(
             run_together(
                 store.spark,
                 partial(change.append, REFUND_PAIRS, _pair_up(batch, partners, within_days)),
-                partial(change.append, "legs", batch, Layout(["day_no", "id"]), days.rows),
+                partial(change.append, "legs", batch, _BY_DAY, days.rows),
             )
 
     return start_stream(legs, store, write, REFUND_PAIRS, settings)

@@ -84,7 +84,7 @@ class Rollup:
             revised = self._merge(so_far.unionByName(facts, allowMissingColumns=True))
             run_together(
                 change.store.spark,
-                partial(table.upsert, change, revised, days.rows),
+                partial(table.upsert, change, revised),
                 partial(add_ids, change, facts.select("id"), days.rows),
             )
         return days.rows

@@ -51,7 +51,7 @@ def start_sessions(
             nearby = SESSIONS.revisions(change, in_reach)
             stored = SESSIONS.current(narrow_to_keys(nearby, spans.select("client_id"), days.rows))
             pieces = stored.unionByName(spans, allowMissingColumns=True)
-            SESSIONS.upsert(change, _merge_pieces(pieces, gap_seconds), days.rows)
+            SESSIONS.upsert(change, _merge_pieces(pieces, gap_seconds))
 
     known = txns.where(F.isnotnull("client_id")).select("client_id", "date", "amount")
     return start_stream(known, store, write, SESSIONS.name, settings)

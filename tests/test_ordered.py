@@ -8,6 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from cardledger.operators import ordered
 from cardledger.operators.ordered import (
     EVENT_ORDER,
     Sequences,
@@ -70,6 +71,12 @@ def test_look_back(events, at_both_sizes):
     assert rows_of(found, "id", "sum", "last") == expected
 
 
+def test_slices_are_found_through_several_levels_of_cuts(events, as_if_large, monkeypatch):
+    monkeypatch.setattr(ordered, "CUT_BITS", 2)
+    found = Sequences(events, ["key"], EVENT_ORDER).look_back(events, {"sum": F.col("value")})
+    assert rows_of(found, "id", "sum") == [(e["id"], summed(earlier_than(e))) for e in EVENTS]
+
+
 def test_trailing_spans_include_their_start(events, at_both_sizes):
     value = F.col("value")
     totals = {"short": (value, 60), "long": (value, 1800)}
@@ -101,7 +108,7 @@ def test_no_task_gets_most_of_a_hot_key(spark, as_if_large):
         numbered = Sequences(rows, ["key"], ["id"]).look_back(rows, {"place": F.lit(1)})
         hot = numbered.withColumn("task", F.spark_partition_id()).where("key = -1 AND place >= 0")
         loads = [load for _, load in hot.groupBy("task").count().collect()]
-    assert max(loads) < sum(loads) / 3
+    assert max(loads) < sum(loads) / 6
 
 
 def test_time_slices_follow_time_and_keep_ties_together(events):

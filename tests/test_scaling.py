@@ -1,5 +1,6 @@
 """What lets the jobs grow: pushed filters, few shuffles, split hot keys, shared checkpoints."""
 
+import re
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -65,8 +66,10 @@ def test_a_filter_does_not_parse_messages_again(spark, small):
 )
 def test_nothing_is_crossed_gathered_or_handed_to_python(spark, small, as_if_large, job):
     plan = plan_of(job(spark, small))
-    for hazard in ("Cartesian", "NestedLoop", "SinglePartition", "collect_", "Python"):
+    for hazard in ("Cartesian", "NestedLoop", "SinglePartition", "Python"):
         assert hazard not in plan
+    # Only the few cuts that divide one slice of a hot key are ever gathered.
+    assert set(re.findall(r"collect_\w+\((\w+)", plan)) <= {"_cut"}
 
 
 def test_a_join_splits_its_hot_key(spark):

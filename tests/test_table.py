@@ -12,6 +12,7 @@ from cardledger.plans import maintenance, reads
 from cardledger.plans.recovery import check_integrity
 from cardledger.schema import STAMPED_FIELDS, TABLE_COLUMNS
 from cardledger.sources import store as store_module
+from cardledger.sources import table as table_module
 from cardledger.sources.store import Change
 from cardledger.sources.table import TransactionTable, add_rows, parts_by_chunk, stored_count
 from tests.support import at, batch_rows, frame, ids_of, messages, payload, rows_of, txn
@@ -86,6 +87,7 @@ def test_entry_points_read_a_table_in_place(spark, filled):
 
 def test_one_client_in_one_chunk_is_spread_over_files(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store_module, "ROWS_PER_FILE", 100)
+    monkeypatch.setattr(table_module, "SMALL_BATCH_ROWS", 100)
     history = frame(spark, "stored_txns", map(txn, range(600)))
     TransactionTable.create(spark, str(tmp_path), history)
     sizes = [pq.read_metadata(file).num_rows for file in tmp_path.glob("rows/*/*/*.parquet")]
@@ -109,6 +111,13 @@ def test_a_load_adds_only_new_ids_and_nothing_the_second_time(spark, filled):
     assert stored_count(filled.snapshot()) == filled.read().count() == 5
 
 
+def test_the_most_extreme_ids_and_dates_are_stored_once(spark, table):
+    rows = [{"id": -(2**63), "date": "0001-01-01"}, {"id": 2**63 - 1, "date": "9999-12-31 23:59"}]
+    assert [table.load(batch(spark, *rows), BATCHES).rows_written for _ in range(2)] == [2, 0]
+    assert rows_of(table.read(), "id", "date") == [(row["id"], at(row["date"])) for row in rows]
+    assert ids_of(table.time_range(at("0001-01-01"), at("2000-01-01"))) == [-(2**63)]
+
+
 def test_a_correction_moves_its_row_to_another_chunk(spark, filled, at_both_sizes):
     resent = batch(
         spark,
