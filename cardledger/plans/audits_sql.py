@@ -56,10 +56,13 @@ WITH cells AS ({_CELLS}), commonest AS (
     FROM cells WHERE cell IS NOT NULL GROUP BY column_name, cell
     QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, cell) = 1
 )
-SELECT column_name, count(*) - count(cell) AS missing_count, count(cell) AS present_count,
-    count(DISTINCT cell) AS distinct_count, max(length(cell))::INT AS max_length,
+SELECT column_name, count(cells.column_name) - count(cell) AS missing_count,
+    count(cell) AS present_count, count(DISTINCT cell) AS distinct_count,
+    max(length(cell))::INT AS max_length,
     min(top_value) AS top_value, coalesce(min(top_count), 0) AS top_count
-FROM cells LEFT JOIN commonest USING (column_name) GROUP BY column_name
+FROM (SELECT unnest({list(FIELDS)}) AS column_name)
+    LEFT JOIN cells USING (column_name) LEFT JOIN commonest USING (column_name)
+GROUP BY column_name
 """
 
 CHIP_LABELS = f"""

@@ -91,7 +91,11 @@ def totals_by_location(txns: DataFrame) -> DataFrame:
         place_name(F.col("merchant_city")).alias("city"),
         "client_id",
         "amount",
+        F.lit(True).alias("is_txn"),
     )
+    # One row that counts for nothing gives even an empty table its grand total.
+    blank = txns.sparkSession.range(1, numPartitions=1).select(F.lit(False).alias("is_txn"))
+    places = places.unionByName(blank, allowMissingColumns=True)
     level = (
         F.when(F.grouping("state") == 1, "all")
         .when(F.grouping("city") == 1, "state")
@@ -99,11 +103,13 @@ def totals_by_location(txns: DataFrame) -> DataFrame:
     )
     levels = places.rollup("state", "city").agg(
         level.alias("level"),
-        F.count("*").alias("txn_count"),
+        F.count_if("is_txn").alias("txn_count"),
         F.count_distinct("client_id").alias("client_count"),
         total().alias("total_amount"),
     )
-    return levels.select("level", "state", "city", "txn_count", "client_count", "total_amount")
+    return levels.where("txn_count > 0 OR level = 'all'").select(
+        "level", "state", "city", "txn_count", "client_count", "total_amount"
+    )
 
 
 def amounts_by_channel(txns: DataFrame, width: int = 10) -> DataFrame:

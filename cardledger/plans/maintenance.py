@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardledger.functions.clock import chunk_label
 from cardledger.functions.money import total
 from cardledger.functions.text import repair_zip
-from cardledger.operators.admission import admit, id_footprint
+from cardledger.operators.admission import admit, id_footprint, ids_in_reach
 from cardledger.operators.constraints import screen
 from cardledger.operators.enrich import with_processing_timestamp
 from cardledger.operators.feeds import BATCHES, Feed
@@ -93,8 +93,9 @@ def corrections_of(feed: Feed) -> Feed:
 def _refuse_archived(snapshot: Snapshot, screened: DataFrame) -> DataFrame:
     if not snapshot.parts(ARCHIVE):
         return screened
-    refusal = F.lit("archived_id").alias("_refusal")
-    archived = snapshot.read(ARCHIVE).select(F.col("id").alias("_id"), refusal)
+    ids = screened.select(f"{RECORD}.id")
+    archived = ids_in_reach(snapshot.read(ARCHIVE), ids, id_footprint(ids))
+    archived = archived.toDF("_id").withColumn("_refusal", F.lit("archived_id"))
     return (
         join_per_key(screened.withColumn("_id", F.col(f"{RECORD}.id")), archived, ["_id"], "left")
         .withColumn(REASON, F.coalesce(REASON, "_refusal"))

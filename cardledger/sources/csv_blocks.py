@@ -1,0 +1,94 @@
+"""The records of CSV files that are too large for one task.
+
+Spark reads such a file as lines, block by block. Usually every line is a record, and then nothing
+is shuffled. Only a file with empty lines, or with cells over several lines, is put in order.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from cardledger.functions.csv_text import ends_in_quotes, without_byte_order_mark, without_return
+from cardledger.operators.keyed import broadcast_if_small, join_per_key
+from cardledger.operators.ordered import Sequences
+from cardledger.session import cut_and_measure, cut_lineage, save_scratch
+
+
+def records_of_lines(text_lines: DataFrame) -> DataFrame:
+    """From ``(path, modified_at, block, line)`` in file order to each ``record_no`` and ``line``.
+
+    The header is record 0.
+    """
+    line = F.col("line")
+    unmarked = without_byte_order_mark(line)
+    lines = save_scratch(
+        text_lines.withColumns(
+            {
+                "nth": F.monotonically_increasing_id(),
+                "opens": ends_in_quotes(unmarked, starts_in_quotes=False),
+                "closes": ~ends_in_quotes(line, starts_in_quotes=True),
+                "empty": line.isin("", "\r", "﻿", "﻿\r"),
+            }
+        ),
+        "csv-lines",
+    )
+    measures = F.struct(F.count("*").alias("count"), F.bool_or("irregular").alias("irregular"))
+    blocks, (block_count, any_irregular) = cut_and_measure(_measure_blocks(lines), measures)
+    numbered = (
+        join_per_key(lines, broadcast_if_small(blocks, block_count), ["path", "block"])
+        .withColumn("line_no", F.col("nth") + F.col("shift"))
+        .withColumn("line", F.when(F.col("line_no") > 0, line).otherwise(unmarked))
+    )
+    columns = ("path", "modified_at", "record_no", without_return(line).alias("line"))
+    records = numbered.where("NOT irregular").withColumnRenamed("line_no", "record_no")
+    if not any_irregular:
+        return records.select(*columns)
+    return records.select(*columns).union(_rebuild(numbered.where("irregular")).select(*columns))
+
+
+def _measure_blocks(lines: DataFrame) -> DataFrame:
+    """Per block, the ``shift`` from ``nth`` to line numbers, and if its file is ``irregular``."""
+    blocks = lines.groupBy("path", "block").agg(
+        F.count("*").alias("lines"),
+        F.max("nth").alias("last"),
+        F.bool_or(F.col("opens") | F.col("empty")).alias("irregular"),
+    )
+    of_file = Window.partitionBy("path")
+    return blocks.select(
+        "path",
+        "block",
+        (F.sum("lines").over(of_file.orderBy("block")) - 1 - F.col("last")).alias("shift"),
+        F.bool_or("irregular").over(of_file).alias("irregular"),
+    )
+
+
+def _rebuild(lines: DataFrame) -> DataFrame:
+    """Join the lines that belong together, skip the empty ones and number what is left."""
+    in_files = Sequences(lines, ["path"], ["line_no"])
+    pieces, count = cut_and_measure(_lines_of_long_records(lines, in_files))
+    marked = lines.join(broadcast_if_small(pieces, count), ["path", "line_no"], "left")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+    joined = marked.where(F.isnotnull("first")).groupBy("path", "modified_at", "first").agg(text)
+    single = marked.where(F.isnull("first") & (without_return(F.col("line")) != ""))
+    records = single.select("path", "modified_at", "line_no", "line").union(joined)
+    return save_scratch(in_files.look_back(records, {"record_no": F.lit(1)}), "csv-records")
+
+
+def _lines_of_long_records(lines: DataFrame, in_files: Sequences) -> DataFrame:
+    """Each ``line_no`` of a record over several lines, with that record's ``first`` line.
+
+    A line that can only open a quoted cell, or only close one, settles whether the next starts in
+    quotes. A line that can do either reverses it. So only the reversals since the last line of the
+    first kind need counting.
+    """
+    opens, closes, reversals = F.col("opens"), F.col("closes"), F.col("reversals")
+    quoted = lines.where(opens | closes).select("path", "line_no", opens, closes)
+    quoted = cut_lineage(in_files.look_back(quoted, {"reversals": (opens & closes).cast("int")}))
+    settled = F.when(opens != closes, opens.cast("int") - reversals)
+    in_quotes = (F.coalesce("settled", F.lit(0)) + reversals) % 2 == 1
+    ends = cut_lineage(
+        in_files.look_back(quoted, latest={"settled": settled})
+        .where(F.when(in_quotes, closes).otherwise(opens))
+        .select("path", "line_no", in_quotes.alias("is_last"))
+    )
+    spans = in_files.look_back(ends, latest={"first": F.col("line_no")}).where("is_last")
+    return spans.select("path", "first", F.explode(F.sequence("first", "line_no")).alias("line_no"))

@@ -13,17 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardledger.functions.cells import present
-from cardledger.operators.keyed import join_per_key
-from cardledger.operators.ordered import Sequences
+from cardledger.functions.csv_text import (
+    places_in_header,
+    split_cells,
+    split_records,
+    without_return,
+)
+from cardledger.operators.keyed import broadcast_if_small, join_per_key
 from cardledger.operators.records import computed_once
 from cardledger.schema import FIELDS
-from cardledger.session import cut_lineage, tune
+from cardledger.session import cut_and_measure, tune
+from cardledger.sources.csv_blocks import records_of_lines
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 RECORDS_PER_PART = 100_000
 
-_CELL = r'(?:"(?:[^"]++|"")*+"?)?+[^,\n]*+'
-_RECORD = rf"(?!\r?(?:\n|\z)){_CELL}(?:,{_CELL})*+"
 _RECORD_NO_BITS = 40
 
 
@@ -49,14 +53,14 @@ def scan_files(
     parallel blocks, so a single export may be of any size.
     """
     tune(spark)
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    literal_paths = [_without_wildcards(path) for path in paths]
     large = F.col("_metadata.file_size") > whole_file_bytes
     texts = spark.read.text(literal_paths, wholetext=True, recursiveFileLookup=True)
     small = texts.where(~large).select(*_file_identity(), F.col("value").alias("content"))
     records = _records_of_texts(small, columns)
     lines = spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True).where(large)
     if not lines.isEmpty():
-        records = records.unionByName(_records_of_lines(lines, columns))
+        records = records.unionByName(_records_of_blocks(lines, columns))
     return _pick_cells(records, columns)
 
 
@@ -74,6 +78,7 @@ def read_export(spark: SparkSession, path: str, order_column: str | None = None)
     rows = scan_files(spark, [path])
     file_no = F.row_number().over(Window.orderBy("path")).cast("bigint") - 1
     files = _listing(spark.read, path).select("path", file_no.alias("_file_no"))
+    files = broadcast_if_small(*cut_and_measure(files))
     row_no = F.shiftleft("_file_no", _RECORD_NO_BITS) + F.col("record_no")
     return join_per_key(rows, files, ["path"]).withColumn("row_no", row_no).drop("_file_no")
 
@@ -102,6 +107,10 @@ def write_export(rows: DataFrame, path: str) -> None:
     )
 
 
+def _without_wildcards(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _file_identity() -> list[Column]:
     return [
         F.col("_metadata.file_path").alias("path"),
@@ -111,95 +120,47 @@ def _file_identity() -> list[Column]:
 
 def _listing(reader, path: str) -> DataFrame:
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = reader.load(path, "binaryFile", schema, recursiveFileLookup=True, maxFileAge="36500d")
+    # A file keeps its old modification time when it is moved in, so none counts as too old.
+    reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
+    files = reader.load(_without_wildcards(path), "binaryFile", schema)
     return files.select(F.col("path").alias("location"), *_file_identity())
 
 
-def _without_byte_order_mark(text: Column) -> Column:
-    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
-
-
-def _without_return(line: Column) -> Column:
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-
-
-def _cells(line: Column) -> Column:
-    cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_CELL})"), 1)
-    return F.when(line.contains('"'), F.transform(cells, _unquoted)).otherwise(F.split(line, ","))
-
-
-def _unquoted(cell: Column) -> Column:
-    inner = F.regexp_replace(cell, r'^"((?:[^"]++|"")*+)"?', "$1")
-    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
-
-
 def _with_layout(files: DataFrame, header_line: Column, columns: Sequence[str]) -> DataFrame:
     """Add each file's ``_width`` and the ``_places`` of the wanted columns, -1 for absent ones."""
     header = F.col("_header")
-    places = F.array(*((F.array_position(header, name) - 1).cast("int") for name in columns))
-    files = files.withColumn("_header", _cells(header_line))
+    places = places_in_header(header, columns)
+    files = files.withColumn("_header", split_cells(header_line))
     return files.withColumns({"_width": F.size(header), "_places": places}).drop("_header")
 
 
 def _records_of_texts(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    lines = F.regexp_extract_all(_without_byte_order_mark(F.col("content")), F.lit(_RECORD), 0)
+    lines = split_records(F.col("content"))
     split = computed_once(files.withColumn("_lines", lines).drop("content"), "_lines")
-    laid_out = _with_layout(split, _without_return(F.get("_lines", 0)), columns)
+    laid_out = _with_layout(split, without_return(F.get("_lines", 0)), columns)
     return (
         laid_out.select("*", F.posexplode("_lines").alias("record_no", "line"))
         .where(F.col("record_no") > 0)
         .withColumn("record_no", F.col("record_no").cast("bigint"))
-        .withColumn("line", _without_return(F.col("line")))
+        .withColumn("line", without_return(F.col("line")))
         .drop("_lines")
     )
 
 
-def _records_of_lines(text_lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rebuild the records of large files from lines that were read in parallel.
-
-    In well-quoted CSV, a record over several lines begins and ends with a line that has an odd
-    number of quotes. So a running count of such lines tells which record a line belongs to.
-    """
-    place = ["_block", "_nth"]
-    lines = cut_lineage(
-        text_lines.select(
-            *_file_identity(),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_nth"),
-            F.col("value").alias("line"),
-            (F.regexp_count("value", F.lit('"')) % 2).alias("_odd"),
-        )
-    )
-    in_files = Sequences(lines, ["path"], place)
-    counted = in_files.look_back(lines, {"_edges": F.col("_odd"), "_above": F.lit(1)})
-    first_line = F.when(F.col("_above") == 0, _without_byte_order_mark(F.col("line")))
-    counted = counted.withColumn("line", F.coalesce(first_line, "line"))
-
-    partial = (F.col("_odd") == 1) | (F.col("_edges") % 2 == 1)
-    pieces = F.sort_array(F.collect_list(F.struct(*place, "line")))
-    joined = (
-        counted.where(partial)
-        .groupBy("path", "modified_at", F.shiftright("_edges", 1))
-        .agg(
-            *(pieces[0][name].alias(name) for name in place),
-            F.array_join(pieces["line"], "\n").alias("line"),
-        )
-    )
-    kept = ("path", "modified_at", *place, _without_return(F.col("line")).alias("line"))
-    records = counted.where(~partial).select(*kept).union(joined.select(*kept))
-    records = cut_lineage(records.where(F.col("line") != ""))
-
-    headers = records.groupBy("path").agg(F.min_by("line", F.struct(*place)).alias("line"))
+def _records_of_blocks(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    block = F.col("_metadata.file_block_start").alias("block")
+    records = records_of_lines(lines.select(*_file_identity(), block, F.col("value").alias("line")))
+    headers = records.where(F.col("record_no") == 0).select("path", "line")
     layouts = _with_layout(headers, F.col("line"), columns).drop("line")
-    numbered = in_files.look_back(records, {"record_no": F.lit(1)}).drop(*place)
-    return join_per_key(numbered.where(F.col("record_no") > 0), layouts, ["path"])
+    layouts = broadcast_if_small(*cut_and_measure(layouts))
+    return join_per_key(records.where(F.col("record_no") > 0), layouts, ["path"])
 
 
 def _pick_cells(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     places = F.col("_places")
     picked = {name: present(F.get("_cells", places[i])) for i, name in enumerate(columns)}
     return (
-        computed_once(records.withColumn("_cells", _cells(F.col("line"))), "_cells")
+        computed_once(records.withColumn("_cells", split_cells(F.col("line"))), "_cells")
         .withColumns(picked | {"extra_cells": F.size("_cells") > F.col("_width")})
         .drop("_cells", "_places", "_width")
     )

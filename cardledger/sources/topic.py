@@ -77,7 +77,10 @@ class KafkaTopic:
         return {**defaults, **self._connection, "subscribe": self._name, **limit}
 
     def publish(self, messages: DataFrame) -> None:
-        """Deliver each ``value``; returns once the brokers have acknowledged all of them."""
+        """Deliver each ``value``; returns once the brokers have acknowledged all of them.
+
+        Tasks send side by side and may be retried, so messages can change order or arrive twice.
+        """
         messages.select("value").write.format("kafka").options(**self.write_options()).save()
 
     def read(self) -> DataFrame:

@@ -103,9 +103,8 @@ def salvage_failed_batches(table: TransactionTable, feed: Feed) -> LoadReport |
     """
     change = table.begin()
     parts = change.parts(FAILED_BATCHES)
-    if not parts:
+    if not parts or feed.position[0] not in (failed := change.read(FAILED_BATCHES)).columns:
         return None
-    failed = change.read(FAILED_BATCHES)
     of_feed = F.isnotnull(feed.position[0])
     # A replay without saved progress may have set the same rows aside a second time.
     rows = failed.where(of_feed).dropDuplicates(list(feed.position)).drop("batch_no", "error")

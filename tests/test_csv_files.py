@@ -15,7 +15,7 @@ from cardledger.sources.csv_files import (
     scan_texts,
     write_export,
 )
-from tests.support import frame, in_order, rows_of, settings
+from tests.support import frame, in_order, plan_of, rows_of, settings
 
 COLUMNS = ("id", "zip")
 CELLS = ("7", " 7 ", "", "NA", "a,b", 'say "hi"', '"', "two\nlines", "\r\n\r\n", "é😀", "\\", "#")
@@ -30,7 +30,16 @@ def random_file(seed: int) -> str:
     return "\ufeff" * (seed % 2) + text.getvalue()
 
 
-FILES = ["", "id,zip", "\n\r\nzip\n\n1", "id,zip\n,\n", *map(random_file, range(4))]
+FILES = [
+    "",
+    "id,zip",
+    "\n\r\nzip\n\n1",
+    "id,zip\n,\n",
+    "﻿zip,id\r\n" + "".join(f'"{number}, north",{number}\r\n' for number in range(90)),
+    # Quotes that do not start a cell are ordinary text, and must not join lines.
+    'id,zip\n1,5" disk\n2,"a\nb"\n3",x\n4,"\n"\n5"x,"\n\n",\n6,y"\n7,z\n',
+    *map(random_file, range(4)),
+]
 
 
 def expected_records() -> list[tuple]:
@@ -62,10 +71,20 @@ def test_files_are_read_by_their_own_headers(spark, tmp_path, whole_file_bytes):
         assert rows_of(found) == expected_records()
 
 
+def test_a_large_file_with_one_record_per_line_is_not_shuffled(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id\n" + "".join(f'"{n}"\n' for n in range(1, 300)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 400}):
+        scanned = scan_files(spark, [str(tmp_path)], COLUMNS, whole_file_bytes=0)
+    assert rows_of(scanned, "record_no", "id") == [(n, str(n)) for n in range(1, 300)]
+    assert "partitioning" not in plan_of(scanned)
+
+
 def test_an_export_is_numbered_by_file_name_and_position(spark, tmp_path):
-    (tmp_path / "b.csv").write_text("zip,id\n9,3\n")
-    (tmp_path / "a.csv").write_text("id\n2\n1\n")
-    numbered = rows_of(read_export(spark, str(tmp_path)), "row_no", "id")
+    folder = tmp_path / "export [1]"
+    folder.mkdir()
+    (folder / "b.csv").write_text("zip,id\n9,3\n")
+    (folder / "a.csv").write_text("id\n2\n1\n")
+    numbered = rows_of(read_export(spark, str(folder)), "row_no", "id")
     assert [txn_id for _, txn_id in numbered] == ["2", "1", "3"]
 
 

@@ -215,6 +215,21 @@ def test_on_the_sample(spark, sample_data, job):
     assert_matches_sql(job(spark, folder), folder, STATEMENTS[job])
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        audits.export_column_profile,
+        dashboards.hourly_volume_series,
+        dashboards.location_rollup,
+        ingest.csv_to_table_end_to_end,
+        networks.linked_client_groups,
+    ],
+)
+def test_on_empty_tables(spark, data_folder, job):
+    folder = data_folder(stored_txns=[], export_rows=[])
+    assert_matches_sql(job(spark, folder), folder, STATEMENTS[job])
+
+
 @pytest.mark.parametrize("job", SENSITIVE_TO_SKEW)
 def test_with_hot_keys_as_if_large(spark, skewed, as_if_large, job):
     assert_matches_sql(job(spark, skewed), skewed, STATEMENTS[job])
