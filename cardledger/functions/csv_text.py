@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"?)?+[^,\n]*+'
-_RECORD = rf"(?!\r?(?:\n|\z)){_CELL}(?:,{_CELL})*+"
+# Only quotes matter to where a record ends, so the text between them is passed in one stride.
+_RECORD = rf'(?!\r?(?:\n|\z))(?:[^"\n]++|(?<![^,\n])"{_QUOTED_TEXT}"?|")++'
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -30,13 +31,13 @@ def split_records(text: Column) -> Column:
 
 
 def split_cells(record: Column) -> Column:
-    """The texts of a record's cells."""
+    """A record's cells, still in their quotes."""
     cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    with_quotes = F.when(record.contains('"'), F.transform(cells, _unquoted))
-    return with_quotes.otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), cells).otherwise(F.split(record, ","))
 
 
-def _unquoted(cell: Column) -> Column:
+def unquoted(cell: Column) -> Column:
+    """The text of a cell."""
     inner = F.regexp_replace(cell, rf'^"({_QUOTED_TEXT})"?', "$1")
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 

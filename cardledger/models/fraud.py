@@ -22,7 +22,7 @@ from cardledger.functions.money import log_purchase
 from cardledger.functions.text import is_online, place_name
 from cardledger.operators.labels import settled_labels
 from cardledger.operators.ordered import EVENT_ORDER, Sequences
-from cardledger.session import cached, run_together, save_scratch, scratch_folder
+from cardledger.session import cached, run_together, save_scratch, scratch_folder, task_count
 from cardledger.sources.datasets import load_dataset, load_history
 from cardledger.sources.folder import Folder
 from cardledger.sources.store import Store
@@ -65,11 +65,12 @@ class FraudModel:
             F.col("is_fraud").cast("double").alias("label"),
         )
         with cached(labelled):
-            if not labelled.count():
+            count = labelled.count()
+            if not count:
                 _log.warning("no training transaction has a label, so all scores will be equal")
                 return cls(0.0, dict.fromkeys(names, 0.0))
             learner = LogisticRegression(family="binomial", regParam=REGULARISATION, tol=1e-4)
-            fitted = learner.fit(labelled)
+            fitted = learner.fit(labelled.coalesce(task_count(labelled.sparkSession, count)))
         weights = fitted.coefficients.toArray().tolist()
         return cls(fitted.intercept, dict(zip(names, weights, strict=True)))
 
@@ -99,18 +100,18 @@ def behaviour_features(txns: DataFrame) -> DataFrame:
 
     Only earlier transactions are consulted, so a score could have been given at the time.
     """
-    state, size = place_name(F.col("merchant_state")).alias("state"), _log_size().alias("size")
-    uses = txns.select("id", "date", "card_id", "amount", "use_chip", "merchant_city", state)
-    purchases = txns.select("id", "date", "client_id", size).dropna()
+    size = F.when(F.isnotnull("client_id"), _log_size())
+    uses = txns.withColumns({"state": place_name(F.col("merchant_state")), "size": size})
     cards, clients = run_together(
         txns.sparkSession,
         partial(Sequences, uses, ["card_id"], EVENT_ORDER),
-        partial(Sequences, purchases, ["client_id"], EVENT_ORDER),
+        partial(Sequences, uses, ["client_id"], EVENT_ORDER),
     )
     use = F.when(F.isnotnull("card_id"), F.struct("date", "state"))
-    by_card = cards.look_back(uses, latest={"previous": use})
-    by_client = clients.look_back(purchases, {"count": F.lit(1), "sum": F.col("size")})
-    excess = by_client.select("id", (F.col("size") - F.try_divide("sum", "count")).alias("excess"))
+    purchases = {"count": F.isnotnull("size").cast("int"), "sum": F.col("size")}
+    by_client = clients.look_back(uses, purchases)
+    by_client = by_client.withColumn("excess", F.col("size") - F.try_divide("sum", "count"))
+    informed = cards.look_back(by_client, latest={"previous": use}, source=uses)
 
     pause = seconds_between(F.col("previous.date"), F.col("date"))
     earlier = _as_features(
@@ -119,7 +120,7 @@ def behaviour_features(txns: DataFrame) -> DataFrame:
         state_hop=(pause < HOUR) & (F.col("state") != F.col("previous.state")),
         above_own_level=F.col("excess"),
     )
-    return by_card.join(excess, "id", "left").select("id", "date", *_own_features(), *earlier)
+    return informed.select("id", "date", *_own_features(), *earlier)
 
 
 def _own_features() -> list[Column]:

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from cardledger.schema import AMOUNT_TYPE, FIELDS, REASON, RECORD, REQUIRED_FIELDS, TEXT_LIMITS
 
+# The least magnitude that rounds to more digits than a stored amount has.
+_LEAST_OVERFLOW = 99_999_999.995
+
 
 def _field(name: str) -> Column:
     return F.col(f"{RECORD}.{name}")
@@ -27,7 +30,7 @@ def null_violations() -> list[Column]:
 
 def bound_violations() -> list[Column]:
     """For each size limit, the rule's name if the record exceeds the limit, else null."""
-    overflow = _field("amount").isNotNull() & _stored_value("amount").isNull()
+    overflow = F.abs(_field("amount")) >= _LEAST_OVERFLOW
     too_long = [F.when(~_fits(name), f"too_long_{name}") for name in TEXT_LIMITS]
     return [*too_long, F.when(overflow, "amount_overflow")]
 

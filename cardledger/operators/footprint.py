@@ -25,16 +25,12 @@ class Footprint:
 
         Values that are scattered over more than ``MAX_BLOCKS`` blocks get one range for all.
         """
-        extent = (
-            F.count("*").alias("rows"),
-            F.count(value).alias("filled"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-        )
+        extent = (F.expr("count(*)"), F.count(value), F.min(value), F.max(value))
+        names = ("rows", "filled", "low", "high")
         per_block = batch.groupBy(F.shiftright(value, block_bits)).agg(*extent)
-        blocks = per_block.orderBy("low").take(MAX_BLOCKS + 1)
+        blocks = per_block.toDF("block", *names).orderBy("low").take(MAX_BLOCKS + 1)
         if len(blocks) > MAX_BLOCKS:
-            blocks = [batch.agg(*extent).first()]
+            blocks = [batch.agg(*extent).toDF(*names).first()]
         ranges = [(block.low, block.high) for block in blocks if block.low is not None]
         return cls(
             rows=sum(block.rows for block in blocks),

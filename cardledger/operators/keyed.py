@@ -28,7 +28,7 @@ def top_per_key(
     so a key sends at most ``n`` rows per map task, however many it has.
     """
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(rank, position).where(F.col(rank) <= n)
+    return rows.withColumn(rank, position).where(f"`{rank}` <= {int(n)}")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -46,7 +46,7 @@ def join_per_key(
     lose that; null-safe keys are shuffled anew, which costs little for one row per key.
     """
     renamed = {key: f"_fact_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return rows.join(facts.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 

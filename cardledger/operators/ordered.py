@@ -46,18 +46,24 @@ class Sequences:
         self._cuts, self._most_cuts = self._find_cuts(self._with_keys(like))
 
     def look_back(
-        self, rows: DataFrame, totals: Measures | None = None, latest: Measures | None = None
+        self,
+        rows: DataFrame,
+        totals: Measures | None = None,
+        latest: Measures | None = None,
+        source: DataFrame | None = None,
     ) -> DataFrame:
         """Add to each row what came before it in its key, the row itself excluded.
 
         Each of ``totals`` is summed over all earlier rows, 0 if there is nothing to add. Each of
-        ``latest`` takes its last non-null value among them.
+        ``latest`` takes its last non-null value among them. Large keys are read twice, so where
+        ``rows`` only add costly columns to a ``source``, name that for the second read.
         """
         rows, totals, latest = self._with_keys(rows), totals or {}, latest or {}
         if not self._most_cuts:
             rows = rows.withColumns(_running(totals, latest, self._keys, self._order))
         else:
-            rows = self._look_back_in_slices(rows, totals, latest)
+            source = rows if source is None else self._with_keys(source)
+            rows = self._look_back_in_slices(rows, source, totals, latest)
         return rows.drop(_ONLY_KEY)
 
     def trailing(
@@ -113,11 +119,11 @@ class Sequences:
         return cut_and_measure(cuts, F.max("_cut_no"))
 
     def _look_back_in_slices(
-        self, rows: DataFrame, totals: Measures, latest: Measures
+        self, rows: DataFrame, source: DataFrame, totals: Measures, latest: Measures
     ) -> DataFrame:
         sliced, slice_keys = self._with_slice(rows), [*self._keys, "_slice"]
         within_slice = sliced.withColumns(_running(totals, latest, slice_keys, self._order))
-        starts = F.broadcast(self._slice_starts(rows, totals, latest))
+        starts = F.broadcast(self._slice_starts(source, totals, latest))
         carried = {name: f"_carried_{name}" for name in (*totals, *latest)}
         return (
             join_per_key(within_slice, starts, slice_keys, "left")

@@ -33,8 +33,7 @@ class Split(NamedTuple):
 
 def split_by_reason(rows: DataFrame) -> Split:
     """Separate the rows that have a ``reject_reason`` from those that have none."""
-    refused = F.col(REASON).isNotNull()
-    return Split(rows.where(~refused).drop(REASON), rows.where(refused))
+    return Split(rows.where(F.isnull(REASON)).drop(REASON), rows.where(F.isnotnull(REASON)))
 
 
 def computed_once(rows: DataFrame, *names: str) -> DataFrame:

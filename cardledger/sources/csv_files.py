@@ -17,12 +17,13 @@ from cardledger.functions.csv_text import (
     places_in_header,
     split_cells,
     split_records,
+    unquoted,
     without_return,
 )
 from cardledger.operators.keyed import broadcast_if_small, join_per_key
 from cardledger.operators.records import computed_once
 from cardledger.schema import FIELDS
-from cardledger.session import cut_and_measure, tune
+from cardledger.session import cut_and_measure, parallelism, tune
 from cardledger.sources.csv_blocks import records_of_lines
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
@@ -46,21 +47,26 @@ def scan_files(
     paths: Sequence[str],
     columns: Sequence[str] = FIELDS,
     whole_file_bytes: int = WHOLE_FILE_BYTES,
+    sizes: Sequence[int] | None = None,
 ) -> DataFrame:
     """Scan files and folders, adding each record's ``path`` and ``modified_at``.
 
     Files up to ``whole_file_bytes`` are read whole and without a shuffle. Larger ones are read in
-    parallel blocks, so a single export may be of any size.
+    parallel blocks, so a single export may be of any size. Knowing the files' ``sizes`` spares the
+    search for large ones, and lets many tiny ones share a task.
     """
     tune(spark)
     literal_paths = [_without_wildcards(path) for path in paths]
     large = F.col("_metadata.file_size") > whole_file_bytes
     texts = spark.read.text(literal_paths, wholetext=True, recursiveFileLookup=True)
     small = texts.where(~large).select(*_file_identity(), F.col("value").alias("content"))
+    if sizes:
+        small = small.coalesce(max(parallelism(spark), sum(sizes) // WHOLE_FILE_BYTES))
     records = _records_of_texts(small, columns)
-    lines = spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True).where(large)
-    if not lines.isEmpty():
-        records = records.unionByName(_records_of_blocks(lines, columns))
+    if not sizes or max(sizes) > whole_file_bytes:
+        lines = spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True).where(large)
+        if not lines.isEmpty():
+            records = records.unionByName(_records_of_blocks(lines, columns))
     return _pick_cells(records, columns)
 
 
@@ -91,7 +97,7 @@ def check_order_column(spark: SparkSession, path: str, order_column: str) -> Non
 
 
 def watch_folder(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
-    """A stream with one row per file that lands: ``location``, ``path`` and ``modified_at``.
+    """A stream of the files that land: ``location``, ``length``, ``path`` and ``modified_at``.
 
     Files must be moved in complete. Spark does not report those of zero bytes.
     """
@@ -123,23 +129,24 @@ def _listing(reader, path: str) -> DataFrame:
     # A file keeps its old modification time when it is moved in, so none counts as too old.
     reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
     files = reader.load(_without_wildcards(path), "binaryFile", schema)
-    return files.select(F.col("path").alias("location"), *_file_identity())
+    return files.select(F.col("path").alias("location"), "length", *_file_identity())
 
 
 def _with_layout(files: DataFrame, header_line: Column, columns: Sequence[str]) -> DataFrame:
     """Add each file's ``_width`` and the ``_places`` of the wanted columns, -1 for absent ones."""
     header = F.col("_header")
     places = places_in_header(header, columns)
-    files = files.withColumn("_header", split_cells(header_line))
+    files = files.withColumn("_header", F.transform(split_cells(header_line), unquoted))
     return files.withColumns({"_width": F.size(header), "_places": places}).drop("_header")
 
 
 def _records_of_texts(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     lines = split_records(F.col("content"))
-    split = computed_once(files.withColumn("_lines", lines).drop("content"), "_lines")
+    split = files.withColumn("_lines", lines).drop("content")
     laid_out = _with_layout(split, without_return(F.get("_lines", 0)), columns)
     return (
-        laid_out.select("*", F.posexplode("_lines").alias("record_no", "line"))
+        computed_once(laid_out, "_lines", "_width", "_places")
+        .select("*", F.posexplode("_lines").alias("record_no", "line"))
         .where(F.col("record_no") > 0)
         .withColumn("record_no", F.col("record_no").cast("bigint"))
         .withColumn("line", without_return(F.col("line")))
@@ -158,7 +165,7 @@ def _records_of_blocks(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _pick_cells(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     places = F.col("_places")
-    picked = {name: present(F.get("_cells", places[i])) for i, name in enumerate(columns)}
+    picked = {n: present(unquoted(F.get("_cells", places[i]))) for i, n in enumerate(columns)}
     return (
         computed_once(records.withColumn("_cells", split_cells(F.col("line"))), "_cells")
         .withColumns(picked | {"extra_cells": F.size("_cells") > F.col("_width")})

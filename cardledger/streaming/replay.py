@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from cardledger.operators.ordered import time_slices
-from cardledger.session import run_together, scratch_folder
+from cardledger.session import parallelism, run_together, scratch_folder
 from cardledger.sources.datasets import filled_table, load_dataset, load_history, load_messages
 from cardledger.sources.folder import Folder
 from cardledger.sources.store import Store
@@ -19,6 +19,7 @@ from cardledger.sources.table import TransactionTable
 from cardledger.streaming.sink import WITHOUT_PAUSE, StreamSettings
 
 TIME_SLICES = 3
+MIN_ROWS_PER_FILE = 20_000
 
 StreamJob = Callable[[DataFrame, Store, StreamSettings], StreamingQuery]
 
@@ -41,11 +42,14 @@ class Replay:
 
     @classmethod
     def of_rows(cls, rows: DataFrame, slice_no: Column, columns: Sequence[str] = ("*",)) -> Self:
-        """Rows that arrive in ``stream``."""
-        root = scratch_folder(rows.sparkSession, "replay")
+        """Rows that arrive in ``stream``, in files small enough to give every core a share."""
+        spark = rows.sparkSession
+        root = scratch_folder(spark, "replay")
+        per_file = max(MIN_ROWS_PER_FILE, rows.count() // (2 * TIME_SLICES * parallelism(spark)))
         sliced = rows.select(*columns, slice_no.alias("slice"))
-        sliced.write.partitionBy("slice").parquet(f"{root}/waiting")
-        return cls(rows.sparkSession, root, sliced.drop("slice").schema)
+        writer = sliced.write.option("maxRecordsPerFile", per_file)
+        writer.partitionBy("slice").parquet(f"{root}/waiting")
+        return cls(spark, root, sliced.drop("slice").schema)
 
     @classmethod
     def of_files(cls, files: DataFrame, slice_no: Column, name: Column, content: Column) -> Self:

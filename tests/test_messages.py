@@ -55,6 +55,8 @@ def test_layout_of_a_message_does_not_matter(spark):
         json.dumps(fields),
         json.dumps(fields, indent=2, sort_keys=True),
         json.dumps(fields | {"ID": 8, "extra": {"id": 9}}),
+        json.dumps(fields | {"closed": "no", "items": [], "error": "none"}),
+        '{"id": 5, "amount": "NaN", ' + json.dumps(fields)[1:],
         '{"id": "first", ' + json.dumps(fields)[1:],
     ]
     expected = fields | {"date": at(NOON), "corrupt": False}
@@ -78,6 +80,7 @@ def test_anything_but_one_object_is_corrupt(spark):
     whole = payload(1)
     damaged = [whole[:-1], whole + whole, whole + b"," + whole, whole + b" x", b"[" + whole + b"]"]
     damaged += [whole + b"]}", whole + b',{"closed":1}]}', whole.replace(b"Ames", b"\xff")]
+    damaged += [whole + b'],"items":[' + whole, whole + b',{"\\u0063losed":1}]}']
     damaged += [b"not json", b"null", b"7", b'"text"', b" ", b"{'id': 1}", b'{"id": 01}']
     assert decode(spark, *damaged) == [NOTHING | {"corrupt": True}] * len(damaged)
 
