@@ -27,6 +27,7 @@ from cardledger.sources.topic import open_topic
 from cardledger.streaming.batches import salvage_failed_batches, start_sql_append
 from cardledger.streaming.ingest import load_export_through_topic, start_ingest
 from cardledger.streaming.landing import start_folder_ingest
+from cardledger.streaming.live import LIVE_JOBS, forwarding
 from cardledger.streaming.service import supervise
 from cardledger.streaming.sink import SERVICE, StreamSettings
 
@@ -39,7 +40,9 @@ _ARGUMENTS = {
     "csv": {"help": "a CSV file with a header, or a folder of them"},
     "topic": {"help": "kafka://host:port/name, or a folder that stands in for a topic"},
     "folder": {"help": "the folder that CSV files land in"},
-    "store": {"help": "a folder for progress, log and quarantine"},
+    "store": {"help": "a folder for the job's progress, log and results"},
+    "live_job": {"choices": list(LIVE_JOBS), "help": "a live table or alert"},
+    "source": {"help": "a --forward folder; for feed-health and state-hours, a topic"},
     "quarantine": {"help": "a folder for the rows that cannot be read"},
     "feed": {"choices": list(_FEEDS), "help": "the kind of input that the rows came from"},
     "statement": {"help": "Spark SQL over the view 'transactions'"},
@@ -56,6 +59,7 @@ _ARGUMENTS = {
     "--checkpoint": {"help": "where to record progress; a new folder starts from the beginning"},
     "--max-per-batch": {"type": int, "help": "the most Kafka messages, or files, in a batch"},
     "--on-error": {"choices": ["fail", "quarantine"], "help": "what a failed batch does (fail)"},
+    "--forward": {"help": "a folder that gets every stored transaction, for live jobs to follow"},
     "--create": {"action": "store_true", "help": "create the database table first"},
     "--output": {"help": "write the result to this new Parquet folder instead of showing it"},
     "--show": {"type": int, "default": 20, "help": "how many rows to show (%(default)s)"},
@@ -78,7 +82,7 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
     """Consume a topic into a table until stopped."""
     table = TransactionTable.open(spark, args.table)
     messages = open_topic(spark, args.topic).subscribe(args.max_per_batch)
-    supervise(spark, partial(start_ingest, messages, table, _stream_settings(args)))
+    supervise(spark, partial(start_ingest, messages, table, _ingest_settings(args, table)))
 
 
 def ingest_sql(spark: SparkSession, args: Arguments) -> None:
@@ -99,7 +103,21 @@ def watch(spark: SparkSession, args: Arguments) -> None:
     table = TransactionTable.open(spark, args.table)
     landed = watch_folder(spark, args.folder, args.max_per_batch)
     start = partial(start_folder_ingest, feed=_spelled(FILES, args))
-    supervise(spark, partial(start, landed, table, _stream_settings(args)))
+    supervise(spark, partial(start, landed, table, _ingest_settings(args, table)))
+
+
+def live(spark: SparkSession, args: Arguments) -> None:
+    """Keep a live table or alert up to date until stopped."""
+    job = LIVE_JOBS[args.live_job]
+    rows = job.follow(spark, args.source, args.max_per_batch)
+    supervise(spark, partial(job.start, rows, Store(spark, args.store), _stream_settings(args)))
+
+
+def show(spark: SparkSession, args: Arguments) -> None:
+    """Read a live table or alert, also while it is being kept."""
+    if not Store.exists(spark, args.store):
+        raise SystemExit(f"{args.store} holds no results yet")
+    _deliver(LIVE_JOBS[args.live_job].read(Store(spark, args.store)), args)
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
@@ -176,9 +194,11 @@ _CSV = ("--order-column", *_SPELLING)
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[str]]] = {
     "create": (create, ("table", "--history")),
     "publish": (publish, ("csv", "topic", "quarantine", *_CSV)),
-    "ingest": (ingest, ("topic", "table", *_STREAM, "--on-error")),
+    "ingest": (ingest, ("topic", "table", *_STREAM, "--on-error", "--forward")),
     "ingest-sql": (ingest_sql, ("topic", "store", *_STREAM, "--create")),
-    "watch": (watch, ("folder", "table", *_STREAM, "--on-error", *_SPELLING)),
+    "watch": (watch, ("folder", "table", *_STREAM, "--on-error", "--forward", *_SPELLING)),
+    "live": (live, ("live_job", "source", "store", *_STREAM)),
+    "show": (show, ("live_job", "store", *_RESULT)),
     "load": (load, ("csv", "topic", "table", *_CSV)),
     "backfill": (backfill, ("csv", "table", *_CSV)),
     "correct": (correct, ("csv", "table", *_CSV)),
@@ -253,6 +273,11 @@ def _stream_settings(args: Arguments) -> StreamSettings:
     return StreamSettings(trigger, args.checkpoint, args.on_error or SERVICE.on_error)
 
 
+def _ingest_settings(args: Arguments, table: TransactionTable) -> StreamSettings:
+    settings = _stream_settings(args)
+    return forwarding(settings, table, args.forward) if args.forward else settings
+
+
 def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)

@@ -12,12 +12,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardledger.functions.money import total
 from cardledger.operators.footprint import Footprint
+from cardledger.operators.id_set import IdSet
 from cardledger.operators.keyed import broadcast_if_small, join_per_key, narrow_to_keys
 from cardledger.operators.records import Split, flatten_struct, split_by_reason
 from cardledger.schema import REASON, RECORD
-from cardledger.session import cached
+from cardledger.session import ROWS_PER_TASK, cached
 
 DUPLICATE = "duplicate_id"
 ID_BLOCK_BITS = 20
@@ -62,21 +62,25 @@ def unique_key(
 
 @contextmanager
 def admit(
-    screened: DataFrame, position: Sequence[str], known: DataFrame | None = None
+    screened: DataFrame, position: Sequence[str], known: IdSet | DataFrame | None = None
 ) -> Iterator[Admission]:
     """``unique_key`` for several writes: it reads the batch once, and little of ``known``."""
     with cached(screened):
-        ids = screened.select(F.when(F.isnull(REASON), F.col(f"{RECORD}.id")).alias("id"))
+        ids = screened.selectExpr(f"if({REASON} IS NULL, {RECORD}.id, NULL) AS id")
         batch = id_footprint(ids)
         rivals = None if known is None else ids_in_reach(known, ids, batch)
         with cached(_claims(screened, position, rivals)) as claims:
-            written, amount, contested = claims.agg(
-                F.count("winner"), total(), F.count_if(F.col("claims") > 1)
+            written, amount, contested = claims.selectExpr(
+                "count(winner)", "coalesce(sum(amount), 0)", "count_if(claims > 1)"
             ).first()
             rulings = broadcast_if_small(_contested(claims), contested)
+            new_ids = claims.where("winner IS NOT NULL").select("id", "winner.*")
+            if batch.filled - written > max(written, ROWS_PER_TASK):
+                # Writers are sized for the few new ids, and must not sift all the claims for them.
+                new_ids = new_ids.hint("rebalance")
             yield Admission(
                 *_settle(screened, position, rulings),
-                new_ids=claims.where(F.isnotnull("winner")).select("id", "winner.*"),
+                new_ids=new_ids,
                 report=LoadReport(
                     rows_in=batch.rows,
                     rows_invalid=batch.rows - batch.filled,
@@ -92,11 +96,13 @@ def id_footprint(ids: DataFrame) -> Footprint:
     return Footprint.of(ids, "id", ID_BLOCK_BITS)
 
 
-def ids_in_reach(known: DataFrame, ids: DataFrame, batch: Footprint) -> DataFrame:
+def ids_in_reach(known: IdSet | DataFrame, ids: DataFrame, batch: Footprint) -> DataFrame:
     """The ``known`` ids that a batch's ``ids`` may collide with.
 
     A repeated id may carry any date, so time prunes nothing here; ranges of ids do.
     """
+    if isinstance(known, IdSet):
+        return known.among(ids, batch)
     return narrow_to_keys(known.select("id").where(batch.covers("id")), ids, batch.rows)
 
 
@@ -105,26 +111,29 @@ def _claims(screened: DataFrame, position: Sequence[str], known: DataFrame | Non
 
     A known id makes a claim without a position, which sorts ahead of all others.
     """
-    claims = screened.where(F.isnull(REASON)).select(
-        f"{RECORD}.id", F.struct(*position).alias("winner"), f"{RECORD}.amount"
+    claims = screened.where(f"{REASON} IS NULL").selectExpr(
+        f"{RECORD}.id", f"{_as_struct(position)} AS winner", f"{RECORD}.amount"
     )
     if known is not None:
         claims = claims.unionByName(known.select("id"), allowMissingColumns=True)
-    first = F.min(F.struct("winner", "amount")).alias("first")
-    per_id = claims.groupBy("id").agg(F.count("*").alias("claims"), first)
-    return per_id.select("id", "claims", "first.*")
+    tallies = ("count(*) AS claims", "min(struct(winner, amount)) AS earliest")
+    return claims.groupBy("id").agg(*map(F.expr, tallies)).select("id", "claims", "earliest.*")
 
 
 def _contested(claims: DataFrame) -> DataFrame:
-    return claims.where(F.col("claims") > 1).select(F.col("id").alias("_id"), "claims", "winner")
+    return claims.where("claims > 1").selectExpr("id AS _id", "claims", "winner")
 
 
 def _settle(screened: DataFrame, position: Sequence[str], contested: DataFrame) -> Split:
-    lost = F.isnotnull("claims") & ~F.struct(*position).eqNullSafe(F.col("winner"))
+    lost = f"claims IS NOT NULL AND NOT {_as_struct(position)} <=> winner"
     judged = (
-        join_per_key(screened.withColumn("_id", F.col(f"{RECORD}.id")), contested, ["_id"], "left")
-        .withColumn(REASON, F.coalesce(REASON, F.when(lost, DUPLICATE)))
-        .select(*screened.columns)
+        join_per_key(screened.selectExpr("*", f"{RECORD}.id AS _id"), contested, ["_id"], "left")
+        .withColumn(REASON, F.expr(f"coalesce({REASON}, if({lost}, '{DUPLICATE}', NULL))"))
+        .drop("_id", "claims", "winner")
     )
     accepted, rejected = split_by_reason(judged)
     return Split(flatten_struct(accepted, keep=position), rejected.drop(RECORD))
+
+
+def _as_struct(position: Sequence[str]) -> str:
+    return f"struct({', '.join(position)})"

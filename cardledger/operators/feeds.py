@@ -20,11 +20,15 @@ from cardledger.operators.records import (
 
 @dataclass(frozen=True)
 class Feed:
-    """How rows become records. The ``position`` columns order the rows and identify each one."""
+    """How rows become records. The ``position`` columns order the rows and identify each one.
+
+    For a ``traced`` feed the table also keeps the position that each stored id came from.
+    """
 
     name: str
     position: tuple[str, ...]
     to_records: Callable[[DataFrame], DataFrame]
+    traced: bool = False
 
     def reading(self, **options: object) -> Self:
         """The same feed with options for its reader, such as the ``date_formats`` of an export."""
@@ -43,7 +47,9 @@ class Feed:
         return first_per_key(self.storable(rows), ["id"], self.position)
 
 
-MESSAGES = Feed("messages", ("appended_at", "partition_no", "offset_no"), from_messages)
+MESSAGES = Feed(
+    "messages", ("appended_at", "partition_no", "offset_no"), from_messages, traced=True
+)
 BATCHES = Feed("batches", ("batch_id", "row_no"), from_fields)
 EXPORT = Feed("export", ("row_no",), from_cells)
-FILES = Feed("files", ("landed_at", "file_id", "record_no"), from_cells)
+FILES = Feed("files", ("landed_at", "file_id", "record_no"), from_cells, traced=True)

@@ -73,11 +73,11 @@ def apply_corrections(
         touched = read_rows(change, updates_by_part).select(*STAMPED_FIELDS)
         corrected = with_processing_timestamp(differing, clock).select(*STAMPED_FIELDS)
         rows = touched.join(updated, "id", "left_anti").union(corrected)
-        new_ids = differing.where(is_new).select("id", *feed.position)
+        new_ids = differing.where(is_new).select("id", *feed.position).hint("rebalance")
         run_together(
             table.spark,
             partial(add_rows, change, rows, touched.count() + insert_count),
-            partial(add_ids, change, new_ids, insert_count),
+            partial(add_ids, change, new_ids, insert_count, feed),
             partial(add_rejects, change, corrections_of(feed), rejected.drop(RECORD)),
             partial(change.append, CORRECTIONS, differing.select("id", outcome)),
         )
@@ -141,7 +141,7 @@ def redrive_long_states(table: TransactionTable, feed: Feed, clock: datetime | N
             run_together(
                 table.spark,
                 partial(add_rows, change, with_processing_timestamp(batch.accepted, clock), count),
-                partial(add_ids, change, batch.new_ids.drop("table_version"), count),
+                partial(add_ids, change, batch.new_ids, count, feed),
                 partial(change.append, quarantine, refused.join(recovered, position, "left_anti")),
                 partial(change.append, RECOVERED, notes),
             )

@@ -46,7 +46,8 @@ def check_integrity(table: TransactionTable) -> DataFrame:
     )
     # An id is down to one row per chunk here, and its entry in the index joins them without one.
     of_id, rows = Window.partitionBy("id"), F.col("rows")
-    tallied = ids.unionByName(known_ids(snapshot).distinct(), allowMissingColumns=True).withColumns(
+    indexed = known_ids(snapshot).ids()
+    tallied = ids.unionByName(indexed, allowMissingColumns=True).withColumns(
         {
             "repeated_id": F.when(F.sum(rows).over(of_id) > 1, rows).otherwise(0),
             "unindexed_id": F.when(F.bool_or(rows.isNull()).over(of_id), 0).otherwise(rows),

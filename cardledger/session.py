@@ -58,7 +58,8 @@ def tune(spark: SparkSession) -> None:
     defaults = {
         # The JVM does not compile methods longer than this, which the record parsers can reach.
         "spark.sql.codegen.hugeMethodLimit": 8000,
-        # List a table's folders in one wave of tasks instead of one task each.
+        # List a few years of chunks directly, and more in one wave of tasks instead of one each.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": 200,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark),
         # Split a join's hot key early, even where that costs the next step a shuffle of its own.
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 3,
@@ -72,6 +73,19 @@ def tune(spark: SparkSession) -> None:
             spark.conf.set(setting, value)
 
 
+@contextmanager
+def unless_chosen(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply for a while those of the ``settings`` that the user has not chosen."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

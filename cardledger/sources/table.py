@@ -4,8 +4,10 @@
     The 14 stored columns, partitioned by ``chunk_start``. Files are sorted by client and carry a
     Bloom filter on the merchant, so both lookups skip most of each chunk.
 ``ids``
-    Every id ever stored, sorted, with the source position it came from. Checking a batch reads a
-    few ranges of this instead of every chunk.
+    Every id ever stored, as a sorted ``IdSet``. Checking a batch reads a few ranges of this
+    instead of every chunk.
+``origins``
+    The message or file record that each id came from.
 ``quarantine_<feed>``
     Refused rows as their feed delivered them, with the reason.
 """
@@ -22,9 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from cardledger.functions.clock import chunk_label, chunk_start, wall_clock
-from cardledger.operators.admission import LoadReport, admit
+from cardledger.operators.admission import LoadReport, admit, id_footprint
 from cardledger.operators.enrich import with_calendar, with_processing_timestamp
 from cardledger.operators.feeds import Feed
+from cardledger.operators.id_set import WORD_SCHEMA, IdSet
 from cardledger.schema import CHUNK_DAYS, STAMPED_FIELDS, TABLE_SCHEMA, TEXT_LIMITS
 from cardledger.session import parallelism, run_together
 from cardledger.sources.store import (
@@ -39,22 +42,30 @@ from cardledger.sources.store import (
 
 ROWS = "rows"
 IDS = "ids"
+ORIGINS = "origins"
 CHUNK = "chunk_start"
 CHUNKED_SCHEMA = StructType([*TABLE_SCHEMA.fields, StructField(CHUNK, DateType())])
 
 ROW_LAYOUT = Layout(sort_by=(CHUNK, "client_id", "id"), partition_by=CHUNK)
-ID_LAYOUT = Layout(sort_by=("id",))
+ID_LAYOUT = Layout(sort_by=("base",))
 
 SMALL_BATCH_ROWS = 250_000
 # About as many tasks as a year has chunks write a small batch, whose late rows reach most of them.
 SMALL_BATCH_TASKS = 64
 # Bloom filters are sized for at most this many merchants in a file.
 MERCHANTS_PER_FILE = 200_000
+# Index files are sized as if so many of a word's 64 ids came in the same load.
+IDS_PER_WORD = 8
 
 
-def known_ids(snapshot: Snapshot, *position_fields: str) -> DataFrame:
-    """The id index, with those fields of the source position that are named, as ``name type``."""
-    return snapshot.read(IDS, ", ".join(["id bigint", *position_fields]))
+def known_ids(snapshot: Snapshot) -> IdSet:
+    """The id index."""
+    return IdSet(snapshot.read(IDS, WORD_SCHEMA))
+
+
+def origins(snapshot: Snapshot, position_schema: str) -> DataFrame:
+    """The ids from traced feeds with the given position columns, which other feeds leave null."""
+    return snapshot.read(ORIGINS, f"id bigint, {position_schema}")
 
 
 def stored_count(snapshot: Snapshot) -> int:
@@ -62,10 +73,12 @@ def stored_count(snapshot: Snapshot) -> int:
     return snapshot.state.get("stored_count", 0)
 
 
-def add_ids(change: Change, new_ids: DataFrame, count: int) -> None:
-    """Enter exactly ``count`` new ids in the index; other columns say where each is from."""
+def add_ids(change: Change, new_ids: DataFrame, count: int, feed: Feed | None = None) -> None:
+    """Enter exactly ``count`` new ids in the index, and their positions if ``feed`` is traced."""
     change.state["stored_count"] = stored_count(change) + count
-    change.append(IDS, new_ids, ID_LAYOUT, count)
+    change.append(IDS, IdSet.of(new_ids, count).words, ID_LAYOUT, count // IDS_PER_WORD)
+    if feed and feed.traced:
+        change.append(ORIGINS, new_ids.select("id", *feed.position), row_count=count)
 
 
 def add_rows(change: Change, rows: DataFrame, row_count: int, name: str = ROWS) -> None:
@@ -88,15 +101,15 @@ def add_history(change: Change, history: DataFrame) -> None:
     """Take over an earlier table's rows unchanged; they need unique ids and both their times."""
     rows = history.select(*(F.col(n).cast(TABLE_SCHEMA[n].dataType) for n in STAMPED_FIELDS))
     required = [field.name for field in TABLE_SCHEMA if not field.nullable]
-    sound_ids = rows.dropna(subset=required).select("id").subtract(known_ids(change))
+    all_ids = known_ids(change).union(IdSet.of(rows.dropna(subset=required)))
     count = rows.count()
-    sound_count, *_ = run_together(
+    distinct_count, *_ = run_together(
         change.store.spark,
-        sound_ids.count,
+        all_ids.size,
         partial(add_rows, change, rows, count),
-        partial(add_ids, change, rows.select("id"), count),
+        partial(add_ids, change, rows, count),
     )
-    if sound_count != count:
+    if distinct_count != stored_count(change):
         raise ValueError(f"the history needs unique ids and no nulls in {', '.join(required)}")
 
 
@@ -107,7 +120,7 @@ def quarantine_name(feed: Feed) -> str:
 
 def add_rejects(change: Change, feed: Feed, rejected: DataFrame) -> None:
     """Quarantine rows, noting in ``table_version`` which commit refused them."""
-    version = F.lit(change.version + 1).cast("bigint")
+    version = F.expr(f"{change.version + 1}L")
     change.append(quarantine_name(feed), rejected.withColumn("table_version", version))
 
 
@@ -120,7 +133,7 @@ def insert_new(
         if count:
             stamped = with_processing_timestamp(batch.accepted, clock)
             writes.append(partial(add_rows, change, stamped, count))
-            writes.append(partial(add_ids, change, batch.new_ids, count))
+            writes.append(partial(add_ids, change, batch.new_ids, count, feed))
         if count < batch.report.rows_in:
             writes.append(partial(add_rejects, change, feed, batch.rejected))
         run_together(change.store.spark, *writes)
@@ -140,6 +153,18 @@ def read_rows(snapshot: Snapshot, parts: Iterable[str] | None = None) -> DataFra
     return snapshot.read(ROWS, CHUNKED_SCHEMA, parts)
 
 
+def written_between(earlier: Snapshot, later: Snapshot) -> DataFrame:
+    """The rows in the folders that only ``later`` has, whether they are new or rewritten."""
+    old_parts = set(earlier.parts(ROWS))
+    return read_rows(later, [part for part in later.parts(ROWS) if part not in old_parts])
+
+
+def inserted_between(earlier: Snapshot, later: Snapshot) -> DataFrame:
+    """The live rows of ``later`` whose ids were not yet stored in ``earlier``."""
+    rows = written_between(earlier, later)
+    return rows.join(known_ids(earlier).among(rows, id_footprint(rows)), "id", "left_anti")
+
+
 def read_rows_and_parts(snapshot: Snapshot) -> DataFrame:
     """Like ``read_rows``, with the ``part`` that holds each row, for jobs that rewrite parts."""
     rows = snapshot.read(ROWS, StructType([*CHUNKED_SCHEMA.fields, LOAD]))
@@ -191,8 +216,7 @@ class TransactionTable(Store):
 
     def written_since(self, version: int) -> DataFrame:
         """The rows in the folders that were written after ``version``."""
-        snapshot, earlier = self.snapshot(), set(self.snapshot(version).parts(ROWS))
-        return read_rows(snapshot, [part for part in snapshot.parts(ROWS) if part not in earlier])
+        return written_between(self.snapshot(version), self.snapshot())
 
     def quarantine(self, feed: Feed, schema: str | None = None) -> DataFrame:
         """The rows refused from one feed. With a ``schema`` there need not be any."""

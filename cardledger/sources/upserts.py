@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.operators.keyed import first_per_key
-from cardledger.sources.store import REVISION, Change, Layout, Snapshot
+from cardledger.sources.store import REVISION, Change, Layout, Snapshot, Store
 
 REMOVED = "removed"
 
@@ -29,7 +29,7 @@ class UpsertTable:
         """Insert or replace one row per key; a true ``removed`` column deletes its key."""
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
-        revised = rows.withColumn(REVISION, F.lit(change.version + 1).cast("bigint"))
+        revised = rows.withColumn(REVISION, F.expr(f"{change.version + 1}L"))
         change.append(self.name, revised, Layout(self.sort_by, keys=self.keys), row_count)
 
     def revisions(self, snapshot: Snapshot, where: Column | None = None) -> DataFrame:
@@ -45,3 +45,7 @@ class UpsertTable:
     def read(self, snapshot: Snapshot) -> DataFrame:
         """The current row of every key."""
         return self.current(self.revisions(snapshot))
+
+    def read_newest(self, store: Store) -> DataFrame:
+        """``read`` as of the store's newest commit."""
+        return self.read(store.snapshot())

@@ -8,13 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardledger.operators.admission import (
-    REPORT_SCHEMA,
-    LoadReport,
-    admit,
-    id_footprint,
-    ids_in_reach,
-)
+from cardledger.operators.admission import REPORT_SCHEMA, LoadReport, admit, id_footprint
 from cardledger.operators.enrich import with_calendar, with_processing_timestamp
 from cardledger.operators.feeds import BATCHES, Feed
 from cardledger.operators.keyed import first_per_key
@@ -77,7 +71,7 @@ def start_whole_batches(
     def write(change: Change, batch: DataFrame) -> dict:
         with cached(flatten_struct(batch, keep=[*BATCHES.position, REASON])) as records:
             footprint = id_footprint(records)
-            taken = ids_in_reach(known_ids(change), records.select("id"), footprint)
+            taken = known_ids(change).among(records, footprint)
             firsts = first_per_key(records, ["id"], BATCHES.position).where(F.isnull(REASON))
             free = firsts.join(taken, "id", "left_anti")
             batch_id, sound = run_together(table.spark, partial(_batch_id, records), free.count)
@@ -89,7 +83,7 @@ def start_whole_batches(
             run_together(
                 table.spark,
                 partial(add_rows, change, with_processing_timestamp(records), count),
-                partial(add_ids, change, records.select("id", *BATCHES.position), count),
+                partial(add_ids, change, records, count),
             )
             return entry | {"table_rows": stored_count(change)}
 

@@ -1,8 +1,8 @@
 """Live status and alerts per card.
 
-A row may be late by any time, so nothing seen can ever be forgotten. State that grows with the
-number of cards is left to Spark's state store. State that grows with the number of transactions
-lies in Parquet sorted by day, of which a batch reads only its own days and cards.
+A row may be late by any time, so nothing seen can be forgotten and no watermark is set. Running
+aggregates keep their state in RocksDB, where a batch looks up only its own keys. Purchases and
+refunds wait for partners in Parquet sorted by day, of which a batch reads only the days in reach.
 """
 
 from functools import partial
@@ -11,17 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardledger.functions.clock import DAY, MINUTE, day_number, floor_time, seconds, seconds_between
+from cardledger.functions.clock import DAY, day_number, seconds, seconds_between
 from cardledger.functions.money import total
 from cardledger.operators.feeds import BATCHES
 from cardledger.operators.footprint import Footprint
 from cardledger.operators.keyed import is_small, join_per_key, narrow_to_keys
-from cardledger.session import cached, run_together, scratch_folder
+from cardledger.session import cached, run_together, scratch_folder, unless_chosen
 from cardledger.sources.datasets import load_history
 from cardledger.sources.store import Change, Layout, Store
 from cardledger.sources.upserts import UpsertTable
 from cardledger.streaming.replay import replay_batches, replay_history
-from cardledger.streaming.sink import SERVICE, StreamSettings, start_stream, start_upserts
+from cardledger.streaming.sink import (
+    SERVICE,
+    STATE_ON_DISK,
+    StreamSettings,
+    start_stream,
+    start_upserts,
+)
 
 CARD_STATUS = UpsertTable(
     "card_status",
@@ -34,7 +40,6 @@ BURST_ALERTS = UpsertTable(
     "card_id string, window_start timestamp_ntz, txn_count bigint, total_amount decimal(20,2)",
     keys=["card_id", "window_start"],
 )
-BURST_SLIDE = 5 * MINUTE
 
 CARD_PROFILES = "card_profiles"
 HISTORY_ALERTS = "history_alerts"
@@ -68,43 +73,23 @@ def start_card_status(
             *(latest[name].alias(f"last_{name}") for name in of_latest),
         )
     )
-    return start_upserts(cards, store, CARD_STATUS, settings)
+    with unless_chosen(txns.sparkSession, STATE_ON_DISK):
+        return start_upserts(cards, store, CARD_STATUS, settings)
 
 
 def start_burst_alerts(
     txns: DataFrame, store: Store, settings: StreamSettings = SERVICE, min_uses: int = 4
 ) -> StreamingQuery:
     """Alert on cards used ``min_uses`` times in ten minutes, with a window every five minutes."""
-    day_no = day_number(F.col("date")).alias("day_no")
-    uses = txns.where(F.isnotnull("card_id")).select(day_no, "card_id", "date", "amount")
-    slide_start = floor_time(F.col("date"), BURST_SLIDE)
-    windows = F.explode(F.array(slide_start - seconds(BURST_SLIDE), slide_start))
-
-    def write(change: Change, batch: DataFrame) -> None:
-        with cached(batch):
-            days = Footprint.of(batch, "day_no")
-            nearby = change.read("card_uses", batch.schema).where(days.covers("day_no", margin=1))
-            earlier = narrow_to_keys(nearby, batch.select("card_id"), days.rows)
-            alerts = (
-                batch.withColumn("is_new", F.lit(True))
-                .unionByName(earlier, allowMissingColumns=True)
-                .withColumn("window_start", windows)
-                .groupBy(*BURST_ALERTS.keys)
-                .agg(
-                    F.count("*").alias("txn_count"),
-                    total().alias("total_amount"),
-                    F.bool_or("is_new").alias("changed"),
-                )
-                .where(F.col("changed") & (F.col("txn_count") >= min_uses))
-                .drop("changed")
-            )
-            run_together(
-                store.spark,
-                partial(BURST_ALERTS.upsert, change, alerts),
-                partial(change.append, "card_uses", batch, _BY_DAY, days.rows),
-            )
-
-    return start_stream(uses, store, write, BURST_ALERTS.name, settings)
+    alerts = (
+        txns.where(F.isnotnull("card_id"))
+        .select("card_id", "amount", F.window("date", "10 minutes", "5 minutes"))
+        .groupBy("card_id", F.col("window.start").alias("window_start"))
+        .agg(F.count("*").alias("txn_count"), total().alias("total_amount"))
+        .where(F.col("txn_count") >= min_uses)
+    )
+    with unless_chosen(txns.sparkSession, STATE_ON_DISK):
+        return start_upserts(alerts, store, BURST_ALERTS, settings)
 
 
 def save_card_profiles(store: Store, history: DataFrame) -> None:
@@ -127,7 +112,8 @@ def start_history_alerts(
 ) -> StreamingQuery:
     """Alert on an unknown card, a new state or a record amount, going by ``save_card_profiles``."""
     profiles = store.snapshot().read(CARD_PROFILES)
-    few_cards = is_small(store.spark, profiles.count())
+    (entries,) = profiles.agg(F.sum(F.size("states") + 1)).first()
+    few_cards = is_small(store.spark, entries or 0)
     amount = F.col("amount")
     tests = {
         "unknown_card": F.isnull("states"),
@@ -163,62 +149,63 @@ def start_refund_pairs(
             days = Footprint.of(batch, "day_no")
             nearby = change.read("legs", batch.schema).where(days.covers("day_no", within_days))
             opposite = batch.select("card_id", "merchant_id", (-F.col("amount")).alias("amount"))
-            # New refunds are left out here, so that two new legs meet only once.
-            partners = narrow_to_keys(nearby, opposite, days.rows).union(batch.where("amount > 0"))
+            pairs = _pair_up(batch, narrow_to_keys(nearby, opposite, days.rows), within_days)
             run_together(
                 store.spark,
-                partial(change.append, REFUND_PAIRS, _pair_up(batch, partners, within_days)),
+                partial(change.append, REFUND_PAIRS, pairs),
                 partial(change.append, "legs", batch, _BY_DAY, days.rows),
             )
 
     return start_stream(legs, store, write, REFUND_PAIRS, settings)
 
 
-def _pair_up(legs: DataFrame, partners: DataFrame, within_days: int) -> DataFrame:
-    """Join on periods of ``within_days`` too, so a busy card meets only its neighbours in time."""
+def _pair_up(new: DataFrame, earlier: DataFrame, within_days: int) -> DataFrame:
+    """The pairs with at least one ``new`` leg.
+
+    The join is on periods of ``within_days`` too, so a busy card meets only its neighbours in time.
+    Only refunds, the few, are copied: once for each period and age of purchase that they seek.
+    """
+    legs = new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
     amount, leg = F.col("amount"), F.struct("id", "date")
     period = F.floor(F.col("day_no") / within_days)
-    towards_partner = F.when(amount > 0, 1).otherwise(-1)
-    seeking = legs.select(
-        "card_id",
-        "merchant_id",
-        "amount",
-        leg.alias("own"),
-        F.explode(F.array(period, period + towards_partner)).alias("period"),
-    )
-    offered = partners.select(
-        "card_id",
-        "merchant_id",
-        (-amount).alias("amount"),
-        leg.alias("other"),
-        period.alias("period"),
+    purchases = legs.where(amount > 0).withColumns({"purchase": leg, "period": period})
+    ages_sought = F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
+    refunds = (
+        legs.where(amount < 0)
+        .withColumns({"refund": leg, "amount": -amount})
+        .withColumn("period", F.explode(F.array(period - 1, period)))
+        .withColumn("is_new", F.explode(ages_sought))
     )
-    purchase = F.when(amount > 0, F.col("own")).otherwise(F.col("other"))
-    refund = F.when(amount > 0, F.col("other")).otherwise(F.col("own"))
+    bought, refunded = F.col("purchase.date"), F.col("refund.date")
     return (
-        seeking.join(offered, ["card_id", "merchant_id", "amount", "period"])
-        .where((refund["date"] - purchase["date"]).between(seconds(0), seconds(within_days * DAY)))
+        purchases.join(refunds, ["card_id", "merchant_id", "amount", "period", "is_new"])
+        .where((refunded - bought).between(seconds(0), seconds(within_days * DAY)))
         .select(
-            purchase["id"].alias("purchase_id"),
-            refund["id"].alias("refund_id"),
+            F.col("purchase.id").alias("purchase_id"),
+            F.col("refund.id").alias("refund_id"),
             "card_id",
             "merchant_id",
-            F.abs(amount).alias("amount"),
-            seconds_between(purchase["date"], refund["date"]).alias("gap_seconds"),
+            "amount",
+            seconds_between(bought, refunded).alias("gap_seconds"),
         )
     )
 
 
+def read_refund_pairs(store: Store) -> DataFrame:
+    """The pairs that ``start_refund_pairs`` has found so far."""
+    return store.snapshot().read(REFUND_PAIRS, REFUND_PAIR_SCHEMA)
+
+
 def stream_card_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every card's totals and latest use as transactions stream in, across one restart."""
     replay = replay_history(spark, data_dir, "id", "date", "card_id", "merchant_id", "amount")
-    return CARD_STATUS.read(replay.run(start_card_status, restart=True).snapshot())
+    return CARD_STATUS.read_newest(replay.run(start_card_status, restart=True))
 
 
 def stream_card_burst_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise alerts for cards used many times within ten minutes, as transactions stream in."""
     replay = replay_history(spark, data_dir, "date", "card_id", "amount")
-    return BURST_ALERTS.read(replay.run(start_burst_alerts).snapshot())
+    return BURST_ALERTS.read_newest(replay.run(start_burst_alerts))
 
 
 def stream_history_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,4 +219,4 @@ def stream_history_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_refund_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair purchases with their full refunds as they stream in, whichever comes first."""
     replay = replay_history(spark, data_dir, "id", "date", "card_id", "merchant_id", "amount")
-    return replay.run(start_refund_pairs).snapshot().read(REFUND_PAIRS, REFUND_PAIR_SCHEMA)
+    return read_refund_pairs(replay.run(start_refund_pairs))

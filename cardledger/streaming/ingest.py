@@ -17,7 +17,7 @@ from cardledger.session import scratch_folder
 from cardledger.sources.csv_files import read_export
 from cardledger.sources.datasets import empty_table
 from cardledger.sources.store import Change
-from cardledger.sources.table import CHUNK, TransactionTable, insert_new, known_ids
+from cardledger.sources.table import CHUNK, TransactionTable, insert_new, origins
 from cardledger.sources.topic import MESSAGE_SCHEMA, FolderTopic, open_topic
 from cardledger.streaming.replay import replay_topic, with_filled_table
 from cardledger.streaming.sink import DRAIN, SERVICE, WITHOUT_PAUSE, StreamSettings, start_stream
@@ -49,8 +49,8 @@ def dead_letters(table: TransactionTable) -> DataFrame:
 def message_outcomes(table: TransactionTable) -> DataFrame:
     """Where each consumed message is: ``stored``, with id and amount, or ``quarantined``."""
     position = ("partition_no", "offset_no")
-    origins = known_ids(table.snapshot(), *(f"{name} bigint" for name in position))
-    stored = table.read().join(origins, "id").withColumn("outcome", F.lit("stored"))
+    sources = origins(table.snapshot(), "partition_no bigint, offset_no bigint").dropna()
+    stored = table.read().join(sources, "id").withColumn("outcome", F.lit("stored"))
     quarantined = dead_letters(table).select(*position, F.lit("quarantined").alias("outcome"))
     return stored.select(*position, "outcome", "id", "amount").unionByName(
         quarantined, allowMissingColumns=True

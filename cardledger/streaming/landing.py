@@ -18,7 +18,7 @@ from cardledger.session import parallelism, run_together
 from cardledger.sources.csv_files import scan_files, watch_folder
 from cardledger.sources.datasets import empty_table, load_dataset
 from cardledger.sources.store import Change, Layout
-from cardledger.sources.table import TransactionTable, insert_new, known_ids
+from cardledger.sources.table import TransactionTable, insert_new, origins
 from cardledger.streaming.replay import Replay
 from cardledger.streaming.sink import SERVICE, WITHOUT_PAUSE, StreamSettings, start_stream
 
@@ -40,18 +40,19 @@ def start_folder_ingest(
     identity = identity or {"landed_at": F.col("modified_at"), "file_id": F.col("path")}
 
     def write(change: Change, files: DataFrame) -> dict | None:
-        # Only names are fetched: the same list that Spark holds to plan the batch.
-        locations = [file.location for file in files.select("location").collect()]
-        if not locations:
+        # Only names and sizes are fetched: the same list that Spark holds to plan the batch.
+        sizes = dict(files.select("location", "length").collect())
+        if not sizes:
             return None
-        records = scan_files(table.spark, locations).withColumns(identity)
+        records = scan_files(table.spark, list(sizes), sizes=list(sizes.values()))
+        records = records.withColumns(identity)
         loaded = files.withColumns(identity)
         report, _ = run_together(
             table.spark,
             partial(insert_new, change, feed.screen(records), feed),
-            partial(change.append, LOADED_FILES, loaded, Layout(["file_id"]), len(locations)),
+            partial(change.append, LOADED_FILES, loaded, Layout(["file_id"]), len(sizes)),
         )
-        return {"files": len(locations), **asdict(report)}
+        return {"files": len(sizes), **asdict(report)}
 
     return start_stream(landed, table, write, "folder-ingest", settings)
 
@@ -59,7 +60,7 @@ def start_folder_ingest(
 def file_accounts(table: TransactionTable, file_id_type: str = "string") -> DataFrame:
     """Per loaded file, where its records are now, counted in the table and the quarantine."""
     snapshot, file_schema = table.snapshot(), f"file_id {file_id_type}"
-    stored = table.read().join(known_ids(snapshot, file_schema), "id")
+    stored = table.read().join(origins(snapshot, file_schema).dropna(), "id")
     refused = table.quarantine(FILES, f"{file_schema}, {REASON} string")
     fates = (
         stored.select("file_id", F.lit("stored").alias(REASON), "amount")

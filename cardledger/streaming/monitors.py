@@ -97,13 +97,13 @@ def start_lateness_log(
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch ``topic_messages`` live: per hour, how many are empty, corrupt or unfit to store."""
-    return FEED_HEALTH.read(replay_topic(spark, data_dir).run(start_feed_health).snapshot())
+    return FEED_HEALTH.read_newest(replay_topic(spark, data_dir).run(start_feed_health))
 
 
 def stream_approx_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gauge the distinct cards of each day as transactions stream in, in memory of fixed size."""
     store = replay_history(spark, data_dir, "date", "card_id").run(start_active_cards)
-    return ACTIVE_CARDS.read(store.snapshot())
+    return ACTIVE_CARDS.read_newest(store)
 
 
 def stream_late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:

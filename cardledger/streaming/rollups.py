@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardledger.functions.clock import HOUR, day_number, floor_time
 from cardledger.functions.money import total
-from cardledger.operators.admission import id_footprint, ids_in_reach
+from cardledger.operators.admission import id_footprint
 from cardledger.operators.feeds import BATCHES, MESSAGES, Feed
 from cardledger.operators.footprint import Footprint
 from cardledger.operators.keyed import first_per_key, narrow_to_keys
@@ -43,7 +43,7 @@ class Rollup:
         run_together(
             store.spark,
             partial(self._table.upsert, change, self._merge(self._facts(history)), count),
-            partial(add_ids, change, history.select("id"), count),
+            partial(add_ids, change, history, count),
         )
         change.commit()
 
@@ -58,7 +58,7 @@ class Rollup:
 
         def write(change: Change, batch: DataFrame) -> dict:
             with cached(batch):
-                seen = ids_in_reach(known_ids(change), batch.select("id"), id_footprint(batch))
+                seen = known_ids(change).among(batch, id_footprint(batch))
                 firsts = first_per_key(batch, ["id"], feed.position).drop(*feed.position)
                 with cached(firsts.join(seen, "id", "left_anti")) as facts:
                     return {"rows_counted": self._fold_in(change, facts)}
@@ -85,7 +85,7 @@ class Rollup:
             run_together(
                 change.store.spark,
                 partial(table.upsert, change, revised),
-                partial(add_ids, change, facts.select("id"), days.rows),
+                partial(add_ids, change, facts, days.rows),
             )
         return days.rows
 

@@ -16,6 +16,15 @@ from cardledger.sources.upserts import UpsertTable
 
 FAILED_BATCHES = "failed_batches"
 
+# For state that outgrows the heap: it lies on the executors' disks, and only changes are uploaded.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
+}
+
 BatchHandler = Callable[[DataFrame, Batch], None]
 BatchWriter = Callable[[Change, DataFrame], Mapping[str, Any] | None]
 

@@ -75,6 +75,20 @@ def test_one_topic_feeds_a_table_and_a_database(spark, command, export, tmp_path
         assert ids_of(SqlTable.from_settings(spark).read()) == [1]
 
 
+def test_a_live_job_follows_what_the_ingest_stores(spark, command, export, tmp_path):
+    root, topic, stored, store = (tmp_path / name for name in ("table", "topic", "new", "store"))
+    command("create", root)
+    command("publish", export, topic, tmp_path / "unreadable", *SPELLING)
+    command("ingest", topic, root, "--drain", "--forward", stored)
+    with pytest.raises(SystemExit, match="no results yet"):
+        command("show", "sessions", store)
+
+    command("live", "sessions", stored, store, "--drain")
+    command("show", "sessions", store, "--output", tmp_path / "sessions")
+    found = spark.read.parquet(str(tmp_path / "sessions"))
+    assert rows_of(found, "client_id", "first_date") == [("7", at("2024-01-07 10:00"))]
+
+
 def test_jobs_are_listed_with_what_they_do(capsys):
     cli.main(["jobs"])
     lines = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -3,11 +3,13 @@
 import math
 from decimal import Decimal
 
+from cardledger.operators import admission
 from cardledger.operators.admission import LoadReport, admit, unique_key
 from cardledger.operators.feeds import BATCHES, EXPORT
 from cardledger.operators.footprint import MAX_BLOCKS, MAX_RANGES, Footprint
+from cardledger.operators.id_set import IdSet
 from cardledger.plans.validation import list_violations
-from tests.support import batch_rows, frame, ids_of, rows_of
+from tests.support import batch_rows, frame, ids_of, plan_of, rows_of
 
 
 def checked(spark, name, values) -> list[tuple]:
@@ -65,6 +67,14 @@ def test_the_first_valid_row_keeps_an_id_unless_it_is_known(spark, at_both_sizes
     assert ids_of(unique_key(screened, BATCHES.position, known).ok) == [-3, 1]
 
 
+def test_a_replay_finds_its_few_new_ids_in_parallel(spark, monkeypatch):
+    monkeypatch.setattr(admission, "ROWS_PER_TASK", 2)
+    screened = BATCHES.screen(frame(spark, "batch_rows", batch_rows({"id": n} for n in range(6))))
+    with admit(screened, BATCHES.position, IdSet.of(spark.range(5))) as verdict:
+        assert "REBALANCE" in plan_of(verdict.new_ids.coalesce(1))
+        assert ids_of(verdict.new_ids) == [5]
+
+
 def test_an_empty_batch_is_admitted_with_zero_counts(spark):
     screened = BATCHES.screen(frame(spark, "batch_rows", []))
     with admit(screened, BATCHES.position, spark.range(3)) as verdict:

@@ -38,6 +38,8 @@ from cardledger.streaming import (
     ingest_sql,
     landing,
     landing_sql,
+    live,
+    live_sql,
     monitors,
     monitors_sql,
     rollups,
@@ -111,6 +113,7 @@ STATEMENTS = {
     monitors.stream_feed_health: monitors_sql.FEED_HEALTH,
     monitors.stream_late_row_report: monitors_sql.BATCH_LATENESS,
     cards.stream_card_status: cards_sql.CARD_STATUS,
+    live.ingest_to_card_status: live_sql.CARD_STATUS_FROM_TOPIC,
     cards.stream_card_burst_alerts: cards_sql.BURST_ALERTS,
     cards.stream_history_alerts: cards_sql.HISTORY_ALERTS,
     cards.stream_refund_pairs: cards_sql.REFUND_PAIRS,
@@ -215,6 +218,13 @@ def test_on_the_sample(spark, sample_data, job):
     assert_matches_sql(job(spark, folder), folder, STATEMENTS[job])
 
 
+def test_compaction_keeps_the_contents_of_every_sample_chunk(spark, sample_data):
+    folder = str(sample_data / "sf0.001")
+    chunks = maintenance.chunk_compaction(spark, folder).where("files_after = 1")
+    contents = chunks.drop("files_before", "files_after")
+    assert_matches_sql(contents, folder, maintenance_sql.CHUNK_CONTENTS)
+
+
 @pytest.mark.parametrize(
     "job",
     [
