@@ -12,7 +12,7 @@ import pytest
 from cardledger.models import anomalies, forecast, fraud, offers, segments
 from cardledger.operators.records_sql import SETTLED_LABELS
 from cardledger.schema import FIELDS
-from tests.support import at, frame, rows_of, run_sql, txn
+from tests.support import assert_same_rows, at, frame, rows_of, run_sql, txn
 
 BLANK = dict.fromkeys(FIELDS[2:])
 
@@ -82,6 +82,16 @@ def test_the_fraud_model_is_saved_with_its_held_out_quality(spark, data_folder,
     assert all(again[key] == pytest.approx(scores[key]) for key in again.keys() & LATER_IDS)
 
 
+def test_features_are_the_same_when_cards_and_clients_are_cut_into_slices(spark, request):
+    def features() -> list:
+        found = fraud.behaviour_features(frame(spark, "stored_txns", TXNS))
+        return found.select("id", "log_pause", "state_hop", "above_own_level").collect()
+
+    whole = features()
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(features(), whole)
+
+
 @pytest.mark.parametrize("labels", [{}, {1: False, 2: False}], ids=["no labels", "no fraud"])
 def test_fraud_scores_exist_with_nothing_to_learn(spark, data_folder, labels):
     txns = [txn(1), txn(2, amount=3), txn(3, "2024-12-01")]
