@@ -53,12 +53,16 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        """Like ``create_file``, for text."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
         """Make a small file appear whole or not at all. It must not exist yet."""
         parent, slash, _ = name.rpartition("/")
         draft = f"{parent}{slash}_draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._locate(draft))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
