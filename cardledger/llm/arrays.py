@@ -45,6 +45,14 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return positions
 
 
+def take_rows(
+    flat: np.ndarray, offsets: np.ndarray, rows: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen rows, in that order, as a new ragged array."""
+    lengths = np.diff(offsets)[rows]
+    return flat[ranges(offsets[rows], lengths)], offsets_of(lengths)
+
+
 def slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch evenly between rows, into parts with about ``size`` bytes in ``column``."""
     offsets = bytes_of(batch[column])[1]
@@ -54,7 +62,9 @@ def slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordB
         yield batch.slice(start, end - start)
 
 
-def split_words(texts: pa.Array, ascii_only: bool = False) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def split_words(
+    texts: pa.Array, ascii_only: bool = False
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """Split at white space: the distinct words, all words as indexes of those, and text offsets."""
     lists = (pc.ascii_split_whitespace if ascii_only else pc.utf8_split_whitespace)(texts)
     encoded = lists.flatten().dictionary_encode()

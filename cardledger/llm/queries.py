@@ -6,10 +6,12 @@ The results carry digests in place of texts and token ids, so that runs are chea
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import exact_dedup, secret_scan, sharding
+from cardledger.llm import bpe, exact_dedup, packing, secret_scan, sharding, toxicity
 from cardledger.llm.columns import text_or_empty
 
 SHARDS = 24
+SEQUENCE_TOKENS = 4_096
+END_OF_DOCUMENT_ID = 1
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -49,3 +51,42 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The classifier, trained on the labelled documents that are not held out."""
+    labels = load_table(spark, data_dir, "labels").where(~_is_held_out())
+    return toxicity.train(load_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether it is in the third that training never sees."""
+    docs, model = load_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir)
+    scored = toxicity.score(docs, model, keep=["doc_id", _is_held_out().alias("held_out")])
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's token count, with digests of its ids and of the text that they decode to."""
+    tokenizer = bpe.load_tokenizer()
+    encoded = bpe.encode(load_table(spark, data_dir, "documents"), tokenizer, keep=["doc_id"])
+    summary = [bpe.token_count().alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256")]
+    decoded = bpe.decode(encoded, tokenizer, keep=["doc_id", *summary])
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """The documents as token ids, in pieces that each fit a training sequence."""
+    encoded = bpe.encode(docs, bpe.load_tokenizer(), keep=["doc_id"])
+    return packing.cut_into_pieces(encoded, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences."""
+    pieces = token_pieces(load_table(spark, data_dir, "documents"))
+    summarised = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return packing.pack(summarised, SEQUENCE_TOKENS)
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1

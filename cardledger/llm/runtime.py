@@ -4,12 +4,16 @@ import io
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardledger.llm.arrays import slices
 from cardledger.session import save_scratch, scratch_folder, tune, unless_chosen
@@ -45,7 +49,7 @@ def share_file(spark: SparkSession, suffix: str, content: bytes) -> str:
 def map_slices(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
-    schema: str,
+    schema: StructType | str,
     sized_by: str = "text",
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
@@ -59,6 +63,37 @@ def map_slices(
     return for_python(rows).mapInArrow(run, schema)
 
 
+def add_columns(
+    rows: DataFrame,
+    source: Column,
+    function: Callable[[pa.Array], Sequence[pa.Array | np.ndarray]],
+    added: str,
+    keep: Sequence[Column | str] = ("*",),
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """The columns ``keep``, and those that ``function`` makes of the strings or bytes ``source``.
+
+    ``added`` is the schema of the new columns; they replace kept ones of the same name.
+    """
+    new = StructType.fromDDL(added)
+    packed = rows.select(F.struct(*keep).alias("kept"), source.alias("source"))
+
+    def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch([batch["kept"], *function(batch["source"])], ["kept", *new.names])
+
+    schema = StructType([packed.schema["kept"], *new])
+    return unpack(map_slices(packed, run, schema, "source", slice_bytes), "kept", new.names)
+
+
+def unpack(rows: DataFrame, packed: str, added: Iterable[str]) -> DataFrame:
+    """The fields of the struct ``packed``, with the columns ``added`` after or in place of them.
+
+    Operators carry the caller's columns in such a struct, where no name can clash with theirs.
+    """
+    whole = reduce(lambda struct, name: struct.withField(name, F.col(name)), added, F.col(packed))
+    return rows.select(whole.alias("whole")).select("whole.*")
+
+
 def for_python(rows: DataFrame) -> DataFrame:
     """Ready the session of ``rows`` for Python tasks: ship this library, and keep batches small."""
     spark = rows.sparkSession

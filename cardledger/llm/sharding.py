@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.llm.columns import text_digest, text_or_empty
-from cardledger.llm.runtime import for_python, save
+from cardledger.llm.runtime import for_python, save, unpack
 from cardledger.operators.keyed import broadcast_if_small, join_per_key
 from cardledger.session import parallelism
 
@@ -27,6 +27,7 @@ GROUPS_PER_LOT = 20_000
 LARGE_GROUP_SHARE = 1 / 64
 
 _DIMENSIONS = ("bytes", "tokens", "rows")
+_LEVELLING_ITEMS_PER_BIN = 8
 
 
 def stored_size(text_col: str = "text") -> Column:
@@ -67,8 +68,7 @@ def assign_shards(
     grouped = _cut_oversized(rows.drop("kept"), capacity[0], shards)
     placed = _place(save(grouped.groupBy("group").agg(*_sums()), "shard-groups"), capacity, shards)
     sharded = save(join_per_key(grouped, placed, ["group"]).select("row", "shard"), "shards")
-    kept = F.col("kept").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
-    return rows.join(_with_slots(sharded, shards), "row").select(kept.alias("out")).select("out.*")
+    return unpack(rows.join(_with_slots(sharded, shards), "row"), "kept", ["shard", "slot"])
 
 
 def write_shards(docs: DataFrame, path: str, shards: int, text_col: str = "text") -> None:
@@ -78,9 +78,15 @@ def write_shards(docs: DataFrame, path: str, shards: int, text_col: str = "text"
 
 
 def place_by_dot_product(sizes: np.ndarray, room: np.ndarray) -> np.ndarray:
-    """A bin for each row of ``sizes`` in turn. If its bytes fit nowhere, the most bytes left win."""
+    """A bin for each row of ``sizes``. If its bytes fit nowhere, the most bytes left win.
+
+    Items go in the order of their largest dimension, but the last few by bytes, to level those.
+    """
     room, chosen = room.copy(), np.empty(len(sizes), np.int32)
-    for item, size in enumerate(sizes):
+    order = np.argsort(-sizes.max(axis=1), kind="stable")
+    last = order[-_LEVELLING_ITEMS_PER_BIN * len(room) :]
+    last[:] = last[np.argsort(-sizes[last, 0], kind="stable")]
+    for item, size in zip(order, sizes[order], strict=True):
         fits = room[:, 0] >= size[0]
         merit = np.where(fits, room @ size, -np.inf) if fits.any() else room[:, 0]
         chosen[item] = best = merit.argmax()
@@ -119,7 +125,7 @@ def _pack_lots(groups: DataFrame, lots: int, room: np.ndarray, fill: bool) -> Da
     """Pack each lot into ``room``; with ``fill``, into just as much of it as the lot needs."""
 
     def pack(lot: pa.Table) -> pa.Table:
-        lot = lot.sort_by([("bytes", "descending"), ("group", "ascending")])
+        lot = lot.sort_by("group")
         sizes = np.column_stack([lot[name].to_numpy() for name in _DIMENSIONS])
         own_room = room / room.sum(axis=0) * sizes.sum(axis=0) if fill else room
         # Each lot breaks ties from another shard on, so that their small errors cancel.
