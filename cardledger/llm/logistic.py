@@ -24,6 +24,10 @@ class SparseRows(NamedTuple):
         """The product of the transpose with a weight for each row."""
         return np.bincount(self.columns, self.values * weights[self.rows], width)
 
+    def scaled(self, factors: np.ndarray) -> Self:
+        """Each column times its factor."""
+        return self._replace(values=self.values * factors[self.columns])
+
     def pair_differences(self) -> Self:
         """Row 0 minus row 1, row 2 minus row 3, and so on."""
         cells = self.rows.astype(np.int64) // 2 << 32 | self.columns

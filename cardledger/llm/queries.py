@@ -6,9 +6,23 @@ The results carry digests in place of texts and token ids, so that runs are chea
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardledger.llm import bpe, exact_dedup, packing, secret_scan, sharding, toxicity
+from cardledger.llm import (
+    bpe,
+    exact_dedup,
+    html_text,
+    jaccard_join,
+    packing,
+    repeated_spans,
+    secret_scan,
+    sharding,
+    toxicity,
+    vector_search,
+)
 from cardledger.llm.columns import text_or_empty
 
+NEIGHBOURS = 5
+QUERY_STRIDE = 50
+COMPONENT_SCALE = 256
 SHARDS = 24
 SEQUENCE_TOKENS = 4_096
 END_OF_DOCUMENT_ID = 1
@@ -88,5 +102,42 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(summarised, SEQUENCE_TOKENS)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each fiftieth embedding, the five others with the highest integer inner product."""
+
+    def to_integer(component: Column) -> Column:
+        return F.when(~F.isnan(component), F.floor(component.cast("double") * COMPONENT_SCALE))
+
+    rows = load_table(spark, data_dir, "embeddings")
+    rows = rows.select("vec_id", F.transform("embedding", to_integer).alias("embedding"))
+    asked = rows.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return vector_search.search(vector_search.build_file(rows), asked, NEIGHBOURS)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = load_table(spark, data_dir, "pages")
+    texts = html_text.extract_main_text(pages, keep=["page_id", "url"])
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, and how many documents are similar to it."""
+    return jaccard_join.similarity_classes(load_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that the corpus had before."""
+    size = F.octet_length(text_or_empty("text")).cast("long").alias("n_bytes")
+    docs = load_table(spark, data_dir, "documents")
+    return repeated_spans.remove_repeats(docs, keep=["doc_id", size]).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1

@@ -6,7 +6,8 @@ the squared change of the logit is added to the loss (Garg et al., "Counterfactu
 classification through robustness", 2019).
 
 Features are the counts of words and word beginnings, on a log scale. Their weights cannot be
-negative, so harmless words do not cancel out abuse, wherever in a long text it stands.
+negative, and the allowance for a stray word in a long text stops growing at a few hundred words,
+so no amount of harmless text cancels out an abusive passage.
 """
 
 import re
@@ -52,7 +53,11 @@ IDENTITY_TERMS = (
 _PREFIX_BYTES = range(5, 13)
 _SWAPS_PER_SENTENCE = 3
 _SENTENCE_END = r"[.!?\n]"
-_MIN_ASSOCIATION = 2.0  # standard deviations
+# How strongly a feature goes with toxic labels, in standard deviations. Features are scaled by
+# that, so the penalties bear hardest on the doubtful ones.
+_MIN_ASSOCIATION, _UNIT_ASSOCIATION = 2.0, 5.0
+_LENGTH_FEATURE = 0
+_SHORT_WORDS, _LONG_WORDS = 100, 800
 
 
 @dataclass(frozen=True)
@@ -68,21 +73,21 @@ class Training:
     max_features: int = 2_000
     counterfactual_penalty: float = 1.0
     lasso: float = 0.2
-    ridge: float = 0.05
+    ridge: float = 0.5
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """Sorted feature hashes, and their weights followed by the intercept."""
+    """Sorted feature hashes with their weights."""
 
     features: np.ndarray
     weights: np.ndarray
+    intercept: float
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """A score from 0 to 1 for each text."""
-        counts = _count_features(texts, self.features)
-        return sigmoid(_design(counts, self.features).times(self.weights) + self.weights[-1])
+        return sigmoid(_design(texts, self.features).times(self.weights) + self.intercept)
 
 
 def train(
@@ -99,20 +104,20 @@ def train(
     labels. Without a toxic example, as with empty tables, every score is near 0.
     """
     examples = _examples(docs, labels, id_col, text_col, label_col, settings.max_examples)
-    features = _telling_features(examples, settings.max_features)
+    features, scales = _telling_features(examples, settings.max_features)
     rows, table = _collect_design(examples, features)
     swapped, _ = _collect_design(_counterfactuals(examples, settings), features)
-    weights = fit_paired_logistic(
-        rows,
+    *weights, intercept = fit_paired_logistic(
+        rows.scaled(scales),
         table["label"].to_numpy(),
-        swapped.pair_differences(),
+        swapped.pair_differences().scaled(scales),
         len(features),
         settings.counterfactual_penalty,
         settings.lasso,
         settings.ridge,
     )
-    is_used = weights[:-1] > 0
-    return ToxicityModel(features[is_used], np.append(weights[:-1][is_used], weights[-1]))
+    used = np.flatnonzero(weights)
+    return ToxicityModel(features[used], (weights * scales)[used], intercept)
 
 
 def score(
@@ -123,10 +128,11 @@ def score(
 ) -> DataFrame:
     """The columns ``keep`` and each whole text's ``score``, which replaces any of that name.
 
-    Only the text counts. Null and empty texts get the model's lowest score, each repeated row is
-    scored, and an empty table gives no rows.
+    Only the text counts. Null and empty texts score like a short harmless one, each repeated row
+    is scored, and an empty table gives no rows.
     """
-    return add_columns(docs, valid_text(text_col), lambda t: [model.scores(t)], "score double", keep)
+    text = valid_text(text_col)
+    return add_columns(docs, text, lambda texts: [model.scores(texts)], "score double", keep)
 
 
 def drop_toxic(
@@ -168,11 +174,11 @@ def _examples(
     return save(distinct.withColumn("key", F.xxhash64("text")), "toxicity-examples")
 
 
-def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
-    """The features whose documents are toxic far more often than chance would have it."""
+def _telling_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The length, and the features whose documents are toxic unusually often, with their scales."""
 
     def tally(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        counts = _count_features(batch["text"])
+        counts, _ = _count_features(batch["text"])
         features, which = np.unique(counts.columns, return_inverse=True)
         toxic = np.bincount(which, batch["label"].to_numpy()[counts.rows]).astype(np.int64)
         yield pa.record_batch({"feature": features, "toxic": toxic, "seen": np.bincount(which)})
@@ -189,7 +195,9 @@ def _telling_features(examples: DataFrame, limit: int) -> np.ndarray:
         .orderBy(F.desc("association"), "feature")
         .limit(limit)
     )
-    return np.sort(telling.toArrow()["feature"].to_numpy())
+    associations = dict(telling.collect()) | {_LENGTH_FEATURE: _UNIT_ASSOCIATION}
+    features, strengths = zip(*sorted(associations.items()), strict=True)
+    return np.int64(features), np.float64(strengths) / _UNIT_ASSOCIATION
 
 
 def _counterfactuals(examples: DataFrame, settings: Training) -> DataFrame:
@@ -221,9 +229,10 @@ def _collect_design(texts: DataFrame, features: np.ndarray) -> tuple[SparseRows,
     """The features of a bounded table of texts, and its other columns, stably sorted by ``key``."""
 
     def vectorise(values: pa.Array) -> list[pa.Array]:
-        rows = _design(_count_features(values, features), features)
+        rows = _design(values, features)
         offsets = offsets_of(np.bincount(rows.rows, minlength=rows.count)).astype(np.int32)
-        return [pa.ListArray.from_arrays(offsets, part) for part in (rows.columns, rows.values)]
+        order = np.argsort(rows.rows, kind="stable")
+        return [pa.ListArray.from_arrays(offsets, p[order]) for p in (rows.columns, rows.values)]
 
     schema, keep = "columns array<int>, values array<float>", texts.drop("text").columns
     table = add_columns(texts, F.col("text"), vectorise, schema, keep).toArrow().sort_by("key")
@@ -232,13 +241,23 @@ def _collect_design(texts: DataFrame, features: np.ndarray) -> tuple[SparseRows,
     return SparseRows(*(part.to_numpy() for part in parts), len(table)), table
 
 
-def _design(counts: SparseRows, features: np.ndarray) -> SparseRows:
-    columns = np.searchsorted(features, counts.columns).astype(np.int32)
-    return counts._replace(columns=columns, values=np.log2(1 + counts.values, dtype=np.float32))
+def _design(texts: pa.Array, features: np.ndarray) -> SparseRows:
+    """A row for each text, with a column for each of the ``features``."""
+    (rows, hashes, counts, _), word_counts = _count_features(texts, features)
+    values = np.log2(1 + counts)
+    if _LENGTH_FEATURE in features:
+        rows = np.append(rows, np.arange(len(texts)))
+        hashes = np.append(hashes, np.full(len(texts), _LENGTH_FEATURE))
+        shortness = np.log2(_SHORT_WORDS / word_counts.clip(_SHORT_WORDS, _LONG_WORDS))
+        values = np.append(values, shortness)
+    columns = np.searchsorted(features, hashes).astype(np.int32)
+    return SparseRows(rows, columns, values.astype(np.float32), len(texts))
 
 
-def _count_features(texts: pa.Array, wanted: np.ndarray | None = None) -> SparseRows:
-    """How often each text has each feature hash, or each ``wanted`` one."""
+def _count_features(
+    texts: pa.Array, wanted: np.ndarray | None = None
+) -> tuple[SparseRows, np.ndarray]:
+    """How often each text has each feature hash, or each ``wanted`` one, and its length."""
     chunks, chunk_indexes, text_offsets = split_words(texts)
     word_lists = pc.split_pattern_regex(pc.utf8_lower(chunks), r"[^\pL\pM\pN]+")
     words, hashes = _word_features(word_lists.flatten())
@@ -251,7 +270,8 @@ def _count_features(texts: pa.Array, wanted: np.ndarray | None = None) -> Sparse
     found, offsets = take_rows(*by_chunk, chunk_indexes)
     cells = owners(offsets[text_offsets]).astype(np.int64) << 32 | found
     cells, counts = np.unique(cells, return_counts=True)
-    return SparseRows(cells >> 32, features[cells & 0xFFFFFFFF], counts, len(texts))
+    counts = SparseRows(cells >> 32, features[cells & 0xFFFFFFFF], counts, len(texts))
+    return counts, np.diff(text_offsets)
 
 
 def _word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
