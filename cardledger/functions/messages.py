@@ -3,7 +3,8 @@
 A typed ``from_json`` accepts more than a well-formed message: it ignores text after the object,
 reads ``"NaN"`` in quotes as a number and mishandles repeated names. So fields are read as text
 and typed afterwards. To keep their JSON type visible, every string in the payload first gets a
-one-letter mark. A *token* is then a marked string, the JSON text of another value, or null::
+one-letter mark; every number then gets quotes, so that it is not respelled through a double. A
+*token* is a marked string, the JSON text of another value, or null::
 
     {"id": 7, "zip": "02134", "amount": "7"}   ->   id: 7   zip: s02134   amount: s7
 """
@@ -16,8 +17,15 @@ from cardledger.schema import FIELDS
 
 _MARK = "s"
 _REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|NaN|-?Infinity"
+# Each match goes on where the last ended, so none starts inside a string. A name is no number.
+_UP_TO_NEXT_NUMBER = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\dNI-]++)*+)((?>{_NUMBER}))(?!\s*+:)'
 _WIRE_DATE = rf"^{_MARK}(?!0000)\d{{4}}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 
 # How values look in a plain message. Each pattern captures nothing for null.
 _PLAIN_STRING = r'(?:null|"([^"\\\x00-\x1f]++)")'
@@ -77,7 +85,8 @@ def _parse(text: Column, object_type: str) -> Column:
     # The closing object is the second item only if the payload is exactly one JSON value. Its name
     # has no mark, so no payload can imitate it.
     marked = F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_MARK}$1')
-    wrapped = F.concat(F.lit('{"items":['), marked, F.lit(',{"closed":1}]}'))
+    quoted = F.regexp_replace(marked, _UP_TO_NEXT_NUMBER, '$1"$2"')
+    wrapped = F.concat(F.lit('{"items":['), quoted, F.lit(',{"closed":1}]}'))
     return F.from_json(wrapped, f"items array<{object_type}>, error string", _STRICT)
 
 
@@ -120,33 +129,23 @@ def token_type(token: Column) -> Column:
 
 
 def token_to_text(token: Column) -> Column:
-    """A string's content, or the JSON text of any other value."""
-    unmarked = F.regexp_replace(token, f'"{_MARK}{_REST_OF_STRING}', '"$1')
-    return (
-        F.when(token.startswith(_MARK), _without_mark(token))
-        .when(token.rlike(r"^-?[\d.]+E(?:\d|1[0-5])\z"), _without_exponent(token))
-        .otherwise(F.btrim(unmarked, F.lit('"')))
-    )
+    """A string's content, or the JSON text of any other value with its numbers as they came."""
+    as_sent = F.regexp_replace(token, f'("){_MARK}{_REST_OF_STRING}|"([^"]*+)"', "$1$2$3")
+    return F.when(token.startswith(_MARK), _without_mark(token)).otherwise(as_sent)
 
 
 def _without_mark(token: Column) -> Column:
     return F.substr(token, F.lit(len(_MARK) + 1))
 
 
-def _without_exponent(number: Column) -> Column:
-    # The parser renders an identifier sent as 12345678.0 as 1.2345678E7.
-    return F.call_function("format_number", number.try_cast("double"), F.lit("0.0#########"))
-
-
 def token_to_int(token: Column) -> Column:
     """A JSON integer of 64 bits, else null."""
     return token.try_cast("bigint")
 
 
 def token_to_number(token: Column) -> Column:
-    """A JSON number, else null. The parser puts bare ``NaN`` and ``Infinity`` in quotes."""
-    unquoted = F.when(token.startswith('"'), F.btrim(token, F.lit('"'))).otherwise(token)
-    return unquoted.try_cast("double")
+    """A JSON number, bare ``NaN`` and ``Infinity`` included, else null."""
+    return token.try_cast("double")
 
 
 def token_to_flag(token: Column) -> Column:

@@ -102,11 +102,10 @@ def payload_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_dataset(spark, data_dir, "topic_messages").select("partition_no", "offset_no", text)
 
 
-def decoded_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each message's four fields that are not text, with the reason if it is corrupt."""
+def decoded_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's ten fields, with the reason if it is corrupt."""
     decoded = from_messages(load_messages(spark, data_dir))
-    typed = (f"{RECORD}.{name}" for name in FIELDS if name not in TEXT_LIMITS)
-    return decoded.select("partition_no", "offset_no", *typed, REASON)
+    return decoded.select("partition_no", "offset_no", f"{RECORD}.*", REASON)
 
 
 def flattened_messages(spark: SparkSession, data_dir: str) -> DataFrame:

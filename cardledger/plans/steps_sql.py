@@ -54,8 +54,8 @@ FROM ({EXPORT_RECORDS}) WHERE fault IS NULL
 
 PAYLOAD_TEXTS = f"SELECT partition_no, offset_no, text FROM ({MESSAGE_OBJECTS})"
 
-DECODED_TYPES = f"""
-SELECT partition_no, offset_no, id, date, amount, use_chip, fault AS reject_reason
+DECODED_FIELDS = f"""
+SELECT partition_no, offset_no, {TEN_FIELDS}, fault AS reject_reason
 FROM ({MESSAGE_RECORDS})
 """
 

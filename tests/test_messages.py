@@ -82,6 +82,8 @@ def test_anything_but_one_object_is_corrupt(spark):
     damaged += [whole + b"]}", whole + b',{"closed":1}]}', whole.replace(b"Ames", b"\xff")]
     damaged += [whole + b'],"items":[' + whole, whole + b',{"\\u0063losed":1}]}']
     damaged += [b"not json", b"null", b"7", b'"text"', b" ", b"{'id': 1}", b'{"id": 01}']
+    not_numbers = ("+INF", "-INF", "+Infinity", "-NaN", "+1", "1.", ".5", "1e", "1 2", "0x1")
+    damaged += [b"{1: 2}", *(f'{{"amount": {text}}}'.encode() for text in not_numbers)]
     assert decode(spark, *damaged) == [NOTHING | {"corrupt": True}] * len(damaged)
 
 
@@ -96,6 +98,18 @@ def test_text_fields_take_any_value_as_its_json_text(spark):
     assert found == [*as_json, None, "NaN", ""]
 
 
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    texts = ["2134.50", "0.0001", "1e400", "9999999999999999.0", "41111111111111111.0", "-0"]
+    texts += ["1E+5", "NaN", "-Infinity", '{"7":[1.10,"2.20",null]}']
+    sent = [f'{{"note": "1 \\" 2", "card_id": {text}}}'.encode() for text in texts]
+    assert decode(spark, *sent) == [NOTHING | {"card_id": t, "corrupt": False} for t in texts]
+
+
+def test_a_huge_number_in_an_unknown_field_is_ignored(spark):
+    sent = f'{{"extra": {"9" * 1_500}, "list": {list(range(50_000))}, "id": 1}}'.encode()
+    assert decode(spark, sent) == [NOTHING | {"id": 1, "corrupt": False}]
+
+
 def test_bare_nan_is_null_and_infinity_is_a_number(spark):
     sent = [payload(1, amount=amount) for amount in (math.nan, math.inf, -math.inf, 3)]
     found = [(row["amount"], row["corrupt"]) for row in decode(spark, *sent)]

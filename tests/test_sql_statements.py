@@ -141,7 +141,7 @@ STATEMENTS = {
     steps.text_fields: steps_sql.TEXT_FIELDS,
     steps.parsed_flags: steps_sql.PARSED_FLAGS,
     steps.payload_texts: steps_sql.PAYLOAD_TEXTS,
-    steps.decoded_types: steps_sql.DECODED_TYPES,
+    steps.decoded_fields: steps_sql.DECODED_FIELDS,
     steps.stamped_rows: steps_sql.STAMPED_ROWS,
     steps.hours_of_day: steps_sql.HOURS_OF_DAY,
     steps.days_of_week: steps_sql.DAYS_OF_WEEK,
