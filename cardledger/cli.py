@@ -57,7 +57,6 @@ _ARGUMENTS = {
     "--trigger": {"default": SERVICE.trigger, "help": "time between batches (%(default)s)"},
     "--drain": {"action": "store_true", "help": "take in what is there, then stop"},
     "--checkpoint": {"help": "where to record progress; a new folder starts from the beginning"},
-    "--max-per-batch": {"type": int, "help": "the most Kafka messages, or files, in a batch"},
     "--on-error": {"choices": ["fail", "quarantine"], "help": "what a failed batch does (fail)"},
     "--forward": {"help": "a folder that gets every stored transaction, for live jobs to follow"},
     "--create": {"action": "store_true", "help": "create the database table first"},
@@ -81,7 +80,7 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 def ingest(spark: SparkSession, args: Arguments) -> None:
     """Consume a topic into a table until stopped."""
     table = TransactionTable.open(spark, args.table)
-    messages = open_topic(spark, args.topic).subscribe(args.max_per_batch)
+    messages = open_topic(spark, args.topic).subscribe()
     supervise(spark, partial(start_ingest, messages, table, _ingest_settings(args, table)))
 
 
@@ -93,7 +92,7 @@ def ingest_sql(spark: SparkSession, args: Arguments) -> None:
     target = SqlTable.from_settings(spark)
     if args.create:
         target.create()
-    messages = open_topic(spark, args.topic).subscribe(args.max_per_batch)
+    messages = open_topic(spark, args.topic).subscribe()
     start = partial(start_sql_append, target=target, feed=MESSAGES)
     supervise(spark, partial(start, messages, Store(spark, args.store), _stream_settings(args)))
 
@@ -101,7 +100,7 @@ def ingest_sql(spark: SparkSession, args: Arguments) -> None:
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Load the CSV files that land in a folder into a table until stopped."""
     table = TransactionTable.open(spark, args.table)
-    landed = watch_folder(spark, args.folder, args.max_per_batch)
+    landed = watch_folder(spark, args.folder)
     start = partial(start_folder_ingest, feed=_spelled(FILES, args))
     supervise(spark, partial(start, landed, table, _ingest_settings(args, table)))
 
@@ -109,7 +108,7 @@ def watch(spark: SparkSession, args: Arguments) -> None:
 def live(spark: SparkSession, args: Arguments) -> None:
     """Keep a live table or alert up to date until stopped."""
     job = LIVE_JOBS[args.live_job]
-    rows = job.follow(spark, args.source, args.max_per_batch)
+    rows = job.follow(spark, args.source)
     supervise(spark, partial(job.start, rows, Store(spark, args.store), _stream_settings(args)))
 
 
@@ -186,7 +185,7 @@ def run(spark: SparkSession, args: Arguments) -> None:
     _deliver(job(spark, args.data, **catalog.parse_parameters(job, texts)), args)
 
 
-_STREAM = ("--trigger", "--drain", "--checkpoint", "--max-per-batch")
+_STREAM = ("--trigger", "--drain", "--checkpoint")
 _RESULT = ("--output", "--show")
 _SPELLING = ("--date-format", "--true-value")
 _CSV = ("--order-column", *_SPELLING)

@@ -1,4 +1,4 @@
-"""Cut CSV text into records and cells.
+"""CSV text that is held in a column, where Spark's CSV source cannot read it.
 
 A quote is special only at the start of a cell. Inside such a cell it is doubled, and commas and
 line breaks are ordinary text.
@@ -42,13 +42,13 @@ def unquoted(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def places_in_header(header: Column, names: Sequence[str]) -> Column:
-    """Where each name first stands among the cells of a header, from 0; -1 if it is absent."""
-    return F.array(*((F.array_position(header, name) - 1).cast("int") for name in names))
+def has_more_cells(record: Column, width: Column) -> Column:
+    """Whether a record has over ``width`` cells. Most have too few commas to need cutting."""
+    commas = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(",")))
+    return (commas >= width) & (F.size(split_cells(record)) > width)
 
 
-def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
-    """Whether a quoted cell is still open at the end of a line."""
-    text = F.concat(F.lit('"'), line) if starts_in_quotes else line
-    left_open = text.rlike(rf'^(?:{_CELL},)*+"{_QUOTED_TEXT}\z')
-    return F.when(line.contains('"'), left_open).otherwise(starts_in_quotes)
+def has_broken_quotes(record: Column) -> Column:
+    """Whether a cell starts with a quote and does not end with the one that closes it."""
+    cell = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
+    return record.contains('"') & ~record.rlike(rf"^{cell}(?:,{cell})*+\z")

@@ -14,7 +14,8 @@ from cardledger.functions import cells, messages
 from cardledger.schema import FIELDS, REASON, RECORD, TEXT_LIMITS
 
 CORRUPT = "corrupt_json"
-UNREADABLE_REASONS = ("extra_cells", "bad_id", "bad_date", "bad_amount")
+CSV_FAULTS = ("broken_quotes", "extra_cells")
+UNREADABLE_REASONS = (*CSV_FAULTS, "bad_id", "bad_date", "bad_amount")
 
 _TOKEN_READERS = {
     "id": messages.token_to_int,
@@ -73,7 +74,7 @@ def from_cells(
     """Records from the ten text cells of an export.
 
     An id, date or amount that is present but unreadable refuses its row as ``bad_<field>``. So
-    does ``extra_cells``, where the input has that flag, because the cells may then be shifted.
+    do the ``CSV_FAULTS``, where the input has such flags, because the cells may then be shifted.
     """
     values = {name: cells.to_text(F.col(name)) for name in TEXT_LIMITS} | {
         "id": cells.to_int(F.col("id")),
@@ -81,7 +82,7 @@ def from_cells(
         "amount": cells.parse_currency(F.col("amount")),
         "use_chip": cells.to_flag(F.col("use_chip"), true_values),
     }
-    faults = [F.when(F.col("extra_cells"), "extra_cells")] if "extra_cells" in raw.columns else []
+    faults = [F.when(F.col(name), name) for name in CSV_FAULTS if name in raw.columns]
     for name in ("id", "date", "amount"):
         unreadable = F.col(RECORD)[name].isNull() & cells.present(F.col(name)).isNotNull()
         faults.append(F.when(unreadable, f"bad_{name}"))

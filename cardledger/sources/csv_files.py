@@ -1,9 +1,9 @@
-"""CSV exports in which every file has its own header and quoted cells may span lines.
+"""CSV files, read by Spark's CSV source although every file has a header of its own.
 
-Spark's CSV source applies one header to all files, numbers no records, and reads a file with
-multi-line cells in a single task. So records and cells are cut here with Spark's own text
-functions. Every scan returns ``record_no`` (from 1 in each file), the record's ``line``, the
-requested columns as text with missing cells null, and ``extra_cells``.
+Headers are read as ordinary records, and each file's cells are then picked by its own. Every scan
+returns ``record_no`` (from 1 in each file), the record's ``line``, the requested columns as text
+with missing cells null, and two faults: ``extra_cells`` and ``broken_quotes``. A quote that is not
+closed takes the following lines into its record, at any size of file; all of them are in ``line``.
 """
 
 import re
@@ -14,22 +14,24 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.cells import present
 from cardledger.functions.csv_text import (
-    places_in_header,
+    has_broken_quotes,
+    has_more_cells,
     split_cells,
     split_records,
     unquoted,
+    without_byte_order_mark,
     without_return,
 )
 from cardledger.operators.keyed import broadcast_if_small, join_per_key
 from cardledger.operators.records import computed_once
 from cardledger.schema import FIELDS
-from cardledger.session import cut_and_measure, parallelism, tune
-from cardledger.sources.csv_blocks import records_of_lines
+from cardledger.session import cut_and_measure, tune
 
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
-RECORDS_PER_PART = 100_000
+LARGE_FILE_BYTES = 32 * 1024 * 1024
 
 _RECORD_NO_BITS = 40
+# A record whose number of cells differs from the schema's also comes whole, in this column.
+_READ_OPTIONS = {"columnNameOfCorruptRecord": "line", "columnPruning": False, "escape": '"'}
 
 
 def scan_texts(files: DataFrame, columns: Sequence[str] = FIELDS) -> DataFrame:
@@ -37,37 +39,46 @@ def scan_texts(files: DataFrame, columns: Sequence[str] = FIELDS) -> DataFrame:
 
     Records are dealt out evenly before their cells are cut, because file sizes are skewed.
     """
-    records = _records_of_texts(files, columns)
     others = [name for name in files.columns if name != "content"]
-    return _pick_cells(records.repartition(*others, F.shiftright("record_no", 10)), columns)
+    split = files.select(*others, split_records(F.col("content")).alias("_lines"))
+    laid_out = _with_layout(split, without_return(F.get("_lines", 0)), columns)
+    records = (
+        computed_once(laid_out, "_lines", "_width", "_places")
+        .select(*others, "_width", "_places", F.posexplode("_lines").alias("record_no", "line"))
+        .where(F.col("record_no") > 0)
+        .withColumn("record_no", F.col("record_no").cast("bigint"))
+        .withColumn("line", without_return(F.col("line")))
+        .repartition(*others, F.shiftright("record_no", 10))
+    )
+    records = computed_once(records.withColumn("_cells", split_cells(F.col("line"))), "_cells")
+    return _with_fields(records, {name: unquoted(_cell(n)) for n, name in enumerate(columns)})
 
 
 def scan_files(
     spark: SparkSession,
     paths: Sequence[str],
     columns: Sequence[str] = FIELDS,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-    sizes: Sequence[int] | None = None,
+    large_file_bytes: int = LARGE_FILE_BYTES,
 ) -> DataFrame:
     """Scan files and folders, adding each record's ``path`` and ``modified_at``.
 
-    Files up to ``whole_file_bytes`` are read whole and without a shuffle. Larger ones are read in
-    parallel blocks, so a single export may be of any size. Knowing the files' ``sizes`` spares the
-    search for large ones, and lets many tiny ones share a task.
+    A first pass finds the headers and counts the records; no record is shuffled or copied. If a
+    file has over ``large_file_bytes`` and every line is a record, files are read in parallel
+    blocks. Otherwise each is streamed by one task. The records are the same either way.
     """
     tune(spark)
-    literal_paths = [_without_wildcards(path) for path in paths]
-    large = F.col("_metadata.file_size") > whole_file_bytes
-    texts = spark.read.text(literal_paths, wholetext=True, recursiveFileLookup=True)
-    small = texts.where(~large).select(*_file_identity(), F.col("value").alias("content"))
-    if sizes:
-        small = small.coalesce(max(parallelism(spark), sum(sizes) // WHOLE_FILE_BYTES))
-    records = _records_of_texts(small, columns)
-    if not sizes or max(sizes) > whole_file_bytes:
-        lines = spark.read.text(literal_paths, lineSep="\n", recursiveFileLookup=True).where(large)
-        if not lines.isEmpty():
-            records = records.unionByName(_records_of_blocks(lines, columns))
-    return _pick_cells(records, columns)
+    paths = [_without_wildcards(path) for path in paths]
+    in_blocks = _may_read_in_blocks(spark, paths, large_file_bytes)
+    blocks = _with_layout(_blocks(_records(spark, paths, 1, in_blocks)), F.col("header"), columns)
+    blocks, (count, width) = cut_and_measure(blocks, F.struct(F.count("*"), F.max("_width")))
+    records = _records(spark, paths, (width or 0) + 1, in_blocks)
+    records = (
+        join_per_key(records, broadcast_if_small(blocks, count), ["path", "block"])
+        .withColumn("record_no", F.col("nth") + F.col("shift"))
+        .where(F.col("record_no") > 0)
+        .drop("block", "nth", "shift", "header")
+    )
+    return _with_fields(records, {name: _ended(_cell(n)) for n, name in enumerate(columns)})
 
 
 def read_export(spark: SparkSession, path: str, order_column: str | None = None) -> DataFrame:
@@ -82,6 +93,7 @@ def read_export(spark: SparkSession, path: str, order_column: str | None = None)
         number = F.col(order_column).try_cast("bigint")
         return rows.withColumn("row_no", F.coalesce(number, missing))
     rows = scan_files(spark, [path])
+    # Only the names are sorted: the same list that Spark holds in one place to plan the scan.
     file_no = F.row_number().over(Window.orderBy("path")).cast("bigint") - 1
     files = _listing(spark.read, path).select("path", file_no.alias("_file_no"))
     files = broadcast_if_small(*cut_and_measure(files))
@@ -96,19 +108,18 @@ def check_order_column(spark: SparkSession, path: str, order_column: str) -> Non
         raise ValueError(f"{order_column} is {repeated.row_no} in several records of {path}")
 
 
-def watch_folder(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+def watch_folder(spark: SparkSession, path: str) -> DataFrame:
     """A stream of the files that land: ``location``, ``length``, ``path`` and ``modified_at``.
 
-    Files must be moved in complete. Spark does not report those of zero bytes.
+    Files must be moved in complete. Spark leaves out those in ``Folder.unread_files``.
     """
     tune(spark)
-    reader = spark.readStream
-    return _listing(reader.option("maxFilesPerTrigger", max_files) if max_files else reader, path)
+    return _listing(spark.readStream, path)
 
 
 def write_export(rows: DataFrame, path: str) -> None:
     """Write rows as a folder of CSV parts, each with a header, leaving every cell as it is."""
-    rows.write.option("maxRecordsPerFile", RECORDS_PER_PART).csv(
+    rows.write.csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
@@ -132,42 +143,76 @@ def _listing(reader, path: str) -> DataFrame:
     return files.select(F.col("path").alias("location"), "length", *_file_identity())
 
 
+def _may_read_in_blocks(spark: SparkSession, paths: list[str], large_file_bytes: int) -> bool:
+    """Read in blocks, Spark ends a record at each line break and skips lines of white space."""
+    lines, line = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True), F.col("value")
+    if lines.where(F.col("_metadata.file_size") > large_file_bytes).isEmpty():
+        return False
+    is_blank = line.rlike(r"^(?!\r\z)[\x00-\x20]+\z")
+    return lines.where(has_broken_quotes(without_return(line)) | is_blank).isEmpty()
+
+
+def _records(spark: SparkSession, paths: list[str], width: int, in_blocks: bool) -> DataFrame:
+    """Each non-empty record's ``line`` and first ``width`` cells, as the ``nth`` of its ``block``."""
+    cells = [f"_{place}" for place in range(width)]
+    reader = spark.read.schema(", ".join(f"{name} string" for name in (*cells, "line")))
+    records = reader.options(**_READ_OPTIONS).csv(
+        paths, multiLine=not in_blocks, lineSep="\n", recursiveFileLookup=True
+    )
+    line = without_return(F.coalesce("line", F.array_join(F.array(*map(_quoted, cells)), ",", "")))
+    block = F.col("_metadata.file_block_start").alias("block")
+    return (
+        records.select(*_file_identity(), block, line.alias("line"), F.array(cells).alias("_cells"))
+        .where(F.col("line") != "")
+        .withColumn("nth", F.monotonically_increasing_id())
+    )
+
+
+def _quoted(cell: str) -> Column:
+    in_quotes = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(F.col(cell).rlike('[",\n]'), in_quotes).otherwise(F.col(cell))
+
+
+def _blocks(records: DataFrame) -> DataFrame:
+    """Per block, its file's ``header`` and the ``shift`` from ``nth`` to the number in the file."""
+    blocks = records.groupBy("path", "block").agg(
+        F.count("*").alias("records"),
+        F.max("nth").alias("last"),
+        F.min_by("line", "nth").alias("first_line"),
+    )
+    so_far = Window.partitionBy("path").orderBy("block")
+    return blocks.select(
+        "path",
+        "block",
+        (F.sum("records").over(so_far) - 1 - F.col("last")).alias("shift"),
+        without_byte_order_mark(F.first("first_line").over(so_far)).alias("header"),
+    )
+
+
 def _with_layout(files: DataFrame, header_line: Column, columns: Sequence[str]) -> DataFrame:
     """Add each file's ``_width`` and the ``_places`` of the wanted columns, -1 for absent ones."""
     header = F.col("_header")
-    places = places_in_header(header, columns)
+    places = F.array(*((F.array_position(header, name) - 1).cast("int") for name in columns))
     files = files.withColumn("_header", F.transform(split_cells(header_line), unquoted))
     return files.withColumns({"_width": F.size(header), "_places": places}).drop("_header")
 
 
-def _records_of_texts(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    lines = split_records(F.col("content"))
-    split = files.withColumn("_lines", lines).drop("content")
-    laid_out = _with_layout(split, without_return(F.get("_lines", 0)), columns)
-    return (
-        computed_once(laid_out, "_lines", "_width", "_places")
-        .select("*", F.posexplode("_lines").alias("record_no", "line"))
-        .where(F.col("record_no") > 0)
-        .withColumn("record_no", F.col("record_no").cast("bigint"))
-        .withColumn("line", without_return(F.col("line")))
-        .drop("_lines")
-    )
+def _cell(column_no: int) -> Column:
+    return F.get("_cells", F.col("_places")[column_no])
 
 
-def _records_of_blocks(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    block = F.col("_metadata.file_block_start").alias("block")
-    records = records_of_lines(lines.select(*_file_identity(), block, F.col("value").alias("line")))
-    headers = records.where(F.col("record_no") == 0).select("path", "line")
-    layouts = _with_layout(headers, F.col("line"), columns).drop("line")
-    layouts = broadcast_if_small(*cut_and_measure(layouts))
-    return join_per_key(records.where(F.col("record_no") > 0), layouts, ["path"])
+def _ended(cell: Column) -> Column:
+    """A cell without the carriage return that it has if it stands unquoted before a CRLF."""
+    is_last = F.concat(F.lit(","), "line", F.lit("\r")).endswith(F.concat(F.lit(","), cell))
+    return F.when(cell.endswith("\r") & is_last, without_return(cell)).otherwise(cell)
 
 
-def _pick_cells(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    places = F.col("_places")
-    picked = {n: present(unquoted(F.get("_cells", places[i]))) for i, n in enumerate(columns)}
-    return (
-        computed_once(records.withColumn("_cells", split_cells(F.col("line"))), "_cells")
-        .withColumns(picked | {"extra_cells": F.size("_cells") > F.col("_width")})
-        .drop("_cells", "_places", "_width")
-    )
+def _with_fields(records: DataFrame, cells: dict[str, Column]) -> DataFrame:
+    line = F.col("line")
+    faults = {
+        "extra_cells": has_more_cells(line, F.col("_width")),
+        "broken_quotes": has_broken_quotes(line),
+    }
+    fields = {name: present(F.col(name)) for name in cells}
+    picked = records.withColumns(cells | faults).drop("_cells", "_places", "_width")
+    return computed_once(picked, *cells, *faults).withColumns(fields)

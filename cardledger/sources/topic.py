@@ -1,6 +1,9 @@
 """Topics of keyless messages: a Kafka topic, or a folder that stands in for one.
 
 Both deliver the same four columns, so every job runs on either.
+
+A micro-batch takes all that has arrived. Spark's limits on its size cut by file age or by shares
+of each partition, not in arrival order, and would so change which copy of an id is stored.
 """
 
 import uuid
@@ -44,15 +47,9 @@ class FolderTopic:
         reader = self._spark.read.schema(MESSAGE_SCHEMA)
         return reader.parquet(self._folder.root, recursiveFileLookup=True)
 
-    def subscribe(self, max_per_batch: int | None = None) -> DataFrame:
-        """Stream the backlog, then new messages.
-
-        ``max_per_batch`` counts files here. Like Kafka's limit it can split a backlog out of
-        arrival order, and an id then goes to the copy in the earlier batch.
-        """
+    def subscribe(self) -> DataFrame:
+        """Stream the backlog, then new messages."""
         reader = self._spark.readStream.schema(MESSAGE_SCHEMA)
-        if max_per_batch:
-            reader = reader.option("maxFilesPerTrigger", max_per_batch)
         return reader.parquet(self._folder.root, recursiveFileLookup=True)
 
 
@@ -70,11 +67,10 @@ class KafkaTopic:
         """The connector's options for a producer that waits for all replicas."""
         return {"kafka.acks": "all", **self._connection, "topic": self._name}
 
-    def read_options(self, max_per_batch: int | None = None) -> dict[str, str]:
+    def read_options(self) -> dict[str, str]:
         """The connector's options for a consumer. A long partition is read by several tasks."""
         defaults = {"startingOffsets": "earliest", "minPartitions": str(parallelism(self._spark))}
-        limit = {"maxOffsetsPerTrigger": str(max_per_batch)} if max_per_batch else {}
-        return {**defaults, **self._connection, "subscribe": self._name, **limit}
+        return {**defaults, **self._connection, "subscribe": self._name}
 
     def publish(self, messages: DataFrame) -> None:
         """Deliver each ``value``; returns once the brokers have acknowledged all of them.
@@ -87,10 +83,10 @@ class KafkaTopic:
         """The messages retained so far."""
         return from_kafka(self._spark.read.format("kafka").options(**self.read_options()).load())
 
-    def subscribe(self, max_per_batch: int | None = None) -> DataFrame:
-        """Stream the backlog, then new messages, at most ``max_per_batch`` at a time."""
-        options = self.read_options(max_per_batch)
-        return from_kafka(self._spark.readStream.format("kafka").options(**options).load())
+    def subscribe(self) -> DataFrame:
+        """Stream the backlog, then new messages."""
+        reader = self._spark.readStream.format("kafka").options(**self.read_options())
+        return from_kafka(reader.load())
 
 
 Topic = FolderTopic | KafkaTopic

@@ -44,7 +44,7 @@ def start_folder_ingest(
         sizes = dict(files.select("location", "length").collect())
         if not sizes:
             return None
-        records = scan_files(table.spark, list(sizes), sizes=list(sizes.values()))
+        records = scan_files(table.spark, list(sizes))
         records = records.withColumns(identity)
         loaded = files.withColumns(identity)
         report, _ = run_together(

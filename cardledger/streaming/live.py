@@ -50,16 +50,14 @@ def forwarding(settings: StreamSettings, table: TransactionTable, path: str) ->
     return replace(settings, after_commit=after_commit)
 
 
-def follow_forwarded(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+def follow_forwarded(spark: SparkSession, path: str) -> DataFrame:
     """A stream of the transactions that ``forward_inserts`` delivers to ``path``."""
     reader = spark.readStream.schema(INPUT_SCHEMAS["stored_txns"])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path, recursiveFileLookup=True)
 
 
-def _follow_topic(spark: SparkSession, address: str, max_per_batch: int | None) -> DataFrame:
-    return open_topic(spark, address).subscribe(max_per_batch)
+def _follow_topic(spark: SparkSession, address: str) -> DataFrame:
+    return open_topic(spark, address).subscribe()
 
 
 @dataclass(frozen=True)
@@ -68,7 +66,7 @@ class LiveJob:
 
     start: StreamJob
     read: Callable[[Store], DataFrame]
-    follow: Callable[[SparkSession, str, int | None], DataFrame] = follow_forwarded
+    follow: Callable[[SparkSession, str], DataFrame] = follow_forwarded
 
 
 LIVE_JOBS = {

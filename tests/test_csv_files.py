@@ -7,8 +7,9 @@ import random
 import pytest
 
 from cardledger.functions.cells import NA_TOKENS
+from cardledger.operators.records import from_cells
 from cardledger.sources.csv_files import (
-    WHOLE_FILE_BYTES,
+    LARGE_FILE_BYTES,
     check_order_column,
     read_export,
     scan_files,
@@ -59,14 +60,14 @@ def test_texts_are_read_by_their_own_headers(spark):
     assert rows_of(scanned, "file", "record_no", *COLUMNS, "extra_cells") == expected_records()
 
 
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 0], ids=["whole", "in blocks"])
-def test_files_are_read_by_their_own_headers(spark, tmp_path, whole_file_bytes):
+@pytest.mark.parametrize("large_file_bytes", [LARGE_FILE_BYTES, 0], ids=["small", "large"])
+def test_files_are_read_by_their_own_headers(spark, tmp_path, large_file_bytes):
     folder = tmp_path / "with space [and] {marks}"
     folder.mkdir()
     for number, text in enumerate(FILES):
         (folder / str(number)).write_bytes(text.encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 400}):
-        scanned = scan_files(spark, [str(folder)], COLUMNS, whole_file_bytes)
+        scanned = scan_files(spark, [str(folder)], COLUMNS, large_file_bytes)
         found = scanned.selectExpr("int(right(path, 1))", "record_no", *COLUMNS, "extra_cells")
         assert rows_of(found) == expected_records()
 
@@ -74,11 +75,34 @@ def test_files_are_read_by_their_own_headers(spark, tmp_path, whole_file_bytes):
 def test_a_large_file_with_one_record_per_line_is_not_shuffled(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id\n" + "".join(f'"{n}"\n' for n in range(1, 300)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 400}):
-        scanned = scan_files(spark, [str(tmp_path)], COLUMNS, whole_file_bytes=0)
+        scanned = scan_files(spark, [str(tmp_path)], COLUMNS, large_file_bytes=0)
     assert rows_of(scanned, "record_no", "id") == [(n, str(n)) for n in range(1, 300)]
     assert "partitioning" not in plan_of(scanned)
 
 
+@pytest.mark.parametrize("large_file_bytes", [LARGE_FILE_BYTES, 0], ids=["small", "large"])
+def test_text_after_an_unclosed_quote_is_refused_whole(spark, tmp_path, large_file_bytes):
+    (tmp_path / "a").write_text('id,note\n1,fine\n2,"open\n3,x\n4,y\n')
+    (tmp_path / "b").write_text('id,note\n5,"open\n6,"quoted"\n7,fine\n')
+    records = from_cells(scan_files(spark, [str(tmp_path)], large_file_bytes=large_file_bytes))
+    assert rows_of(records, "record.id", "line", "reject_reason") == [
+        (1, "1,fine", None),
+        (2, '2,"open\n3,x\n4,y', "broken_quotes"),
+        (5, '5,"open\n6,"quoted"', "broken_quotes"),
+        (7, "7,fine", None),
+    ]
+
+
+def test_reading_in_blocks_gives_the_same_records(spark, tmp_path):
+    lines = ["1,2", "", '"a,b",""', "3", "4,5,", "6,7,8,9", '5" disk,x', ","] * 20
+    for name, line_end in (("a", "\n"), ("b", "\r\n")):
+        (tmp_path / name).write_bytes(line_end.join(['\ufeff"id",zip', *lines]).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 400}):
+        whole, split = (scan_files(spark, [str(tmp_path)], COLUMNS, size) for size in (10**6, 0))
+        assert whole.rdd.getNumPartitions() == 2 < split.rdd.getNumPartitions()
+        assert rows_of(whole) == rows_of(split)
+
+
 def test_an_export_is_numbered_by_file_name_and_position(spark, tmp_path):
     folder = tmp_path / "export [1]"
     folder.mkdir()

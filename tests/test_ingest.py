@@ -1,6 +1,7 @@
 """From topic or landing folder to table. Damaged messages are made up for the tests."""
 
 import logging
+import os
 from dataclasses import replace
 from unittest.mock import Mock
 
@@ -15,7 +16,7 @@ from cardledger.streaming import ingest, service
 from cardledger.streaming.batches import salvage_failed_batches
 from cardledger.streaming.landing import file_accounts, start_folder_ingest
 from cardledger.streaming.sink import DRAIN, FAILED_BATCHES
-from tests.support import at, ids_of, messages, payload, rows_of, send, txn
+from tests.support import at, frame, ids_of, messages, payload, rows_of, send, txn
 
 SENT = [
     payload(1, merchant_state="Italy"),
@@ -69,6 +70,16 @@ def test_a_restart_resumes_and_a_fresh_start_adds_nothing(spark, topic, table, t
     assert [entry[1:] for entry in rows_of(log)] == [(0, 2, 1), (1, 1, 1), (0, 3, 0)]
 
 
+def test_arrival_order_decides_between_files_of_reversed_age(spark, topic, table, tmp_path):
+    for age, message in enumerate(messages([payload(1, amount=1), payload(1, amount=2)])):
+        folder = tmp_path / "topic" / str(age)
+        frame(spark, "topic_messages", [message]).write.parquet(str(folder))
+        for file in folder.iterdir():
+            os.utime(file, (0, file.stat().st_mtime - 3_600 * age))
+    drain(topic, table)
+    assert rows_of(table.read(), "id", "amount") == [(1, 1)]
+
+
 def test_a_half_written_batch_is_invisible_and_runs_again(spark, topic, table, broken_disk):
     send(spark, topic, payload(1), None)
     with pytest.raises(StreamingQueryException, match="disk full"):
@@ -157,10 +168,9 @@ def test_addresses_name_kafka_topics_or_folders(spark, tmp_path):
     kafka = open_topic(spark, "kafka://a.test:9092,b.test:9092/txns")
     servers = {"kafka.bootstrap.servers": "a.test:9092,b.test:9092"}
     assert kafka.write_options() == servers | {"topic": "txns", "kafka.acks": "all"}
-    assert kafka.read_options(500) == servers | {
+    assert kafka.read_options() == servers | {
         "subscribe": "txns",
         "startingOffsets": "earliest",
-        "maxOffsetsPerTrigger": "500",
         "minPartitions": "4",
     }
 
