@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.operators.keyed import broadcast_if_small, is_small, join_per_key
-from cardledger.session import cached, cut_and_measure, cut_lineage, task_count
+from cardledger.session import cached, cut_and_measure, cut_lineage, save_and_count, task_count
 
 MAX_UNION_WIDTH = 32
 ITERATIONS_PER_CUT = 4
+# A search drops the links of the nodes it has passed once they make up at least this share.
+USED_UP_SHARE = 0.2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -62,14 +64,17 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
 
     Two nodes are one hop apart if ``links (node, via)`` ties both to the same ``via``. The search
     steps through the ``via``, so its nodes are never paired. The least source wins a tie.
+
+    Layers are saved as Parquet. A checkpoint would keep the constraints that the optimiser has
+    inferred, and those compound from hop to hop.
     """
-    links, link_count = cut_and_measure(links)
-    frontier, size = cut_and_measure(sources.select("node", F.col("node").alias("source")))
-    behind, layers, hops = frontier, [frontier.withColumn("hops", F.lit(0))], 0
+    links, link_count = save_and_count(links, "links")
+    frontier, size = save_and_count(sources.select("node", F.col("node").alias("source")), "layer")
+    behind, layers, hops, passed = frontier, [frontier.withColumn("hops", F.lit(0))], 0, 0
     least_source = F.min("source").alias("source")
     unseen = F.bool_and(F.isnotnull("source")).alias("unseen")
     while size:
-        hops += 1
+        hops, passed = hops + 1, passed + size
         reached = join_per_key(links, broadcast_if_small(frontier, size), ["node"])
         crossings = broadcast_if_small(reached.groupBy("via").agg(least_source), link_count)
         # A neighbour of the frontier lies in it, just behind it, or in the next layer.
@@ -82,11 +87,17 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
             .where("unseen")
             .drop("unseen")
         )
-        behind, (frontier, size) = frontier, cut_and_measure(ahead)
+        behind, (frontier, size) = frontier, save_and_count(ahead, "layer")
+        if size and (passed >= USED_UP_SHARE * link_count or len(layers) == MAX_UNION_WIDTH):
+            done, done_count = save_and_count(_union(layers).hint("rebalance"), "layers")
+            unused = join_per_key(links, broadcast_if_small(done, done_count), ["node"], "anti")
+            (links, link_count), layers, passed = save_and_count(unused, "links"), [done], 0
         layers.append(frontier.withColumn("hops", F.lit(hops)))
-        if len(layers) == MAX_UNION_WIDTH:
-            layers = [cut_lineage(reduce(DataFrame.union, layers).hint("rebalance"))]
-    return reduce(DataFrame.union, layers)
+    return _union(layers)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, parts)
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 ROWS_PER_TASK = 40_000
+PUSHED_LIST_VALUES = 250
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -61,6 +62,8 @@ def tune(spark: SparkSession) -> None:
         # List a few years of chunks directly, and more in one wave of tasks instead of one each.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": 200,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(spark),
+        # Let Parquet skip pages by each value of an IN list, not just by its least and greatest.
+        "spark.sql.parquet.pushdown.inFilterThreshold": PUSHED_LIST_VALUES,
         # Split a join's hot key early, even where that costs the next step a shuffle of its own.
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 3,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
@@ -116,6 +119,13 @@ def save_scratch(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def save_and_count(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """``save_scratch``, and the number of rows from the same pass."""
+    observation = Observation()
+    saved = save_scratch(rows.observe(observation, F.count("*").alias("rows")), purpose)
+    return saved, observation.get["rows"]
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -38,6 +38,14 @@ def test_distance_to_fraud_follows_the_latest_decided_label(spark, data_folder):
     assert rows_of(found) == expected
 
 
+def test_distance_to_fraud_follows_a_chain_of_any_length(spark, data_folder):
+    clients = [f"c{number:02d}" for number in range(42)]
+    verdicts = [(0, at("2024-02-01"), True)]
+    folder = data_folder(stored_txns=holdings(*chain(clients)), fraud_labels=verdicts)
+    found = rows_of(fraud_link_distance(spark, folder))
+    assert found == [(client, hops, "c00") for hops, client in enumerate(clients)]
+
+
 def plain_page_rank(txns: list[dict]) -> dict[str, float]:
     journeys = defaultdict(list)
     for row in sorted(txns, key=lambda row: (row["date"], row["id"])):
