@@ -19,6 +19,7 @@ from cardledger.plans.maintenance import (
 )
 from cardledger.plans.recovery import check_integrity
 from cardledger.session import build_session
+from cardledger.sources.compaction import tidy, unused_folders
 from cardledger.sources.csv_files import check_order_column, read_export, watch_folder
 from cardledger.sources.sql_table import SETTINGS_PREFIX, SqlTable
 from cardledger.sources.store import Store
@@ -26,7 +27,7 @@ from cardledger.sources.table import TransactionTable
 from cardledger.sources.topic import open_topic
 from cardledger.streaming.batches import salvage_failed_batches, start_sql_append
 from cardledger.streaming.ingest import load_export_through_topic, start_ingest
-from cardledger.streaming.landing import start_folder_ingest
+from cardledger.streaming.landing import file_accounts, start_folder_ingest
 from cardledger.streaming.live import LIVE_JOBS, forwarding
 from cardledger.streaming.service import supervise
 from cardledger.streaming.sink import SERVICE, StreamSettings
@@ -45,7 +46,8 @@ _ARGUMENTS = {
     "source": {"help": "a --forward folder; for feed-health and state-hours, a topic"},
     "quarantine": {"help": "a folder for the rows that cannot be read"},
     "feed": {"choices": list(_FEEDS), "help": "the kind of input that the rows came from"},
-    "statement": {"help": "Spark SQL over the view 'transactions'"},
+    "statement": {"help": "Spark SQL over transactions or transactions_between(since, before)"},
+    "name": {"help": "the name of a view, such as cards.transactions"},
     "job": {"help": "a name from 'cardledger jobs'"},
     "data": {"help": "a data folder, or a table for jobs that read only stored transactions"},
     "parameters": {"nargs": "*", "metavar": "name=value", "help": "the job's own parameters"},
@@ -105,6 +107,11 @@ def watch(spark: SparkSession, args: Arguments) -> None:
     supervise(spark, partial(start, landed, table, _ingest_settings(args, table)))
 
 
+def accounts(spark: SparkSession, args: Arguments) -> None:
+    """Tell what became of the records of each file in a watched folder, and which were skipped."""
+    _deliver(file_accounts(TransactionTable.open(spark, args.table), args.folder), args)
+
+
 def live(spark: SparkSession, args: Arguments) -> None:
     """Keep a live table or alert up to date until stopped."""
     job = LIVE_JOBS[args.live_job]
@@ -159,11 +166,16 @@ def sql(spark: SparkSession, args: Arguments) -> None:
     _deliver(TransactionTable.open(spark, args.table).sql(args.statement), args)
 
 
+def name_table(spark: SparkSession, args: Arguments) -> None:
+    """Enter a table in the catalog under a name that follows its commits."""
+    TransactionTable.open(spark, args.table).publish(args.name)
+
+
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Merge a table's small files, and list the folders that it no longer uses."""
     table = TransactionTable.open(spark, args.table)
-    table.tidy()
-    print(*table.unused_folders(), sep="\n")
+    tidy(table)
+    print(*unused_folders(table), sep="\n")
 
 
 def archive(spark: SparkSession, args: Arguments) -> None:
@@ -194,8 +206,9 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[s
     "create": (create, ("table", "--history")),
     "publish": (publish, ("csv", "topic", "quarantine", *_CSV)),
     "ingest": (ingest, ("topic", "table", *_STREAM, "--on-error", "--forward")),
-    "ingest-sql": (ingest_sql, ("topic", "store", *_STREAM, "--create")),
+    "ingest-sql": (ingest_sql, ("topic", "store", *_STREAM, "--on-error", "--create")),
     "watch": (watch, ("folder", "table", *_STREAM, "--on-error", "--forward", *_SPELLING)),
+    "accounts": (accounts, ("folder", "table", *_RESULT)),
     "live": (live, ("live_job", "source", "store", *_STREAM)),
     "show": (show, ("live_job", "store", *_RESULT)),
     "load": (load, ("csv", "topic", "table", *_CSV)),
@@ -205,6 +218,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[s
     "salvage": (salvage, ("table", "feed")),
     "check": (check, ("table", *_RESULT)),
     "sql": (sql, ("table", "statement", *_RESULT)),
+    "name": (name_table, ("table", "name")),
     "compact": (compact, ("table",)),
     "archive": (archive, ("table", "cutoff")),
     "repair-zips": (repair, ("table",)),

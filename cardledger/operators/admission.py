@@ -16,7 +16,7 @@ from cardledger.operators.footprint import Footprint
 from cardledger.operators.id_set import IdSet
 from cardledger.operators.keyed import broadcast_if_small, join_per_key, narrow_to_keys
 from cardledger.operators.records import Split, flatten_struct, split_by_reason
-from cardledger.schema import REASON, RECORD
+from cardledger.schema import REASON, RECORD, STAMP
 from cardledger.session import ROWS_PER_TASK, cached
 
 DUPLICATE = "duplicate_id"
@@ -55,7 +55,7 @@ def unique_key(
     """Keep the first valid record of each id, unless ``known`` already has that id.
 
     The ``position`` columns order the rows and identify each of them. Accepted rows come back as
-    their position and ten fields, refused ones as their source's columns and the reason.
+    their position, any stamp and ten fields, refused ones as their source's columns and the reason.
     """
     return _settle(screened, position, _contested(_claims(screened, position, known)))
 
@@ -132,7 +132,8 @@ def _settle(screened: DataFrame, position: Sequence[str], contested: DataFrame)
         .drop("_id", "claims", "winner")
     )
     accepted, rejected = split_by_reason(judged)
-    return Split(flatten_struct(accepted, keep=position), rejected.drop(RECORD))
+    kept = [*position, STAMP] if STAMP in screened.columns else position
+    return Split(flatten_struct(accepted, keep=kept), rejected.drop(RECORD, STAMP))
 
 
 def _as_struct(position: Sequence[str]) -> str:

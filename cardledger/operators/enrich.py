@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.functions.clock import day_of_week, hour_of_day, month_of_year, wall_clock
+from cardledger.schema import STAMP
 
 
 def with_processing_timestamp(rows: DataFrame, clock: datetime | None = None) -> DataFrame:
-    """Stamp all rows of a batch with one time: that of its run, or ``clock`` if given."""
+    """Stamp all rows of a batch with one time: that of its run, or ``clock`` if given.
+
+    In a stream's plan this is the time in the checkpoint, which a repeated batch gets again.
+    """
     now = F.localtimestamp() if clock is None else wall_clock(clock)
-    return rows.withColumn("processing_timestamp", now)
+    return rows.withColumn(STAMP, now)
 
 
 def calendar_columns() -> dict[str, Column]:

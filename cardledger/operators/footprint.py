@@ -35,22 +35,19 @@ class Footprint:
         return cls(
             rows=sum(block.rows for block in blocks),
             filled=sum(block.filled for block in blocks),
-            ranges=_keep_widest_gaps(ranges),
+            ranges=keep_widest_gaps(ranges),
         )
 
-    def covers(self, column: str, margin: int = 0, until: str | None = None) -> Column:
-        """A filter, fit for pushdown, for rows whose ``column`` is within ``margin`` of a range.
-
-        With ``until``, a row stands for all values from ``column`` to that second column.
-        """
+    def covers(self, column: str, margin: int = 0) -> Column:
+        """A filter, fit for pushdown, for rows whose ``column`` is within ``margin`` of a range."""
         tests = [
-            f"({until or column} >= {low - margin} AND {column} <= {high + margin})"
+            f"({column} >= {low - margin} AND {column} <= {high + margin})"
             for low, high in self.ranges
         ]
         return F.expr(" OR ".join(tests) or "false")
 
 
-def _keep_widest_gaps(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+def keep_widest_gaps(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Join sorted ranges that touch, and the closest others until ``MAX_RANGES`` are left."""
     if not ranges:
         return []

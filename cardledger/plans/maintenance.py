@@ -27,8 +27,9 @@ from cardledger.operators.ordered import time_slices
 from cardledger.operators.records import flatten_struct, split_by_reason
 from cardledger.schema import FIELDS, REASON, RECORD, STAMPED_FIELDS
 from cardledger.session import cached, run_together
+from cardledger.sources.compaction import TARGET_FILE_BYTES
 from cardledger.sources.datasets import empty_table, filled_table, load_dataset, load_history
-from cardledger.sources.store import TARGET_FILE_BYTES, Snapshot
+from cardledger.sources.store import Snapshot
 from cardledger.sources.table import (
     CHUNK,
     CHUNKED_SCHEMA,

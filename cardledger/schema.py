@@ -35,6 +35,7 @@ TABLE_SCHEMA = StructType(
 TABLE_COLUMNS = tuple(TABLE_SCHEMA.names)
 FIELDS = TABLE_COLUMNS[:10]
 STAMPED_FIELDS = TABLE_COLUMNS[:11]
+STAMP = "processing_timestamp"
 
 REQUIRED_FIELDS = ("id", "date")
 

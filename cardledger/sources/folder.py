@@ -1,16 +1,18 @@
 """Bookkeeping on the file system. Rows never pass through here, and nothing is deleted."""
 
 import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class Usage(NamedTuple):
-    """How many files a folder holds, and their size together."""
+class UnreadFile(NamedTuple):
+    """A file that Spark's readers pass over, named as they name the others."""
 
-    files: int
-    size: int
+    path: str
+    modified_millis: int
+    is_hidden: bool
 
 
 class Folder:
@@ -39,10 +41,19 @@ class Folder:
         entries = (status.getPath().getName() for status in listed)
         return sorted(entry for entry in entries if entry[0] not in "._")
 
-    def usage(self, name: str) -> Usage:
-        """The files and bytes in a subfolder, added up by the file system."""
-        summary = self._files.getContentSummary(self._locate(name))
-        return Usage(summary.getFileCount(), summary.getLength())
+    def unread_files(self) -> Iterator[UnreadFile]:
+        """The files at any depth that are empty, or hidden by a name that starts with . or _."""
+        waiting = [(self._locate(""), False)]
+        while waiting:
+            folder, in_hidden = waiting.pop()
+            for status in self._files.listStatus(folder):
+                path = status.getPath()
+                name = path.getName()
+                is_hidden = in_hidden or name[0] == "." or (name[0] == "_" and "=" not in name)
+                if status.isDirectory():
+                    waiting.append((path, is_hidden))
+                elif is_hidden or not status.getLen():
+                    yield UnreadFile(path.toUri().toString(), status.getModificationTime(), is_hidden)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
@@ -52,27 +63,29 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Like ``create_file``, for text."""
-        self.create_file(name, text.encode())
-
     def create_file(self, name: str, content: bytes) -> None:
-        """Make a small file appear whole or not at all. It must not exist yet."""
-        parent, slash, _ = name.rpartition("/")
+        """Make a new subfolder with one small file, such as ``new/file``, appear all at once."""
+        subfolder, _, file = name.rpartition("/")
+        parent, slash, _ = subfolder.rpartition("/")
         draft = f"{parent}{slash}_draft-{uuid.uuid4().hex}"
-        stream = self._files.create(self._locate(draft))
+        stream = self._files.create(self._locate(f"{draft}/{file}"))
         try:
             stream.write(content)
         finally:
             stream.close()
-        self.move(draft, name)
+        self.move(draft, subfolder)
 
     def move(self, source: str, target: str) -> None:
-        """Rename an entry to a name that must be free."""
-        if self.exists(target):
-            raise FileExistsError(self.path(target))
-        if not self._files.rename(self._locate(source), self._locate(target)):
-            raise OSError(f"could not rename {self.path(source)} to {self.path(target)}")
+        """Rename a subfolder that is not empty to a free name. Of several who race, one succeeds.
+
+        A file would replace one that got there first. A folder lands inside it, where it shows.
+        """
+        if not self.exists(target):
+            if not self._files.rename(self._locate(source), self._locate(target)):
+                raise OSError(f"could not rename {self.path(source)} to {self.path(target)}")
+            if not self.exists(f"{target}/{source.rpartition('/')[2]}"):
+                return
+        raise FileExistsError(self.path(target))
 
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))

@@ -5,6 +5,7 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType
 
-from cardledger.schema import TABLE_SCHEMA, TEXT_LIMITS
+from cardledger.functions.clock import wall_clock
+from cardledger.schema import STAMP, TABLE_SCHEMA, TEXT_LIMITS
 
 SETTINGS_PREFIX = "spark.cardledger.jdbc."
 IN_PROCESS_URL = "jdbc:derby:memory:cardledger;create=true"
@@ -28,8 +30,9 @@ _log = logging.getLogger(__name__)
 class SqlTable:
     """A table with the 14 stored columns, in PostgreSQL, Derby or a database with like SQL.
 
-    ``options`` are Spark's JDBC options, such as ``user``, ``password`` and ``numPartitions``,
-    which bounds the connections. Times travel as text, so no zone on the way can shift them.
+    ``options`` are Spark's JDBC options, such as ``driver``, ``user``, ``password`` and
+    ``numPartitions``, which bounds the connections. Times travel as text, so no zone on the way
+    can shift them.
     """
 
     def __init__(
@@ -108,8 +111,10 @@ class SqlTable:
                 _log.warning("the append to %s failed; sending what is missing", self.name)
                 missing = sent.join(self.ids(), "id", "left_anti")
 
-    def ids(self) -> DataFrame:
-        """The stored ids. Filters on them run in the database, on its primary key."""
+    def ids(self, except_stamp: datetime | None = None) -> DataFrame:
+        """The stored ids, but for those of one batch. Filters on them run on the primary key."""
+        if except_stamp:
+            return self.read().where(F.col(STAMP) != wall_clock(except_stamp)).select("id")
         return self._read_in_parallel(self.name).select("id")
 
     def read(self) -> DataFrame:
@@ -144,11 +149,12 @@ class SqlTable:
 
     @contextmanager
     def _statement(self) -> Iterator:
-        java = self._spark._jvm.java
-        properties = java.util.Properties()
-        for key in self.options.keys() - DEFAULT_OPTIONS.keys():
-            properties.setProperty(key, self.options[key])
-        connection = java.sql.DriverManager.getConnection(self._url, properties)
+        """Connect as Spark's own reader does, which finds a driver among the session's jars."""
+        jvm = self._spark._jvm
+        sql = jvm.org.apache.spark.sql
+        options = jvm.PythonUtils.toScalaMap(self.options)
+        options = sql.execution.datasources.jdbc.JDBCOptions(self._url, self.name, options)
+        connection = sql.jdbc.JdbcDialects.get(self._url).createConnectionFactory(options).apply(-1)
         try:
             yield connection.createStatement()
         finally:

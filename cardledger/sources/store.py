@@ -5,7 +5,7 @@ read. Plain appends cannot promise that. So Spark writes every load to a new fol
 counts only once a small numbered commit file lists it::
 
     <root>/<dataset>/load=<id>/[<partition>=<value>/]part-*.parquet
-    <root>/commits/<version>.json
+    <root>/commits/<version>/commit.json
 
 Readers never see half a batch, a crash leaves only unlisted folders, and a batch that runs again
 finds its own commit. One job writes to a store at a time; a second one fails when it commits.
@@ -22,13 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cardledger.operators.keyed import first_per_key
 from cardledger.session import task_count, tune
 from cardledger.sources.folder import Folder
 
 ROWS_PER_FILE = 4_000_000
-TARGET_FILE_BYTES = 128 * 1024 * 1024
-MAX_PARTS = 32
 
 # Any dataset can be read with this further column, the id of the load that wrote each row.
 LOAD = StructField("load", StringType())
@@ -39,10 +36,11 @@ _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class Batch(NamedTuple):
-    """A micro-batch. Numbers restart with every new checkpoint, so they count per ``writer``."""
+    """A micro-batch or a part of one. Numbers restart with each checkpoint, here ``writer``."""
 
     writer: str
     number: int
+    part: int = 0
 
 
 class Layout(NamedTuple):
@@ -51,6 +49,7 @@ class Layout(NamedTuple):
     sort_by: Sequence[str] = ()
     partition_by: str | None = None
     keys: Sequence[str] = ()
+    options: Mapping[str, object] = {}
 
 
 UNORDERED = Layout()
@@ -77,7 +76,7 @@ class Snapshot:
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether this or an earlier commit wrote the batch."""
-        return batch.number <= self._applied.get(batch.writer, -1)
+        return [batch.number, batch.part] <= self._applied.get(batch.writer, [])
 
     def names(self) -> list[str]:
         """The datasets that have been written."""
@@ -99,17 +98,16 @@ class Snapshot:
     ) -> DataFrame:
         """A dataset, or some of its parts. With a ``schema`` it need not have been written yet."""
         spark, folder = self.store.spark, self.store.folder
-        if schema is None:
-            schema = StructType.fromJson({"fields": self._datasets[name]["fields"].values()})
-        elif isinstance(schema, str):
-            schema = StructType.fromDDL(schema)
+        reader = spark.read.option("basePath", folder.path(name))
         paths = [folder.path(part) for part in (self.parts(name) if parts is None else parts)]
+        if schema is None:
+            return reader.parquet(*paths, mergeSchema=True).drop(LOAD.name)
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         if not paths:
             nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
             return spark.range(1).selectExpr(*nulls).limit(0)
         on_disk = [field for field in schema if field.name != LOAD.name] + [LOAD]
-        reader = spark.read.schema(StructType(on_disk))
-        return reader.option("basePath", folder.path(name)).parquet(*paths).select(*schema.names)
+        return reader.schema(StructType(on_disk)).parquet(*paths).select(*schema.names)
 
 
 class Change(Snapshot):
@@ -120,7 +118,7 @@ class Change(Snapshot):
 
     def __init__(self, store: "Store", commit: Mapping[str, Any]):
         super().__init__(store, commit)
-        self._added: list[tuple[str, Layout, StructType, list[str]]] = []
+        self._added: list[tuple[str, Layout, list[str]]] = []
         self._dropped: set[str] = set()
 
     def append(
@@ -129,7 +127,7 @@ class Change(Snapshot):
         """Add rows, in as many files as they have tasks or as about ``row_count`` of them need.
 
         A large load is cut into sorted ranges. A small one is spared that shuffle and only sorted
-        within its files, because ``Store.tidy`` will merge it with others.
+        within its files, because compaction will merge it with others.
         """
         if row_count is not None:
             tasks = write_tasks(self.store.spark, row_count)
@@ -139,49 +137,50 @@ class Change(Snapshot):
                 rows = rows.coalesce(tasks)
         self.write(name, rows, layout)
 
-    def write(
-        self, name: str, rows: DataFrame, layout: Layout, options: Mapping[str, str] | None = None
-    ) -> None:
+    def write(self, name: str, rows: DataFrame, layout: Layout, **options: object) -> None:
         """Add rows that are already spread over tasks the way their files should be."""
         folder, load = self.store.folder, f"{name}/load={uuid.uuid4().hex}"
         ordered = rows.sortWithinPartitions(*layout.sort_by) if layout.sort_by else rows
-        writer = ordered.write.options(**_WRITE_OPTIONS, **(options or {}))
+        writer = ordered.write.options(**{**_WRITE_OPTIONS, **layout.options, **options})
         writer.parquet(folder.path(load), partitionBy=layout.partition_by)
         parts = [f"{load}/{p}" for p in folder.names(load)] if layout.partition_by else [load]
-        self._added.append((name, layout, rows.schema, parts))
+        self._added.append((name, layout, parts))
 
     def drop(self, parts: Iterable[str]) -> None:
         """Take parts out of their dataset. Their files stay for readers of earlier versions."""
         self._dropped.update(parts)
 
+    def commit_on_top(self) -> None:
+        """Publish a rewrite of some parts after later commits, unless they took one of those out."""
+        change = self.store.begin()
+        if self._dropped <= {part for name in change.names() for part in change.parts(name)}:
+            change._added, change._dropped = self._added, self._dropped
+            change.commit()
+
     def commit(self, batch: Batch | None = None, entry: Mapping[str, Any] | None = None) -> None:
         """Publish the change, mark ``batch`` as applied and add ``entry`` to the log."""
         commit = {
             "version": self.version + 1,
             "entry": entry,
             "state": self.state,
-            "applied": self._applied | ({batch.writer: batch.number} if batch else {}),
+            "applied": self._applied | ({batch.writer: batch[1:]} if batch else {}),
             "datasets": self._datasets_after(),
         }
         text = json.dumps(commit, default=str)
         try:
-            self.store.folder.create_text(_commit_file(self.version + 1), text)
+            self.store.folder.create_file(_commit_file(self.version + 1), text.encode())
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{error} was committed by another job") from error
+        self.store.committed(Snapshot(self.store, commit))
 
     def _datasets_after(self) -> dict[str, dict]:
-        """A dataset has the columns of all its loads; those that a load lacks read as null."""
         datasets = {
             name: dataset | {"parts": [p for p in dataset["parts"] if p not in self._dropped]}
             for name, dataset in self._datasets.items()
         }
-        for name, layout, schema, parts in self._added:
-            before = datasets.get(name, {"fields": {}, "parts": []})
-            datasets[name] = {
-                "layout": layout._asdict(),
-                "fields": before["fields"] | {field.name: field.jsonValue() for field in schema},
-                "parts": before["parts"] + parts,
-            }
+        for name, layout, parts in self._added:
+            before = datasets.get(name, {}).get("parts", [])
+            datasets[name] = {"layout": layout._asdict(), "parts": before + parts}
         return datasets
 
 
@@ -211,61 +210,14 @@ class Store:
         """The entries of all commits that have one, with their ``version``."""
         schema = f"version bigint, entry struct<{entry_schema}>"
         commits = (
-            self.spark.read.schema(schema).json(self.folder.path("commits"))
+            self.spark.read.json(self.folder.path("commits"), schema, recursiveFileLookup=True)
             if self._newest()
             else self.snapshot().read("commits", schema)
         )
         return commits.where(F.col("entry").isNotNull()).select("version", "entry.*")
 
-    def tidy(self) -> None:
-        """Merge the small loads that frequent batches leave in the unpartitioned datasets."""
-        change = self.begin()
-        flat = [name for name in change.names() if not change.layout(name).partition_by]
-        merged = [name for name in flat if self._merge_small_loads(change, name)]
-        if merged:
-            change.commit()
-
-    def unused_folders(self) -> list[str]:
-        """Folders that the newest version does not list: replaced, abandoned or being written.
-
-        Their owner may delete them while no job writes and nobody reads an older version.
-        """
-        snapshot = self.snapshot()
-        used = {part for name in snapshot.names() for part in snapshot.parts(name)}
-        found = []
-        for name in snapshot.names():
-            partitioned = snapshot.layout(name).partition_by
-            for load in (f"{name}/{entry}" for entry in self.folder.names(name)):
-                inside = [f"{load}/{p}" for p in self.folder.names(load)] if partitioned else []
-                found += inside if used.intersection(inside) else [load]
-        return [self.folder.path(part) for part in found if part not in used]
-
-    def _fragments(self, parts: Iterable[str], target_bytes: int) -> tuple[list[str], int]:
-        """Which of a dataset's or a partition's ``parts`` to merge, and into how many files.
-
-        Well-filled parts stay, so a few late rows do not cost the rewrite of a huge partition. Once
-        there are more than ``MAX_PARTS`` the smaller half goes too, which keeps commits short.
-        """
-        usage = {part: self.folder.usage(part) for part in parts}
-        picked = sorted(usage, key=lambda part: usage[part].size)
-        if sum(size for _, size in usage.values()) >= target_bytes:
-            may_stay = picked[-MAX_PARTS // 2 :] if len(picked) > MAX_PARTS else picked
-            full = {p for p in may_stay if usage[p].size >= usage[p].files * target_bytes / 2}
-            picked = [part for part in picked if part not in full]
-        files = sum(usage[part].files for part in picked)
-        wanted = min(files, math.ceil(sum(usage[part].size for part in picked) / target_bytes))
-        return (picked, wanted) if len(picked) > 1 or wanted < files else ([], 0)
-
-    def _merge_small_loads(self, change: Change, name: str) -> bool:
-        parts, files = self._fragments(change.parts(name), TARGET_FILE_BYTES)
-        if parts:
-            rows, layout = change.read(name, parts=parts), change.layout(name)
-            if layout.keys:
-                rows = first_per_key(rows, layout.keys, [F.desc(REVISION)])
-            spread = rows.repartitionByRange if layout.sort_by else rows.repartition
-            change.write(name, spread(files, *layout.sort_by), layout)
-            change.drop(parts)
-        return bool(parts)
+    def committed(self, snapshot: Snapshot) -> None:
+        """Called after each commit made through this object."""
 
     def _newest(self) -> int:
         """Versions have no gaps, so a galloping search finds the last without listing them all."""
@@ -284,4 +236,4 @@ class Store:
 
 
 def _commit_file(version: int) -> str:
-    return f"commits/{version:012d}.json"
+    return f"commits/{version:012d}/commit.json"

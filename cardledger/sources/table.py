@@ -28,17 +28,10 @@ from cardledger.operators.admission import LoadReport, admit, id_footprint
 from cardledger.operators.enrich import with_calendar, with_processing_timestamp
 from cardledger.operators.feeds import Feed
 from cardledger.operators.id_set import WORD_SCHEMA, IdSet
-from cardledger.schema import CHUNK_DAYS, STAMPED_FIELDS, TABLE_SCHEMA, TEXT_LIMITS
+from cardledger.schema import CHUNK_DAYS, STAMP, STAMPED_FIELDS, TABLE_SCHEMA, TEXT_LIMITS
 from cardledger.session import parallelism, run_together
-from cardledger.sources.store import (
-    LOAD,
-    TARGET_FILE_BYTES,
-    Change,
-    Layout,
-    Snapshot,
-    Store,
-    write_tasks,
-)
+from cardledger.sources.compaction import TARGET_FILE_BYTES, merge_small_files
+from cardledger.sources.store import LOAD, Change, Layout, Snapshot, Store, write_tasks
 
 ROWS = "rows"
 IDS = "ids"
@@ -46,14 +39,17 @@ ORIGINS = "origins"
 CHUNK = "chunk_start"
 CHUNKED_SCHEMA = StructType([*TABLE_SCHEMA.fields, StructField(CHUNK, DateType())])
 
-ROW_LAYOUT = Layout(sort_by=(CHUNK, "client_id", "id"), partition_by=CHUNK)
+# Unsized, a Bloom filter would add a megabyte to the least file.
+MERCHANTS_PER_FILE = 200_000
+_MERCHANTS_OPTION = "parquet.bloom.filter.expected.ndv#merchant_id"
+_FILTERED = {"parquet.bloom.filter.enabled#merchant_id": True, _MERCHANTS_OPTION: MERCHANTS_PER_FILE}
+
+ROW_LAYOUT = Layout(sort_by=(CHUNK, "client_id", "id"), partition_by=CHUNK, options=_FILTERED)
 ID_LAYOUT = Layout(sort_by=("base",))
 
 SMALL_BATCH_ROWS = 250_000
 # About as many tasks as a year has chunks write a small batch, whose late rows reach most of them.
 SMALL_BATCH_TASKS = 64
-# Bloom filters are sized for at most this many merchants in a file.
-MERCHANTS_PER_FILE = 200_000
 # Index files are sized as if so many of a word's 64 ids came in the same load.
 IDS_PER_WORD = 8
 
@@ -94,7 +90,8 @@ def add_rows(change: Change, rows: DataFrame, row_count: int, name: str = ROWS)
         spread = chunked.repartition(max(1, min(writers, row_count)), CHUNK)
     else:
         spread = chunked.repartitionByRange(max(writers, tasks), *ROW_LAYOUT.sort_by)
-    change.write(name, with_calendar(spread), ROW_LAYOUT, _merchant_filter(row_count))
+    merchants = {_MERCHANTS_OPTION: max(1, min(row_count, MERCHANTS_PER_FILE))}
+    change.write(name, with_calendar(spread), ROW_LAYOUT, **merchants)
 
 
 def add_history(change: Change, history: DataFrame) -> None:
@@ -127,12 +124,16 @@ def add_rejects(change: Change, feed: Feed, rejected: DataFrame) -> None:
 def insert_new(
     change: Change, screened: DataFrame, feed: Feed, clock: datetime | None = None
 ) -> LoadReport:
-    """Store the valid records whose id is new, and quarantine all others."""
+    """Store the valid records whose id is new, and quarantine all others.
+
+    Rows that a stream has not stamped yet get the time of ``clock``, by default the present.
+    """
+    if STAMP not in screened.columns:
+        screened = with_processing_timestamp(screened, clock)
     with admit(screened, feed.position, known_ids(change)) as batch:
         count, writes = batch.report.rows_written, []
         if count:
-            stamped = with_processing_timestamp(batch.accepted, clock)
-            writes.append(partial(add_rows, change, stamped, count))
+            writes.append(partial(add_rows, change, batch.accepted, count))
             writes.append(partial(add_ids, change, batch.new_ids, count, feed))
         if count < batch.report.rows_in:
             writes.append(partial(add_rejects, change, feed, batch.rejected))
@@ -206,13 +207,13 @@ class TransactionTable(Store):
     def load(self, rows: DataFrame, feed: Feed, clock: datetime | None = None) -> LoadReport:
         """Insert the transactions of a feed that the table lacks. Stored rows never change."""
         change = self.begin()
-        report = insert_new(change, feed.screen(rows), feed, clock)
+        report = insert_new(change, feed.screen(rows).drop(STAMP), feed, clock)
         change.commit(entry=asdict(report))
         return report
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The live rows, now or as of an earlier ``version``."""
-        return read_rows(self.snapshot(version))
+    def read(self) -> DataFrame:
+        """The live rows."""
+        return read_rows(self.snapshot())
 
     def written_since(self, version: int) -> DataFrame:
         """The rows in the folders that were written after ``version``."""
@@ -223,11 +224,27 @@ class TransactionTable(Store):
         return self.snapshot().read(quarantine_name(feed), schema)
 
     def register(self, view: str = "transactions") -> DataFrame:
-        """Make the newest version readable in SQL under the name ``view``."""
+        """Make the present version readable in this session's SQL under the name ``view``.
+
+        ``<view>_between(since, before)`` gives a range of dates, and opens only its chunks.
+        """
         rows = self.read()
         rows.createOrReplaceTempView(view)
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY {_range_function(view)}")
         return rows
 
+    def publish(self, view: str = "transactions") -> None:
+        """Like ``register``, but in the catalog, for all its sessions, and following each commit."""
+        change = self.begin()
+        change.state["view"] = view
+        change.commit()
+        self.spark.sql(f"CREATE OR REPLACE {_range_function(view)}")
+
+    def committed(self, snapshot: Snapshot) -> None:
+        """Point the published view at the folders of the new version."""
+        if view := snapshot.state.get("view"):
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_rows_as_sql(snapshot)}")
+
     def sql(self, statement: str, view: str = "transactions", **parameters: object) -> DataFrame:
         """Run SQL on the newest version, undisturbed by batches that land meanwhile."""
         self.register(view)
@@ -257,37 +274,26 @@ class TransactionTable(Store):
 
         The new files replace the old in one commit, so an interruption loses nothing.
         """
-        change, file_counts, small_parts = self.begin(), {}, []
-        for chunk, parts in parts_by_chunk(change).items():
-            fragments, files = self._fragments(parts, target_bytes)
-            if fragments:
-                file_counts[chunk] = files
-                small_parts += fragments
-        if file_counts:
-            rows = _spread_over_files(read_rows(change, small_parts), file_counts)
-            change.write(ROWS, rows, ROW_LAYOUT, _merchant_filter(MERCHANTS_PER_FILE))
-            change.drop(small_parts)
+        change = self.begin()
+        if chunks := merge_small_files(change, ROWS, target_bytes):
             change.commit()
-        return len(file_counts)
-
-    def tidy(self) -> None:
-        """Merge the small files of the chunks, the id index and the quarantines."""
-        super().tidy()
-        self.compact()
+        return chunks
 
 
-def _merchant_filter(most_merchants: int) -> dict[str, str]:
-    """Parquet options for the Bloom filter. Unsized, it would add a megabyte to the least file."""
-    expected = max(1, min(most_merchants, MERCHANTS_PER_FILE))
-    return {
-        "parquet.bloom.filter.enabled#merchant_id": "true",
-        "parquet.bloom.filter.expected.ndv#merchant_id": str(expected),
-    }
+def _rows_as_sql(snapshot: Snapshot) -> str:
+    """``read_rows`` as a query. A filter on the chunk rules files out by their paths."""
+    if not (parts := snapshot.parts(ROWS)):
+        nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in CHUNKED_SCHEMA)
+        return f"SELECT {', '.join(nulls)} WHERE false"
+    chunk = f"date(regexp_extract(_metadata.file_path, '.*/{CHUNK}=([^/]+)'))"
+    folders = snapshot.store.folder.path("{" + ",".join(parts) + "}")
+    return f"SELECT {', '.join(TABLE_SCHEMA.names)}, {chunk} AS {CHUNK} FROM parquet.`{folders}`"
 
 
-def _spread_over_files(rows: DataFrame, file_counts: Mapping[str, int]) -> DataFrame:
-    """Shuffle so that no chunk gets more files than planned; ids spread a large chunk evenly."""
-    planned = ", ".join(f"DATE '{chunk}', {files}" for chunk, files in file_counts.items())
-    file_no = F.pmod(F.xxhash64("id"), F.expr(f"map({planned})[{CHUNK}]"))
-    tasks = max(sum(file_counts.values()) - len(file_counts), parallelism(rows.sparkSession))
-    return rows.repartition(tasks, F.col(CHUNK), file_no)
+def _range_function(view: str) -> str:
+    return f"""
+        FUNCTION {view}_between(since TIMESTAMP_NTZ, before TIMESTAMP_NTZ) RETURNS TABLE
+        RETURN SELECT * FROM {view}
+        WHERE date >= since AND date < before
+          AND {CHUNK} > date(since) - {CHUNK_DAYS} AND {CHUNK} < before
+    """

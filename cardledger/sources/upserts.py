@@ -3,42 +3,41 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardledger.operators.keyed import first_per_key
-from cardledger.sources.store import REVISION, Change, Layout, Snapshot, Store
+from cardledger.sources.store import REVISION, UNORDERED, Change, Layout, Snapshot, Store
 
 REMOVED = "removed"
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """An upsert writes only the changed rows, and a read takes the newest revision of each key.
+    """An upsert appends the changed rows, and a read takes the newest revision of each key.
 
     Late rows reach into every period, so rewriting the touched periods instead would copy nearly
-    the whole table for each batch. ``Store.tidy`` drops the revisions that were superseded.
+    the whole table for each batch. Compaction drops the revisions that were superseded.
     """
 
     name: str
     schema: str
     keys: Sequence[str]
-    sort_by: Sequence[str] = ()
+    layout: Layout = UNORDERED
 
     def upsert(self, change: Change, rows: DataFrame, row_count: int | None = None) -> None:
         """Insert or replace one row per key; a true ``removed`` column deletes its key."""
         if REMOVED not in rows.columns:
             rows = rows.withColumn(REMOVED, F.lit(False))
         revised = rows.withColumn(REVISION, F.expr(f"{change.version + 1}L"))
-        change.append(self.name, revised, Layout(self.sort_by, keys=self.keys), row_count)
+        change.append(self.name, revised, self.layout._replace(keys=self.keys), row_count)
 
-    def revisions(self, snapshot: Snapshot, where: Column | None = None) -> DataFrame:
-        """The stored revisions. If ``where`` passes one, it must pass its key's newer ones too."""
-        stored = snapshot.read(self.name, f"{self.schema}, {REMOVED} boolean, {REVISION} bigint")
-        return stored if where is None else stored.where(where)
+    def revisions(self, snapshot: Snapshot) -> DataFrame:
+        """All stored revisions."""
+        return snapshot.read(self.name, f"{self.schema}, {REMOVED} boolean, {REVISION} bigint")
 
     def current(self, revisions: DataFrame) -> DataFrame:
-        """The rows that some ``revisions`` amount to."""
+        """The rows that all the ``revisions`` of some keys amount to."""
         newest = first_per_key(revisions, self.keys, [F.desc(REVISION)])
         return newest.where(~F.col(REMOVED)).drop(REMOVED, REVISION)
 

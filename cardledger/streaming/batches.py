@@ -1,7 +1,6 @@
 """Three ways to write micro-batches of typed records: merged, whole or not at all, or to SQL."""
 
 from dataclasses import asdict
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +12,10 @@ from cardledger.operators.enrich import with_calendar, with_processing_timestamp
 from cardledger.operators.feeds import BATCHES, Feed
 from cardledger.operators.keyed import first_per_key
 from cardledger.operators.records import flatten_struct
-from cardledger.schema import FIELDS, REASON
+from cardledger.schema import FIELDS, REASON, STAMP
 from cardledger.session import cached, run_together
 from cardledger.sources.sql_table import SqlTable
-from cardledger.sources.store import Batch, Change, Store
+from cardledger.sources.store import Change, Store
 from cardledger.sources.table import (
     TransactionTable,
     add_ids,
@@ -32,15 +31,12 @@ from cardledger.streaming.sink import (
     SERVICE,
     BatchRefused,
     StreamSettings,
-    start_batches,
     start_stream,
 )
 
 
-def _batch_id(batch: DataFrame) -> int | None:
-    """The sender's number for a micro-batch, which all its rows carry."""
-    first = batch.select("batch_id").first()
-    return first and first.batch_id
+def _stamped(rows: DataFrame, feed: Feed = BATCHES) -> DataFrame:
+    return with_processing_timestamp(feed.screen(rows))
 
 
 def start_batch_merge(
@@ -49,14 +45,9 @@ def start_batch_merge(
     """Insert each batch's valid rows with new ids, quarantine the rest, and log the counts."""
 
     def write(change: Change, batch: DataFrame) -> dict:
-        batch_id, report = run_together(
-            table.spark,
-            partial(_batch_id, batch),
-            partial(insert_new, change, batch, BATCHES),
-        )
-        return {"batch_id": batch_id, **asdict(report)}
+        return asdict(insert_new(change, batch, BATCHES))
 
-    return start_stream(BATCHES.screen(rows), table, write, "batch-merge", settings)
+    return start_stream(_stamped(rows), table, write, "batch-merge", settings, split_by="batch_id")
 
 
 def start_whole_batches(
@@ -69,25 +60,24 @@ def start_whole_batches(
     """
 
     def write(change: Change, batch: DataFrame) -> dict:
-        with cached(flatten_struct(batch, keep=[*BATCHES.position, REASON])) as records:
+        with cached(flatten_struct(batch, keep=[*BATCHES.position, REASON, STAMP])) as records:
             footprint = id_footprint(records)
             taken = known_ids(change).among(records, footprint)
             firsts = first_per_key(records, ["id"], BATCHES.position).where(F.isnull(REASON))
             free = firsts.join(taken, "id", "left_anti")
-            batch_id, sound = run_together(table.spark, partial(_batch_id, records), free.count)
-            count = footprint.rows
-            entry = {"batch_id": batch_id, "row_count": count, "offending_rows": count - sound}
+            count, sound = footprint.rows, free.count()
+            entry = {"row_count": count, "offending_rows": count - sound}
             if sound < count:
                 message = f"{count - sound} of {count} rows break the table's rules"
                 raise BatchRefused(message, entry | {"table_rows": stored_count(change)})
             run_together(
                 table.spark,
-                partial(add_rows, change, with_processing_timestamp(records), count),
+                partial(add_rows, change, records, count),
                 partial(add_ids, change, records, count),
             )
             return entry | {"table_rows": stored_count(change)}
 
-    return start_stream(BATCHES.screen(rows), table, write, "whole-batches", settings)
+    return start_stream(_stamped(rows), table, write, "whole-batch", settings, split_by="batch_id")
 
 
 def salvage_failed_batches(table: TransactionTable, feed: Feed) -> LoadReport | None:
@@ -101,8 +91,8 @@ def salvage_failed_batches(table: TransactionTable, feed: Feed) -> LoadReport |
         return None
     of_feed = F.isnotnull(feed.position[0])
     # A replay without saved progress may have set the same rows aside a second time.
-    rows = failed.where(of_feed).dropDuplicates(list(feed.position)).drop("batch_no", "error")
-    report = insert_new(change, rows, feed)
+    rows = failed.where(of_feed).dropDuplicates(list(feed.position))
+    report = insert_new(change, rows.drop("batch_no", "error", STAMP), feed)
     if not failed.where(~of_feed).isEmpty():
         change.append(FAILED_BATCHES, failed.where(~of_feed))
     change.drop(parts)
@@ -117,25 +107,28 @@ def start_sql_append(
     *,
     target: SqlTable,
     feed: Feed,
-    clock: datetime | None = None,
 ) -> StreamingQuery:
     """Append a feed's valid rows with new ids to a SQL table; ``store`` keeps quarantine and log.
 
-    A batch's verdict is committed before its rows go to the database. When the batch runs again,
-    the verdict is thus not taken anew from a table that already has the rows, and the insert adds
-    only what is still missing.
+    A batch is logged once the database has its rows. The first batch after a start may have got
+    that far before, so the rows that bear its own stamp do not count against it, and the insert
+    adds only what is missing. Of a batch that ``on_error`` sets aside, some rows may be stored.
     """
+    is_first = True
 
-    def handle(screened: DataFrame, batch: Batch) -> None:
-        with admit(screened, feed.position, target.ids()) as verdict:
-            change = store.begin()
-            if not change.has_applied(batch):
-                add_rejects(change, feed, verdict.rejected)
-                change.commit(batch, {"batch_no": batch.number, **asdict(verdict.report)})
-            if verdict.report.rows_written:
-                target.append(with_calendar(with_processing_timestamp(verdict.accepted, clock)))
-
-    return start_batches(feed.screen(rows), store, handle, "sql-append", settings)
+    def write(change: Change, batch: DataFrame) -> dict:
+        nonlocal is_first
+        own, is_first = batch.select(STAMP).first() if is_first else None, False
+        with admit(batch, feed.position, target.ids(except_stamp=own and own[STAMP])) as verdict:
+            report, writes = verdict.report, []
+            if report.rows_written:
+                writes.append(partial(target.append, with_calendar(verdict.accepted)))
+            if report.rows_written < report.rows_in:
+                writes.append(partial(add_rejects, change, feed, verdict.rejected))
+            run_together(store.spark, *writes)
+            return asdict(report)
+
+    return start_stream(_stamped(rows, feed), store, write, "sql-append", settings)
 
 
 def batch_write_counts(spark: SparkSession, data_dir: str) -> DataFrame:

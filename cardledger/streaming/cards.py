@@ -1,24 +1,24 @@
 """Live status and alerts per card.
 
-A row may be late by any time, so nothing seen can be forgotten and no watermark is set. Running
-aggregates keep their state in RocksDB, where a batch looks up only its own keys. Purchases and
-refunds wait for partners in Parquet sorted by day, of which a batch reads only the days in reach.
+A row may be late by any time, so nothing seen can be forgotten and no watermark is set. The status
+keeps one entry per card in RocksDB. What grows with the traffic lies in Parquet, of which a batch
+reads only what is in its ``Reach``.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardledger.functions.clock import DAY, day_number, seconds, seconds_between
+from cardledger.functions.clock import DAY, MINUTE, day_number, floor_time, seconds, seconds_between
 from cardledger.functions.money import total
 from cardledger.operators.feeds import BATCHES
-from cardledger.operators.footprint import Footprint
 from cardledger.operators.keyed import is_small, join_per_key, narrow_to_keys
+from cardledger.operators.reach import ADDRESS, BY_ADDRESS, Reach, address
 from cardledger.session import cached, run_together, scratch_folder, unless_chosen
 from cardledger.sources.datasets import load_history
-from cardledger.sources.store import Change, Layout, Store
+from cardledger.sources.store import Change, Store
 from cardledger.sources.upserts import UpsertTable
 from cardledger.streaming.replay import replay_batches, replay_history
 from cardledger.streaming.sink import (
@@ -54,7 +54,7 @@ REFUND_PAIR_SCHEMA = (
     " amount decimal(10,2), gap_seconds bigint"
 )
 
-_BY_DAY = Layout(sort_by=["day_no"])
+_HALF_WINDOW = 5 * MINUTE
 
 
 def start_card_status(
@@ -80,16 +80,47 @@ def start_card_status(
 def start_burst_alerts(
     txns: DataFrame, store: Store, settings: StreamSettings = SERVICE, min_uses: int = 4
 ) -> StreamingQuery:
-    """Alert on cards used ``min_uses`` times in ten minutes, with a window every five minutes."""
-    alerts = (
-        txns.where(F.isnotnull("card_id"))
-        .select("card_id", "amount", F.window("date", "10 minutes", "5 minutes"))
-        .groupBy("card_id", F.col("window.start").alias("window_start"))
-        .agg(F.count("*").alias("txn_count"), total().alias("total_amount"))
-        .where(F.col("txn_count") >= min_uses)
+    """Alert on cards used ``min_uses`` times in ten minutes, with a window every five minutes.
+
+    Each batch's uses are kept as totals per card and five minutes, from which the windows that a
+    later batch touches are added up anew.
+    """
+    span, half = F.col("span"), seconds(_HALF_WINDOW)
+    sums = (F.sum("txn_count").alias("txn_count"), total("total_amount").alias("total_amount"))
+
+    def address_at(time: Column) -> Column:
+        return address(day_number(time), "card_id")
+
+    def write(change: Change, batch: DataFrame) -> None:
+        with cached(batch.groupBy(ADDRESS, "card_id", "span").agg(*sums)) as spans:
+            around = F.array_distinct(F.array(address_at(span - half), address_at(span + half)))
+            reach = Reach.of(spans.select(F.explode(around).alias(ADDRESS)))
+            earlier = reach.within(change.read("uses", spans.schema))
+            alerts = (
+                _marked_as_new(spans, earlier)
+                .withColumn("window_start", F.explode(F.array(span - half, span)))
+                .groupBy("card_id", "window_start")
+                .agg(*sums, F.bool_or("is_new").alias("is_new"))
+                .where(F.col("is_new") & (F.col("txn_count") >= min_uses))
+            )
+            run_together(
+                store.spark,
+                partial(BURST_ALERTS.upsert, change, alerts.drop("is_new")),
+                partial(change.append, "uses", spans, BY_ADDRESS, reach.rows),
+            )
+
+    uses = txns.where(F.isnotnull("card_id")).select(
+        address_at(F.col("date")).alias(ADDRESS),
+        "card_id",
+        floor_time(F.col("date"), _HALF_WINDOW).alias("span"),
+        F.lit(1).alias("txn_count"),
+        F.col("amount").alias("total_amount"),
     )
-    with unless_chosen(txns.sparkSession, STATE_ON_DISK):
-        return start_upserts(alerts, store, BURST_ALERTS, settings)
+    return start_stream(uses, store, write, BURST_ALERTS.name, settings)
+
+
+def _marked_as_new(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    return new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
 
 
 def save_card_profiles(store: Store, history: DataFrame) -> None:
@@ -140,22 +171,30 @@ def start_refund_pairs(
     txns: DataFrame, store: Store, settings: StreamSettings = SERVICE, within_days: int = 7
 ) -> StreamingQuery:
     """Pair purchases with refunds of the same amount, in the batch that completes a pair."""
-    day_no = day_number(F.col("date")).alias("day_no")
-    legs = txns.select(day_no, "id", "date", "card_id", "merchant_id", "amount")
-    legs = legs.dropna().where(F.col("amount") != 0)
+    amount, period = F.col("amount"), F.col("period")
+    legs = (
+        txns.select("id", "date", "card_id", "merchant_id", "amount")
+        .dropna()
+        .where(amount != 0)
+        .withColumn("period", F.floor(day_number(F.col("date")) / within_days))
+    )
+
+    def address_of(in_period: Column, signed_amount: Column) -> Column:
+        return address(in_period, "card_id", "merchant_id", signed_amount.cast("double"))
 
     def write(change: Change, batch: DataFrame) -> None:
         with cached(batch):
-            days = Footprint.of(batch, "day_no")
-            nearby = change.read("legs", batch.schema).where(days.covers("day_no", within_days))
-            opposite = batch.select("card_id", "merchant_id", (-F.col("amount")).alias("amount"))
-            pairs = _pair_up(batch, narrow_to_keys(nearby, opposite, days.rows), within_days)
+            # A purchase's refund lies in its period or the next, and the reverse holds for a refund.
+            partners = (address_of(period + step, -amount) for step in (0, F.signum(amount)))
+            reach = Reach.of(batch.select(F.explode(F.array(*partners)).alias(ADDRESS)))
+            pairs = _pair_up(batch, reach.within(change.read("legs", batch.schema)), within_days)
             run_together(
                 store.spark,
                 partial(change.append, REFUND_PAIRS, pairs),
-                partial(change.append, "legs", batch, _BY_DAY, days.rows),
+                partial(change.append, "legs", batch, BY_ADDRESS, reach.rows // 2),
             )
 
+    legs = legs.withColumn(ADDRESS, address_of(period, amount))
     return start_stream(legs, store, write, REFUND_PAIRS, settings)
 
 
@@ -165,10 +204,9 @@ def _pair_up(new: DataFrame, earlier: DataFrame, within_days: int) -> DataFrame:
     The join is on periods of ``within_days`` too, so a busy card meets only its neighbours in time.
     Only refunds, the few, are copied: once for each period and age of purchase that they seek.
     """
-    legs = new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
-    amount, leg = F.col("amount"), F.struct("id", "date")
-    period = F.floor(F.col("day_no") / within_days)
-    purchases = legs.where(amount > 0).withColumns({"purchase": leg, "period": period})
+    legs = _marked_as_new(new, earlier)
+    amount, period, leg = F.col("amount"), F.col("period"), F.struct("id", "date")
+    purchases = legs.where(amount > 0).withColumn("purchase", leg)
     ages_sought = F.when(F.col("is_new"), F.lit([True, False])).otherwise(F.lit([True]))
     refunds = (
         legs.where(amount < 0)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardledger.functions.money import total
+from cardledger.operators.enrich import with_processing_timestamp
 from cardledger.operators.feeds import EXPORT, MESSAGES, Feed
 from cardledger.plans.loading import export_as_csv, publish_export
 from cardledger.schema import REASON, TABLE_COLUMNS
@@ -36,9 +37,10 @@ def start_ingest(
     """
 
     def write(change: Change, batch: DataFrame) -> dict:
-        return asdict(insert_new(change, batch, MESSAGES, clock))
+        return asdict(insert_new(change, batch, MESSAGES))
 
-    return start_stream(MESSAGES.screen(messages), table, write, "ingest", settings)
+    stamped = with_processing_timestamp(MESSAGES.screen(messages), clock)
+    return start_stream(stamped, table, write, "ingest", settings)
 
 
 def dead_letters(table: TransactionTable) -> DataFrame:

@@ -10,13 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardledger.functions.money import total
 from cardledger.operators.admission import DUPLICATE
+from cardledger.operators.enrich import with_processing_timestamp
 from cardledger.operators.feeds import FILES, Feed
 from cardledger.operators.ordered import time_slices
 from cardledger.operators.records import UNREADABLE_REASONS
-from cardledger.schema import REASON
+from cardledger.schema import REASON, STAMP
 from cardledger.session import parallelism, run_together
 from cardledger.sources.csv_files import scan_files, watch_folder
 from cardledger.sources.datasets import empty_table, load_dataset
+from cardledger.sources.folder import Folder
 from cardledger.sources.store import Change, Layout
 from cardledger.sources.table import TransactionTable, insert_new, origins
 from cardledger.streaming.replay import Replay
@@ -37,35 +39,56 @@ def start_folder_ingest(
     ``identity`` derives ``landed_at`` and ``file_id`` from a file's ``path`` and ``modified_at``,
     which they are by default. In that order they decide which record of an id came first.
     """
-    identity = identity or {"landed_at": F.col("modified_at"), "file_id": F.col("path")}
+    identity = identity or _by_path()
 
     def write(change: Change, files: DataFrame) -> dict | None:
-        # Only names and sizes are fetched: the same list that Spark holds to plan the batch.
-        sizes = dict(files.select("location", "length").collect())
-        if not sizes:
+        # Only names are fetched: the same list that Spark holds to plan the batch.
+        stamps = dict(files.select("location", STAMP).collect())
+        if not stamps:
             return None
-        records = scan_files(table.spark, list(sizes))
-        records = records.withColumns(identity)
+        records = feed.screen(scan_files(table.spark, list(stamps)).withColumns(identity))
         loaded = files.withColumns(identity)
         report, _ = run_together(
             table.spark,
-            partial(insert_new, change, feed.screen(records), feed),
-            partial(change.append, LOADED_FILES, loaded, Layout(["file_id"]), len(sizes)),
+            partial(insert_new, change, records, feed, max(stamps.values())),
+            partial(change.append, LOADED_FILES, loaded, Layout(["file_id"]), len(stamps)),
         )
-        return {"files": len(sizes), **asdict(report)}
+        return {"files": len(stamps), **asdict(report)}
 
-    return start_stream(landed, table, write, "folder-ingest", settings)
+    return start_stream(with_processing_timestamp(landed), table, write, "folder-ingest", settings)
 
 
-def file_accounts(table: TransactionTable, file_id_type: str = "string") -> DataFrame:
-    """Per loaded file, where its records are now, counted in the table and the quarantine."""
-    snapshot, file_schema = table.snapshot(), f"file_id {file_id_type}"
+def _by_path() -> dict[str, Column]:
+    return {"landed_at": F.col("modified_at"), "file_id": F.col("path")}
+
+
+def unread_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of a landing folder that Spark does not report: empty ones, and ``is_hidden`` ones.
+
+    A name that starts with ``.`` or ``_`` marks a file that is still being written. It is loaded
+    once it has been renamed.
+    """
+    listed = list(Folder(spark, folder).unread_files())
+    files = spark.createDataFrame(listed, "path string, millis bigint, is_hidden boolean")
+    return files.withColumn("modified_at", F.timestamp_millis("millis")).drop("millis").coalesce(1)
+
+
+def file_accounts(
+    table: TransactionTable, folder: str, identity: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Per file, where its records are now, counted in the table and the quarantine.
+
+    The ``unread_files`` now in ``folder`` get zeros, and the hidden ones among them ``skipped``.
+    """
+    unread = unread_files(table.spark, folder).withColumns(identity or _by_path())
+    snapshot, file_schema = table.snapshot(), f"file_id {dict(unread.dtypes)['file_id']}"
     stored = table.read().join(origins(snapshot, file_schema).dropna(), "id")
     refused = table.quarantine(FILES, f"{file_schema}, {REASON} string")
     fates = (
         stored.select("file_id", F.lit("stored").alias(REASON), "amount")
         .unionByName(refused, allowMissingColumns=True)
         .unionByName(snapshot.read(LOADED_FILES, file_schema), allowMissingColumns=True)
+        .unionByName(unread.select("file_id", "is_hidden"), allowMissingColumns=True)
     )
     fate = F.col(REASON)
     return fates.groupBy("file_id").agg(
@@ -75,6 +98,7 @@ def file_accounts(table: TransactionTable, file_id_type: str = "string") -> Data
         F.count_if(fate == DUPLICATE).alias("duplicate_count"),
         F.count_if(fate == "stored").alias("stored_count"),
         total().alias("stored_amount"),
+        (F.count_if("is_hidden") > 0).alias("skipped"),
     )
 
 
@@ -96,4 +120,4 @@ def csv_folder_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     table = empty_table(spark)
     landed = watch_folder(spark, replay.path)
     replay.feed(start_folder_ingest(landed, table, WITHOUT_PAUSE, identity))
-    return file_accounts(table, "bigint")
+    return file_accounts(table, replay.path, identity).drop("skipped")

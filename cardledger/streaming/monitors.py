@@ -79,7 +79,6 @@ def start_lateness_log(
         date = F.col("date")
         mark = wall_clock(datetime.fromisoformat(high_mark)) if high_mark else date
         figures = batch.agg(
-            F.max("batch_id").alias("batch_id"),
             F.count(date).alias("dated_rows"),
             F.max(F.greatest(date, mark)).alias("next_mark"),
             *(F.count_if(mark - date > seconds(lag)).alias(n) for n, lag in LATENESS_STEPS.items()),
@@ -92,7 +91,8 @@ def start_lateness_log(
             change.state["high_mark"] = next_mark.isoformat()
         return entry
 
-    return start_stream(rows.select("batch_id", "date"), store, write, "lateness", settings)
+    dates = rows.select("batch_id", "date")
+    return start_stream(dates, store, write, "lateness", settings, split_by="batch_id")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:

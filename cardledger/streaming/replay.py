@@ -53,11 +53,17 @@ class Replay:
 
     @classmethod
     def of_files(cls, files: DataFrame, slice_no: Column, name: Column, content: Column) -> Self:
-        """Text files, one for each row, that land under ``path`` in a subfolder ``file=<name>``."""
-        root = scratch_folder(files.sparkSession, "replay")
-        sliced = files.select(slice_no.alias("slice"), name.alias("file"), content)
-        sliced.write.partitionBy("slice", "file").text(f"{root}/waiting")
-        return cls(files.sparkSession, root)
+        """Text files, one for each row, that land under ``path`` in a subfolder ``file=<name>``.
+
+        Spark ends each text with a line break, so the files of no bytes are made apart.
+        """
+        spark = files.sparkSession
+        folder = Folder(spark, scratch_folder(spark, "replay"))
+        sliced = files.select(slice_no, name, content).toDF("slice", "file", "text")
+        sliced.where("text != ''").write.partitionBy("slice", "file").text(folder.path("waiting"))
+        for number, file, _ in sliced.where("text = '' OR text IS NULL").collect():
+            folder.create_file(f"waiting/slice={number}/file={file}/empty", b"")
+        return cls(spark, folder.root)
 
     def stream(self) -> DataFrame:
         """The slices released so far, and then each further one as it is released."""

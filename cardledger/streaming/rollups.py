@@ -12,8 +12,8 @@ from cardledger.functions.clock import HOUR, day_number, floor_time
 from cardledger.functions.money import total
 from cardledger.operators.admission import id_footprint
 from cardledger.operators.feeds import BATCHES, MESSAGES, Feed
-from cardledger.operators.footprint import Footprint
-from cardledger.operators.keyed import first_per_key, narrow_to_keys
+from cardledger.operators.keyed import first_per_key
+from cardledger.operators.reach import ADDRESS, BY_ADDRESS, Reach, address
 from cardledger.session import cached, run_together, scratch_folder
 from cardledger.sources.datasets import load_history
 from cardledger.sources.store import Change, Store
@@ -68,32 +68,31 @@ class Rollup:
 
     def read(self, store: Store) -> DataFrame:
         """The summary as it stands."""
-        return self._table.read(store.snapshot()).drop("day_no")
+        return self._table.read(store.snapshot()).drop(ADDRESS)
 
     @property
     def _table(self) -> UpsertTable:
-        keys = ["day_no", self.period, self.dimension]
-        schema = f"day_no int, {self.period} {self.period_type}, {self.dimension} string"
-        return UpsertTable(f"totals_by_{self.dimension}", f"{schema}, {_MEASURES}", keys, keys)
+        keys = [ADDRESS, self.period, self.dimension]
+        schema = f"{ADDRESS} bigint, {self.period} {self.period_type}, {self.dimension} string"
+        return UpsertTable(f"totals_by_{self.dimension}", f"{schema}, {_MEASURES}", keys, BY_ADDRESS)
 
     def _fold_in(self, change: Change, facts: DataFrame) -> int:
-        table, days = self._table, Footprint.of(facts, "day_no")
-        if days.rows:
-            nearby = table.revisions(change, days.covers("day_no"))
-            so_far = table.current(narrow_to_keys(nearby, facts.select(*table.keys), days.rows))
+        table, reach = self._table, Reach.of(facts)
+        if reach.rows:
+            so_far = table.current(reach.within(table.revisions(change)))
             revised = self._merge(so_far.unionByName(facts, allowMissingColumns=True))
             run_together(
                 change.store.spark,
                 partial(table.upsert, change, revised),
-                partial(add_ids, change, facts, days.rows),
+                partial(add_ids, change, facts, reach.rows),
             )
-        return days.rows
+        return reach.rows
 
     def _facts(self, txns: DataFrame, *keep: str) -> DataFrame:
         """Each transaction as a new summary of itself."""
         return txns.select(
             *keep,
-            day_number(F.col("date")).alias("day_no"),
+            address(day_number(F.col("date")), self.dimension).alias(ADDRESS),
             self.period_of(F.col("date")).alias(self.period),
             self.dimension,
             F.lit(True).alias("is_new"),

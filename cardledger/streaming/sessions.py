@@ -1,76 +1,105 @@
 """Shopping sessions per client, kept right however late a transaction arrives.
 
 ``session_window`` needs a watermark to emit sessions, and drops what comes later. Here the session
-table is its own state: a batch reads the sessions it may touch, and writes back those that changed.
+table is its own state. Sessions are stored cut at midnight, so a batch reads only the days that it
+has of each client and writes back what changed. Reading joins the pieces again.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardledger.functions.clock import DAY, MINUTE, day_number, floor_time, seconds
+from cardledger.functions.clock import MINUTE, day_number, floor_time, seconds
 from cardledger.functions.money import as_total, total
-from cardledger.operators.footprint import Footprint
-from cardledger.operators.keyed import narrow_to_keys
+from cardledger.operators.reach import ADDRESS, BY_ADDRESS, Reach, address
 from cardledger.session import cached
 from cardledger.sources.store import Change, Store
 from cardledger.sources.upserts import REMOVED, UpsertTable
 from cardledger.streaming.replay import replay_history
 from cardledger.streaming.sink import SERVICE, StreamSettings, start_stream
 
+GAP_SECONDS = 30 * MINUTE
+
 SESSIONS = UpsertTable(
     "sessions",
-    "client_id string, first_date timestamp_ntz, last_date timestamp_ntz, txn_count bigint,"
-    " total_amount decimal(20,2), first_day int, last_day int",
+    f"{ADDRESS} bigint, client_id string, first_date timestamp_ntz, last_date timestamp_ntz,"
+    " txn_count bigint, total_amount decimal(20,2)",
     keys=["client_id", "first_date"],
-    sort_by=["first_day", "client_id"],
+    layout=BY_ADDRESS,
 )
 
 
 def start_sessions(
-    txns: DataFrame,
-    store: Store,
-    settings: StreamSettings = SERVICE,
-    gap_seconds: int = 30 * MINUTE,
+    txns: DataFrame, store: Store, settings: StreamSettings = SERVICE, gap_seconds: int = GAP_SECONDS
 ) -> StreamingQuery:
     """Keep the sessions of each client; a pause of more than ``gap_seconds`` starts a new one."""
-    span = floor_time(F.col("date"), gap_seconds).alias("span")
 
     def write(change: Change, batch: DataFrame) -> None:
+        change.state["gap_seconds"] = gap_seconds
         # The rows in one span of the gap's length always share a session. Folding them first
-        # leaves even the busiest client no more pieces than the calendar has spans.
-        spans = batch.groupBy("client_id", span).agg(
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-            F.count("*").alias("txn_count"),
-            total().alias("total_amount"),
-        )
-        with cached(spans):
-            days = Footprint.of(spans, day_number(F.col("span")))
-            in_reach = days.covers("first_day", margin=gap_seconds // DAY + 1, until="last_day")
-            nearby = SESSIONS.revisions(change, in_reach)
-            stored = SESSIONS.current(narrow_to_keys(nearby, spans.select("client_id"), days.rows))
+        # leaves even the busiest client no more pieces in a day than the day has spans.
+        with cached(batch.groupBy(ADDRESS, "client_id", "span").agg(*_joined())) as spans:
+            stored = SESSIONS.current(Reach.of(spans).within(SESSIONS.revisions(change)))
             pieces = stored.unionByName(spans, allowMissingColumns=True)
             SESSIONS.upsert(change, _merge_pieces(pieces, gap_seconds))
 
-    known = txns.where(F.isnotnull("client_id")).select("client_id", "date", "amount")
-    return start_stream(known, store, write, SESSIONS.name, settings)
+    date = F.col("date")
+    rows = txns.where(F.isnotnull("client_id")).select(
+        address(day_number(date), "client_id").alias(ADDRESS),
+        "client_id",
+        floor_time(date, gap_seconds).alias("span"),
+        date.alias("first_date"),
+        date.alias("last_date"),
+        F.lit(1).alias("txn_count"),
+        F.col("amount").alias("total_amount"),
+    )
+    return start_stream(rows, store, write, SESSIONS.name, settings)
 
 
-def _merge_pieces(pieces: DataFrame, gap_seconds: int) -> DataFrame:
-    """Merge stored sessions and new spans into the upserts that bring the table up to date.
+def read_sessions(store: Store) -> DataFrame:
+    """All sessions so far, those still open included.
 
-    A session with a new span is written. A stored session that no longer starts one is removed.
+    Only pieces near midnight can go on in another day, and a client has two of those a day at most.
     """
-    in_order = Window.partitionBy("client_id").orderBy("first_date", "span")
+    snapshot = store.snapshot()
+    gap_seconds = snapshot.state.get("gap_seconds", GAP_SECONDS)
+    pieces, gap = SESSIONS.read(snapshot).drop(ADDRESS), seconds(gap_seconds)
+    is_whole = day_number(F.col("first_date") - gap) == day_number(F.col("last_date") + gap)
+    in_order = Window.partitionBy("client_id").orderBy("first_date")
+    joined = (
+        _with_session_no(pieces.where(~is_whole), in_order, gap_seconds)
+        .groupBy("client_id", "session_no")
+        .agg(*_joined())
+    )
+    return pieces.where(is_whole).unionByName(joined.drop("session_no"))
+
+
+def _joined() -> list[Column]:
+    return [
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("txn_count").alias("txn_count"),
+        total("total_amount").alias("total_amount"),
+    ]
+
+
+def _with_session_no(pieces: DataFrame, in_order: WindowSpec, gap_seconds: int) -> DataFrame:
     reach = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = ~(F.col("first_date") - reach <= seconds(gap_seconds)).eqNullSafe(True)
-    numbered = pieces.withColumn("opens", opens).withColumn(
-        "session_no", F.count_if("opens").over(in_order)
-    )
-    session = Window.partitionBy("client_id", "session_no")
+    marked = pieces.withColumn("opens", opens)
+    return marked.withColumn("session_no", F.count_if("opens").over(in_order))
+
+
+def _merge_pieces(pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    """Merge a day's stored sessions and new spans into the upserts that bring it up to date.
+
+    A session with a new span is written. A stored session that no longer starts one is removed.
+    """
+    in_order = Window.partitionBy(ADDRESS, "client_id").orderBy("first_date", "span")
+    session = Window.partitionBy(ADDRESS, "client_id", "session_no")
     absorbed = F.isnull("span") & (F.col("first_date") > F.min("first_date").over(session))
-    merged = numbered.select(
+    merged = _with_session_no(pieces, in_order, gap_seconds).select(
+        ADDRESS,
         "client_id",
         "first_date",
         F.max("last_date").over(session).alias("last_date"),
@@ -79,16 +108,7 @@ def _merge_pieces(pieces: DataFrame, gap_seconds: int) -> DataFrame:
         (F.col("opens") & (F.count("span").over(session) > 0)).alias("written"),
         absorbed.alias(REMOVED),
     )
-    return (
-        merged.where(F.col("written") | F.col(REMOVED))
-        .withColumns({f"{end}_day": day_number(F.col(f"{end}_date")) for end in ("first", "last")})
-        .drop("written")
-    )
-
-
-def read_sessions(store: Store) -> DataFrame:
-    """All sessions so far, those still open included."""
-    return SESSIONS.read(store.snapshot()).drop("first_day", "last_day")
+    return merged.where(F.col("written") | F.col(REMOVED)).drop("written")
 
 
 def stream_client_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 import uuid
 from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any, Literal
 
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardledger.session import cached
+from cardledger.sources.compaction import prepare_tidying
 from cardledger.sources.folder import Folder
 from cardledger.sources.store import Batch, Change, Store
 from cardledger.sources.upserts import UpsertTable
@@ -43,7 +46,7 @@ class StreamSettings:
         ``"fail"`` stops the stream, so that a restart tries the batch again. ``"quarantine"``
         saves the batch whole, with its error, and goes on.
     ``tidy_every``
-        Small files are merged after this many batches.
+        Small files are merged after this many batches, beside those that follow.
     ``after_commit``
         Called with each batch's number and log entry, before its progress is recorded.
     """
@@ -68,10 +71,24 @@ class BatchRefused(Exception):
         self.entry = entry
 
 
-def foreach_batch_sink(store: Store, write: BatchWriter, settings: StreamSettings) -> BatchHandler:
-    """A handler that commits what ``write`` adds for a batch, with the log entry it returns."""
+def foreach_batch_sink(
+    store: Store, write: BatchWriter, settings: StreamSettings, split_by: str | None = None
+) -> BatchHandler:
+    """A handler that commits what ``write`` adds for a batch, with the log entry it returns.
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
+    After a backlog, one micro-batch holds several of a sender's batches. With ``split_by``, the
+    column that numbers those, each is written, committed and logged by itself, in ascending order.
+    """
+
+    def handle_parts(rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            numbers = rows.agg(F.collect_set(F.struct(split_by)).alias("numbers"))
+            (numbers,) = numbers.select(F.sort_array("numbers")).first()
+            for part, (number,) in enumerate(numbers):
+                own = rows.where(F.col(split_by).eqNullSafe(number)) if numbers[1:] else rows
+                handle(own, batch._replace(part=part), **{split_by: number})
+
+    def handle(rows: DataFrame, batch: Batch, **label: object) -> None:
         change = store.begin()
         if change.has_applied(batch):
             # Stateful operators upstream advance only if the repeated batch is consumed.
@@ -88,30 +105,34 @@ def foreach_batch_sink(store: Store, write: BatchWriter, settings: StreamSetting
             change = store.begin()
             labels = {"batch_no": F.lit(batch.number).cast("bigint"), "error": F.lit(str(error))}
             change.append(FAILED_BATCHES, rows.withColumns(labels))
-        change.commit(batch, {"batch_no": batch.number, **entry})
+        change.commit(batch, {"batch_no": batch.number, **label, **entry})
         _log.info("batch %d: %s", batch.number, ", ".join(f"{k}={v}" for k, v in entry.items()))
         if settings.after_commit:
             settings.after_commit(batch.number, entry)
 
-    return handle
+    return handle_parts if split_by else handle
 
 
-def start_batches(
+def start_stream(
     stream: DataFrame,
     store: Store,
-    handle: BatchHandler,
+    write: BatchWriter,
     name: str,
     settings: StreamSettings,
     output_mode: str = "append",
+    split_by: str | None = None,
 ) -> StreamingQuery:
-    """Pass each micro-batch of the job ``name`` to ``handle``, resuming from its checkpoint."""
+    """Start or resume the job ``name``, which writes each micro-batch to ``store`` exactly once."""
     checkpoint = settings.checkpoint or store.folder.path(f"checkpoints/{name}")
     writer_id = _writer_id(Folder(store.spark, checkpoint))
+    handle, tidier = foreach_batch_sink(store, write, settings, split_by), _Tidier(store)
 
     def on_batch(rows: DataFrame, number: int) -> None:
         handle(rows, Batch(writer_id, number))
         if (number + 1) % settings.tidy_every == 0:
-            store.tidy()
+            tidier.begin()
+        # A stream that only drains has no later batch that could publish the merged files.
+        tidier.publish(wait=not settings.trigger)
 
     trigger = {"processingTime": settings.trigger} if settings.trigger else {"availableNow": True}
     return (
@@ -122,19 +143,6 @@ def start_batches(
     )
 
 
-def start_stream(
-    stream: DataFrame,
-    store: Store,
-    write: BatchWriter,
-    name: str,
-    settings: StreamSettings,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Start or resume a job that writes each micro-batch to ``store`` exactly once."""
-    handle = foreach_batch_sink(store, write, settings)
-    return start_batches(stream, store, handle, name, settings, output_mode)
-
-
 def start_appends(
     rows: DataFrame, store: Store, dataset: str, settings: StreamSettings
 ) -> StreamingQuery:
@@ -153,8 +161,27 @@ def start_upserts(
     return start_stream(aggregate, store, table.upsert, table.name, settings, output_mode="update")
 
 
+class _Tidier:
+    """Merges small files in a thread of its own. Only the stream's thread commits."""
+
+    def __init__(self, store: Store):
+        self._store, self._thread = store, ThreadPoolExecutor(1)
+        self._merge: Future[Change | None] | None = None
+
+    def begin(self) -> None:
+        self._merge = self._merge or self._thread.submit(prepare_tidying, self._store)
+
+    def publish(self, wait: bool) -> None:
+        if self._merge and (wait or self._merge.done()):
+            merge, self._merge = self._merge, None
+            if error := merge.exception():
+                _log.warning("small files stay until the next attempt to merge them: %s", error)
+            elif change := merge.result():
+                change.commit_on_top()
+
+
 def _writer_id(checkpoint: Folder) -> str:
     """An id that lives and dies with the checkpoint, as its batch numbers do."""
-    if not checkpoint.exists("writer-id"):
-        checkpoint.create_text("writer-id", uuid.uuid4().hex)
-    return checkpoint.read_text("writer-id")
+    if not checkpoint.exists("writer/id"):
+        checkpoint.create_file("writer/id", uuid.uuid4().hex.encode())
+    return checkpoint.read_text("writer/id")

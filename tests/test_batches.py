@@ -1,6 +1,11 @@
 """Micro-batches of typed records, written whole or to a SQL database."""
 
 import math
+import shutil
+import subprocess
+import sys
+from dataclasses import replace
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -11,10 +16,41 @@ from cardledger.operators.feeds import MESSAGES
 from cardledger.schema import TABLE_COLUMNS
 from cardledger.sources.sql_table import SETTINGS_PREFIX, SqlTable
 from cardledger.sources.table import quarantine_name
-from cardledger.streaming import batches
-from cardledger.streaming.sink import DRAIN
+from cardledger.streaming import batches, monitors
+from cardledger.streaming.replay import replay_batches, with_filled_table
+from cardledger.streaming.sink import DRAIN, FAILED_BATCHES
 from tests.support import batch_rows, frame, ids_of, payload, rows_of, send, settings, txn
 
+# A driver that is made up for the tests: it passes its connections on to the in-process database.
+STUB_DRIVER = """
+import java.sql.*;
+import java.util.Properties;
+
+public class StubDriver implements Driver {
+    public boolean acceptsURL(String url) { return url.startsWith("jdbc:stub:"); }
+    public Connection connect(String url, Properties properties) throws SQLException {
+        String inner = "jdbc:derby:memory:stub;create=true";
+        return acceptsURL(url) ? DriverManager.getConnection(inner) : null;
+    }
+    public DriverPropertyInfo[] getPropertyInfo(String url, Properties given) { return null; }
+    public int getMajorVersion() { return 1; }
+    public int getMinorVersion() { return 0; }
+    public boolean jdbcCompliant() { return false; }
+    public java.util.logging.Logger getParentLogger() { return null; }
+}
+"""
+USE_STUB_DRIVER = """
+import sys
+sys.path.insert(0, sys.argv[1])
+from cardledger.session import build_session
+from cardledger.sources.sql_table import SqlTable
+
+spark = build_session("local[1]", {"spark.jars": "stub.jar"})
+target = SqlTable(spark, "jdbc:stub:bank", options={"driver": "StubDriver"})
+target.create()
+print("found", target.ids().count(), target.read().count())
+"""
+
 
 @pytest.fixture
 def uneven_batches(data_folder) -> str:
@@ -41,6 +77,27 @@ def test_one_offender_fails_its_batch_and_leaves_its_ids_free(spark, uneven_batc
     ]
 
 
+def test_batches_that_waited_together_are_judged_apart_also_after_a_crash(spark, uneven_batches):
+    replay, table = with_filled_table(replay_batches, spark, uneven_batches)
+    while replay.release():
+        pass
+    crashing = replace(DRAIN, after_commit=Mock(side_effect=ConnectionError))
+    with pytest.raises(StreamingQueryException, match="ConnectionError"):
+        batches.start_whole_batches(replay.stream(), table, crashing).awaitTermination()
+    batches.start_whole_batches(replay.stream(), table, DRAIN).awaitTermination()
+    log = table.log("batch_no int, batch_id int, status string").drop("version")
+    assert rows_of(log) == [(0, 0, "written"), (0, 1, "failed"), (0, 2, "written")]
+    assert ids_of(table.read()) == [1, 2, 3, 9]
+
+
+def test_the_lateness_log_has_an_entry_for_each_waiting_batch(spark, uneven_batches, store):
+    replay = replay_batches(spark, uneven_batches)
+    while replay.release():
+        pass
+    monitors.start_lateness_log(replay.stream(), store, DRAIN).awaitTermination()
+    assert rows_of(store.log("batch_id int, dated_rows int")) == [(1, 0, 2), (2, 1, 5), (3, 2, 1)]
+
+
 def test_a_salvage_recovers_only_valid_rows_whose_id_is_still_free(spark, uneven_batches):
     assert ids_of(batches.failed_batch_salvage(spark, uneven_batches)) == [4]
 
@@ -83,6 +140,32 @@ def test_a_retried_batch_reaches_database_and_quarantine_once(spark, topic, stor
     assert rows_of(refused, "offset_no", "reject_reason") == [(1, "duplicate_id")]
 
 
+def test_a_failed_insert_can_be_set_aside(spark, topic, store, database_table):
+    refusing = Mock(ids=database_table.ids, append=Mock(side_effect=ConnectionError("refused")))
+    going_on = replace(DRAIN, on_error="quarantine")
+    for txn_id, target in ((1, refusing), (2, database_table)):
+        send(spark, topic, payload(txn_id))
+        options = {"target": target, "feed": MESSAGES}
+        batches.start_sql_append(topic.subscribe(), store, going_on, **options).awaitTermination()
+    assert ids_of(database_table.read()) == [2]
+    assert rows_of(store.snapshot().read(FAILED_BATCHES), "record.id", "error") == [(1, "refused")]
+    log = store.log("status string, rows_written int")
+    assert rows_of(log) == [(1, "failed", None), (2, "written", 1)]
+
+
+@pytest.mark.skipif(not shutil.which("javac"), reason="needs a Java compiler")
+def test_a_driver_from_the_jars_of_the_session_is_used(tmp_path):
+    (tmp_path / "StubDriver.java").write_text(STUB_DRIVER)
+    for command in (
+        ["javac", "StubDriver.java"],
+        ["jar", "cf", "stub.jar", "StubDriver.class"],
+        [sys.executable, "-c", USE_STUB_DRIVER, Path(__file__).resolve().parents[1]],
+    ):
+        run = subprocess.run(command, cwd=tmp_path, capture_output=True, text=True, timeout=300)
+        assert run.returncode == 0, run.stderr
+    assert "found 0 0" in run.stdout
+
+
 def test_settings_name_the_database_and_its_table(spark):
     # The host and the credentials are made up for this test.
     given = {"url": "jdbc:postgresql://db.test/bank", "table": "a.txns", "password": "made-up"}

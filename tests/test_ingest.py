@@ -3,6 +3,7 @@
 import logging
 import os
 from dataclasses import replace
+from threading import Event
 from unittest.mock import Mock
 
 import pytest
@@ -12,10 +13,10 @@ from cardledger.operators.feeds import MESSAGES
 from cardledger.sources import table as table_module
 from cardledger.sources.csv_files import watch_folder
 from cardledger.sources.topic import FolderTopic, from_kafka, open_topic
-from cardledger.streaming import ingest, service
+from cardledger.streaming import ingest, service, sink
 from cardledger.streaming.batches import salvage_failed_batches
 from cardledger.streaming.landing import file_accounts, start_folder_ingest
-from cardledger.streaming.sink import DRAIN, FAILED_BATCHES
+from cardledger.streaming.sink import DRAIN, FAILED_BATCHES, WITHOUT_PAUSE
 from tests.support import at, frame, ids_of, messages, payload, rows_of, send, txn
 
 SENT = [
@@ -86,8 +87,33 @@ def test_a_half_written_batch_is_invisible_and_runs_again(spark, topic, table, b
         drain(topic, table)
     assert table.read().count() == ingest.dead_letters(table).count() == 0
     broken_disk.undo()
+    (restart,) = spark.sql("SELECT localtimestamp()").first()
     drain(topic, table)
     assert table.read().count() == ingest.dead_letters(table).count() == 1
+    assert table.read().first().processing_timestamp < restart
+
+
+def test_batches_go_on_while_small_files_are_merged(spark, topic, table, monkeypatch):
+    prepare, written, may_finish = sink.prepare_tidying, Event(), Event()
+
+    def prepare_slowly(store):
+        change = prepare(store)
+        written.set()
+        may_finish.wait(120)
+        return change
+
+    monkeypatch.setattr(sink, "prepare_tidying", prepare_slowly)
+    query = ingest.start_ingest(topic.subscribe(), table, replace(WITHOUT_PAUSE, tidy_every=2))
+    file_counts = []
+    try:
+        for txn_id, then in enumerate([Mock(), lambda: written.wait(120), may_finish.set, Mock()]):
+            send(spark, topic, payload(txn_id))
+            query.processAllAvailable()
+            file_counts.append(len(table.read().inputFiles()))
+            then()
+    finally:
+        query.stop()
+    assert (file_counts, ids_of(table.read())) == ([1, 2, 3, 3], [0, 1, 2, 3])
 
 
 def test_a_failed_batch_can_be_set_aside_and_salvaged(spark, topic, table, broken_disk, tmp_path):
@@ -151,14 +177,22 @@ def test_each_landed_file_is_loaded_once_by_its_own_header(spark, table, tmp_pat
     deliveries = [
         {"a 100%.csv": "id,date,amount\n1,1/2/2024,$2\n2,x,$1\n3,1/2/2024,1,1\n", "b.csv": "id\n"},
         {"c [2].csv": "date,id\r\n2024-01-01,1\r\n2024-01-01,\r\n2024-01-01,4\r\n"},
+        {"d empty.csv": "", "_hidden.csv": "id,date\n5,2024-01-01\n", "e.csv": 'id\n"6\n7\n'},
     ]
     for files in deliveries:
         for name, content in files.items():
             (landing / name).write_text(content)
         start_folder_ingest(watch_folder(spark, str(landing)), table, DRAIN).awaitTermination()
     assert ids_of(table.read()) == [1, 4]
-    accounts = [account[1:] for account in rows_of(file_accounts(table))]
-    assert accounts == [(3, 2, 0, 0, 1, 2), (0, 0, 0, 0, 0, 0), (3, 0, 1, 1, 1, 0)]
+    accounts = rows_of(file_accounts(table, str(landing)))
+    assert {path.removeprefix(f"file:{landing}/"): tuple(rest) for path, *rest in accounts} == {
+        "_hidden.csv": (0, 0, 0, 0, 0, 0, True),
+        "a%20100%25.csv": (3, 2, 0, 0, 1, 2, False),
+        "b.csv": (0, 0, 0, 0, 0, 0, False),
+        "c%20%5B2%5D.csv": (3, 0, 1, 1, 1, 0, False),
+        "d%20empty.csv": (0, 0, 0, 0, 0, 0, False),
+        "e.csv": (1, 1, 0, 0, 0, 0, False),
+    }
 
 
 def test_addresses_name_kafka_topics_or_folders(spark, tmp_path):

@@ -1,8 +1,13 @@
 """Datasets that change together, all at once or not at all."""
 
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
+
 import pytest
 
-from cardledger.sources import store as store_module
+from cardledger.sources import compaction
+from cardledger.sources.compaction import prepare_tidying, tidy, unused_folders
+from cardledger.sources.folder import Folder
 from cardledger.sources.store import Batch, ConcurrentWriteError, Store
 from cardledger.sources.upserts import UpsertTable
 from tests.support import frame, ids_of, rows_of
@@ -21,13 +26,13 @@ def test_nothing_is_visible_before_the_commit(spark, store):
     change.append("others", spark.range(1))
     assert ids_of(store.snapshot().read("numbers")) == [1]
     assert ids_of(store.snapshot().read("others", "id bigint")) == []
-    assert len(store.unused_folders()) == 1
+    assert len(unused_folders(store)) == 1
 
     change.commit()
     assert ids_of(store.snapshot().read("numbers")) == [1, 2]
     assert ids_of(store.snapshot().read("others")) == [0]
     assert ids_of(earlier.read("numbers")) == [1]
-    assert store.unused_folders() == []
+    assert unused_folders(store) == []
 
 
 def test_the_second_of_two_writers_fails_without_a_trace(spark, store):
@@ -39,6 +44,39 @@ def test_the_second_of_two_writers_fails_without_a_trace(spark, store):
     assert ids_of(store.snapshot().read("numbers")) == [9]
 
 
+def test_of_writers_who_all_find_a_version_free_exactly_one_wins(spark, store, monkeypatch):
+    writers, exists = 4, Folder.exists
+    all_have_looked = Barrier(writers, timeout=60)
+
+    def exists_in_step(folder: Folder, name: str) -> bool:
+        found = exists(folder, name)
+        if name.removeprefix("commits/").isdigit():
+            all_have_looked.wait()
+        return found
+
+    monkeypatch.setattr(Folder, "exists", exists_in_step)
+    winners = []
+    with ThreadPoolExecutor(writers) as pool:
+        for version in range(1, 41):
+            changes = [store.begin() for _ in range(writers)]
+            commits = [pool.submit(c.commit, entry={"writer": n}) for n, c in enumerate(changes)]
+            errors = [type(commit.exception()) for commit in commits]
+            assert errors.count(ConcurrentWriteError) == writers - 1
+            winners.append((version, errors.index(type(None))))
+    assert rows_of(store.log("writer int")) == winners
+
+
+def test_merged_files_are_published_after_later_commits_unless_outdated(store):
+    append(store, 1)
+    append(store, 2)
+    first, second = prepare_tidying(store), prepare_tidying(store)
+    append(store, 3)
+    first.commit_on_top()
+    second.commit_on_top()
+    assert len(store.snapshot().parts("numbers")) == 2
+    assert ids_of(store.snapshot().read("numbers")) == [1, 2, 3]
+
+
 def test_a_new_reader_finds_the_newest_version_and_its_batches(spark, store):
     for number in range(11):
         store.begin().commit(Batch("one", number), {"number": number})
@@ -60,21 +98,20 @@ def test_upserts_read_the_same_after_tidying(spark, store):
         change.commit()
     assert rows_of(totals.read(store.snapshot())) == [(None, 2), ("a", 1)]
 
-    store.tidy()
+    tidy(store)
     assert rows_of(totals.read(store.snapshot())) == [(None, 2), ("a", 1)]
     assert len(store.snapshot().parts("totals")) == 1
     assert totals.revisions(store.snapshot()).count() == 3
 
 
 def test_full_parts_stay_until_there_are_too_many(store, monkeypatch):
-    monkeypatch.setattr(store_module, "TARGET_FILE_BYTES", 100)
-    monkeypatch.setattr(store_module, "MAX_PARTS", 4)
+    monkeypatch.setattr(compaction, "MAX_PARTS", 4)
     for number in range(4):
         append(store, number)
-    store.tidy()
+    tidy(store, target_bytes=100)
     assert store.snapshot().version == 4
 
     append(store, 4)
-    store.tidy()
+    tidy(store, target_bytes=100)
     assert len(store.snapshot().parts("numbers")) == 3
     assert ids_of(store.snapshot().read("numbers")) == [0, 1, 2, 3, 4]

@@ -2,10 +2,12 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cardledger.operators.feeds import BATCHES, EXPORT, MESSAGES
 from cardledger.plans import maintenance, reads
@@ -15,7 +17,7 @@ from cardledger.sources import store as store_module
 from cardledger.sources import table as table_module
 from cardledger.sources.store import Change
 from cardledger.sources.table import TransactionTable, add_rows, parts_by_chunk, stored_count
-from tests.support import at, batch_rows, frame, ids_of, messages, payload, rows_of, txn
+from tests.support import at, batch_rows, frame, ids_of, messages, payload, plan_of, rows_of, txn
 
 HISTORY = [
     txn(1, "2024-01-03 23:59:59", zip="2134.0", amount=None),
@@ -77,6 +79,41 @@ def test_reads_open_only_the_chunks_that_they_need(filled):
     assert rows_of(filled.latest(3), "recency_rank", "id") == [(1, 4), (2, 3), (3, 2)]
 
 
+def test_sql_on_one_day_opens_one_chunk(spark, filled):
+    statement = "SELECT id FROM {}_between('2024-01-04', '2024-01-05')"
+    filled.publish("one_day")
+    results = [filled.sql(statement.format("transactions")), spark.sql(statement.format("one_day"))]
+    assert all("Join" not in plan_of(result) for result in results)
+    # Files that are damaged on purpose would fail any query that opened them.
+    for file in Path(filled.folder.root).glob("rows/*/*/*.parquet"):
+        if file.parent.name != "chunk_start=2024-01-04":
+            file.write_bytes(bytes(file.stat().st_size))
+    assert [[row.id for row in result.collect()] for result in results] == [[2], [2]]
+
+
+def test_another_session_follows_a_published_table_by_name(spark, table):
+    table.publish("by_name")
+    other = spark.newSession()
+    assert other.table("by_name").dtypes == table.read().dtypes
+    for txn_id in (1, 2):
+        table.load(batch(spark, {"id": txn_id}, {"id": -txn_id, "date": "2020-02-29"}), BATCHES)
+    assert ids_of(other.table("by_name")) == [-2, -1, 1, 2]
+    TransactionTable.open(spark, table.folder.root).compact()
+    assert rows_of(other.table("by_name")) == rows_of(table.read())
+
+
+def test_compacted_files_cover_separate_ranges_of_clients(spark, table):
+    for start in range(3):
+        rows = ({"id": n, "client_id": f"c{n * 7 % 500:03d}"} for n in range(start, 3_000, 3))
+        table.load(batch(spark, *rows), BATCHES)
+    sizes = [file.stat().st_size for file in Path(table.folder.root).glob("rows/*/*/*.parquet")]
+    assert table.compact(target_bytes=int(2.5 * max(sizes))) == 1
+    files = table.read().selectExpr("input_file_name() AS file", "client_id").groupBy("file")
+    spans = rows_of(files.agg(F.min("client_id"), F.max("client_id"), F.count("*")).drop("file"))
+    assert len(spans) == 2 and all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+    assert all(1_100 < count < 1_900 for *_, count in spans)
+
+
 def test_entry_points_read_a_table_in_place(spark, filled):
     root = filled.folder.root
     assert ids_of(reads.client_lookup(spark, root, "a")) == [3]
