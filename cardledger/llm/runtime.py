@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardledger.llm.arrays import slices
-from cardledger.session import save_scratch, scratch_folder, tune, unless_chosen
+from cardledger.session import save_scratch, shared_folder, tune, unless_chosen
 from cardledger.sources.folder import Folder
 
 SLICE_BYTES = 4 << 20
@@ -106,7 +106,8 @@ def for_python(rows: DataFrame) -> DataFrame:
 
 
 def _write_shared(spark: SparkSession, suffix: str, content: bytes) -> str:
-    folder, name = Folder(spark, scratch_folder(spark, "file")), f"{uuid.uuid4().hex}.{suffix}"
+    folder, unique = Folder(spark, shared_folder(spark)), uuid.uuid4().hex
+    name = f"file-{unique}/{unique}.{suffix}"
     folder.create_file(name, content)
     return folder.path(name)
 
