@@ -8,7 +8,7 @@ Ids travel as one binary value for each text: little-endian unsigned 32-bit inte
 """
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -81,14 +81,8 @@ def encode(
     ``lexicon`` one is built from ``docs``. Null and blank texts have no ids, each repeated row is
     encoded, and an empty table gives no rows.
     """
-    lexicon = lexicon or build_lexicon(docs, model, text_col)
-    lexicon_file = share_file(docs.sparkSession, "lexicon", lexicon.to_bytes())
-
-    def encode_slice(texts: pa.Array) -> list[pa.Array]:
-        return [encode_texts(texts, model, Lexicon.open(SparkFiles.get(lexicon_file)))]
-
-    text = valid_text(text_col)
-    return add_columns(docs, text, encode_slice, "token_ids binary", keep, _SLICE_BYTES)
+    encoder, text = _encoder(docs, model, text_col, lexicon), valid_text(text_col)
+    return add_columns(docs, text, lambda t: [encoder(t)], "token_ids binary", keep, _SLICE_BYTES)
 
 
 def decode(
@@ -102,19 +96,26 @@ def decode(
     As in the ``tokenizers`` library, the tokens are joined by spaces just as the vocabulary spells
     them, special ones too, and unknown ids are skipped. Null ids give the empty text.
     """
+    ids = F.coalesce(F.col(ids_col), F.lit(b""))
+    return add_columns(rows, ids, lambda part: [decode_ids(part, model)], "decoded string", keep)
 
-    def decode_slice(values: pa.Array) -> list[pa.Array]:
-        data, offsets = bytes_of(values)
-        if (offsets % ID_BYTES).any():
-            raise ValueError(f"{ids_col} must hold {ID_BYTES} bytes for each id")
-        ids, offsets = data.view("<u4"), offsets // ID_BYTES
-        unknown = np.flatnonzero(ids >= len(model.tokens))
-        offsets = pa.array(offsets - np.searchsorted(unknown, offsets), pa.int32())
-        tokens = model.tokens.take(np.delete(ids, unknown))
-        return [pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), " ")]
 
-    ids = F.coalesce(F.col(ids_col), F.lit(b""))
-    return add_columns(rows, ids, decode_slice, "decoded string", keep)
+def round_trip(
+    docs: DataFrame,
+    model: BpeModel,
+    text_col: str = "text",
+    keep: Sequence[Column | str] = ("*",),
+    lexicon: Lexicon | None = None,
+) -> DataFrame:
+    """``encode`` and then ``decode`` in one step, which does not send the ids to Python again."""
+    encoder = _encoder(docs, model, text_col, lexicon)
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = encoder(texts)
+        return [ids, decode_ids(ids, model)]
+
+    added = "token_ids binary, decoded string"
+    return add_columns(docs, valid_text(text_col), there_and_back, added, keep)
 
 
 def token_count(ids_col: str = "token_ids") -> Column:
@@ -131,6 +132,27 @@ def encode_texts(texts: pa.Array, model: BpeModel, lexicon: Lexicon) -> pa.Array
     return binaries(ids.astype("<u4", copy=False), offsets[text_offsets])
 
 
+def decode_ids(values: pa.Array, model: BpeModel) -> pa.Array:
+    """The texts of the binary ids of one slice."""
+    data, offsets = bytes_of(values)
+    if (offsets % ID_BYTES).any():
+        raise ValueError(f"each token id must have {ID_BYTES} bytes")
+    ids, offsets = data.view("<u4"), offsets // ID_BYTES
+    unknown = np.flatnonzero(ids >= len(model.tokens))
+    offsets = pa.array(offsets - np.searchsorted(unknown, offsets), pa.int32())
+    tokens = model.tokens.take(np.delete(ids, unknown))
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), " ")
+
+
+def _encoder(
+    docs: DataFrame, model: BpeModel, text_col: str, lexicon: Lexicon | None
+) -> Callable[[pa.Array], pa.Array]:
+    """``encode_texts`` for tasks, each of which maps its executor's copy of the lexicon."""
+    lexicon = lexicon or build_lexicon(docs, model, text_col)
+    name = share_file(docs.sparkSession, "lexicon", lexicon.to_bytes())
+    return lambda texts: encode_texts(texts, model, Lexicon.open(SparkFiles.get(name)))
+
+
 def _encode_words(words: pa.Array, model: BpeModel, lexicon: Lexicon) -> tuple[np.ndarray, ...]:
     """Lay the ids from the lexicon, the merges and the special tokens end to end, then choose."""
     known_ids, known_offsets = lexicon.look_up(*bytes_of(words))

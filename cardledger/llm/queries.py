@@ -82,11 +82,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
-    tokenizer = bpe.load_tokenizer()
-    encoded = bpe.encode(load_table(spark, data_dir, "documents"), tokenizer, keep=["doc_id"])
-    summary = [bpe.token_count().alias("n_tokens"), F.sha2("token_ids", 256).alias("ids_sha256")]
-    decoded = bpe.decode(encoded, tokenizer, keep=["doc_id", *summary])
-    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+    docs = load_table(spark, data_dir, "documents")
+    return bpe.round_trip(docs, bpe.load_tokenizer(), keep=["doc_id"]).select(
+        "doc_id",
+        bpe.token_count().alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def token_pieces(docs: DataFrame) -> DataFrame:
