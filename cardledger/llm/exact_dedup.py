@@ -16,7 +16,7 @@ from cardledger.operators.keyed import first_per_key
 from cardledger.session import parallelism
 
 MIN_COUNTERS, MAX_COUNTERS = 4_096, 500_000
-COUNTERS_PER_PARTITION = 8
+COUNTERS_PER_PARTITION = 16
 SUMMARIES_PER_MERGE = 256
 
 
@@ -53,7 +53,7 @@ def drop_copies(
 def heavy_winners(digests: DataFrame, counters: int | None = None) -> DataFrame:
     """The exact ``keep_id`` and ``group_size`` of each frequent ``digest`` of ``(id, digest)``.
 
-    There are at most ``counters`` of them, and none with over ``4 / counters`` of the rows is
+    There are at most ``counters`` of them, and none with over ``8 / counters`` of the rows is
     missed. By default that is half of what a shuffle partition holds on average, or less.
     """
     if counters is None:
@@ -75,16 +75,19 @@ def _misra_gries(keyed: DataFrame, counters: int) -> DataFrame:
     Spark's ``approx_top_k`` state is a Misra-Gries summary: when the counters are all in use, each
     is lowered by their median and those that reach zero are freed (Anderson et al., "A
     high-performance algorithm for identifying frequent items in data streams", 2017). Only
-    summaries are shuffled, and they are merged in two levels so that no task reads them all.
+    summaries are shuffled. They merge in two levels, so that no task reads them all: equal keys
+    add up, and the highest counters stay (Agarwal et al., "Mergeable summaries", 2012).
     """
     neighbours = F.floor(F.spark_partition_id() / SUMMARIES_PER_MERGE).alias("neighbours")
     return (
         keyed.select("key", neighbours)
         .groupBy("neighbours")
-        .agg(F.expr(f"approx_top_k_accumulate(key, {counters})").alias("summary"))
-        .agg(F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary"))
-        .select(F.inline(F.expr(f"approx_top_k_estimate(summary, {counters})")))
-        .select(F.col("item").alias("key"))
+        .agg(F.expr(f"approx_top_k(key, {counters}, {counters})").alias("summary"))
+        .select(F.inline("summary"))
+        .groupBy(F.col("item").alias("key"))
+        .agg(F.sum("count").alias("counter"))
+        .orderBy(F.desc("counter"), "key")
+        .limit(counters)
     )
 
 
