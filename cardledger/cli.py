@@ -18,6 +18,8 @@ from cardledger.plans.maintenance import (
     repair_zips,
 )
 from cardledger.plans.recovery import check_integrity
+from cardledger.plans.repair import repair_table
+from cardledger.plans.sharing import offload
 from cardledger.session import build_session
 from cardledger.sources.compaction import tidy, unused_folders
 from cardledger.sources.csv_files import check_order_column, read_export, watch_folder
@@ -25,7 +27,8 @@ from cardledger.sources.sql_table import SETTINGS_PREFIX, SqlTable
 from cardledger.sources.store import Store
 from cardledger.sources.table import TransactionTable
 from cardledger.sources.topic import open_topic
-from cardledger.streaming.batches import salvage_failed_batches, start_sql_append
+from cardledger.streaming.batches import salvage_failed_batches
+from cardledger.streaming.database import resend_failed_batches, start_sql_append
 from cardledger.streaming.ingest import load_export_through_topic, start_ingest
 from cardledger.streaming.landing import file_accounts, start_folder_ingest
 from cardledger.streaming.live import LIVE_JOBS, forwarding
@@ -88,10 +91,7 @@ def ingest(spark: SparkSession, args: Arguments) -> None:
 
 def ingest_sql(spark: SparkSession, args: Arguments) -> None:
     """Consume a topic into the database table named by spark.cardledger.jdbc.url and .table."""
-    for setting in (f"{SETTINGS_PREFIX}url", f"{SETTINGS_PREFIX}table"):
-        if not spark.conf.get(setting, None):
-            raise SystemExit(f"set {setting}")
-    target = SqlTable.from_settings(spark)
+    target = _database_table(spark)
     if args.create:
         target.create()
     messages = open_topic(spark, args.topic).subscribe()
@@ -99,6 +99,17 @@ def ingest_sql(spark: SparkSession, args: Arguments) -> None:
     supervise(spark, partial(start, messages, Store(spark, args.store), _stream_settings(args)))
 
 
+def resend(spark: SparkSession, args: Arguments) -> None:
+    """Deliver to the database table the batches that ingest-sql has set aside."""
+    store, target = Store(spark, args.store), _database_table(spark)
+    print(resend_failed_batches(store, target, MESSAGES), "batches resent")
+
+
+def copy_from_database(spark: SparkSession, args: Arguments) -> None:
+    """Copy into a table the rows that the database table has got since the last time."""
+    print(offload(_database_table(spark), TransactionTable.open(spark, args.table)), "rows copied")
+
+
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Load the CSV files that land in a folder into a table until stopped."""
     table = TransactionTable.open(spark, args.table)
@@ -184,6 +195,11 @@ def archive(spark: SparkSession, args: Arguments) -> None:
 
 
 def repair(spark: SparkSession, args: Arguments) -> None:
+    """Quarantine a table's invalid and repeated rows, and put the others in their right chunks."""
+    print(repair_table(TransactionTable.open(spark, args.table)) or "the table is sound")
+
+
+def restore_zips(spark: SparkSession, args: Arguments) -> None:
     """Restore the zips in a table that were once read as numbers."""
     print(repair_zips(TransactionTable.open(spark, args.table)), "zips repaired")
 
@@ -207,6 +223,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[s
     "publish": (publish, ("csv", "topic", "quarantine", *_CSV)),
     "ingest": (ingest, ("topic", "table", *_STREAM, "--on-error", "--forward")),
     "ingest-sql": (ingest_sql, ("topic", "store", *_STREAM, "--on-error", "--create")),
+    "resend": (resend, ("store",)),
+    "offload": (copy_from_database, ("table",)),
     "watch": (watch, ("folder", "table", *_STREAM, "--on-error", "--forward", *_SPELLING)),
     "accounts": (accounts, ("folder", "table", *_RESULT)),
     "live": (live, ("live_job", "source", "store", *_STREAM)),
@@ -221,7 +239,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[s
     "name": (name_table, ("table", "name")),
     "compact": (compact, ("table",)),
     "archive": (archive, ("table", "cutoff")),
-    "repair-zips": (repair, ("table",)),
+    "repair": (repair, ("table",)),
+    "repair-zips": (restore_zips, ("table",)),
     "run": (run, ("job", "data", "parameters", *_RESULT)),
 }
 
@@ -265,6 +284,13 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _database_table(spark: SparkSession) -> SqlTable:
+    for setting in (f"{SETTINGS_PREFIX}url", f"{SETTINGS_PREFIX}table"):
+        if not spark.conf.get(setting, None):
+            raise SystemExit(f"set {setting}")
+    return SqlTable.from_settings(spark)
+
+
 def _order_column(spark: SparkSession, args: Arguments) -> str | None:
     if args.order_column:
         check_order_column(spark, args.csv, args.order_column)

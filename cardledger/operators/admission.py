@@ -132,7 +132,7 @@ def _settle(screened: DataFrame, position: Sequence[str], contested: DataFrame)
         .drop("_id", "claims", "winner")
     )
     accepted, rejected = split_by_reason(judged)
-    kept = [*position, STAMP] if STAMP in screened.columns else position
+    kept = [*position, *({STAMP} & {*screened.columns} - {*position})]
     return Split(flatten_struct(accepted, keep=kept), rejected.drop(RECORD, STAMP))
 
 

@@ -5,6 +5,7 @@ a hash of the key. The periods that hold the bulk of a batch are read whole. The
 late rows are pushed into the scan, where page statistics leave a small page for each.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -25,10 +26,8 @@ MAX_LOOKUPS = 20_000
 # A period is read whole if it has this many rows, and this share of those of the fullest.
 BULK_ROWS, BULK_SHARE = 100, 0.1
 
-BY_ADDRESS = Layout(
-    sort_by=[ADDRESS],
-    options={"parquet.page.row.count.limit": PAGE_ROWS, f"parquet.enable.dictionary#{ADDRESS}": False},
-)
+_PAGED = {"parquet.page.row.count.limit": PAGE_ROWS, f"parquet.enable.dictionary#{ADDRESS}": False}
+BY_ADDRESS = Layout(sort_by=[ADDRESS], options=_PAGED)
 
 _HASH_BITS = 32
 
@@ -41,7 +40,7 @@ def address(period: Column, *keys: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class Reach:
-    """The addresses that a batch seeks, their number with repeats, and a filter that covers them."""
+    """The addresses that a batch seeks, their number with repeats, and a filter for them."""
 
     sought: DataFrame
     rows: int
@@ -56,17 +55,8 @@ class Reach:
             return cls(sought, sought.count(), F.lit(True))
         periods, counts = [number for number, _ in sizes], [count for _, count in sizes]
         bulk = max(BULK_ROWS, BULK_SHARE * max(counts, default=0))
-        late = sum(n < bulk and so_far <= MAX_LOOKUPS for n, so_far in zip(counts, accumulate(counts)))
-
-        tests = [
-            f"{ADDRESS} >= {low << _HASH_BITS} AND {ADDRESS} < {high + 1 << _HASH_BITS}"
-            for low, high in keep_widest_gaps([(n, n) for n in sorted(periods[late:])])
-        ]
-        if late:
-            is_late = f"shiftright({ADDRESS}, {_HASH_BITS}) IN ({_listed(periods[:late])})"
-            lookups = sorted({row[ADDRESS] for row in sought.where(is_late).collect()})
-            starts = range(0, len(lookups), PUSHED_LIST_VALUES)
-            tests += (f"{ADDRESS} IN ({_listed(lookups[n : n + PUSHED_LIST_VALUES])})" for n in starts)
+        late = min(bisect_left(counts, bulk), bisect_right(list(accumulate(counts)), MAX_LOOKUPS))
+        tests = _whole_periods(periods[late:]) + _lookups(sought, periods[:late])
         return cls(sought, sum(counts), F.expr(_any_of(tests or ["false"])))
 
     def within(self, state: DataFrame) -> DataFrame:
@@ -74,6 +64,22 @@ class Reach:
         return narrow_to_keys(state.where(self.covers), self.sought, self.rows)
 
 
+def _whole_periods(periods: Sequence[int]) -> list[str]:
+    return [
+        f"{ADDRESS} >= {low << _HASH_BITS} AND {ADDRESS} < {(high + 1) << _HASH_BITS}"
+        for low, high in keep_widest_gaps([(period, period) for period in sorted(periods)])
+    ]
+
+
+def _lookups(sought: DataFrame, periods: Sequence[int]) -> list[str]:
+    if not periods:
+        return []
+    late = sought.where(f"shiftright({ADDRESS}, {_HASH_BITS}) IN ({_listed(periods)})")
+    found = sorted({row[ADDRESS] for row in late.collect()})
+    lists = (found[n : n + PUSHED_LIST_VALUES] for n in range(0, len(found), PUSHED_LIST_VALUES))
+    return [f"{ADDRESS} IN ({_listed(addresses)})" for addresses in lists]
+
+
 def _listed(numbers: Sequence[int]) -> str:
     return ", ".join(f"{number}L" for number in numbers)
 

@@ -37,8 +37,8 @@ def merge_small_files(change: Change, name: str, target_bytes: int = TARGET_FILE
 
     rewritten = [in_ranges(read(parts), files) for parts, files in plans if files > 1]
     if small := [part for parts, files in plans if files == 1 for part in parts]:
-        tasks = (parallelism(change.store.spark), layout.partition_by) if layout.partition_by else [1]
-        rewritten.append(read(small).repartition(*tasks))
+        by_partition = (parallelism(change.store.spark), layout.partition_by)
+        rewritten.append(read(small).repartition(*by_partition if layout.partition_by else [1]))
     if plans:
         change.write(name, reduce(DataFrame.unionByName, rewritten), layout)
         change.drop(part for parts, _ in plans for part in parts)
@@ -48,7 +48,8 @@ def merge_small_files(change: Change, name: str, target_bytes: int = TARGET_FILE
 def prepare_tidying(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> Change | None:
     """Write the merged files of all datasets, while other changes go on; None if all is tidy."""
     change = store.begin()
-    return change if sum(merge_small_files(change, n, target_bytes) for n in change.names()) else None
+    merged = sum(merge_small_files(change, name, target_bytes) for name in change.names())
+    return change if merged else None
 
 
 def tidy(store: Store, target_bytes: int = TARGET_FILE_BYTES) -> None:

@@ -153,7 +153,7 @@ def _may_read_in_blocks(spark: SparkSession, paths: list[str], large_file_bytes:
 
 
 def _records(spark: SparkSession, paths: list[str], width: int, in_blocks: bool) -> DataFrame:
-    """Each non-empty record's ``line`` and first ``width`` cells, as the ``nth`` of its ``block``."""
+    """Each non-empty record's ``line`` and first ``width`` cells; ``nth`` counts in a block."""
     cells = [f"_{place}" for place in range(width)]
     reader = spark.read.schema(", ".join(f"{name} string" for name in (*cells, "line")))
     records = reader.options(**_READ_OPTIONS).csv(

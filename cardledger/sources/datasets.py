@@ -20,6 +20,10 @@ INPUT_SCHEMAS = {
     "export_files": "file_id bigint, file_name string, landed_at timestamp_ntz, content string",
     "topic_messages": MESSAGE_SCHEMA,
     "batch_rows": f"row_no bigint, batch_id bigint, {_ten_fields(amount='double')}",
+    "chunk_rows": (
+        f"row_no bigint, chunk_start date, {_ten_fields()}, processing_timestamp timestamp_ntz,"
+        " hour_of_day int, day_of_week int, month int"
+    ),
     "fraud_labels": "id bigint, labelled_at timestamp_ntz, is_fraud boolean",
     "read_requests": (
         "request_id bigint, key_kind string, key_value string, from_date timestamp_ntz,"

@@ -53,7 +53,8 @@ class Folder:
                 if status.isDirectory():
                     waiting.append((path, is_hidden))
                 elif is_hidden or not status.getLen():
-                    yield UnreadFile(path.toUri().toString(), status.getModificationTime(), is_hidden)
+                    spelled = self._hadoop_path(path.toString()).toUri().toString()
+                    yield UnreadFile(spelled, status.getModificationTime(), is_hidden)
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

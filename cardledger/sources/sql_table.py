@@ -3,9 +3,10 @@
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
+from decimal import Decimal
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -72,6 +73,10 @@ class SqlTable:
             spark._jvm.java.lang.System.setProperty(*discard_log)
         return cls(spark, url, name, options)
 
+    def sibling(self, name: str) -> "SqlTable":
+        """The table of that name in the same database."""
+        return SqlTable(self._spark, self._url, name, self.options)
+
     def definition(self) -> list[str]:
         """The statements that create the table with its key, required columns and indexes."""
         columns = ", ".join(
@@ -111,19 +116,29 @@ class SqlTable:
                 _log.warning("the append to %s failed; sending what is missing", self.name)
                 missing = sent.join(self.ids(), "id", "left_anti")
 
-    def ids(self, except_stamp: datetime | None = None) -> DataFrame:
-        """The stored ids, but for those of one batch. Filters on them run on the primary key."""
-        if except_stamp:
-            return self.read().where(F.col(STAMP) != wall_clock(except_stamp)).select("id")
+    def ids(self, except_stamps: Sequence[datetime] = ()) -> DataFrame:
+        """The stored ids, but for those of some batches. Filters on them run on the primary key."""
+        if except_stamps:
+            is_excepted = F.col(STAMP).isin(*map(wall_clock, except_stamps))
+            return self.read().where(~is_excepted).select("id")
         return self._read_in_parallel(self.name).select("id")
 
-    def read(self) -> DataFrame:
-        """All rows in the stored types, fetched in parallel by ranges of ids."""
+    def totals(self) -> tuple[int, Decimal]:
+        """The number of rows and the sum of their amounts, added up by the database."""
+        amount = 'SUM(CAST("amount" AS DECIMAL(20,2)))'
+        with self._statement() as statement:
+            answer = statement.executeQuery(f"SELECT COUNT(*), {amount} FROM {self.name}")
+            answer.next()
+            return answer.getLong(1), Decimal(answer.getString(2) or 0)
+
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """All rows, or those stamped ``since`` a time, fetched in parallel by ranges of ids."""
+        where = f""" WHERE "{STAMP}" >= CAST('{since}' AS TIMESTAMP)""" if since else ""
         selected = ", ".join(
             f'CAST("{f.name}" AS VARCHAR(32)) AS "{f.name}"' if _is_time(f) else f'"{f.name}"'
             for f in TABLE_SCHEMA
         )
-        rows = self._read_in_parallel(f"(SELECT {selected} FROM {self.name}) stored")
+        rows = self._read_in_parallel(f"(SELECT {selected} FROM {self.name}{where}) stored")
         return rows.select(
             *(F.col(f.name).cast(f.dataType).alias(f.name, metadata={}) for f in TABLE_SCHEMA)
         )
@@ -132,7 +147,7 @@ class SqlTable:
         ranges = {"partitionColumn": "id"}
         with self._statement() as statement:
             for option, extreme in (("lowerBound", "MIN"), ("upperBound", "MAX")):
-                answer = statement.executeQuery(f'SELECT {extreme}("id") FROM {self.name}')
+                answer = statement.executeQuery(f'SELECT {extreme}("id") FROM {source}')
                 answer.next()
                 ranges[option] = str(answer.getLong(1))
         return self._spark.read.jdbc(self._url, source, properties=self.options | ranges)

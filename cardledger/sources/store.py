@@ -151,7 +151,7 @@ class Change(Snapshot):
         self._dropped.update(parts)
 
     def commit_on_top(self) -> None:
-        """Publish a rewrite of some parts after later commits, unless they took one of those out."""
+        """Publish a rewrite of some parts after later commits, unless they dropped one of them."""
         change = self.store.begin()
         if self._dropped <= {part for name in change.names() for part in change.parts(name)}:
             change._added, change._dropped = self._added, self._dropped

@@ -42,9 +42,9 @@ CHUNKED_SCHEMA = StructType([*TABLE_SCHEMA.fields, StructField(CHUNK, DateType()
 # Unsized, a Bloom filter would add a megabyte to the least file.
 MERCHANTS_PER_FILE = 200_000
 _MERCHANTS_OPTION = "parquet.bloom.filter.expected.ndv#merchant_id"
-_FILTERED = {"parquet.bloom.filter.enabled#merchant_id": True, _MERCHANTS_OPTION: MERCHANTS_PER_FILE}
+_BLOOM = {"parquet.bloom.filter.enabled#merchant_id": True, _MERCHANTS_OPTION: MERCHANTS_PER_FILE}
 
-ROW_LAYOUT = Layout(sort_by=(CHUNK, "client_id", "id"), partition_by=CHUNK, options=_FILTERED)
+ROW_LAYOUT = Layout(sort_by=(CHUNK, "client_id", "id"), partition_by=CHUNK, options=_BLOOM)
 ID_LAYOUT = Layout(sort_by=("base",))
 
 SMALL_BATCH_ROWS = 250_000
@@ -166,9 +166,9 @@ def inserted_between(earlier: Snapshot, later: Snapshot) -> DataFrame:
     return rows.join(known_ids(earlier).among(rows, id_footprint(rows)), "id", "left_anti")
 
 
-def read_rows_and_parts(snapshot: Snapshot) -> DataFrame:
+def read_rows_and_parts(snapshot: Snapshot, *more: StructField) -> DataFrame:
     """Like ``read_rows``, with the ``part`` that holds each row, for jobs that rewrite parts."""
-    rows = snapshot.read(ROWS, StructType([*CHUNKED_SCHEMA.fields, LOAD]))
+    rows = snapshot.read(ROWS, StructType([*CHUNKED_SCHEMA.fields, *more, LOAD]))
     chunk = F.col(CHUNK).cast("string")
     part = F.concat(F.lit(f"{ROWS}/load="), LOAD.name, F.lit(f"/{CHUNK}="), chunk)
     return rows.withColumn("part", part).drop(LOAD.name)
@@ -234,7 +234,7 @@ class TransactionTable(Store):
         return rows
 
     def publish(self, view: str = "transactions") -> None:
-        """Like ``register``, but in the catalog, for all its sessions, and following each commit."""
+        """Like ``register``, but in the catalog, for all sessions, and following each commit."""
         change = self.begin()
         change.state["view"] = view
         change.commit()

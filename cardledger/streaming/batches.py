@@ -1,4 +1,4 @@
-"""Three ways to write micro-batches of typed records: merged, whole or not at all, or to SQL."""
+"""Two ways to write micro-batches of typed records: merged, or whole or not at all."""
 
 from dataclasses import asdict
 from functools import partial
@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardledger.operators.admission import REPORT_SCHEMA, LoadReport, admit, id_footprint
-from cardledger.operators.enrich import with_calendar, with_processing_timestamp
+from cardledger.operators.enrich import with_processing_timestamp
 from cardledger.operators.feeds import BATCHES, Feed
 from cardledger.operators.keyed import first_per_key
 from cardledger.operators.records import flatten_struct
 from cardledger.schema import FIELDS, REASON, STAMP
 from cardledger.session import cached, run_together
-from cardledger.sources.sql_table import SqlTable
-from cardledger.sources.store import Change, Store
+from cardledger.sources.store import Change
 from cardledger.sources.table import (
     TransactionTable,
     add_ids,
@@ -28,6 +27,7 @@ from cardledger.sources.table import (
 from cardledger.streaming.replay import replay_batches, with_filled_table
 from cardledger.streaming.sink import (
     FAILED_BATCHES,
+    FAILURE_COLUMNS,
     SERVICE,
     BatchRefused,
     StreamSettings,
@@ -35,8 +35,8 @@ from cardledger.streaming.sink import (
 )
 
 
-def _stamped(rows: DataFrame, feed: Feed = BATCHES) -> DataFrame:
-    return with_processing_timestamp(feed.screen(rows))
+def _stamped(rows: DataFrame) -> DataFrame:
+    return with_processing_timestamp(BATCHES.screen(rows))
 
 
 def start_batch_merge(
@@ -92,7 +92,7 @@ def salvage_failed_batches(table: TransactionTable, feed: Feed) -> LoadReport |
     of_feed = F.isnotnull(feed.position[0])
     # A replay without saved progress may have set the same rows aside a second time.
     rows = failed.where(of_feed).dropDuplicates(list(feed.position))
-    report = insert_new(change, rows.drop("batch_no", "error", STAMP), feed)
+    report = insert_new(change, rows.drop(*FAILURE_COLUMNS, STAMP), feed)
     if not failed.where(~of_feed).isEmpty():
         change.append(FAILED_BATCHES, failed.where(~of_feed))
     change.drop(parts)
@@ -100,37 +100,6 @@ def salvage_failed_batches(table: TransactionTable, feed: Feed) -> LoadReport |
     return report
 
 
-def start_sql_append(
-    rows: DataFrame,
-    store: Store,
-    settings: StreamSettings = SERVICE,
-    *,
-    target: SqlTable,
-    feed: Feed,
-) -> StreamingQuery:
-    """Append a feed's valid rows with new ids to a SQL table; ``store`` keeps quarantine and log.
-
-    A batch is logged once the database has its rows. The first batch after a start may have got
-    that far before, so the rows that bear its own stamp do not count against it, and the insert
-    adds only what is missing. Of a batch that ``on_error`` sets aside, some rows may be stored.
-    """
-    is_first = True
-
-    def write(change: Change, batch: DataFrame) -> dict:
-        nonlocal is_first
-        own, is_first = batch.select(STAMP).first() if is_first else None, False
-        with admit(batch, feed.position, target.ids(except_stamp=own and own[STAMP])) as verdict:
-            report, writes = verdict.report, []
-            if report.rows_written:
-                writes.append(partial(target.append, with_calendar(verdict.accepted)))
-            if report.rows_written < report.rows_in:
-                writes.append(partial(add_rejects, change, feed, verdict.rejected))
-            run_together(store.spark, *writes)
-            return asdict(report)
-
-    return start_stream(_stamped(rows, feed), store, write, "sql-append", settings)
-
-
 def batch_write_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge ``batch_rows`` into the filled table, and return the log of what each batch wrote."""
     replay, table = with_filled_table(replay_batches, spark, data_dir)
@@ -153,11 +122,3 @@ def failed_batch_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
     before = replay.run(start_whole_batches, table).snapshot().version
     salvage_failed_batches(table, BATCHES)
     return table.written_since(before).select(*FIELDS)
-
-
-def sql_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append ``batch_rows`` batch by batch to a new SQL table, and read the table back."""
-    target = SqlTable.from_settings(spark)
-    target.create()
-    replay_batches(spark, data_dir).run(partial(start_sql_append, target=target, feed=BATCHES))
-    return target.read().drop("processing_timestamp")

@@ -184,7 +184,7 @@ def start_refund_pairs(
 
     def write(change: Change, batch: DataFrame) -> None:
         with cached(batch):
-            # A purchase's refund lies in its period or the next, and the reverse holds for a refund.
+            # A refund lies in its purchase's period or the next.
             partners = (address_of(period + step, -amount) for step in (0, F.signum(amount)))
             reach = Reach.of(batch.select(F.explode(F.array(*partners)).alias(ADDRESS)))
             pairs = _pair_up(batch, reach.within(change.read("legs", batch.schema)), within_days)

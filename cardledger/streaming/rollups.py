@@ -72,9 +72,9 @@ class Rollup:
 
     @property
     def _table(self) -> UpsertTable:
-        keys = [ADDRESS, self.period, self.dimension]
+        name, keys = f"totals_by_{self.dimension}", [ADDRESS, self.period, self.dimension]
         schema = f"{ADDRESS} bigint, {self.period} {self.period_type}, {self.dimension} string"
-        return UpsertTable(f"totals_by_{self.dimension}", f"{schema}, {_MEASURES}", keys, BY_ADDRESS)
+        return UpsertTable(name, f"{schema}, {_MEASURES}", keys, BY_ADDRESS)
 
     def _fold_in(self, change: Change, facts: DataFrame) -> int:
         table, reach = self._table, Reach.of(facts)

@@ -30,7 +30,10 @@ SESSIONS = UpsertTable(
 
 
 def start_sessions(
-    txns: DataFrame, store: Store, settings: StreamSettings = SERVICE, gap_seconds: int = GAP_SECONDS
+    txns: DataFrame,
+    store: Store,
+    settings: StreamSettings = SERVICE,
+    gap_seconds: int = GAP_SECONDS,
 ) -> StreamingQuery:
     """Keep the sessions of each client; a pause of more than ``gap_seconds`` starts a new one."""
 

@@ -7,7 +7,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any, Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,6 +18,8 @@ from cardledger.sources.store import Batch, Change, Store
 from cardledger.sources.upserts import UpsertTable
 
 FAILED_BATCHES = "failed_batches"
+# Its rows also tell their micro-batch, the version that set them aside, and why.
+FAILURE_COLUMNS = ("batch_no", "failed_in", "error")
 
 # For state that outgrows the heap: it lies on the executors' disks, and only changes are uploaded.
 STATE_ON_DISK = {
@@ -101,10 +103,8 @@ def foreach_batch_sink(
             if not refused and settings.on_error == "fail":
                 raise
             _log.warning("batch %d failed and is set aside: %s", batch.number, error)
-            entry = {"status": "failed", "error": str(error), **(error.entry if refused else {})}
             change = store.begin()
-            labels = {"batch_no": F.lit(batch.number).cast("bigint"), "error": F.lit(str(error))}
-            change.append(FAILED_BATCHES, rows.withColumns(labels))
+            entry = _set_aside(change, rows, batch, error) | dict(error.entry if refused else {})
         change.commit(batch, {"batch_no": batch.number, **label, **entry})
         _log.info("batch %d: %s", batch.number, ", ".join(f"{k}={v}" for k, v in entry.items()))
         if settings.after_commit:
@@ -113,6 +113,14 @@ def foreach_batch_sink(
     return handle_parts if split_by else handle
 
 
+def _set_aside(change: Change, rows: DataFrame, batch: Batch, error: Exception) -> dict[str, Any]:
+    labels = (F.expr(f"{batch.number}L"), F.expr(f"{change.version + 1}L"), F.lit(str(error)))
+    labelled = rows.withColumns(dict(zip(FAILURE_COLUMNS, labels, strict=True)))
+    seen = Observation()
+    change.append(FAILED_BATCHES, labelled.observe(seen, F.count("*").alias("rows_in")))
+    return {"status": "failed", "error": str(error), **seen.get}
+
+
 def start_stream(
     stream: DataFrame,
     store: Store,

@@ -13,13 +13,14 @@ from pyspark.errors import StreamingQueryException
 
 from cardledger.operators.enrich import with_calendar
 from cardledger.operators.feeds import MESSAGES
+from cardledger.plans.sharing import offload
 from cardledger.schema import TABLE_COLUMNS
 from cardledger.sources.sql_table import SETTINGS_PREFIX, SqlTable
 from cardledger.sources.table import quarantine_name
-from cardledger.streaming import batches, monitors
+from cardledger.streaming import batches, database, monitors
 from cardledger.streaming.replay import replay_batches, with_filled_table
 from cardledger.streaming.sink import DRAIN, FAILED_BATCHES
-from tests.support import batch_rows, frame, ids_of, payload, rows_of, send, settings, txn
+from tests.support import at, batch_rows, frame, ids_of, payload, rows_of, send, settings, txn
 
 # A driver that is made up for the tests: it passes its connections on to the in-process database.
 STUB_DRIVER = """
@@ -126,7 +127,7 @@ def test_a_retried_batch_reaches_database_and_quarantine_once(spark, topic, stor
         raise ConnectionError("lost after the insert")
 
     def drain(target):
-        query = batches.start_sql_append(
+        query = database.start_sql_append(
             topic.subscribe(), store, DRAIN, target=target, feed=MESSAGES
         )
         query.awaitTermination()
@@ -140,18 +141,40 @@ def test_a_retried_batch_reaches_database_and_quarantine_once(spark, topic, stor
     assert rows_of(refused, "offset_no", "reject_reason") == [(1, "duplicate_id")]
 
 
-def test_a_failed_insert_can_be_set_aside(spark, topic, store, database_table):
+def test_a_failed_insert_is_set_aside_and_resent(spark, topic, store, database_table):
     refusing = Mock(ids=database_table.ids, append=Mock(side_effect=ConnectionError("refused")))
     going_on = replace(DRAIN, on_error="quarantine")
     for txn_id, target in ((1, refusing), (2, database_table)):
         send(spark, topic, payload(txn_id))
         options = {"target": target, "feed": MESSAGES}
-        batches.start_sql_append(topic.subscribe(), store, going_on, **options).awaitTermination()
+        database.start_sql_append(topic.subscribe(), store, going_on, **options).awaitTermination()
     assert ids_of(database_table.read()) == [2]
     assert rows_of(store.snapshot().read(FAILED_BATCHES), "record.id", "error") == [(1, "refused")]
     log = store.log("status string, rows_written int")
     assert rows_of(log) == [(1, "failed", None), (2, "written", 1)]
 
+    def append_and_crash(rows):
+        database_table.append(rows)
+        raise ConnectionError
+
+    crashing = Mock(ids=database_table.ids, append=append_and_crash)
+    with pytest.raises(ConnectionError):
+        database.resend_failed_batches(store, crashing, MESSAGES)
+    for expected in (1, 0):
+        assert database.resend_failed_batches(store, database_table, MESSAGES) == expected
+    assert [n for _, n in rows_of(database_table.read(), "processing_timestamp", "id")] == [2, 1]
+    assert not store.snapshot().parts(quarantine_name(MESSAGES))
+
+
+def test_an_offload_completes_a_batch_that_it_saw_in_part(spark, table, database_table):
+    stamps = {5: "2024-02-01", 6: "2024-03-01", 7: "2024-03-01", 1: "2024-04-01"}
+    for ids in ([5, 6], [7, 1], []):
+        rows = (txn(n, processing_timestamp=at(stamps[n])) for n in ids)
+        database_table.append(with_calendar(frame(spark, "stored_txns", rows)))
+        assert offload(database_table, table) == len(ids)
+    assert rows_of(table.read(), *TABLE_COLUMNS) == rows_of(database_table.read())
+    assert ids_of(database_table.read(since=at("2024-03-01 00:00:00.5"))) == [1]
+
 
 @pytest.mark.skipif(not shutil.which("javac"), reason="needs a Java compiler")
 def test_a_driver_from_the_jars_of_the_session_is_used(tmp_path):

@@ -22,8 +22,12 @@ from cardledger.plans import (
     reads_sql,
     recovery,
     recovery_sql,
+    repair,
+    repair_sql,
     risk,
     risk_sql,
+    sharing,
+    sharing_sql,
     steps,
     steps_sql,
     validation,
@@ -34,6 +38,8 @@ from cardledger.streaming import (
     batches_sql,
     cards,
     cards_sql,
+    database,
+    database_sql,
     ingest,
     ingest_sql,
     landing,
@@ -58,7 +64,7 @@ STATEMENTS = {
     ingest.ingest_restart_recovery: ingest_sql.MESSAGE_OUTCOMES,
     ingest.topic_replay_into_filled_table: ingest_sql.CHUNKS_AFTER_REPLAY,
     ingest.dead_letter_messages: ingest_sql.DEAD_LETTERS,
-    batches.sql_table_append: batches_sql.TABLE_FROM_BATCHES,
+    database.sql_table_append: batches_sql.TABLE_FROM_BATCHES,
     batches.batch_write_counts: batches_sql.WRITE_COUNTS,
     landing.csv_folder_stream_ingest: landing_sql.FILE_ACCOUNTS,
     loading.export_backfill_merge: loading_sql.BACKFILLED_ROWS,
@@ -89,6 +95,10 @@ STATEMENTS = {
     recovery.reject_reasons_daily: recovery_sql.DAILY_REFUSALS,
     recovery.gap_recovery_plan: recovery_sql.GAP_OFFERS,
     recovery.table_republish: recovery_sql.REPUBLISHED_RECORDS,
+    repair.damaged_table_repair: repair_sql.REPAIRED_TABLE,
+    database.sql_sink_outage_recovery: database_sql.DELIVERIES,
+    sharing.shared_table_sql: sharing_sql.VOLUME_BY_STAGE,
+    sharing.sql_table_offload: sharing_sql.OFFLOADED_ROWS,
     dashboards.hourly_volume_series: dashboards_sql.HOURLY_VOLUME,
     dashboards.weekday_hour_heatmap: dashboards_sql.HEATMAP,
     dashboards.state_monthly_trend: dashboards_sql.STATE_TREND,

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardledger.operators.feeds import BATCHES, EXPORT, MESSAGES
-from cardledger.plans import maintenance, reads
+from cardledger.plans import maintenance, reads, repair
 from cardledger.plans.recovery import check_integrity
 from cardledger.schema import STAMPED_FIELDS, TABLE_COLUMNS
 from cardledger.sources import store as store_module
@@ -234,6 +234,42 @@ def test_compaction_leaves_one_file_where_late_rows_added_more(spark, data_folde
     ]
 
 
+def test_a_repair_rewrites_only_damaged_chunks_and_nothing_the_second_time(spark, table):
+    def stored(txn_id: int | None, **faults) -> dict:
+        place = {"chunk_start": date(2024, 1, 4), "hour_of_day": 12, "day_of_week": 5, "month": 1}
+        return txn(txn_id) | place | faults
+
+    rows = [
+        stored(1, amount=Decimal(1), processing_timestamp=at("2024-02-01")),
+        stored(1, amount=Decimal(2), chunk_start=date(2024, 1, 1)),
+        stored(1, amount=Decimal(3)),
+        stored(2, merchant_state="Italy"),
+        stored(2, merchant_state="NY  ", zip="nan", month=0),
+        stored(3, processing_timestamp=None),
+        stored(None),
+        stored(4, date=at("2024-01-11 12:00"), chunk_start=date(2024, 1, 11)),
+    ]
+    numbered = (row | {"row_no": number} for number, row in enumerate(rows))
+    repair.adopt_unchecked(table, frame(spark, "chunk_rows", numbered))
+    sound = parts_by_chunk(table.snapshot())["2024-01-11"]
+    assert repair.repair_table(table).rows_written == 3
+    assert repair.repair_table(table) is None
+    assert rows_of(table.read(), "id", "amount", "merchant_state", "zip", "month") == [
+        (1, 2, "IA", "50010", 1),
+        (2, 10, "NY", None, 1),
+        (4, 10, "IA", "50010", 1),
+    ]
+    assert rows_of(table.quarantine(repair.TABLE_ROWS), "row_no", "reject_reason") == [
+        (0, "duplicate_id"),
+        (2, "duplicate_id"),
+        (3, "too_long_merchant_state"),
+        (5, "null_processing_timestamp"),
+        (6, "null_id"),
+    ]
+    assert parts_by_chunk(table.snapshot())["2024-01-11"] == sound
+    assert [row[2:] for row in rows_of(check_integrity(table))] == [(0, 0, 0, 0, 0)] * 2
+
+
 def test_the_integrity_check_finds_rows_written_past_the_rules(spark, filled):
     change = filled.begin()
     add_rows(change, frame(spark, "stored_txns", [txn(4), txn(7, merchant_state="Italy")]), 2)
