@@ -57,7 +57,7 @@ class BpeModel:
             raise ValueError(f"{path} is not a lower-casing BPE tokenizer with word ends")
         special_ids = {token["content"]: token["id"] for token in added}
         ids, ends = model["vocab"] | special_ids, ("", model["end_of_word_suffix"])
-        merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         no_vocabulary = {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
         return cls(
             pa.array(sorted(ids, key=ids.get)),

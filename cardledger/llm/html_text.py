@@ -41,7 +41,7 @@ _BLOCKS_TYPE = (
 def text_blocks(
     pages: DataFrame, html_col: str = "html", keep: Sequence[Column | str] = ("*",)
 ) -> DataFrame:
-    """The columns ``keep`` and each page's ``blocks``: their ``text`` and ``FEATURES``, in order."""
+    """The columns ``keep`` and each page's ``blocks``, with their ``text`` and ``FEATURES``."""
     arrow_type = to_arrow_type(DataType.fromDDL(_BLOCKS_TYPE))
 
     def flatten_slice(html: pa.Array) -> list[pa.Array]:

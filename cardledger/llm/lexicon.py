@@ -81,7 +81,8 @@ class Lexicon(NamedTuple):
 
     def look_up(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of many words, which all advance a byte at a time. Unknown words get none."""
-        data, offsets = np.insert(data, offsets[1:], _END_OF_WORD), offsets + np.arange(len(offsets))
+        data = np.insert(data, offsets[1:], _END_OF_WORD)
+        offsets = offsets + np.arange(len(offsets))
         path = np.zeros(len(data), np.int32)
         at, state = offsets[:-1], np.full(len(offsets) - 1, self.state_count - 1)
         while len(at):

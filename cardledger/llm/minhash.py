@@ -23,7 +23,7 @@ class Banding(NamedTuple):
 
     @classmethod
     def for_recall(cls, threshold: float, recall: float, max_hashes: int = MAX_HASHES) -> Self:
-        """The most selective banding within ``max_hashes`` that has this recall at ``threshold``."""
+        """The most selective banding within ``max_hashes`` with this recall at ``threshold``."""
         if not (0 < threshold <= 1 and 0 < recall < 1):
             raise ValueError("the threshold must lie in (0, 1] and the recall in (0, 1)")
         for rows in range(max_hashes, 0, -1):

@@ -201,7 +201,7 @@ def _telling_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.n
 
 
 def _counterfactuals(examples: DataFrame, settings: Training) -> DataFrame:
-    """Sentences with identity terms; in the order of ``key``, each is followed by a swapped copy."""
+    """Sentences with identity terms, each followed by a swapped copy with the same ``key``."""
 
     def pair_up(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         texts = [

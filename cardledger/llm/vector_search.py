@@ -29,6 +29,8 @@ ROWS_PER_PAGE = 4_096
 QUERIES_PER_BLOCK = 512
 
 _ROUNDING_SLACK = 1e-9
+_PAGE_SCHEMA = "page long, ids array<long>, cells binary, vectors binary"
+_BOUNDS_SCHEMA = "row long, page long, ceiling double, floors array<double>"
 
 
 @dataclass(frozen=True, eq=False)
@@ -92,7 +94,7 @@ def build_file(
         return pa.table({"page": page["page"][:1], "ids": [page["id"].to_numpy()], **contents})
 
     dealt = for_python(vectors).withColumn("page", _dealt_to(page_count)).groupBy("page")
-    pages = dealt.applyInArrow(write_page, "page long, ids array<long>, cells binary, vectors binary")
+    pages = dealt.applyInArrow(write_page, _PAGE_SCHEMA)
     return ApproximationFile(save(pages, "approximations"), page_count, grid, kind)
 
 
@@ -146,7 +148,7 @@ def read_until_certain(
 def _scan(
     file: ApproximationFile, queries: DataFrame, block_count: int, k: int, skip_own_id: bool
 ) -> DataFrame:
-    """For each query ``row`` and ``page``: the highest ``ceiling`` and the ``k`` best ``floors``."""
+    """For each query ``row`` and ``page``: the best ``ceiling`` and ``k`` best ``floors``."""
     grid = file.grid
 
     def scan(tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -168,7 +170,7 @@ def _scan(
     blocks = queries.groupBy("block").agg(_listed("row", "id", "vector"))
     pages = file.pages.drop("vectors").withColumn("block", each_of(block_count))
     tiles = blocks.withColumn("page", each_of(file.page_count)).join(pages, ["block", "page"])
-    return map_slices(tiles, scan, "row long, page long, ceiling double, floors array<double>", "cells")
+    return map_slices(tiles, scan, _BOUNDS_SCHEMA, "cells")
 
 
 def _visit(file: ApproximationFile, visits: DataFrame, k: int, skip_own_id: bool) -> DataFrame:

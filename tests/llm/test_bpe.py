@@ -17,9 +17,10 @@ from tests.llm.support import corpus, odd_rows, sample_rows
 from tests.support import assert_same_rows, frame, rows_of
 
 TRICKY = [
-    *"it's WE'LL 'sample' ''d rock'n'roll İstanbul ΟΔΟΣ ẞ ǅ ſ ŉ Ÿ ½ ² 3.14 a1b x×y --> </w>".split(),
-    *("<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext", "é", "́", "Å", "한ᆫ"),
-    *(" ", "\n", " ", " ", "\x1c", "\x85", "​", "﻿", "\x00", "\x7f", "👩‍👩‍👧"),
+    *"it's WE'LL 'sample' ''d rock'n'roll 3.14 a1b --> </w>".split(),
+    *"İstanbul ΟΔΟΣ ẞ ǅ ſ ŉ Ÿ ½ ² x×y".split(),
+    *("<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext", "e\u0301", "\u0301", "\u212b", "한\u11ab"),
+    *(" ", "\n", "\u00a0", "\u2003", "\x1c", "\x85", "\u200b", "\ufeff", "\x00", "\x7f", "👩\u200d👩\u200d👧"),
     *("a" * 49, "ab" * 70, "!" * 100, "the"),
 ]
 

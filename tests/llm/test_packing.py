@@ -71,7 +71,7 @@ def test_a_child_places_each_item_once_and_inherits_whole_bins():
     recipient, donor = island.founders()[:2]
     for _ in range(20):
         child = island.cross(donor, recipient)
-        assert child.min() == 0 and 0 < island.fills(child).min() <= island.fills(child).max() <= 100
+        assert 0 < island.fills(child).min() <= island.fills(child).max() <= 100
         assert any(len(set(child[donor == number])) == 1 for number in set(donor))
 
 

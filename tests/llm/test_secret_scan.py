@@ -102,7 +102,7 @@ def test_redaction_blanks_secrets_and_nothing_else(spark):
     blanked = {
         f'😀 token = "{key}" é': '😀 token = "[SECRET]" é',
         key: "[SECRET]",
-        f"﻿{key}﻿{key}AKIA{'Q' * 16} end": "﻿[SECRET]﻿[SECRET] end",
+        f"\ufeff{key}\ufeff{key}AKIA{'Q' * 16} end": "\ufeff[SECRET]\ufeff[SECRET] end",
         "password: short": "password: short",
         "passwd=hunter22 " * 3_000: "passwd=[SECRET] " * 3_000,
     }

@@ -22,9 +22,9 @@ def test_the_query_matches_its_sql(spark, samples):
     assert_same_rows(queries.nearest_vectors(spark, str(samples)).collect(), expected)
 
 
-@pytest.mark.parametrize(("kind", "cells"), [("bigint", 4), ("double", 256)])
-def test_many_pages_with_ties_and_a_hot_vector(spark, kind, cells):
-    vectors = np.random.default_rng(0).integers(-9, 10, (600, 6)) * (1 if kind == "bigint" else 0.25)
+@pytest.mark.parametrize(("kind", "unit", "cells"), [("bigint", 1, 4), ("double", 0.25, 256)])
+def test_many_pages_with_ties_and_a_hot_vector(spark, kind, unit, cells):
+    vectors = np.random.default_rng(0).integers(-9, 10, (600, 6)) * unit
     vectors[::3] = vectors[0]
     rows = list(enumerate(vectors.tolist()))
     table = frame(spark, f"vec_id bigint, embedding array<{kind}>", rows)
