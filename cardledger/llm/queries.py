@@ -19,6 +19,7 @@ from cardledger.llm import (
     vector_search,
 )
 from cardledger.llm.columns import text_or_empty
+from cardledger.session import over_all_cores
 
 NEIGHBOURS = 5
 QUERY_STRIDE = 50
@@ -33,6 +34,12 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def load_for_python(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """``load_table``, dealt out by its first column if it has too few files to use all cores."""
+    rows = load_table(spark, data_dir, name)
+    return over_all_cores(rows, rows.columns[0])
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in one of 24 shards of near-equal bytes."""
     size = sharding.stored_size().alias("size")
@@ -75,14 +82,14 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether it is in the third that training never sees."""
-    docs, model = load_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir)
+    docs, model = load_for_python(spark, data_dir), toxicity_model(spark, data_dir)
     scored = toxicity.score(docs, model, keep=["doc_id", _is_held_out().alias("held_out")])
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the text that they decode to."""
-    docs = load_table(spark, data_dir, "documents")
+    docs = load_for_python(spark, data_dir)
     return bpe.round_trip(docs, bpe.load_tokenizer(), keep=["doc_id"]).select(
         "doc_id",
         bpe.token_count().alias("n_tokens"),
@@ -99,7 +106,7 @@ def token_pieces(docs: DataFrame) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    pieces = token_pieces(load_table(spark, data_dir, "documents"))
+    pieces = token_pieces(load_for_python(spark, data_dir))
     summarised = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
     return packing.pack(summarised, SEQUENCE_TOKENS)
 
@@ -118,20 +125,20 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
-    pages = load_table(spark, data_dir, "pages")
+    pages = load_for_python(spark, data_dir, "pages")
     texts = html_text.extract_main_text(pages, keep=["page_id", "url"])
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and how many documents are similar to it."""
-    return jaccard_join.similarity_classes(load_table(spark, data_dir, "documents"))
+    return jaccard_join.similarity_classes(load_for_python(spark, data_dir))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that the corpus had before."""
     size = F.octet_length(text_or_empty("text")).cast("long").alias("n_bytes")
-    docs = load_table(spark, data_dir, "documents")
+    docs = load_for_python(spark, data_dir)
     return repeated_spans.remove_repeats(docs, keep=["doc_id", size]).select(
         "doc_id",
         "n_bytes",
