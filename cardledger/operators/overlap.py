@@ -1,9 +1,12 @@
 """For each item, the items with which it shares the most members: exact, with bounded fan-out.
 
 A member of ``d`` items adds to ``d * d`` counts. That is cheap for an ordinary member and out of
-the question for one that has nearly every item. So members are split by their number of items:
+the question for one that has nearly every item. So few of those pairs are ever formed:
 
-* An ordinary member adds to its counts directly, a few hundred items at a time.
+* Counts with the most popular items are sums of bits. Their n-th best is a bound that any other
+  item has to reach.
+* An item lists the other items of its narrower members only, leaving out too few members to make
+  up the bound. Those broad ones are then asked about just the items that can still reach it.
 * Wide members are counted between *classes* of items that have exactly the same wide members.
   One member with every item makes one class, and so a single count.
 
@@ -11,13 +14,14 @@ An item that shares no ordinary member with another can still be among its best,
 among the best by wide members alone. Adding those few as candidates keeps the result exact.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.operators.keyed import broadcast_if_small, join_per_key, top_per_key
-from cardledger.session import cut_and_measure, cut_lineage, parallelism
+from cardledger.session import cut_and_measure, cut_lineage, parallelism, save_scratch
 
 TILE_ITEMS = 256
+POPULAR_ITEMS = 32
 # Where the split between ordinary and wide members may fall, in tiles.
 SPLIT_CHOICES = tuple(4**step for step in range(8))
 
@@ -40,12 +44,76 @@ def top_overlaps(memberships: DataFrame, n: int, tile_items: int = TILE_ITEMS) -
 def _candidate_counts(memberships: DataFrame, n: int, tile_items: int) -> DataFrame:
     tiled, large_members = _with_tiles(memberships, tile_items)
     if not large_members:
-        return _count_directly(tiled)
+        return _count_contenders(tiled, F.lit(False), n)
     # So few members cannot make more classes than fit one tile.
     few = large_members < tile_items.bit_length()
     is_wide = F.col("tiles") > (1 if few else _cheapest_split(tiled.where("tiles > 1"), tile_items))
     classes, between = _count_between_classes(tiled.where(is_wide), tile_items)
-    return _add_wide_members(_count_directly(tiled.where(~is_wide)), classes, between, n)
+    return _add_wide_members(_count_contenders(tiled, is_wide, n), classes, between, n)
+
+
+def _count_contenders(tiled: DataFrame, is_wide: Column, n: int) -> DataFrame:
+    """The ordinary members that an item shares with each other that may be among its best ``n``."""
+    sizes = tiled.groupBy("item").count().orderBy(F.desc("count"), "item").take(POPULAR_ITEMS + 1)
+    popular = [item for item, _ in sizes[:POPULAR_ITEMS]]
+    largest_other = sum(count for _, count in sizes[POPULAR_ITEMS:])
+    rows = save_scratch(_with_member_facts(tiled.withColumn("is_wide", is_wide), popular), "facts")
+    ordinary = rows.where("NOT is_wide")
+
+    bit_sums = F.array(*(F.sum(F.getbit("popular", F.lit(bit))) for bit in range(POPULAR_ITEMS)))
+    with_popular = cut_lineage(
+        ordinary.groupBy("item")
+        .agg(bit_sums.alias("sums"))
+        .select("item", F.posexplode("sums").alias("bit", "shared"))
+        .select("item", F.get(F.lit(popular), "bit").alias("other"), "shared")
+        .where("shared > 0 AND item != other")
+    )
+    limits = broadcast_if_small(*cut_and_measure(_limits(rows, with_popular, n, largest_other)))
+    seekers, is_listed = join_per_key(ordinary, limits, ["item"]), F.expr("size <= listed_size")
+    others = ordinary.where(~F.col("item").isin(popular)).select(
+        "member", F.col("item").alias("other"), F.pmod(F.hash("item"), "tiles").alias("tile")
+    )
+    contenders = cut_lineage(
+        seekers.where(is_listed)
+        .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        # The rows multiply from here on, so their present size must not decide the task count.
+        .repartition(parallelism(tiled.sparkSession), "member", "tile")
+        .join(others, ["member", "tile"])
+        .groupBy("item", "other", "needed")
+        .agg(F.count("*").alias("shared"))
+        .where("item != other AND shared >= needed")
+        .drop("needed")
+    )
+    asked = seekers.where(~is_listed).join(contenders, "item")
+    answers = asked.join(others, ["member", "other"], "semi").select("item", "other", F.lit(1))
+    counts = contenders.union(answers).groupBy("item", "other").agg(F.sum("shared").alias("shared"))
+    return counts.union(with_popular)
+
+
+def _with_member_facts(tiled: DataFrame, popular: list) -> DataFrame:
+    """Add each member's ``size``, and as bits which of the ``popular`` items it has."""
+    bit = F.array_position(F.lit(popular), F.col("item")) - 1
+    own_bit = F.when(bit >= 0, F.call_function("shiftleft", F.expr("1L"), bit.cast("int")))
+    facts = F.count("*").alias("size"), F.bit_or(own_bit).alias("popular")
+    return join_per_key(tiled, tiled.groupBy("member").agg(*facts), ["member"])
+
+
+def _limits(rows: DataFrame, with_popular: DataFrame, n: int, largest_other: int) -> DataFrame:
+    """Per item, the greatest ``listed_size`` of a member, and the count ``needed`` from those."""
+    ranked = top_per_key(with_popular, ["item"], [F.desc("shared")], n, "rank")
+    bounds = ranked.where(F.col("rank") == n).select("item", F.col("shared").alias("bound"))
+    by_size = rows.groupBy("item", "size", "is_wide").count().join(bounds, "item", "left")
+    bound = F.zeroifnull("bound")
+    as_broad = F.sum("count").over(Window.partitionBy("item").orderBy(F.desc("size")))
+    left_out = F.col("is_wide") | (2 * as_broad <= bound) | (bound > largest_other)
+    return (
+        by_size.withColumn("left_out", left_out)
+        .groupBy("item")
+        .agg(
+            F.expr("max(if(left_out, 0, size))").alias("listed_size"),
+            (F.max(bound) - F.expr("sum(if(left_out, count, 0))")).alias("needed"),
+        )
+    )
 
 
 def _with_tiles(memberships: DataFrame, tile_items: int) -> tuple[DataFrame, int]:

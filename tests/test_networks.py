@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import pytest
 
+from cardledger.operators import overlap
 from cardledger.operators.overlap import top_overlaps
 from cardledger.plans.networks import fraud_link_distance, linked_client_groups, merchant_flow_rank
 from tests.support import NOON, assert_same_rows, at, frame, rows_of, txn
@@ -84,10 +85,19 @@ def test_flow_rank_equals_plain_page_rank(spark, data_folder, at_both_sizes):
 
 @pytest.mark.parametrize(
     ("tile_items", "large_sizes"),
-    [(256, [40]), (4, [40, 25]), (3, [40, 40, 30, 11, 10, 9, 8, 8, 7, 7, 6, 5])],
-    ids=["no wide member", "few wide members", "many wide members"],
+    [
+        (256, [40]),
+        (256, [*range(4, 30)] * 2),
+        (4, [40, 25]),
+        (3, [40, 40, 30, 11, 10, 9, 8, 8, 7, 7, 6, 5]),
+    ],
+    ids=["no wide member", "high bounds", "few wide members", "many wide members"],
 )
-def test_overlaps_are_exact_however_members_are_split(spark, tile_items, large_sizes):
+@pytest.mark.parametrize("popular_items", [5, 32])
+def test_overlaps_are_exact_however_members_are_split(
+    spark, monkeypatch, tile_items, large_sizes, popular_items
+):
+    monkeypatch.setattr(overlap, "POPULAR_ITEMS", popular_items)
     chance, items = random.Random(3), [f"item {number}" for number in range(40)]
     sizes = large_sizes + [chance.randint(1, 3) for _ in range(30)]
     rows = [(member, item) for member, n in enumerate(sizes) for item in chance.sample(items, n)]

@@ -243,10 +243,14 @@ def test_compaction_keeps_the_contents_of_every_sample_chunk(spark, sample_data)
         dashboards.location_rollup,
         ingest.csv_to_table_end_to_end,
         networks.linked_client_groups,
+        networks.merchant_shared_clients,
+        repair.damaged_table_repair,
+        database.sql_sink_outage_recovery,
+        sharing.shared_table_sql,
     ],
 )
 def test_on_empty_tables(spark, data_folder, job):
-    folder = data_folder(stored_txns=[], export_rows=[])
+    folder = data_folder(stored_txns=[], export_rows=[], batch_rows=[], chunk_rows=[])
     assert_matches_sql(job(spark, folder), folder, STATEMENTS[job])
 
 
