@@ -37,7 +37,7 @@ _PLAIN_BYTE_CLASSES = np.uint8(
 )
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True, eq=False, repr=False)
 class BpeModel:
     """A vocabulary with its merges. A pair of ids is packed into one integer."""
 
@@ -75,7 +75,9 @@ class BpeModel:
         Plain Latin chunks are split all at once. The rest depends on the version of Unicode, so
         it is left to the tokenizer's own normaliser and pattern.
         """
-        is_plain = pc.match_substring_regex(chunks, _PLAIN_CHUNK).to_numpy(zero_copy_only=False)
+        is_plain = np.array(pc.match_substring_regex(chunks, _PLAIN_CHUNK))
+        for special in self.special_ids:
+            is_plain &= ~np.array(pc.match_substring(chunks, special))
         others = [self._split_by_rules(chunk) for chunk in chunks.filter(~is_plain).to_pylist()]
         lists = [_split_plain(chunks.filter(is_plain)), pa.array(others, pa.list_(pa.binary()))]
         places = np.where(is_plain, is_plain.cumsum(), is_plain.sum() + (~is_plain).cumsum()) - 1
