@@ -17,6 +17,8 @@ _LOWER = "abcdefghijklmnopqrstuvwxyz"
 _UPPER = _LOWER.upper()
 _CHARACTER_CLASSES = ("[a-z]", "[A-Z]", "[^a-zA-Z]")
 _LEAST_P = 1e-300
+# Runs and serial correlation largely agree, so the four tests vary like three independent ones.
+_EFFECTIVE_TESTS = 3
 
 
 class Encoding(NamedTuple):
@@ -63,7 +65,7 @@ def p_value(token: Column, alphabet: Column) -> Column:
         values = F.transform(F.split(symbols, ""), lambda c: F.position(c, alphabet) - middle)
         return let(
             values,
-            lambda centred: _fisher(
+            lambda centred: _combined(
                 _symbol_uniformity(symbols, alphabet),
                 _class_uniformity(symbols, alphabet),
                 _runs(centred),
@@ -119,14 +121,15 @@ def _neighbour_products(centred: Column) -> Column:
     return F.transform(following, lambda value, before: value * F.get(centred, before))
 
 
-def _fisher(*p_values: Column) -> Column:
-    """Fisher's combination, whose chi-squared tail is a finite series."""
+def _combined(*p_values: Column) -> Column:
+    """Fisher's combination, with Brown's correction for tests that are not independent."""
 
     def tail(evidence: Column) -> Column:
-        orders = range(len(p_values) - 1, 0, -1)
+        orders = range(_EFFECTIVE_TESTS - 1, 0, -1)
         return F.exp(-evidence) * reduce(lambda rest, k: 1 + rest * evidence / k, orders, 1)
 
-    return let(-sum(F.log(F.greatest(p, F.lit(_LEAST_P))) for p in p_values), tail)
+    mean_log = sum(F.log(F.greatest(p, F.lit(_LEAST_P))) for p in p_values) / len(p_values)
+    return let(-mean_log * _EFFECTIVE_TESTS, tail)
 
 
 def _chi_squared_tail(statistic: Column, freedom: Column) -> Column:
