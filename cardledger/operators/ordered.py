@@ -37,13 +37,20 @@ class Sequences:
 
     ``like`` is sampled once to find the large keys and their cuts. It needs only the key and order
     columns, so a cheap scan can stand in for the derived rows that are passed in later. Without
-    ``keys`` all rows form one sequence.
+    ``keys`` all rows form one sequence. A known ``row_count`` spares a pass.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self,
+        like: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        row_count: int | None = None,
+    ):
         self._keys = list(keys) or [_ONLY_KEY]
         self._order = list(order)
-        self._cuts, self._most_cuts = self._find_cuts(self._with_keys(like))
+        row_count = like.count() if row_count is None else row_count
+        self._cuts, self._most_cuts = self._find_cuts(self._with_keys(like), row_count)
 
     def look_back(
         self,
@@ -94,12 +101,12 @@ class Sequences:
         large_keys = self._cuts.where("_cut_no = 1").select(*self._keys)
         return join_per_key(rows, F.broadcast(large_keys), self._keys, how)
 
-    def _find_cuts(self, like: DataFrame) -> tuple[DataFrame | None, int | None]:
+    def _find_cuts(self, like: DataFrame, row_count: int) -> tuple[DataFrame | None, int | None]:
         """Each large key's cuts, numbered from 1, and the highest of those numbers.
 
         The sample and the cuts grow with the cluster, not the data, so the cuts can be broadcast.
         """
-        spark, row_count = like.sparkSession, like.count()
+        spark = like.sparkSession
         slice_rows = max(
             int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
             row_count // (SLICES_PER_TASK * parallelism(spark)),
@@ -246,12 +253,13 @@ def exact_quantiles(
     """Per key and quantile ``q``, the value at position ``ceiling(q * n)`` in ascending order.
 
     Repeats are counted before the shuffle and ranks come from a running total, so no task holds
-    the values of a whole key as ``percentile`` would. Null values are left out.
+    the values of a whole key as ``percentile`` would. The rows are read once; null values are
+    left out.
     """
     values = rows.where(F.col(value).isNotNull()).select(*keys, value)
-    counts = values.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    sizes = values.groupBy(*keys).agg(F.count("*").alias("_size"))
-    ranked = Sequences(values, keys, [value]).look_back(counts, {"_below": F.col("_copies")})
+    counts, size = cut_and_measure(values.groupBy(*keys, value).agg(F.count("*").alias("_copies")))
+    sizes = counts.groupBy(*keys).agg(F.sum("_copies").alias("_size"))
+    ranked = Sequences(counts, keys, [value], size).look_back(counts, {"_below": F.col("_copies")})
 
     def reaching(quantile: Fraction) -> Column:
         rank = F.col("_below") + F.col("_copies")
