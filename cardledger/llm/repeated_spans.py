@@ -30,7 +30,7 @@ from cardledger.session import parallelism
 WINDOW_BYTES = 100
 SEGMENTS_PER_ANCHOR = 2_048
 
-_SHARD_BYTES = 64 << 10
+_SHARD_BYTES = 2 << 20
 _SEGMENTS_PER_BATCH = 10_000
 _LAST_ID = 2**63 - 1
 _DOCUMENT = ["doc", "version"]
@@ -62,7 +62,7 @@ def remove_repeats(
     text = text_or_empty(text_col).cast("binary")
     doc = F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID))
     rows = docs.select(doc, F.hash(text), text, F.struct(*keep)).toDF(*_DOCUMENT, "text", "kept")
-    texts, gram = rows.drop("kept"), (window + 2) // 3
+    texts, gram = rows.drop("kept"), _first_gram(window)
 
     suspects = save(_suspects(texts, window, gram), "suspect-runs")
     segments = _distinct(_cut_segments(texts.join(suspects, _DOCUMENT), window))
@@ -72,6 +72,11 @@ def remove_repeats(
     return _without_repeats(judged.drop(*_DOCUMENT), window)
 
 
+def _first_gram(window: int) -> int:
+    """Shorter grams give fewer runs, but more that recur by chance."""
+    return (window + 2) // 3
+
+
 def _suspects(texts: DataFrame, window: int, gram: int) -> DataFrame:
     """Each document's ``suspects``. The runs are computed twice, which is cheaper than saving."""
 
@@ -165,13 +170,13 @@ def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _originals_in_shard(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
-    offsets = bytes_of(shard["bytes"])[1]
+    offsets, may_match = bytes_of(shard["bytes"])[1], _may_match(shard, window)
     # One place for each window, and a gap after each segment.
     places = offsets_of(np.diff(offsets) - window + 2)
     is_original = np.ones(places[-1], bool)
     is_original[places[1:] - 1] = False
-    segment, start = _later_windows(shard, window)
-    is_original[places[segment] + start] = False
+    segment, start = _later_windows(shard.take(may_match), window)
+    is_original[places[may_match[segment]] + start] = False
 
     starts, ends = _stretches(is_original)
     segment = np.searchsorted(places, starts, "right") - 1
@@ -179,6 +184,15 @@ def _originals_in_shard(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     return _with_document(shard, segment, start=start, windows=(ends - starts).astype(np.int32))
 
 
+def _may_match(shard: pa.RecordBatch, window: int) -> np.ndarray:
+    """The segments that share their anchor with another, or that have its gram more than once."""
+    anchors, hits = shard["anchor"].to_numpy(), np.zeros(len(shard), np.int32)
+    for runs in anchored_runs(*bytes_of(shard["bytes"]), window, _first_gram(window)):
+        np.add.at(hits, runs.text, runs.hits)
+    same_as_next = np.append(anchors[1:] == anchors[:-1], False)
+    return np.flatnonzero(same_as_next | np.roll(same_as_next, 1) | (hits > 1))
+
+
 def _later_windows(shard: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The segment, and the start in it, of each window that equals an earlier one of the shard."""
     (data, offsets), count = bytes_of(shard["bytes"]), len(shard)

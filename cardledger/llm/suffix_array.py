@@ -1,4 +1,4 @@
-"""The suffix array of one shard, and its common prefixes, both in linear time.
+"""The suffix array of one shard, and its common prefixes.
 
 Induced sorting follows Nong, Zhang and Chan, "Linear suffix array construction by almost pure
 induced-sorting" (2009), and the prefixes Kaerkkaeinen, Manzini and Puglisi, "Permuted
@@ -12,9 +12,10 @@ from cardledger.llm.arrays import offsets_of, ranges
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The starts of all suffixes, from the least suffix to the greatest."""
-    if len(text) == 1:
-        return np.zeros(1, np.int64)
-    is_smaller = _classify(text)
+    if len(text) < 2:
+        return np.arange(len(text))
+    # Symbols of up to 16 bits are put in their buckets by radix sort.
+    is_smaller, text = _classify(text), text.astype(np.min_scalar_type(text.max()))
     is_leftmost = is_smaller & ~np.roll(is_smaller, 1)
     leftmost = np.flatnonzero(is_leftmost)
 
@@ -30,18 +31,18 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
 def permuted_common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     """In text order, how many symbols each suffix shares with the one sorted just before it.
 
-    A suffix shares at most one symbol fewer than the one to its left, so no comparison restarts.
+    If the same symbol precedes both, that is one less than for the suffix to the left. Only the
+    other, irreducible, values need comparing, and all of them advance side by side.
     """
-    before = np.empty_like(order)
-    before[order] = np.roll(order, 1)
-    symbols, lengths, shared = text.tolist(), [0] * len(text), 0
-    for start, other in enumerate(before[:-1].tolist()):
-        while symbols[start + shared] == symbols[other + shared]:
-            shared += 1
-        if shared:
-            lengths[start] = shared
-            shared -= 1
-    return np.array(lengths)
+    before, match_ends = np.empty_like(order), np.zeros_like(order)
+    before[order], match_ends[-1:] = np.roll(order, 1), len(text) - 1
+    starts = np.flatnonzero(np.roll(text, 1) != text[before - 1])
+    others, shared = before[starts], 0
+    while len(starts):
+        match_ends[starts] = starts + shared
+        going_on = np.flatnonzero(text[shared:][starts] == text[shared:][others])
+        starts, others, shared = starts[going_on], others[going_on], shared + 1
+    return np.maximum.accumulate(match_ends) - np.arange(len(text))
 
 
 def _classify(text: np.ndarray) -> np.ndarray:
@@ -53,26 +54,43 @@ def _classify(text: np.ndarray) -> np.ndarray:
 
 def _induce(text: np.ndarray, is_smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """Put the seeds at the ends of their buckets; induce the larger suffixes, then the smaller."""
-    bounds = offsets_of(np.bincount(text))
-    seeds = seeds[np.argsort(text[seeds], kind="stable")]
-    seed_ends = np.cumsum(np.bincount(text[seeds], minlength=len(bounds) - 1))
-    slots = np.zeros(len(text), np.int64)
-    slots[(bounds[1:] - seed_ends)[text[seeds]] + np.arange(len(seeds))] = seeds
-
-    # For each suffix, the symbol to its left if that suffix is to be induced in the pass, else 0.
-    # An empty slot reads as suffix 0, which has nothing to its left.
-    order, heads, tails = slots.tolist(), bounds[:-1].tolist(), (bounds[1:] - 1).tolist()
-    to_the_left = np.roll(text * ~is_smaller, 1).tolist()
-    for suffix in order:
-        if symbol := to_the_left[suffix]:
-            order[heads[symbol]] = suffix - 1
-            heads[symbol] += 1
-    to_the_left = np.roll(text * is_smaller, 1).tolist()
-    for suffix in reversed(order):
-        if symbol := to_the_left[suffix]:
-            order[tails[symbol]] = suffix - 1
-            tails[symbol] -= 1
-    return np.array(order)
+    bounds, order = offsets_of(np.bincount(text)), np.zeros(len(text), np.int64)
+    heads, tails = bounds[:-1], len(text) - bounds[1:]
+    _append(order[::-1], tails.copy(), seeds[::-1], text)
+    _sweep(order, heads, ~is_smaller, text)
+    _sweep(order[::-1], tails, is_smaller & (text > 0), text)
+    return order
+
+
+def _sweep(order: np.ndarray, heads: np.ndarray, is_due: np.ndarray, text: np.ndarray) -> None:
+    """Go through ``order``, and append each suffix's left neighbour to its bucket if that is due.
+
+    All slots before the first that is still to be filled are final, so they are taken in one step.
+    An empty slot reads as suffix 0, which has no neighbour that is due.
+    """
+    unfilled = bytearray(len(text)) + b"\1"
+    is_unfilled, has_due_neighbour = np.frombuffer(unfilled, bool), np.roll(is_due, 1)
+    is_unfilled[ranges(heads, np.bincount(text[is_due], minlength=len(heads)))] = True
+    start = 0
+    while start < len(text):
+        final = order[start : unfilled.find(1, start)]
+        neighbours = final.compress(has_due_neighbour[final]) - 1
+        is_unfilled[_append(order, heads, neighbours, text)] = False
+        start += len(final)
+
+
+def _append(
+    order: np.ndarray, heads: np.ndarray, suffixes: np.ndarray, text: np.ndarray
+) -> np.ndarray:
+    """Put suffixes, in their order, at the ``heads`` of their buckets; returns the slots taken."""
+    suffixes = suffixes[text[suffixes].argsort(kind="stable")]
+    symbols, places = text[suffixes].astype(np.int64), np.arange(len(suffixes))
+    firsts = places.copy()
+    firsts[1:] *= symbols[1:] != symbols[:-1]
+    slots = heads[symbols] + places - np.maximum.accumulate(firsts)
+    order[slots] = suffixes
+    np.add.at(heads, symbols, 1)
+    return slots
 
 
 def _name_substrings(text: np.ndarray, leftmost: np.ndarray, ranked: np.ndarray) -> np.ndarray:

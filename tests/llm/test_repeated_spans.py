@@ -72,5 +72,9 @@ def test_crowded_anchors_are_split_without_changing_the_result(spark, window):
     assert_like_brute_force(spark, rows[::-1], window, segments_per_anchor=4)
 
 
+def test_a_corpus_of_nothing_but_copies(spark):
+    assert_like_brute_force(spark, [(n, prose(0, 50)) for n in range(200)], 100)
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(corpus(spark, [])).isEmpty()
