@@ -33,6 +33,8 @@ _CONTAINER_ELEMENTS = {"main": 1, "article": 2}
 _CONTAINER_NAMES = frozenset("article content entry main post story".split())
 
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Far beyond Unicode, like &#0 it stands for U+FFFD; Python may refuse to read such a number.
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -54,7 +56,7 @@ def flatten(html: str) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and white space collapsed."""
     parser = _Flattener()
     # Browsers read a marked section as a comment; some versions of the parser raise an error.
-    parser.feed(html.replace("<![", "<! ["))
+    parser.feed(_OVERLONG_REFERENCE.sub("&#0", html.replace("<![", "<! [")))
     parser.close()
     parser.end_block()
 

@@ -16,6 +16,7 @@ _DIGITS = "0123456789"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
 _UPPER = _LOWER.upper()
 _CHARACTER_CLASSES = ("[a-z]", "[A-Z]", "[^a-zA-Z]")
+_STRETCH = 4_096
 _LEAST_P = 1e-300
 # Runs and serial correlation largely agree, so the four tests vary like three independent ones.
 _EFFECTIVE_TESTS = 3
@@ -61,15 +62,14 @@ def p_value(token: Column, alphabet: Column) -> Column:
     """
 
     def battery(symbols: Column) -> Column:
-        middle = (F.length(alphabet) + 1) / 2
-        values = F.transform(F.split(symbols, ""), lambda c: F.position(c, alphabet) - middle)
+        steps = F.length(symbols) - 1
         return let(
-            values,
-            lambda centred: _combined(
+            _neighbour_sums(symbols, alphabet),
+            lambda sums: _combined(
                 _symbol_uniformity(symbols, alphabet),
                 _class_uniformity(symbols, alphabet),
-                _runs(centred),
-                _serial_correlation(centred, F.length(alphabet)),
+                _runs(total(sums["crossings"]), steps),
+                _serial_correlation(total(sums["products"]), steps, F.length(alphabet)),
             ),
         )
 
@@ -78,10 +78,10 @@ def p_value(token: Column, alphabet: Column) -> Column:
 
 def _symbol_uniformity(symbols: Column, alphabet: Column) -> Column:
     """Chi-squared test that all symbols of the alphabet are equally frequent."""
-    expected = F.length(symbols) / F.length(alphabet)
+    expected = F.octet_length(symbols) / F.length(alphabet)
 
     def term(symbol: Column) -> Column:
-        found = F.length(symbols) - F.length(F.replace(symbols, symbol))
+        found = F.octet_length(symbols) - F.octet_length(F.replace(symbols, symbol))
         return (found - expected) ** 2 / expected
 
     statistic = total(F.transform(F.split(alphabet, ""), term))
@@ -103,22 +103,38 @@ def _class_uniformity(symbols: Column, alphabet: Column) -> Column:
     return let(F.array_compact(F.array(*map(term, _CHARACTER_CLASSES))), tail)
 
 
-def _runs(centred: Column) -> Column:
+def _runs(crossings: Column, steps: Column) -> Column:
     """Test of the number of runs in the lower and upper half of the alphabet."""
-    steps = F.size(centred) - 1
-    crossings = F.size(F.filter(_neighbour_products(centred), lambda product: product < 0))
     return _two_sided((2 * crossings - steps) / F.sqrt(steps))
 
 
-def _serial_correlation(centred: Column, alphabet_size: Column) -> Column:
+def _serial_correlation(products: Column, steps: Column, alphabet_size: Column) -> Column:
     """Test of the correlation between each symbol and the next."""
     variance = (alphabet_size**2 - 1) / 12
-    return _two_sided(total(_neighbour_products(centred)) / variance / F.sqrt(F.size(centred) - 1))
+    return _two_sided(products / variance / F.sqrt(steps))
 
 
-def _neighbour_products(centred: Column) -> Column:
-    following = F.slice(centred, 2, F.size(centred))
-    return F.transform(following, lambda value, before: value * F.get(centred, before))
+def _neighbour_sums(symbols: Column, alphabet: Column) -> Column:
+    """The ``products`` of neighbours, counted from the alphabet's middle, and its ``crossings``.
+
+    They are added up a stretch at a time, so that a token of megabytes needs little memory.
+    """
+    middle = (F.length(alphabet) + 1) / 2
+
+    def products_in(centred: Column) -> Column:
+        following = F.slice(centred, 2, F.size(centred))
+        return F.transform(following, lambda value, before: value * F.get(centred, before))
+
+    def sums(products: Column) -> Column:
+        crossings = F.size(F.filter(products, lambda product: product < 0))
+        return F.struct(total(products).alias("products"), crossings.alias("crossings"))
+
+    def from_place(start: Column) -> Column:
+        stretch = F.substring(symbols.cast("binary"), start, _STRETCH + 1).cast("string")
+        centred = F.transform(F.split(stretch, ""), lambda c: F.position(c, alphabet) - middle)
+        return let(let(centred, products_in), sums)
+
+    return F.transform(F.sequence(F.lit(1), F.length(symbols), F.lit(_STRETCH)), from_place)
 
 
 def _combined(*p_values: Column) -> Column:

@@ -49,7 +49,7 @@ def texts_of(spark, tree, pages: list[str | None]) -> list[str]:
     return [text for _, text in rows_of(extracted, "page_id", "text")]
 
 
-def test_the_query_finds_every_article_without_a_shuffle(spark, samples):
+def test_the_query_finds_every_article(spark, samples):
     def article(page: str) -> str:
         parts = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page)[1])
         return "\n".join(" ".join(html.unescape(part).split()) for part in parts if part.strip())
@@ -58,7 +58,11 @@ def test_the_query_finds_every_article_without_a_shuffle(spark, samples):
     result = queries.page_texts(spark, str(samples))
     expected = [(page_id, url, article(page), len(article(page))) for page_id, url, page in pages]
     assert_same_rows(result.collect(), expected)
-    assert "Exchange" not in plan_of(result)
+
+
+def test_extraction_does_not_shuffle(spark, samples, tree):
+    pages = queries.load_table(spark, str(samples), "pages")
+    assert "Exchange" not in plan_of(extract_main_text(pages, tree=tree))
 
 
 def test_layouts_that_the_tree_was_not_trained_on(spark, tree):
@@ -75,6 +79,7 @@ def test_odd_pages(spark, tree):
             "a&b <i> 😀 unbroken\nnext"
         ),
         "</div></p><article><![x]><p>1 < 2</i></article></article>": "1 < 2",
+        f"<article>&#{'9' * 5_000};": "\ufffd",
         "<article>" + "<div>" * 20_000 + "deep": "deep",
         "<article>" + "<p>many words here" * 20_000: "\n".join(["many words here"] * 20_000),
     }

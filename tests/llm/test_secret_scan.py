@@ -91,6 +91,12 @@ def test_p_values_of_random_tokens_are_about_uniform(spark, length):
     assert sum(p < 0.01 for p in values) / len(keys) < 0.03
 
 
+def test_very_long_tokens_are_tested_whole(spark):
+    (key,) = random_keys(randomness.ENCODINGS[-1].alphabet, 1, 200_000)
+    docs = corpus(spark, [(1, key), (2, key + "z" * 5_000)])
+    assert rows_of(find_secrets(docs), "doc_id", "spans.end") == [(1, [200_000]), (2, [])]
+
+
 def test_each_band_of_lengths_has_its_own_cutoff(spark):
     texts = [*STRUCTURED[:2], *random_keys(randomness.ENCODINGS[-2].alphabet, 5, 70)]
     cutoffs = structure_cutoffs(corpus(spark, enumerate(texts)), "text", 0.01)
