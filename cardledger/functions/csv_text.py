@@ -4,8 +4,6 @@ A quote is special only at the start of a cell. Inside such a cell it is doubled
 line breaks are ordinary text.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardledger.operators.admission import REPORT_SCHEMA, LoadReport, admit, id_footprint
+from cardledger.operators.admission import REPORT_SCHEMA, LoadReport, id_footprint
 from cardledger.operators.enrich import with_processing_timestamp
 from cardledger.operators.feeds import BATCHES, Feed
 from cardledger.operators.keyed import first_per_key
@@ -18,7 +18,6 @@ from cardledger.sources.store import Change
 from cardledger.sources.table import (
     TransactionTable,
     add_ids,
-    add_rejects,
     add_rows,
     insert_new,
     known_ids,
