@@ -20,7 +20,8 @@ TRICKY = [
     *"it's WE'LL 'sample' ''d rock'n'roll 3.14 a1b --> </w>".split(),
     *"İstanbul ΟΔΟΣ ẞ ǅ ſ ŉ Ÿ ½ ² x×y".split(),
     *("<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext", "e\u0301", "\u0301", "\u212b", "한\u11ab"),
-    *(" ", "\n", "\u00a0", "\u2003", "\x1c", "\x85", "\u200b", "\ufeff", "\x00", "\x7f", "👩\u200d👩\u200d👧"),
+    *(" ", "\n", "\u00a0", "\u2003", "\x1c", "\x85", "\u200b", "\ufeff"),
+    *("\x00", "\x7f", "👩\u200d👩\u200d👧"),
     *("a" * 49, "ab" * 70, "!" * 100, "the"),
 ]
 
