@@ -30,8 +30,13 @@ from cardledger.session import cut_and_measure, tune
 LARGE_FILE_BYTES = 32 * 1024 * 1024
 
 _RECORD_NO_BITS = 40
-# A record whose number of cells differs from the schema's also comes whole, in this column.
-_READ_OPTIONS = {"columnNameOfCorruptRecord": "line", "columnPruning": False, "escape": '"'}
+_READ_OPTIONS = {
+    "columnNameOfCorruptRecord": "line",
+    "columnPruning": False,
+    "escape": '"',
+    "nullValue": "\uffff",
+}
+_VERBATIM = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def scan_texts(files: DataFrame, columns: Sequence[str] = FIELDS) -> DataFrame:
@@ -69,9 +74,9 @@ def scan_files(
     tune(spark)
     paths = [_without_wildcards(path) for path in paths]
     in_blocks = _may_read_in_blocks(spark, paths, large_file_bytes)
-    blocks = _with_layout(_blocks(_records(spark, paths, 1, in_blocks)), F.col("header"), columns)
+    blocks = _with_layout(_blocks(_records(spark, paths, 0, in_blocks)), F.col("header"), columns)
     blocks, (count, width) = cut_and_measure(blocks, F.struct(F.count("*"), F.max("_width")))
-    records = _records(spark, paths, (width or 0) + 1, in_blocks)
+    records = _records(spark, paths, width or 0, in_blocks)
     records = (
         join_per_key(records, broadcast_if_small(blocks, count), ["path", "block"])
         .withColumn("record_no", F.col("nth") + F.col("shift"))
@@ -119,9 +124,7 @@ def watch_folder(spark: SparkSession, path: str) -> DataFrame:
 
 def write_export(rows: DataFrame, path: str) -> None:
     """Write rows as a folder of CSV parts, each with a header, leaving every cell as it is."""
-    rows.write.csv(
-        path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    rows.write.csv(path, header=True, **_VERBATIM)
 
 
 def _without_wildcards(path: str) -> str:
@@ -153,26 +156,25 @@ def _may_read_in_blocks(spark: SparkSession, paths: list[str], large_file_bytes:
 
 
 def _records(spark: SparkSession, paths: list[str], width: int, in_blocks: bool) -> DataFrame:
-    """Each non-empty record's ``line`` and first ``width`` cells; ``nth`` counts in a block."""
+    """Each non-empty record's ``line`` and first ``width`` cells; ``nth`` counts in a block.
+
+    Spark gives the text of the records that do not fit the schema. One more column, a boolean,
+    makes that nearly all of them, and all that could be taken for empty. The rest are written anew.
+    """
     cells = [f"_{place}" for place in range(width)]
-    reader = spark.read.schema(", ".join(f"{name} string" for name in (*cells, "line")))
-    records = reader.options(**_READ_OPTIONS).csv(
-        paths, multiLine=not in_blocks, lineSep="\n", recursiveFileLookup=True
-    )
-    line = without_return(F.coalesce("line", F.array_join(F.array(*map(_quoted, cells)), ",", "")))
+    schema = "".join(f"{name} string, " for name in cells) + "surplus boolean, line string"
+    reader = spark.read.schema(schema).options(**_READ_OPTIONS)
+    records = reader.csv(paths, multiLine=not in_blocks, lineSep="\n", recursiveFileLookup=True)
+    line = without_return(F.coalesce("line", F.to_csv(F.struct(*cells, "surplus"), _VERBATIM)))
     block = F.col("_metadata.file_block_start").alias("block")
+    listed = F.array(cells).cast("array<string>").alias("_cells")
     return (
-        records.select(*_file_identity(), block, line.alias("line"), F.array(cells).alias("_cells"))
+        records.select(*_file_identity(), block, line.alias("line"), listed)
         .where(F.col("line") != "")
         .withColumn("nth", F.monotonically_increasing_id())
     )
 
 
-def _quoted(cell: str) -> Column:
-    in_quotes = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(F.col(cell).rlike('[",\n]'), in_quotes).otherwise(F.col(cell))
-
-
 def _blocks(records: DataFrame) -> DataFrame:
     """Per block, its file's ``header`` and the ``shift`` from ``nth`` to the number in the file."""
     blocks = records.groupBy("path", "block").agg(

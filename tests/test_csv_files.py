@@ -72,6 +72,14 @@ def test_files_are_read_by_their_own_headers(spark, tmp_path, large_file_bytes):
         assert rows_of(found) == expected_records()
 
 
+def test_files_that_share_a_task_are_numbered_apart(spark, tmp_path):
+    for number in range(12):
+        (tmp_path / str(number)).write_bytes(b'\r\nid,zip\r\n""\n\r\n"\r"\n \ntrue\n1,2,true\n7,8')
+    found = rows_of(scan_files(spark, [str(tmp_path)], COLUMNS), "record_no", "id", "extra_cells")
+    ids = [None, "\r", " ", "true", "1", "7"]
+    assert found == [(n, cell, cell == "1") for n, cell in enumerate(ids, 1) for _ in range(12)]
+
+
 def test_a_large_file_with_one_record_per_line_is_not_shuffled(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id\n" + "".join(f'"{n}"\n' for n in range(1, 300)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 400}):
