@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardledger.functions.clock import seconds, wall_clock
 from cardledger.operators.keyed import join_per_key
-from cardledger.session import cut_and_measure, parallelism
+from cardledger.session import cut_and_measure, parallelism, save_and_count
 
 EVENT_ORDER = ("date", "id")
 
@@ -257,7 +257,8 @@ def exact_quantiles(
     left out.
     """
     values = rows.where(F.col(value).isNotNull()).select(*keys, value)
-    counts, size = cut_and_measure(values.groupBy(*keys, value).agg(F.count("*").alias("_copies")))
+    counts = values.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
+    counts, size = save_and_count(counts, "value-counts")
     sizes = counts.groupBy(*keys).agg(F.sum("_copies").alias("_size"))
     ranked = Sequences(counts, keys, [value], size).look_back(counts, {"_below": F.col("_copies")})
 
