@@ -9,8 +9,9 @@ from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
-from cardledger.llm.arrays import mix, ranges
+from cardledger.llm.arrays import bytes_of, mix, ranges
 
 _WINDOWS_PER_STEP = 1 << 17
 _LONGEST_RUN = 256
@@ -19,7 +20,7 @@ _LONGEST_RUN = 256
 class Runs(NamedTuple):
     """Stretches of ``windows`` consecutive windows, from ``start`` in the text number ``text``.
 
-    ``hits`` counts the places at which the anchor's gram was seen; with one, the windows differ.
+    ``hits`` counts the places in all the texts that gave this anchor. With one, no window recurs.
     """
 
     text: np.ndarray
@@ -29,8 +30,19 @@ class Runs(NamedTuple):
     hits: np.ndarray
 
 
-def anchored_runs(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> Iterator[Runs]:
-    """Cover each window of each text with exactly one run, a bounded stretch at a time."""
+_NO_RUNS = Runs(np.int64([]), np.int32([]), np.int32([]), np.int64([]), np.int32([]))
+
+
+def anchored_runs(texts: pa.Array, window: int, gram: int) -> Runs:
+    """Cover each window of each text with exactly one run."""
+    steps = [_NO_RUNS, *_runs_by_step(*bytes_of(texts), window, gram)]
+    runs = Runs(*map(np.concatenate, zip(*steps, strict=True)))
+    which = pa.array(runs.anchor).dictionary_encode().indices.to_numpy()
+    return runs._replace(hits=np.bincount(which, runs.hits).astype(np.int32)[which])
+
+
+def _runs_by_step(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> Iterator[Runs]:
+    """The runs of a bounded stretch at a time, each with only its own hits."""
     borders = np.union1d(offsets, np.maximum(offsets[:-1], offsets[1:] - window + 1))
     for begin in range(0, len(data) - window + 1, _WINDOWS_PER_STEP):
         stretch = data[begin : begin + _WINDOWS_PER_STEP + window - 1].astype(np.uint64)

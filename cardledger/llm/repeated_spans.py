@@ -14,8 +14,9 @@ A window is a fixed number of consecutive bytes of one text.
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +25,7 @@ from cardledger.llm.arrays import binaries, bytes_of, mix, offsets_of, owners, r
 from cardledger.llm.columns import text_or_empty
 from cardledger.llm.runtime import for_python, map_slices, save, unpack
 from cardledger.llm.suffix_array import permuted_common_prefixes, suffix_array
-from cardledger.operators.keyed import broadcast_if_small, join_per_key
+from cardledger.operators.keyed import broadcast_if_small
 from cardledger.session import parallelism
 
 WINDOW_BYTES = 100
@@ -77,17 +78,26 @@ def _first_gram(window: int) -> int:
     return (window + 2) // 3
 
 
+def _longer_gram(window: int, gram: int) -> int:
+    return window - (window - gram) // 3
+
+
 def _suspects(texts: DataFrame, window: int, gram: int) -> DataFrame:
-    """Each document's ``suspects``. The runs are computed twice, which is cheaper than saving."""
+    """Each document's ``suspects``.
 
-    def find_runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for runs in anchored_runs(*bytes_of(batch["text"]), window, gram):
-            columns = runs._asdict()
-            yield _with_document(batch, columns.pop("text"), **columns)
+    Runs whose anchor recurs within a task's slice of text are suspects already. Only one of them
+    meets the other slices; the rest are salted, so a passage in every document is no hot key.
+    """
 
-    runs = map_slices(texts, find_runs, f"{_RUN_SCHEMA}, anchor long, hits int")
-    repeated = runs.groupBy("anchor").agg(F.sum("hits").alias("all_hits")).where("all_hits > 1")
-    suspects = join_per_key(runs, repeated, ["anchor"], "left_semi")
+    def find_runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        runs = anchored_runs(batch["text"], window, gram)._asdict()
+        is_later = pd.Index(runs["anchor"]).duplicated()
+        salt = is_later * np.arange(len(is_later), dtype=np.int32)
+        yield _with_document(batch, runs.pop("text"), **runs, salt=salt)
+
+    runs = map_slices(texts, find_runs, f"{_RUN_SCHEMA}, anchor long, hits int, salt int")
+    recurs = F.sum("hits").over(Window.partitionBy("anchor", "salt")) > 1
+    suspects = runs.withColumn("recurs", recurs).where("recurs")
     return _runs_by_document(suspects, "suspects", "anchor")
 
 
@@ -126,19 +136,18 @@ def _split_crowded_anchors(segments: DataFrame, window: int, gram: int, limit: i
     crowded = save(sizes.where(F.col("count") > limit).select("anchor"), "crowded-anchors")
     if not (count := crowded.count()):
         return segments
-    crowded, gram = broadcast_if_small(crowded, count), window - (window - gram) // 3
+    crowded, gram = broadcast_if_small(crowded, count), _longer_gram(window, gram)
 
     def cut_finer(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         starts, anchors = batch["start"].to_numpy(), batch["anchor"].to_numpy()
-        for runs in anchored_runs(*bytes_of(batch["bytes"]), window, gram):
-            lengths = runs.windows + window - 1
-            yield _with_document(
-                batch,
-                runs.text,
-                start=starts[runs.text] + runs.start,
-                anchor=mix(anchors[runs.text].view(np.uint64)).view(np.int64) + runs.anchor,
-                bytes=_bytes_of_runs(batch["bytes"], runs.text, runs.start, lengths),
-            )
+        text, start, windows, anchor, _ = anchored_runs(batch["bytes"], window, gram)
+        yield _with_document(
+            batch,
+            text,
+            start=starts[text] + start,
+            anchor=mix(anchors[text].view(np.uint64)).view(np.int64) + anchor,
+            bytes=_bytes_of_runs(batch["bytes"], text, start, windows + window - 1),
+        )
 
     coarse = segments.join(crowded, "anchor", "left_semi")
     finer = _distinct(map_slices(coarse, cut_finer, _SEGMENT_SCHEMA, "bytes"))
@@ -185,12 +194,9 @@ def _originals_in_shard(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
 
 def _may_match(shard: pa.RecordBatch, window: int) -> np.ndarray:
-    """The segments that share their anchor with another, or that have its gram more than once."""
-    anchors, hits = shard["anchor"].to_numpy(), np.zeros(len(shard), np.int32)
-    for runs in anchored_runs(*bytes_of(shard["bytes"]), window, _first_gram(window)):
-        np.add.at(hits, runs.text, runs.hits)
-    same_as_next = np.append(anchors[1:] == anchors[:-1], False)
-    return np.flatnonzero(same_as_next | np.roll(same_as_next, 1) | (hits > 1))
+    """The segments that are still suspect if longer grams anchor their windows."""
+    runs = anchored_runs(shard["bytes"], window, _longer_gram(window, _first_gram(window)))
+    return np.flatnonzero(np.bincount(runs.text[runs.hits > 1]))
 
 
 def _later_windows(shard: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray]:
