@@ -27,12 +27,13 @@ from cardledger.llm.arrays import (
     mix,
     offsets_of,
     owners,
+    slices,
     split_words,
     take_rows,
 )
 from cardledger.llm.columns import valid_text
 from cardledger.llm.logistic import SparseRows, fit_paired_logistic, sigmoid
-from cardledger.llm.runtime import add_columns, map_slices, save
+from cardledger.llm.runtime import SLICE_BYTES, add_columns, for_python, map_slices, save, unpack
 
 THRESHOLD = 0.7
 
@@ -131,16 +132,15 @@ def score(
     Only the text counts. Null and empty texts score like a short harmless one, each repeated row
     is scored, and an empty table gives no rows.
     """
-    text = valid_text(text_col)
-    return add_columns(docs, text, lambda texts: [model.scores(texts)], "score double", keep)
+    scored = for_python(docs).select(F.struct(*keep), _score_of(text_col, model))
+    return unpack(scored.toDF("kept", "score"), "kept", ["score"])
 
 
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns as they are."""
-    scored = score(docs, model, text_col, keep=[F.struct("*").alias("row")])
-    return scored.where(F.col("score") < threshold).select("row.*")
+    return for_python(docs).where(_score_of(text_col, model) < threshold)
 
 
 def swap_identities(sentence: str, groups: Sequence[Sequence[str]], variant: int) -> str:
@@ -154,6 +154,16 @@ def swap_identities(sentence: str, groups: Sequence[Sequence[str]], variant: int
     return re.sub(r"\w+", lambda word: others.get(word[0], word[0]), sentence.lower())
 
 
+def _score_of(text_col: str, model: ToxicityModel) -> Column:
+    """Only the text goes to Python, and only the score comes back."""
+
+    def scores(texts: pa.Array) -> pa.Array:
+        parts = slices(pa.record_batch({"text": texts}), "text", SLICE_BYTES)
+        return pa.array(np.concatenate([[], *(model.scores(part["text"]) for part in parts)]))
+
+    return F.arrow_udf(scores, "double")(valid_text(text_col))
+
+
 def _examples(
     docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, limit: int
 ) -> DataFrame:
