@@ -64,20 +64,21 @@ class Folder:
         finally:
             stream.close()
 
+    def create_text(self, name: str, text: str) -> None:
+        """Make a small file appear whole or not at all. It must not exist, and have one writer."""
+        draft = _draft_beside(name)
+        self._write(draft, text.encode())
+        self.move(draft, name)
+
     def create_file(self, name: str, content: bytes) -> None:
-        """Make a new subfolder with one small file, such as ``new/file``, appear all at once."""
+        """Make a new subfolder with one small file, as in ``new/file``, against any rival."""
         subfolder, _, file = name.rpartition("/")
-        parent, slash, _ = subfolder.rpartition("/")
-        draft = f"{parent}{slash}_draft-{uuid.uuid4().hex}"
-        stream = self._files.create(self._locate(f"{draft}/{file}"))
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+        draft = _draft_beside(subfolder)
+        self._write(f"{draft}/{file}", content)
         self.move(draft, subfolder)
 
     def move(self, source: str, target: str) -> None:
-        """Rename a subfolder that is not empty to a free name. Of several who race, one succeeds.
+        """Rename an entry to a free name. Of several filled folders that race, one succeeds.
 
         A file would replace one that got there first. A folder lands inside it, where it shows.
         """
@@ -88,5 +89,17 @@ class Folder:
                 return
         raise FileExistsError(self.path(target))
 
+    def _write(self, name: str, content: bytes) -> None:
+        stream = self._files.create(self._locate(name))
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))
+
+
+def _draft_beside(name: str) -> str:
+    parent, slash, _ = name.rpartition("/")
+    return f"{parent}{slash}_draft-{uuid.uuid4().hex}"
