@@ -3,10 +3,12 @@
 Equal texts are one *node*. Nodes are shuffled on their band hashes, and those that share a bucket
 are candidates. Every link is then established on the full n-gram sets, without listing pairs:
 
-1. Each candidate is compared with its *pivot*, the least node in any of its buckets. Jaccard
+1. Each candidate is compared with its *pivot*, the most typical node in any of its buckets. Jaccard
    distance is a metric, so all nodes within half the allowed distance of a pivot, its *core*, are
    linked with each other. However large a core is, it costs linear work.
-2. The core and the rest around each pivot are cut into blocks of bounded size. Blocks that share a
+2. A bucket that is crowded with unlike nodes, as a passage in many documents makes it, is split by
+   their rarest n-grams. That parts no two similar nodes, and its members choose their pivots anew.
+3. The core and the rest around each pivot are cut into blocks of bounded size. Blocks that share a
    bucket meet in a *tile*, whose task returns only link counts and a spanning forest.
 
 The classes are the connected components of the links.
@@ -18,7 +20,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardledger.llm.columns import text_digest, valid_text
@@ -26,6 +28,7 @@ from cardledger.llm.minhash import Banding, band_hashes, overlap_matrix, shingle
 from cardledger.llm.runtime import add_columns, map_slices, save
 from cardledger.operators.graph import connected_components
 from cardledger.operators.keyed import broadcast_if_small, first_per_key, join_per_key
+from cardledger.session import parallelism
 
 _BLOCK_BYTES = 2 << 20
 
@@ -95,9 +98,8 @@ def drop_near_copies(
         .where("component IS NOT NULL OR copies > 1")
         .select("digest", F.coalesce("component", "node").alias("class"))
     )
-    contested = save(contested, "contested-texts")
     rows = docs.select(id_col, text_digest(text_col), F.struct("*")).toDF("id", "digest", "row")
-    marked = rows.join(broadcast_if_small(contested, contested.count()), "digest", "left")
+    marked = rows.join(_counted(save(contested, "contested-texts")), "digest", "left")
     order = [F.asc_nulls_last("id"), "digest"]
     winners = first_per_key(marked.where("class IS NOT NULL"), ["class"], order)
     return marked.where("class IS NULL").union(winners).select("row.*")
@@ -133,39 +135,75 @@ def _links(
     texts: DataFrame, nodes: DataFrame, similarity: Similarity, core_threshold: Fraction
 ) -> DataFrame:
     """Rows ``(node, other, linked_rows)``: edges that span the classes, and counts to add up."""
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("size"))
-    candidates = join_per_key(members, shared.where("size > 1").drop("size"), ["bucket"])
-    candidates = save(candidates, "candidates")
-
-    pivots = candidates.groupBy("node").agg(F.min("pivot").alias("pivot"))
-    wanted = save(nodes.drop("buckets").join(pivots, "node"), "pivots")
-    texts = join_per_key(texts, broadcast_if_small(wanted, wanted.count()), ["digest", "id"])
-    texts = save(first_per_key(texts, ["node"], ["id"]).drop("digest", "id"), "candidate-texts")
-    placed = _placed_in_blocks(_cells(texts, similarity.n, core_threshold), similarity)
+    candidates = _in_shared_buckets(nodes.select("node", F.explode("buckets").alias("bucket")))
+    company = candidates.groupBy("node").agg(F.sum("size").alias("company"))
+    wanted = _counted(save(nodes.drop("buckets").join(company, "node"), "candidate-nodes"))
+    texts = first_per_key(join_per_key(texts, wanted, ["digest", "id"]), ["node"], ["id"])
+    texts = save(texts.drop("digest", "id"), "candidate-texts")
+
+    cells = _cells(texts, _pivots(candidates, texts), similarity.n, core_threshold)
+    crowded = _crowded(candidates, cells, similarity.texts_per_block)
+    if not crowded.isEmpty():
+        crowd = _counted(save(crowded.select("node").distinct(), "crowd"))
+        marks = _rare_gram_marks(texts.join(crowd, "node"), similarity)
+        finer = crowded.join(marks, "node").withColumn("bucket", F.xxhash64("bucket", "mark"))
+        candidates = candidates.join(crowded, ["node", "bucket"], "left_anti")
+        candidates = candidates.unionByName(_in_shared_buckets(finer.select("node", "bucket")))
+        pivots = _pivots(candidates, texts).join(crowd, "node")
+        settled = cells.join(crowd, "node", "left_anti")
+        cells = settled.unionByName(_cells(texts, pivots, similarity.n, core_threshold))
+    placed = _placed_in_blocks(cells, similarity)
 
     rest_of_core = (F.col("cell_rows") - F.col("copies")).alias("linked_rows")
     in_cores = placed.where("cell.is_core").select("node", "cell.pivot", rest_of_core)
-    in_tiles = _verify(_tiles(candidates, placed).join(texts.drop("pivot"), "node"), similarity)
+    in_tiles = _verify(_tiles(candidates, placed).join(texts.drop("company"), "node"), similarity)
     return save(in_tiles.union(in_cores), "links")
 
 
-def _cells(texts: DataFrame, n: int, core_threshold: Fraction) -> DataFrame:
-    """Each candidate's ``cell``: its pivot, and whether it lies in that pivot's core."""
+def _counted(saved: DataFrame) -> DataFrame:
+    """Saved narrow rows, to be broadcast if there are few enough."""
+    return broadcast_if_small(saved, saved.count())
 
-    def compare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        def sets_in(column: str) -> Iterator[np.ndarray]:
-            hashes, offsets = shingles(batch[column], n)
-            return (_sorted_set(part) for part in np.split(hashes, offsets[1:-1]))
 
+def _in_shared_buckets(members: DataFrame) -> DataFrame:
+    """The rows ``(node, bucket)`` whose bucket has other nodes too, with its ``size``."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    return save(join_per_key(members, sizes.where("size > 1"), ["bucket"]), "candidates")
+
+
+def _pivots(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """For each ``node``, the ``pivot`` with the most ``company`` among those in its buckets.
+
+    Company is the total size of a node's buckets. Each edit takes a copy out of some of its group's
+    large buckets, so the original, or what is closest to it, has the most.
+    """
+    ranked = candidates.join(texts.select("node", "company"), "node")
+    heads = ranked.groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("head"))
+    offers = join_per_key(candidates, heads, ["bucket"])
+    return offers.groupBy("node").agg(F.max("head")["node"].alias("pivot"))
+
+
+def _cells(texts: DataFrame, pivots: DataFrame, n: int, core_threshold: Fraction) -> DataFrame:
+    """The ``cell`` of each node of ``pivots``: its pivot, and whether it lies in that one's core.
+
+    The nodes of a pivot are salted over the tasks, and its text is sent to each of those.
+    """
+
+    def compare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         is_core = []
-        for own, pivots in zip(sets_in("text"), sets_in("pivot_text"), strict=True):
-            common = len(np.intersect1d(own, pivots, assume_unique=True))
-            is_core.append(common >= core_threshold * (len(own) + len(pivots) - common))
+        own_sets, pivot_sets = (_gram_sets(batch[name], n) for name in ("text", "pivot_text"))
+        for own, other in zip(own_sets, pivot_sets, strict=True):
+            common = len(np.intersect1d(own, other, assume_unique=True))
+            is_core.append(common >= core_threshold * (len(own) + len(other) - common))
         yield batch.drop_columns(["text", "pivot_text"]).append_column("is_core", pa.array(is_core))
 
-    pivot_texts = texts.select("node", "text").toDF("pivot", "pivot_text")
-    pairs = texts.join(pivot_texts, "pivot").select(
+    salt = F.pmod(F.xxhash64("node"), F.lit(parallelism(texts.sparkSession)))
+    pivots = save(pivots.withColumn("salt", salt), "pivots")
+    count = pivots.count()
+    followers = texts.join(broadcast_if_small(pivots, count), "node")
+    salts = broadcast_if_small(pivots.select("pivot", "salt").distinct(), count)
+    pivot_texts = texts.select("node", "text").toDF("pivot", "pivot_text").join(salts, "pivot")
+    pairs = followers.join(pivot_texts.hint("merge"), ["pivot", "salt"]).select(
         "node", "pivot", "copies", F.octet_length("text").alias("bytes"), "text", "pivot_text"
     )
     schema = "node long, pivot long, copies long, bytes int, is_core boolean"
@@ -174,6 +212,41 @@ def _cells(texts: DataFrame, n: int, core_threshold: Fraction) -> DataFrame:
     return save(compared.select("node", "copies", "bytes", cell), "cells")
 
 
+def _crowded(candidates: DataFrame, cells: DataFrame, limit: int) -> DataFrame:
+    """The rows ``(node, bucket)`` of buckets with over ``limit`` nodes, a core counting as one."""
+    large = candidates.where(F.col("size") > limit).select("node", "bucket")
+    unlike = F.count_distinct(F.expr("IF(cell.is_core, cell.pivot, node)"))
+    sizes = large.join(cells, "node").groupBy("bucket").agg(unlike.alias("unlike"))
+    full = sizes.where(F.col("unlike") > limit)
+    return save(join_per_key(large, full, ["bucket"], "left_semi"), "crowded-buckets")
+
+
+def _rare_gram_marks(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows ``(node, mark)`` such that any two similar texts have a mark in common.
+
+    Similar texts share at least the threshold's part of the n-grams of each. So with a text's
+    n-grams ranked from the commonest, the rarest shared one comes no earlier than that part
+    (Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins in data cleaning",
+    2006). Those from there on are its marks, each named after the least node that has it.
+    """
+
+    def list_grams(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sets = list(_gram_sets(batch["text"], similarity.n))
+        sizes = np.int64([len(grams) for grams in sets])
+        columns = [np.repeat(values, sizes) for values in (batch["node"].to_numpy(), sizes)]
+        grams = np.concatenate(sets).view(np.int64)
+        yield pa.record_batch([*columns, grams], ["node", "size", "gram"])
+
+    schema, threshold = "node long, size long, gram long", similarity.exact_threshold
+    grams = map_slices(texts.select("node", "text"), list_grams, schema, slice_bytes=1 << 20)
+    counts = grams.groupBy("gram").agg(F.count("*").alias("holders"), F.min("node").alias("mark"))
+    shared = _counted(save(counts.where("holders > 1"), "shared-grams"))
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("holders"), "gram"))
+    ranked = join_per_key(grams, shared, ["gram"]).withColumn("rank", rank.cast("long"))
+    is_rare = F.col("rank") * threshold.denominator >= F.col("size") * threshold.numerator
+    return save(ranked.where(is_rare).select("node", "mark").distinct(), "marks")
+
+
 def _placed_in_blocks(cells: DataFrame, similarity: Similarity) -> DataFrame:
     """Add each node's ``part`` of its cell, and the cell's number of ``parts`` and of rows."""
     share = F.greatest(F.col("bytes") / _BLOCK_BYTES, F.lit(1 / similarity.texts_per_block))
@@ -189,7 +262,7 @@ def _tiles(candidates: DataFrame, placed: DataFrame) -> DataFrame:
 
     Two nodes can meet only in the tile of their two blocks, so no link is counted twice.
     """
-    members = save(candidates.join(placed, "node").drop("pivot", "copies", "bytes"), "members")
+    members = save(candidates.join(placed, "node").drop("size", "copies", "bytes"), "members")
     cells = members.select("bucket", "cell", "parts").distinct()
     meetings = (
         join_per_key(members, cells.toDF("bucket", "other_cell", "other_parts"), ["bucket"])
@@ -229,9 +302,11 @@ def _roots(linked: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _sorted_set(hashes: np.ndarray) -> np.ndarray:
-    hashes = np.sort(hashes)
-    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
+def _gram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
+    """The distinct n-grams of each text, as sorted hashes."""
+    hashes, offsets = shingles(texts, n)
+    for part in map(np.sort, np.split(hashes, offsets[1:-1])):
+        yield part[np.append(True, part[1:] != part[:-1])]
 
 
 def _components(links: DataFrame) -> DataFrame:

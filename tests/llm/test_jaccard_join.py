@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cardledger.llm import queries
+from cardledger.llm import jaccard_join, queries
 from cardledger.llm.jaccard_join import Similarity, drop_near_copies, similarity_classes
 from cardledger.llm.minhash import Banding, band_hashes, shingles
 from tests.llm.support import corpus, odd_rows, prose, sample_rows
@@ -39,6 +39,19 @@ def hot_group() -> list[tuple]:
     return list(enumerate(texts))
 
 
+@pytest.fixture
+def texts_in_tiles(monkeypatch) -> list[int]:
+    """For each join, how many texts it sends to be compared block by block."""
+    counts, verify = [], jaccard_join._verify
+
+    def count_and_verify(tiles, similarity):
+        counts.append(tiles.count())
+        return verify(tiles, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_verify", count_and_verify)
+    return counts
+
+
 def test_the_query_matches_brute_force(spark, samples):
     expected = brute_force(sample_rows(samples, "documents", "doc_id", "text"))
     assert_same_rows(queries.near_duplicates(spark, str(samples)).collect(), expected)
@@ -54,6 +67,27 @@ def test_dropping_keeps_the_least_id_of_each_class(spark, hot_group):
     assert rows_of(kept, "doc_id") == sorted({(name,) for _, name, _ in brute_force(hot_group)})
 
 
+def test_versions_of_one_text_need_no_tiles(spark, texts_in_tiles):
+    # Each version is 0.92 similar to the original, but most are only 0.84 to one another.
+    words = prose(0, 124).split()
+    versions = [" ".join([*words[:n], "edited", *words[n + 1 :]]) for n in range(4, 120)]
+    rows = list(enumerate([*versions, " ".join(words)]))
+    result = similarity_classes(corpus(spark, rows), similarity=Similarity(texts_per_block=8))
+    assert_same_rows(result.collect(), brute_force(rows))
+    assert texts_in_tiles == [0]
+
+
+def test_texts_that_only_share_a_passage_are_not_compared(spark, texts_in_tiles, at_both_sizes):
+    passage = prose(0, 150)
+    strangers = [f"{passage} {prose(seed, 45)}" for seed in range(1, 301)]
+    near_copies = [f"{text} and more" for text in strangers[:20]]
+    little_else = [f"{passage} {prose(400 + words, words)}" for words in range(0, 40, 5)]
+    rows = list(enumerate(strangers + near_copies + little_else))
+    result = similarity_classes(corpus(spark, rows), similarity=Similarity(texts_per_block=8))
+    assert_same_rows(result.collect(), brute_force(rows))
+    assert texts_in_tiles[0] < len(rows) / 4
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (10, "Two  WORDS"), (11, "two\nwords "), (12, f"{prose(9, 60_000)} end")]
     docs = corpus(spark, rows)
