@@ -25,7 +25,7 @@ from cardledger.llm.arrays import binaries, bytes_of, mix, offsets_of, owners, r
 from cardledger.llm.columns import text_or_empty
 from cardledger.llm.runtime import for_python, map_slices, save, unpack
 from cardledger.llm.suffix_array import permuted_common_prefixes, suffix_array
-from cardledger.operators.keyed import broadcast_if_small
+from cardledger.operators.keyed import broadcast_if_small, join_per_key
 from cardledger.session import parallelism
 
 WINDOW_BYTES = 100
@@ -35,8 +35,8 @@ _SHARD_BYTES = 2 << 20
 _SEGMENTS_PER_BATCH = 10_000
 _LAST_ID = 2**63 - 1
 _DOCUMENT = ["doc", "version"]
-_RUN_SCHEMA = "doc long, version int, start int, windows int"
-_SEGMENT_SCHEMA = "doc long, version int, start int, anchor long, bytes binary"
+_RUN_SCHEMA = "doc long, version long, start int, windows int"
+_SEGMENT_SCHEMA = "doc long, version long, start int, anchor long, bytes binary"
 _RESULT_SCHEMA = "kept_bytes binary, removed_spans array<struct<start: long, end: long>>"
 
 
@@ -60,9 +60,7 @@ def remove_repeats(
     """
     if window < 1:
         raise ValueError("a window must have at least one byte")
-    text = text_or_empty(text_col).cast("binary")
-    doc = F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID))
-    rows = docs.select(doc, F.hash(text), text, F.struct(*keep)).toDF(*_DOCUMENT, "text", "kept")
+    rows = _documents(docs, id_col, text_col, keep)
     texts, gram = rows.drop("kept"), _first_gram(window)
 
     suspects = save(_suspects(texts, window, gram), "suspect-runs")
@@ -73,6 +71,23 @@ def remove_repeats(
     return _without_repeats(judged.drop(*_DOCUMENT), window)
 
 
+def _documents(
+    docs: DataFrame, id_col: str, text_col: str, keep: Sequence[Column | str]
+) -> DataFrame:
+    """Each row's ``doc``, ``version``, ``text`` as bytes, and ``kept`` columns.
+
+    A 64-bit hash tells the texts of a repeated id apart. Other ids have version 0, which takes no
+    room in a shuffle.
+    """
+    doc = F.coalesce(F.col(id_col).cast("long"), F.lit(_LAST_ID))
+    text = text_or_empty(text_col).cast("binary")
+    rows = docs.select(doc, text, F.struct(*keep)).toDF("doc", "text", "kept")
+    repeated = save(rows.groupBy("doc").count().where(F.col("count") > 1), "repeated-ids")
+    rows = join_per_key(rows, broadcast_if_small(repeated, repeated.count()), ["doc"], "left")
+    version = F.when(F.isnotnull("count"), F.xxhash64("text")).otherwise(0).alias("version")
+    return rows.select("doc", version, "text", "kept")
+
+
 def _first_gram(window: int) -> int:
     """Shorter grams give fewer runs, but more that recur by chance."""
     return (window + 2) // 3

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cardledger.llm import queries
 from cardledger.llm.repeated_spans import remove_repeats
@@ -76,5 +77,19 @@ def test_a_corpus_of_nothing_but_copies(spark):
     assert_like_brute_force(spark, [(n, prose(0, 50)) for n in range(200)], 100)
 
 
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_texts_under_one_id_stay_apart_though_a_short_hash_collides(spark, shared_id):
+    passage, number = prose(0, 30), F.col("id").cast("string")
+    text = F.concat_ws(" ", F.left(F.sha2(number, 256), F.col("id") % 50 + 10), F.lit(passage))
+    by_hash = spark.range(300_000).groupBy(F.hash(text)).agg(F.collect_set(text).alias("texts"))
+    colliding = by_hash.where(F.size("texts") > 1).select(F.explode("texts")).collect()
+    assert colliding
+    rows = [(1, f" {passage}"), *((shared_id, text) for (text,) in colliding)]
+    result = remove_repeats(corpus(spark, rows)).collect()
+    # Which text under an id comes first is left open, but the bytes removed add up the same.
+    expected = sum(len(kept) for _, kept, _ in brute_force(rows, 100))
+    assert sum(len(row.kept_bytes) for row in result) == expected
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(corpus(spark, [])).isEmpty()
