@@ -5,32 +5,42 @@ Each component is quantised to a cell of one byte, which bounds the vector's sco
 methods in high-dimensional spaces", 1998). The distance is the negated score, so the order of least
 lower bounds on distance is that of highest ceilings on the score.
 
-The file lies in pages. First each block of queries scans each page's cells, which yields a score
-that a query's kth result is sure to reach. Then the query visits just the pages that can still
-reach it, and reads their exact vectors, best ceiling first, until the kth result is certain.
+The file lies in pages. First each block of queries scans the cells of each stripe of pages, which
+yields a score that a query's kth result is sure to reach. Then the query visits just the pages that
+can still reach it, and reads their exact vectors, best ceiling first, until the kth result is
+certain. Every query meets every row in the scan, but only inside a matrix product: a stripe passes
+on just the few pages that hold its best rows.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from cardledger.llm.columns import total
 from cardledger.llm.runtime import for_python, map_slices, save
-from cardledger.operators.keyed import top_per_key
+from cardledger.operators.keyed import broadcast_if_small, top_per_key
 
 CELLS = 256
 ROWS_PER_PAGE = 4_096
-QUERIES_PER_BLOCK = 512
-
+QUERIES_PER_BLOCK = 65_536
+PAGES_PER_STRIPE = 128
+# A task holds one block and one stripe, each cut to about this size if the vectors are long.
+TILE_BYTES = 32 << 20
+
+# So many queries and rows are multiplied at a time, which keeps their scores in the CPU's cache.
+_QUERIES_AT_ONCE = 384
+_ROWS_AT_ONCE = 384
+_VISITS_PER_ROW = 1_024
 _ROUNDING_SLACK = 1e-9
 _PAGE_SCHEMA = "page long, ids array<long>, cells binary, vectors binary"
-_BOUNDS_SCHEMA = "row long, page long, ceiling double, floors array<double>"
+_BOUNDS_SCHEMA = "row long, page long, ceiling double, floor double"
 
 
 @dataclass(frozen=True, eq=False)
@@ -48,11 +58,38 @@ class Grid:
 
     def bounds(self, queries: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The least and the greatest score that each query can have with each row of cells."""
-        centres = queries @ (self.least + (cells + 0.5) * self._width).T
-        slack = _ROUNDING_SLACK * np.maximum(abs(self.least), abs(self.greatest))
-        reach = (abs(queries) @ (self._width / 2 + slack))[:, None]
+        ceilings = self.ceilings(queries, cells)
+        return ceilings - 2 * self._reach(queries), ceilings
+
+    def ceilings(self, queries: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """The greater of the ``bounds`` alone."""
+        scores = (queries * self._width) @ cells.astype(np.float64).T
+        scores += self._first_centre(queries) + self._reach(queries)
+        return scores
+
+    def best_bounds(
+        self, queries: np.ndarray, pages: Sequence[np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Bounds on each query's best score in each page of cells.
+
+        They are summed in single precision, and widened by the most that its rounding can cost.
+        """
+        weights = queries * self._width
+        scale = abs(weights).sum(axis=1, keepdims=True)
+        weights = np.float32(weights / np.where(scale > 0, scale, 1))
+        best = np.stack([_best_products(weights, np.float32(cells)) for cells in pages], axis=1)
+        centres = best * scale + self._first_centre(queries)
+        rounding = (len(self.least) + 2) * self.cells * float(np.finfo(np.float32).eps)
+        reach = self._reach(queries) + rounding * scale
         return centres - reach, centres + reach
 
+    def _first_centre(self, queries: np.ndarray) -> np.ndarray:
+        return (queries @ (self.least + self._width / 2))[:, None]
+
+    def _reach(self, queries: np.ndarray) -> np.ndarray:
+        slack = _ROUNDING_SLACK * np.maximum(abs(self.least), abs(self.greatest))
+        return (abs(queries) @ (self._width / 2 + slack))[:, None]
+
     @property
     def _width(self) -> np.ndarray:
         return (self.greatest - self.least) / self.cells
@@ -66,6 +103,7 @@ class ApproximationFile:
     page_count: int
     grid: Grid
     component_type: str
+    row_count: int
 
 
 def build_file(
@@ -89,13 +127,13 @@ def build_file(
     grid, page_count = _grid(vectors, count, cells), max(1, math.ceil(count / rows_per_page))
 
     def write_page(page: pa.Table) -> pa.Table:
-        exact = _matrix(page["vector"].combine_chunks(), grid)
+        exact = _matrix(page["vector"].combine_chunks(), grid).astype(_stored_type(grid, kind))
         contents = {"cells": [grid.cells_of(exact).tobytes()], "vectors": [exact.tobytes()]}
         return pa.table({"page": page["page"][:1], "ids": [page["id"].to_numpy()], **contents})
 
     dealt = for_python(vectors).withColumn("page", _dealt_to(page_count)).groupBy("page")
     pages = dealt.applyInArrow(write_page, _PAGE_SCHEMA)
-    return ApproximationFile(save(pages, "approximations"), page_count, grid, kind)
+    return ApproximationFile(save(pages, "approximations"), page_count, grid, kind, count)
 
 
 def search(
@@ -116,14 +154,14 @@ def search(
     if k < 1:
         raise ValueError("k must be at least 1")
     queries = save(_usable(queries, id_col, vector_col, file.component_type), "queries")
-    block_count = max(1, math.ceil(queries.count() / queries_per_block))
-    queries = queries.withColumn("block", _dealt_to(block_count))
+    count = queries.count()
 
-    scanned = save(_scan(file, queries, block_count, k, skip_own_id), "score-bounds")
-    floors = scanned.select("row", F.explode("floors").alias("floor"))
+    scanned = save(_scan(file, queries, count, queries_per_block, k, skip_own_id), "score-bounds")
+    floors = scanned.select("row", "floor")
     kth_floor = top_per_key(floors, ["row"], [F.desc("floor")], k, "rank").where(F.col("rank") == k)
     visits = (
-        scanned.join(kth_floor, "row", "left")
+        scanned.drop("floor")
+        .join(broadcast_if_small(kth_floor, count), "row", "left")
         .fillna(-math.inf, ["floor"])
         .where("ceiling >= floor")
         .join(queries, "row")
@@ -146,64 +184,125 @@ def read_until_certain(
 
 
 def _scan(
-    file: ApproximationFile, queries: DataFrame, block_count: int, k: int, skip_own_id: bool
+    file: ApproximationFile,
+    queries: DataFrame,
+    query_count: int,
+    queries_per_block: int,
+    k: int,
+    skip_own_id: bool,
 ) -> DataFrame:
-    """For each query ``row`` and ``page``: the best ``ceiling`` and ``k`` best ``floors``."""
+    """For each query ``row``: the ``ceiling`` and ``floor`` of its best score in each ``page``.
+
+    A page is left out if ``k`` others of its stripe are sure to hold a better row.
+    """
     grid = file.grid
 
-    def scan(tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for tile in tiles.to_struct_array():
-            floors, ceilings = _tile_bounds(tile, grid, skip_own_id)
-            best = np.partition(floors, -min(k, floors.shape[1]))[:, -k:]
-            yield pa.record_batch(
-                {
-                    "row": tile["queries"].values.field("row"),
-                    "page": pa.repeat(tile["page"], len(best)),
-                    "ceiling": ceilings.max(axis=1),
-                    "floors": best.tolist(),
-                }
-            )
+    def scan(block: pa.Table, stripe: pa.Table) -> pa.Table:
+        floors = ceilings = np.empty((len(block), len(stripe)))
+        if floors.size:
+            floors, ceilings = _stripe_bounds(block, stripe, grid, skip_own_id)
+        kth_floor = np.partition(floors, -k)[:, [-k]] if len(stripe) >= k else -np.inf
+        who, where = np.nonzero((ceilings >= kth_floor) & (ceilings > -np.inf))
+        bounds = {"ceiling": ceilings[who, where], "floor": floors[who, where]}
+        keys = {"row": block["row"].take(who), "page": stripe["page"].take(where)}
+        return pa.table(keys | bounds)
+
+    blocks, stripes = _tiling(file, query_count, queries_per_block)
+
+    def by_tile(rows: DataFrame, block: Column, stripe: Column) -> GroupedData:
+        placed = rows.withColumn("block", block).withColumn("stripe", stripe)
+        tile = (F.col("block") * stripes + F.col("stripe")).cast("int").alias("tile")
+        # A tile's bytes say little of its work, so each gets a task of its own.
+        tiled = placed.select(*rows.columns, tile).repartitionById(blocks * stripes, "tile")
+        return tiled.groupBy("tile")
 
     def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    asked = by_tile(for_python(queries), _dealt_to(blocks), each_of(stripes))
+    pages = by_tile(file.pages.drop("vectors"), each_of(blocks), F.col("page") % stripes)
+    return asked.cogroup(pages).applyInArrow(scan, _BOUNDS_SCHEMA)
+
 
-    blocks = queries.groupBy("block").agg(_listed("row", "id", "vector"))
-    pages = file.pages.drop("vectors").withColumn("block", each_of(block_count))
-    tiles = blocks.withColumn("page", each_of(file.page_count)).join(pages, ["block", "page"])
-    return map_slices(tiles, scan, _BOUNDS_SCHEMA, "cells")
+def _tiling(file: ApproximationFile, query_count: int, queries_per_block: int) -> tuple[int, int]:
+    """The numbers of blocks and stripes: as few as fit a task's memory and keep all cores busy."""
+    dimensions = len(file.grid.least)
+    query_bytes, cell_bytes = 8 * dimensions * query_count, dimensions * file.row_count
+    blocks = math.ceil(max(1, query_count / queries_per_block, query_bytes / TILE_BYTES))
+    stripes = math.ceil(max(file.page_count / PAGES_PER_STRIPE, cell_bytes / TILE_BYTES))
+    cores = file.pages.sparkSession.sparkContext.defaultParallelism
+    whole_waves = cores * math.ceil(blocks * stripes / cores)
+    return blocks, min(file.page_count, whole_waves // blocks)
+
+
+def _stripe_bounds(
+    block: pa.Table, stripe: pa.Table, grid: Grid, skip_own_id: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    queries, query_ids = _matrix(block["vector"].combine_chunks(), grid), block["id"].to_numpy()
+    pages = list(stripe.to_struct_array())
+    cells = [_page_matrix(page, "cells", np.uint8, grid) for page in pages]
+    floors, ceilings = grid.best_bounds(queries, cells)
+    for n, page in enumerate(pages if skip_own_id else ()):
+        at_home = np.flatnonzero(pc.is_in(block["id"], page["ids"].values).to_numpy())
+        for part in _parts(len(at_home), _QUERIES_AT_ONCE):
+            who = at_home[part]
+            is_other = query_ids[who, None] != page["ids"].values.to_numpy()
+            floors[who, n], ceilings[who, n] = (
+                bound.max(axis=1, where=is_other, initial=-np.inf)
+                for bound in grid.bounds(queries[who], cells[n])
+            )
+    return floors, ceilings
+
+
+def _best_products(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    best = np.full(len(weights), -np.inf, weights.dtype)
+    for some in _parts(len(weights), _QUERIES_AT_ONCE):
+        for part in _parts(len(rows), _ROWS_AT_ONCE):
+            np.maximum(best[some], (rows[part] @ weights[some].T).max(axis=0), out=best[some])
+    return best
 
 
 def _visit(file: ApproximationFile, visits: DataFrame, k: int, skip_own_id: bool) -> DataFrame:
     """The exact best ``k`` of each visit of a query to a page."""
-    grid = file.grid
-
-    def visit(tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for tile in tiles.to_struct_array():
-            visitors, ids = tile["queries"].values, tile["ids"].values.to_numpy()
-            queries = _matrix(visitors.field("vector"), grid)
-            vectors = _page_matrix(tile, "vectors", queries.dtype, grid)
-            _, ceilings = _tile_bounds(tile, grid, skip_own_id)
-            found = []
-            for n, floor in enumerate(visitors.field("floor").to_pylist()):
-                rows, scores = read_until_certain(queries[n], ceilings[n], floor, vectors, k)
-                best = np.lexsort((ids[rows], -scores))[:k]
-                found.append((np.full(len(best), n), ids[rows[best]], scores[best]))
-            who, *results = map(np.concatenate, zip(*found, strict=True))
-            askers = [visitors.field(name).take(who) for name in ("row", "id")]
-            yield pa.record_batch([*askers, *results], ["row", "query_id", "id", "score"])
-
-    visitors = visits.groupBy("page", "block").agg(_listed("row", "id", "vector", "floor"))
+    grid, stored_type = file.grid, _stored_type(file.grid, file.component_type)
+
+    def read_page(page: pa.StructScalar, visitors: pa.StructArray) -> pa.RecordBatch:
+        ids, query_ids = page["ids"].values.to_numpy(), visitors.field("id").to_numpy()
+        queries = _matrix(visitors.field("vector"), grid)
+        vectors = _page_matrix(page, "vectors", stored_type, grid)
+        ceilings = grid.ceilings(queries, _page_matrix(page, "cells", np.uint8, grid))
+        if skip_own_id:
+            ceilings[query_ids[:, None] == ids] = -np.inf
+        found = []
+        for n, floor in enumerate(visitors.field("floor").to_pylist()):
+            rows, scores = read_until_certain(queries[n], ceilings[n], floor, vectors, k)
+            best = np.lexsort((ids[rows], -scores))[:k]
+            found.append((np.full(len(best), n), ids[rows[best]], scores[best]))
+        who, *results = map(np.concatenate, zip(*found, strict=True))
+        askers = [visitors.field(name).take(who) for name in ("row", "id")]
+        return pa.record_batch([*askers, *results], ["row", "query_id", "id", "score"])
+
+    def visit(pages: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for page in pages.to_struct_array():
+            visitors = page["queries"].values
+            for part in _parts(len(visitors), _QUERIES_AT_ONCE):
+                yield read_page(page, visitors[part])
+
+    place = F.row_number().over(Window.partitionBy("page").orderBy("row"))
+    in_turns = visits.withColumn("turn", F.ceil(place / _VISITS_PER_ROW))
+    visitors = in_turns.groupBy("page", "turn").agg(_listed("row", "id", "vector", "floor"))
     schema = f"row long, query_id long, id long, score {file.component_type}"
     return map_slices(visitors.join(file.pages, "page"), visit, schema, "vectors")
 
 
-def _tile_bounds(tile: pa.StructScalar, grid: Grid, skip_own_id: bool) -> tuple[np.ndarray, ...]:
-    queries, cells = tile["queries"].values, _page_matrix(tile, "cells", np.uint8, grid)
-    floors, ceilings = grid.bounds(_matrix(queries.field("vector"), grid), cells)
-    if skip_own_id:
-        is_own = queries.field("id").to_numpy()[:, None] == tile["ids"].values.to_numpy()
-        floors[is_own] = ceilings[is_own] = -np.inf
-    return floors, ceilings
+def _parts(count: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, count, size))
+
+
+def _stored_type(grid: Grid, kind: str) -> np.dtype:
+    """Doubles, or the narrowest integers that hold every component."""
+    largest = np.maximum(abs(grid.least), abs(grid.greatest)).max(initial=0)
+    return np.min_scalar_type(-int(largest) - 1) if kind == "long" else np.dtype(np.float64)
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str, kind: str) -> DataFrame:

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from cardledger.llm import queries, queries_sql
+from cardledger.llm import queries, queries_sql, vector_search
 from cardledger.llm.vector_search import Grid, build_file, read_until_certain, search
 from tests.llm.support import sql_rows
 from tests.support import assert_same_rows, frame, rows_of
@@ -43,6 +43,36 @@ def test_few_exact_vectors_are_read():
     assert set(np.argsort(-scores)[:5]) <= set(read) and len(read) <= 20
 
 
+def test_the_scan_passes_on_few_pages_for_each_query(spark, monkeypatch):
+    saved, save = {}, vector_search.save
+    monkeypatch.setattr(
+        vector_search, "save", lambda rows, purpose: saved.setdefault(purpose, save(rows, purpose))
+    )
+    rows = list(enumerate(np.random.default_rng(2).integers(-200, 200, (2_000, 8)).tolist()))
+    table = frame(spark, "vec_id bigint, embedding array<bigint>", rows)
+    file, asked = build_file(table, rows_per_page=10), rows[::100]
+    found = search(file, table.where("vec_id % 100 = 0"), 5)
+    assert_same_rows(found.collect(), brute_force(rows, asked, 5))
+    assert saved["score-bounds"].count() < len(asked) * file.page_count / 4
+
+
+@pytest.mark.parametrize("unit", [1e-100, 1.0, 1e100])
+def test_bounds_of_pages_hold_for_vectors_on_the_edges_of_cells(unit):
+    random = np.random.default_rng(3)
+    vectors = random.choice([-unit, unit], (1_200, 48)) * random.lognormal(0, 3, 48)
+    grid, pages = Grid(vectors.min(axis=0), vectors.max(axis=0), 256), np.split(vectors, 2)
+    floors, ceilings = grid.best_bounds(vectors, [grid.cells_of(page) for page in pages])
+    best = np.stack([(vectors @ page.T).max(axis=1) for page in pages], axis=1)
+    assert (floors <= best).all() and (best <= ceilings).all()
+
+
+@pytest.mark.parametrize("largest", [128, 2**31])
+def test_components_just_beyond_a_narrow_integer_type(spark, largest):
+    rows = [(0, [largest, 1]), (1, [-largest, 2]), (2, [largest - 1, 3])]
+    table = frame(spark, "vec_id bigint, embedding array<bigint>", rows)
+    assert_same_rows(search(build_file(table), table, 2).collect(), brute_force(rows, rows, 2))
+
+
 def test_odd_vectors(spark, tmp_path):
     usable = [(0, [1.0, 0.5]), (0, [1.0, 0.5]), (1, [-0.001]), (2, []), (2, [])]
     spoilt = [None, [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], [-math.inf], [3e38, 0.0]]
