@@ -6,8 +6,11 @@ with missing cells null, and two faults: ``extra_cells`` and ``broken_quotes``.
 closed takes the following lines into its record, at any size of file; all of them are in ``line``.
 """
 
+import math
 import re
 from collections.abc import Sequence
+from functools import reduce
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,6 +31,9 @@ from cardledger.schema import FIELDS
 from cardledger.session import cut_and_measure, tune
 
 LARGE_FILE_BYTES = 32 * 1024 * 1024
+SMALL_FILE_BYTES = 32 * 1024
+FILES_PER_TASK = 1_000
+BYTES_PER_TASK = 8 * 1024 * 1024
 
 _RECORD_NO_BITS = 40
 _READ_OPTIONS = {
@@ -64,19 +70,29 @@ def scan_files(
     paths: Sequence[str],
     columns: Sequence[str] = FIELDS,
     large_file_bytes: int = LARGE_FILE_BYTES,
+    sizes: Sequence[int] = (),
 ) -> DataFrame:
     """Scan files and folders, adding each record's ``path`` and ``modified_at``.
 
     A first pass finds the headers and counts the records; no record is shuffled or copied. If a
     file has over ``large_file_bytes`` and every line is a record, files are read in parallel
     blocks. Otherwise each is streamed by one task. The records are the same either way.
+
+    The ``sizes`` of all the files, if known, spare a listing and let many small files share a task.
     """
     tune(spark)
     paths = [_without_wildcards(path) for path in paths]
-    in_blocks = _may_read_in_blocks(spark, paths, large_file_bytes)
-    blocks = _with_layout(_blocks(_records(spark, paths, 0, in_blocks)), F.col("header"), columns)
+    may_be_large = not sizes or max(sizes) > large_file_bytes
+    in_blocks = may_be_large and _may_read_in_blocks(spark, paths, large_file_bytes)
+
+    def read(width: int) -> DataFrame:
+        if sizes:
+            return _records_by_size(spark, paths, sizes, width, in_blocks)
+        return _records(spark, paths, width, in_blocks)
+
+    blocks = _with_layout(_blocks(read(0)), F.col("header"), columns)
     blocks, (count, width) = cut_and_measure(blocks, F.struct(F.count("*"), F.max("_width")))
-    records = _records(spark, paths, width or 0, in_blocks)
+    records = read(width or 0)
     records = (
         join_per_key(records, broadcast_if_small(blocks, count), ["path", "block"])
         .withColumn("record_no", F.col("nth") + F.col("shift"))
@@ -146,6 +162,13 @@ def _listing(reader, path: str) -> DataFrame:
     return files.select(F.col("path").alias("location"), "length", *_file_identity())
 
 
+def _scan_tasks(spark: SparkSession, sizes: Sequence[int]) -> int:
+    """By itself Spark counts each file as megabytes, and starts a task for every few of them."""
+    needed = len(sizes) / FILES_PER_TASK + sum(sizes) / BYTES_PER_TASK
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil(needed / cores)
+
+
 def _may_read_in_blocks(spark: SparkSession, paths: list[str], large_file_bytes: int) -> bool:
     """Read in blocks, Spark ends a record at each line break and skips lines of white space."""
     lines, line = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True), F.col("value")
@@ -155,7 +178,22 @@ def _may_read_in_blocks(spark: SparkSession, paths: list[str], large_file_bytes:
     return lines.where(has_broken_quotes(without_return(line)) | is_blank).isEmpty()
 
 
-def _records(spark: SparkSession, paths: list[str], width: int, in_blocks: bool) -> DataFrame:
+def _records_by_size(
+    spark: SparkSession, paths: list[str], sizes: Sequence[int], width: int, in_blocks: bool
+) -> DataFrame:
+    """``_records``, without the parser's buffer of two megabytes for each small file."""
+    scans = []
+    for is_small, options in ((False, {}), (True, {"inputBufferSize": SMALL_FILE_BYTES})):
+        chosen = [(size < SMALL_FILE_BYTES) == is_small for size in sizes]
+        if any(chosen):
+            records = _records(spark, [*compress(paths, chosen)], width, in_blocks, **options)
+            scans.append(records.coalesce(_scan_tasks(spark, [*compress(sizes, chosen)])))
+    return reduce(DataFrame.union, scans)
+
+
+def _records(
+    spark: SparkSession, paths: list[str], width: int, in_blocks: bool, **options: int
+) -> DataFrame:
     """Each non-empty record's ``line`` and first ``width`` cells; ``nth`` counts in a block.
 
     Spark gives the text of the records that do not fit the schema. One more column, a boolean,
@@ -163,8 +201,11 @@ def _records(spark: SparkSession, paths: list[str], width: int, in_blocks: bool)
     """
     cells = [f"_{place}" for place in range(width)]
     schema = "".join(f"{name} string, " for name in cells) + "surplus boolean, line string"
-    reader = spark.read.schema(schema).options(**_READ_OPTIONS)
-    records = reader.csv(paths, multiLine=not in_blocks, lineSep="\n", recursiveFileLookup=True)
+    reader = spark.read.schema(schema).options(**_READ_OPTIONS, **options)
+    reader = reader.options(multiLine=not in_blocks, lineSep="\n", recursiveFileLookup=True)
+    # As a list, each path would take a round trip to the JVM.
+    all_paths = spark._jvm.java.util.regex.Pattern.compile("\0").split("\0".join(paths))
+    records = DataFrame(reader._jreader.csv(all_paths), spark) if paths else reader.csv(paths)
     line = without_return(F.coalesce("line", F.to_csv(F.struct(*cells, "surplus"), _VERBATIM)))
     block = F.col("_metadata.file_block_start").alias("block")
     listed = F.array(cells).cast("array<string>").alias("_cells")

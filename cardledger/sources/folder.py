@@ -1,7 +1,7 @@
 """Bookkeeping on the file system. Rows never pass through here, and nothing is deleted."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -20,6 +20,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -27,6 +28,11 @@ class Folder:
         """The full path of an entry."""
         return f"{self.root}/{name}"
 
+    def mounted_path(self) -> str | None:
+        """The folder's path in the operating system, or None if only Spark can reach it."""
+        uri = self._files.makeQualified(self._locate("")).toUri()
+        return uri.getPath() if uri.getScheme() == "file" else None
+
     def exists(self, name: str) -> bool:
         """Whether there is such a file or subfolder."""
         return self._files.exists(self._locate(name))
@@ -41,12 +47,20 @@ class Folder:
         entries = (status.getPath().getName() for status in listed)
         return sorted(entry for entry in entries if entry[0] not in "._")
 
-    def unread_files(self) -> Iterator[UnreadFile]:
-        """The files at any depth that are empty, or hidden by a name that starts with . or _."""
+    def unread_files(self, known: Container[str] = ()) -> Iterator[UnreadFile]:
+        """The files at any depth that are empty, or hidden by a name that starts with . or _.
+
+        A look at one file takes several calls to the JVM. So the paths in a folder are fetched at
+        once, and those that are ``known`` to have been read are passed over.
+        """
+        paths_of = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        as_list = getattr(self._jvm, "scala.Predef").genericWrapArray
         waiting = [(self._locate(""), False)]
         while waiting:
             folder, in_hidden = waiting.pop()
-            for status in self._files.listStatus(folder):
+            listed = self._files.listStatus(folder)
+            locations = filter(None, as_list(paths_of(listed)).mkString("\0").split("\0"))
+            for status in (listed[n] for n, found in enumerate(locations) if found not in known):
                 path = status.getPath()
                 name = path.getName()
                 is_hidden = in_hidden or name[0] == "." or (name[0] == "_" and "=" not in name)

@@ -1,6 +1,6 @@
 """Load the CSV files of a landing folder as they arrive, and account for every record."""
 
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 from dataclasses import asdict
 from functools import partial
 
@@ -15,7 +15,7 @@ from cardledger.operators.feeds import FILES, Feed
 from cardledger.operators.ordered import time_slices
 from cardledger.operators.records import UNREADABLE_REASONS
 from cardledger.schema import REASON, STAMP
-from cardledger.session import parallelism, run_together
+from cardledger.session import cached, parallelism, run_together
 from cardledger.sources.csv_files import scan_files, watch_folder
 from cardledger.sources.datasets import empty_table, load_dataset
 from cardledger.sources.folder import Folder
@@ -42,18 +42,23 @@ def start_folder_ingest(
     identity = identity or _by_path()
 
     def write(change: Change, files: DataFrame) -> dict | None:
-        # Only names are fetched: the same list that Spark holds to plan the batch.
-        stamps = dict(files.select("location", STAMP).collect())
-        if not stamps:
+        with cached(files.coalesce(parallelism(table.spark))) as listed:
+            return load(change, listed)
+
+    def load(change: Change, files: DataFrame) -> dict | None:
+        # Only names and sizes are fetched: the same list that Spark holds to plan the batch.
+        listed = files.select("location", "length", STAMP).collect()
+        if not listed:
             return None
-        records = feed.screen(scan_files(table.spark, list(stamps)).withColumns(identity))
+        paths, sizes, stamps = zip(*listed, strict=True)
+        records = feed.screen(scan_files(table.spark, paths, sizes=sizes).withColumns(identity))
         loaded = files.withColumns(identity)
         report, _ = run_together(
             table.spark,
-            partial(insert_new, change, records, feed, max(stamps.values())),
-            partial(change.append, LOADED_FILES, loaded, Layout(["file_id"]), len(stamps)),
+            partial(insert_new, change, records, feed, max(stamps)),
+            partial(change.append, LOADED_FILES, loaded, Layout(["file_id"]), len(paths)),
         )
-        return {"files": len(stamps), **asdict(report)}
+        return {"files": len(paths), **asdict(report)}
 
     return start_stream(with_processing_timestamp(landed), table, write, "folder-ingest", settings)
 
@@ -62,13 +67,13 @@ def _by_path() -> dict[str, Column]:
     return {"landed_at": F.col("modified_at"), "file_id": F.col("path")}
 
 
-def unread_files(spark: SparkSession, folder: str) -> DataFrame:
+def unread_files(spark: SparkSession, folder: str, known: Container[str] = ()) -> DataFrame:
     """The files of a landing folder that Spark does not report: empty ones, and ``is_hidden`` ones.
 
     A name that starts with ``.`` or ``_`` marks a file that is still being written. It is loaded
-    once it has been renamed.
+    once it has been renamed. The locations that are ``known`` to be loaded are not looked at.
     """
-    listed = list(Folder(spark, folder).unread_files())
+    listed = list(Folder(spark, folder).unread_files(known))
     files = spark.createDataFrame(listed, "path string, millis bigint, is_hidden boolean")
     return files.withColumn("modified_at", F.timestamp_millis("millis")).drop("millis").coalesce(1)
 
@@ -80,8 +85,10 @@ def file_accounts(
 
     The ``unread_files`` now in ``folder`` get zeros, and the hidden ones among them ``skipped``.
     """
-    unread = unread_files(table.spark, folder).withColumns(identity or _by_path())
-    snapshot, file_schema = table.snapshot(), f"file_id {dict(unread.dtypes)['file_id']}"
+    snapshot = table.snapshot()
+    loaded = {location for (location,) in snapshot.read(LOADED_FILES, "location string").collect()}
+    unread = unread_files(table.spark, folder, loaded).withColumns(identity or _by_path())
+    file_schema = f"file_id {dict(unread.dtypes)['file_id']}"
     stored = table.read().join(origins(snapshot, file_schema).dropna(), "id")
     refused = table.quarantine(FILES, f"{file_schema}, {REASON} string")
     fates = (
@@ -110,12 +117,12 @@ def csv_folder_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     files = load_dataset(spark, data_dir, "export_files")
     landed_digits = F.regexp_replace(F.col("landed_at").cast("string"), r"\D", "")
     replay = Replay.of_files(
-        files.repartition(parallelism(spark), "file_id"),
+        files,
         slice_no=time_slices(files, "landed_at", 2),
         name=F.concat_ws("_", landed_digits, "file_id"),
         content=F.col("content"),
     )
-    in_path = partial(F.regexp_extract, "path", r"=(\d+)_(-?\d+)/[^/]+\z")
+    in_path = partial(F.regexp_extract, "path", r"=(\d+)_(-?\d+)(?:/[^/]+)?\z")
     identity = {"landed_at": in_path(1), "file_id": in_path(2).cast("bigint")}
     table = empty_table(spark)
     landed = watch_folder(spark, replay.path)

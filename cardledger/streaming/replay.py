@@ -1,11 +1,15 @@
 """Play a table back as a stream, to run a streaming job over recorded data."""
 
+import uuid
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
+from itertools import groupby
+from pathlib import Path
 from typing import Self
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -53,13 +57,18 @@ class Replay:
 
     @classmethod
     def of_files(cls, files: DataFrame, slice_no: Column, name: Column, content: Column) -> Self:
-        """Text files, one for each row, that land under ``path`` in a subfolder ``file=<name>``.
+        """Text files, one for each row, that land under ``path`` as ``file=<name>``.
 
-        Spark ends each text with a line break, so the files of no bytes are made apart.
+        Each text that is not empty gets a line break at its end. Where the shared folder is not
+        mounted, Spark's writer makes the files, and ``file=<name>`` is a subfolder around each.
         """
         spark = files.sparkSession
         folder = Folder(spark, scratch_folder(spark, "replay"))
         sliced = files.select(slice_no, name, content).toDF("slice", "file", "text")
+        sliced = sliced.repartition(parallelism(spark), "file")
+        if mounted := folder.mounted_path():
+            _write_mounted(sliced, mounted)
+            return cls(spark, folder.root)
         sliced.where("text != ''").write.partitionBy("slice", "file").text(folder.path("waiting"))
         for number, file, _ in sliced.where("text = '' OR text IS NULL").collect():
             folder.create_file(f"waiting/slice={number}/file={file}/empty", b"")
@@ -100,6 +109,25 @@ class Replay:
         return store
 
 
+def _write_mounted(sliced: DataFrame, root: str) -> None:
+    """Let each task write its own files, whole or not at all, so that it can safely run again.
+
+    Spark's writer needs a folder for each name, and moves those into place one after the other.
+    """
+
+    def write(rows: Iterable[Row]) -> None:
+        draft = Path(root, "drafts", uuid.uuid4().hex, "draft")
+        draft.parent.mkdir(parents=True)
+        for (number, name), texts in groupby(rows, lambda row: (row.slice, row.file)):
+            draft.write_bytes(b"".join(row.text + b"\n" for row in texts if row.text))
+            waiting = Path(root, "waiting", f"slice={number}")
+            waiting.mkdir(parents=True, exist_ok=True)
+            draft.replace(waiting / f"file={quote(name, safe='')}")
+
+    as_bytes = sliced.withColumn("text", F.col("text").cast("binary"))
+    as_bytes.sortWithinPartitions("slice", "file").foreachPartition(write)
+
+
 def replay_topic(spark: SparkSession, data_dir: str, slices: int = TIME_SLICES) -> Replay:
     """``topic_messages``, ready to arrive in their original order."""
     slice_no = time_slices(load_dataset(spark, data_dir, "topic_messages"), "appended_at", slices)

@@ -12,10 +12,15 @@ from pyspark.errors import StreamingQueryException
 from cardledger.operators.feeds import MESSAGES
 from cardledger.sources import table as table_module
 from cardledger.sources.csv_files import watch_folder
+from cardledger.sources.folder import Folder
 from cardledger.sources.topic import FolderTopic, from_kafka, open_topic
 from cardledger.streaming import ingest, service, sink
 from cardledger.streaming.batches import salvage_failed_batches
-from cardledger.streaming.landing import file_accounts, start_folder_ingest
+from cardledger.streaming.landing import (
+    csv_folder_stream_ingest,
+    file_accounts,
+    start_folder_ingest,
+)
 from cardledger.streaming.sink import DRAIN, FAILED_BATCHES, WITHOUT_PAUSE
 from tests.support import at, frame, ids_of, messages, payload, rows_of, send, txn
 
@@ -195,6 +200,45 @@ def test_each_landed_file_is_loaded_once_by_its_own_header(spark, table, tmp_pat
     }
 
 
+def test_more_landed_files_take_no_more_calls_to_the_jvm(spark, tmp_path, monkeypatch):
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send_command = client.send_command
+
+    def counted(command, *args, **options):
+        calls.append(command.startswith("c\n"))
+        return send_command(command, *args, **options)
+
+    def calls_for(count: int) -> int:
+        landing = tmp_path / f"landing-{count}"
+        landing.mkdir()
+        for n in range(count):
+            (landing / f"{n}.csv").write_text(f"id,date\n{n},2024-01-01\n")
+        table = table_module.TransactionTable.create(spark, str(tmp_path / f"table-{count}"))
+        calls.clear()
+        start_folder_ingest(watch_folder(spark, str(landing)), table, DRAIN).awaitTermination()
+        assert rows_of(file_accounts(table, str(landing)), "stored_count") == [(1,)] * count
+        return sum(calls)
+
+    monkeypatch.setattr(client, "send_command", counted)
+    few = calls_for(2)
+    assert calls_for(400) < few + 200
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_small_large_and_empty_files_are_replayed(spark, data_folder, monkeypatch, mounted):
+    if not mounted:
+        monkeypatch.setattr(Folder, "mounted_path", lambda _: None)
+    large = "date,id\r\n" + "".join(f"2024-01-01,{n}\r\n" for n in range(3_000))
+    contents = ['id,date,amount,note\n1,1/2/2024,$2,"é\n,"', large, "", "id\nx"]
+    files = [(n, "a.csv", at(f"2025-01-0{n + 1} 00:00:00"), c) for n, c in enumerate(contents)]
+    assert rows_of(csv_folder_stream_ingest(spark, data_folder(export_files=files))) == [
+        (0, 1, 0, 0, 0, 1, 2),
+        (1, 3_000, 0, 0, 1, 2_999, 0),
+        (2, 0, 0, 0, 0, 0, 0),
+        (3, 1, 1, 0, 0, 0, 0),
+    ]
+
+
 def test_addresses_name_kafka_topics_or_folders(spark, tmp_path):
     assert isinstance(open_topic(spark, str(tmp_path)), FolderTopic)
     with pytest.raises(ValueError, match="host:port/name"):
